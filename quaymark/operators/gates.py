@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from quaymark.functions.rows import all_of, names_of, total
 from quaymark.operators.checks import ERROR, WARN, Check, QualityError, report
-from quaymark.session import in_parallel
 from quaymark.sources.base import Table
 from quaymark.sources.json_lines import LOADED, decode_lines
 from quaymark.sources.scratch import cached
@@ -55,7 +54,8 @@ def load_valid_rows(
     reasons = names_of({check.name: F.col(check.name) for check in checks})
     with cached(with_flags(rows, checks).select(*rows.columns, reasons.alias("reasons"))) as judged:
         sound = F.col("reasons") == ""
-        replace_each({landing: judged.where(sound).drop("reasons"), quarantine: judged.where(~sound)})
+        quarantine.replace(judged.where(~sound))
+        landing.replace(judged.where(sound).drop("reasons"))
 
 
 def load_json_lines(
@@ -68,18 +68,8 @@ def load_json_lines(
     """Land the records that fit `schema`; quarantine other lines with their text and `outcome`."""
     with cached(decode_lines(lines, text, schema)) as decoded:
         loaded = F.col("outcome") == LOADED
-        replace_each(
-            {
-                landing: decoded.where(loaded).drop(text, "outcome"),
-                quarantine: decoded.where(~loaded).drop(*schema.names),
-            }
-        )
-
-
-def replace_each(contents: dict[WarehouseTable, DataFrame]) -> None:
-    """Replace several tables side by side."""
-    spark = next(iter(contents)).spark
-    in_parallel(spark, lambda table: table.replace(contents[table]), contents)
+        quarantine.replace(decoded.where(~loaded).drop(*schema.names))
+        landing.replace(decoded.where(loaded).drop(text, "outcome"))
 
 
 def publish_if_sound(

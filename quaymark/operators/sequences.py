@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaymark.operators.skew import hot_key_hashes
+from quaymark.session import shuffle_partitions
 from quaymark.sources.scratch import materialize
 
 SEQUENCE = "_sequence"
@@ -74,7 +75,7 @@ class Sequences:
         rows = rows.withColumn(SEQUENCE, F.struct(*keys) if keys else F.lit(0))
         if not keys or hot_key_hashes(rows, keys):
             # Range borders come from a sample, so the chunk numbers are written down once.
-            ranges = rows.repartitionByRange(*keys, *order)
+            ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
             rows = materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))
         return cls(rows, tuple(order))
 

@@ -40,7 +40,8 @@ def _rules(tables: Store) -> dict[str, list[Check]]:
     """Each table's rules, stated against the keys that survive in the others."""
     read, conditions = tables.read, row_conditions()
 
-    known_category = Matches("category_unknown", ["category_id"], read("category").select("category_id"))
+    categories = read("category").select("category_id")
+    known_category = Matches("category_unknown", ["category_id"], categories, ignore_nulls=False)
     categorised = sound_rows(read("film_category"), [known_category]).select("film_id")
     film_by_itself = [
         RowRule("year_invalid", conditions["film"]),

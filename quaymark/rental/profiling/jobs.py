@@ -23,6 +23,11 @@ FOREIGN_KEYS = [
         ("inventory", "film_id", "film"),
     )
 ]
+HEAVY_KEY_COLUMNS = {
+    "inventory": ["film_id", "store_id"],
+    "film_actor": ["actor_id"],
+    "film": ["language_id"],
+}
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,10 @@ def balanced_key_ranges(spark: SparkSession, data_dir: str, ranges: int = 32) ->
 
 def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find placeholders and hot keys: values that hold 1% or more of a foreign key column."""
-    read = open_tables(spark, data_dir).read
-    examined = {"inventory": ["film_id", "store_id"], "film_actor": ["actor_id"], "film": ["language_id"]}
-    return stack({name: sketches.heavy_values(read(name), columns) for name, columns in examined.items()})
+    tables = open_tables(spark, data_dir)
+    return stack(
+        {
+            name: sketches.heavy_values(tables.read(name), columns)
+            for name, columns in HEAVY_KEY_COLUMNS.items()
+        }
+    )

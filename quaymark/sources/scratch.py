@@ -46,6 +46,16 @@ def materialize(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block, so that a long-running job leaves no trail."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield materialize(rows, folder)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors during a block. Lost partitions are computed again."""

@@ -13,7 +13,7 @@ from quaymark.operators.loads import latest_per_key, replace_keys
 from quaymark.operators.skew import lookup
 from quaymark.session import in_parallel
 from quaymark.sources.base import KeyRange
-from quaymark.sources.scratch import cached
+from quaymark.sources.scratch import temporary_copy
 from quaymark.sources.warehouse import WarehouseTable
 from quaymark.streaming.runs import create_if_missing, run_available
 
@@ -51,8 +51,8 @@ def apply_changes(feed: DataFrame, table: WarehouseTable, layout: FeedLayout) ->
     keyed = feed.where(F.col(layout.key).isNotNull())
     winners = latest_per_key(keyed, [layout.key], [layout.changed_at, layout.change_id])
 
-    def merge(changes: DataFrame, _: str) -> None:
-        with cached(changes):
+    def merge(batch: DataFrame, _: str) -> None:
+        with temporary_copy(batch) as changes:
             rows = changes.where(~layout.is_a("delete")).drop(*envelope)
             replace_keys(table, rows, [layout.key], touched=changes)
 

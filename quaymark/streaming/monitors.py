@@ -14,7 +14,7 @@ from quaymark.operators.checks import Check, report
 from quaymark.operators.feeds import FeedLayout
 from quaymark.operators.loads import replace_keys
 from quaymark.operators.reconcile import key_differences
-from quaymark.sources.scratch import cached
+from quaymark.sources.scratch import temporary_copy
 from quaymark.sources.warehouse import WarehouseTable
 from quaymark.streaming.landing import within_range_of
 from quaymark.streaming.runs import create_if_missing, keep_current, run_available
@@ -36,7 +36,7 @@ def check_increments(
     def land_and_check(batch: DataFrame, load_id: str) -> None:
         landing.append(batch, load_id=load_id)
         spanned = within_range_of(landing.read(), batch, increment)
-        with cached(report(spanned, checks, by=[increment])) as lines:
+        with temporary_copy(report(spanned, checks, by=[increment])) as lines:
             replace_keys(reports, lines, [increment, "check_name"])
 
     run_available(stream, land_and_check, landing.progress_folder)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from quaymark.functions.frames import literal_rows
 from quaymark.operators.loads import replace_keys
-from quaymark.sources.scratch import cached
+from quaymark.sources.scratch import temporary_copy
 from quaymark.sources.warehouse import WarehouseTable
 
 # State grows with the number of keys, so it belongs on disk and not on the executors' heaps.
@@ -54,8 +54,8 @@ def keep_current(
     replayed batch changes nothing, and a key that no longer qualifies leaves the table.
     """
 
-    def merge(totals: DataFrame, _: str) -> None:
-        with cached(totals):
+    def merge(batch: DataFrame, _: str) -> None:
+        with temporary_copy(batch) as totals:
             kept = totals if keep is None else totals.where(keep)
             replace_keys(table, kept, keys, touched=totals)
 

@@ -6,6 +6,8 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymark.functions.frames import literal_rows
 from quaymark.rental.project import SCHEMAS
 from quaymark.session import build_session
+from quaymark.sources.base import Table
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -63,7 +66,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that DuckDB computes."""
     expected = connect(data_dir).sql(sql)
     types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
+    columns = list(zip(expected.columns, types, strict=True))
+    assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_same_rows(result.collect(), expected.fetchall())
 
 
@@ -82,3 +86,26 @@ def assert_same_rows(actual: Sequence[Sequence[Any]], expected: Sequence[Sequenc
         for one, other in zip(left, right, strict=True):
             if isinstance(one, float):
                 assert math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12), (left, right)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+class FrameTable(Table):
+    """A frame standing in for a source table."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.spark, self.name, self._rows = rows.sparkSession, "source", rows
+
+    def exists(self) -> bool:
+        return True
+
+    def read(self) -> DataFrame:
+        return self._rows
+
+    def sql_name(self) -> str:
+        raise NotImplementedError
