@@ -47,10 +47,13 @@ def ingest(args: argparse.Namespace) -> None:
     require_known(args.run, runs, args.settings)
     spark, results = build_session(), []
     for settings in (runs[name] for name in args.run or runs):
-        from_database = args.source == DATABASE
+        if args.source == DATABASE:
+            source = source_database(spark, settings)
+        else:
+            source = ParquetFolder(spark, args.source)
         run = IngestRun(
             settings,
-            source_database(spark, settings) if from_database else ParquetFolder(spark, args.source),
+            source,
             Warehouse(spark, args.warehouse, settings.target_schema),
             landing=target_database(spark, settings) if args.land_in == DATABASE else None,
             run_id=args.run_id,
@@ -96,7 +99,9 @@ def jobs(_: argparse.Namespace) -> None:
 def _sources(args: argparse.Namespace) -> Sources:
     spark = build_session()
     if args.source == DATABASE:
-        stores = {"source_db": Database.from_environment(spark, "SOURCE", schema=args.source_schema)}
+        stores = {
+            "source_db": Database.from_environment(spark, "SOURCE", schema=args.source_schema)
+        }
     else:
         stores = {"source_db": ParquetFolder(spark, args.source)}
     if args.land_in == DATABASE:

@@ -28,6 +28,12 @@ def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return union_all(labelled(rows, **{label: name}) for name, rows in frames.items())
 
 
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """Combine one-row frames into one row, without a join."""
+    stacked = union_all(single_rows)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

@@ -38,8 +38,9 @@ class ColumnRules:
         fence: int = 3,
         accepted_percent: int = 1,
     ) -> ColumnRules:
-        """Allow `fence` interquartile ranges beyond the quartiles, and codes that are common enough."""
-        sizes = landed.agg(*[F.count(name).alias(name) for name in (*numbers, *codes)]).first().asDict()
+        """Allow `fence` interquartile ranges beyond the quartiles, and the common codes."""
+        counts = [F.count(name).alias(name) for name in (*numbers, *codes)]
+        sizes = landed.agg(*counts).first().asDict()
         size = _per_column(sizes)
         first, third = F.col("first_quartile"), F.col("third_quartile")
         ranges = _quartiles(_value_counts(landed, numbers), size).select(
@@ -70,7 +71,10 @@ class ColumnRules:
 
         columns = literal_rows(
             rows.sparkSession,
-            [(c, 0 if c in self.codes and size else None) for c, size in self.landed_values.items()],
+            [
+                (c, 0 if c in self.codes and size else None)
+                for c, size in self.landed_values.items()
+            ],
             "column_name string, accepted_values bigint",
         )
         accepted = self.accepted.select("column_name", F.lit(1).alias("accepted_values"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -57,9 +58,10 @@ class JointSpread:
         """A row's squared Mahalanobis distance from the mean; null if nothing could be learned."""
         if not self.directions:
             return F.lit(None).cast("double")
-        offsets = [F.col(c).cast("double") - at for c, at in zip(self.columns, self.mean, strict=True)]
+        means = zip(self.columns, self.mean, strict=True)
+        offsets = [F.col(name).cast("double") - mean for name, mean in means]
         return sum(
-            sum(weight * offset for weight, offset in zip(direction, offsets, strict=True)) ** 2 / variance
+            sum(map(operator.mul, offsets, direction)) ** 2 / variance
             for direction, variance in zip(self.directions, self.variances, strict=True)
         )
 

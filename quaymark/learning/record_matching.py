@@ -38,7 +38,9 @@ def match_records(
     `shared_links`, `match_probability` and `match_rank`, where equally likely pairs share a rank.
     """
     parts = [F.nullif(folded(part), F.lit("")).alias(part) for part in name_parts]
-    records = materialize(people.select(F.col(key).alias("id"), *parts).dropna(subset="id").distinct())
+    records = materialize(
+        people.select(F.col(key).alias("id"), *parts).dropna(subset="id").distinct()
+    )
     links = materialize(links.select(key, linked).toDF("id", "item").dropna().distinct())
     record_count = records.count()
 
@@ -60,8 +62,12 @@ def match_records(
     ranking = sorted(set(probabilities.values()), reverse=True)
     scores = literal_rows(
         people.sparkSession,
-        [(*pattern, chance, ranking.index(chance) + 1) for pattern, chance in probabilities.items()],
-        "".join(f"{level} string, " for level in levels) + "match_probability double, match_rank int",
+        [
+            (*pattern, chance, ranking.index(chance) + 1)
+            for pattern, chance in probabilities.items()
+        ],
+        "".join(f"{level} string, " for level in levels)
+        + "match_probability double, match_rank int",
     )
     # A key may have several names; the pair of names that fits best speaks for the two keys.
     details = ["name_a", "name_b", *levels[:-1], "shared_links", "match_probability", "match_rank"]
@@ -84,7 +90,8 @@ def fit_patterns(
         matches = {pattern: n * probabilities[pattern] for pattern, n in sorted(candidates.items())}
         expected = sum(matches.values())
         for pattern, likelihood in _likelihoods(matches, candidates).items():
-            same, other = expected * likelihood, max(possible_pairs - expected, 1) * by_chance[pattern]
+            same = expected * likelihood
+            other = max(possible_pairs - expected, 1) * by_chance[pattern]
             probabilities[pattern] = same / (same + other)
     return probabilities
 
@@ -128,9 +135,10 @@ def _candidate_pairs(records: DataFrame, name_parts: Sequence[str], links: DataF
     for side in "ab":
         mistyped = mistyped.join(firsts.toDF(f"text_{side}", side), f"text_{side}")
 
-    colleagues = lookup(links, entries, ["id"], "inner").select(
-        "item", "b", F.posexplode(F.array(*name_parts)).alias("part_no", "part")
-    )
+    # Items belong to a key, not to one of its names, so each key enters here under a single name.
+    keys = entries.groupBy("id").agg(F.max("b").alias("b"))
+    parts = F.posexplode(F.array(*[f"b.{part}" for part in name_parts])).alias("part_no", "part")
+    colleagues = lookup(links, keys, ["id"], "inner").select("item", "b", parts)
     return union_all(
         [
             with_first_of(named, "name"),
@@ -162,7 +170,10 @@ def _compare(pairs: DataFrame, name_parts: Sequence[str], links: DataFrame) -> D
         "drawn",
         "id_a",
         "id_b",
-        *[F.concat_ws(" ", *[f"{side}.{p}" for p in name_parts]).alias(f"name_{side}") for side in "ab"],
+        *[
+            F.concat_ws(" ", *[f"{side}.{p}" for p in name_parts]).alias(f"name_{side}")
+            for side in "ab"
+        ],
         *[_agreement(F.col(f"a.{p}"), F.col(f"b.{p}")).alias(f"{p}_agreement") for p in name_parts],
         link_agreement.alias("link_agreement"),
         F.coalesce(shared, F.lit(0)).alias("shared_links"),

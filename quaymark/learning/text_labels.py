@@ -19,9 +19,9 @@ SMOOTHING = 0.5
 def suggest_labels(examples: DataFrame, texts: DataFrame) -> DataFrame:
     """Learn from `examples` (text, label) and label `texts` (id, text), one row per id.
 
-    Replaces `text` by `label` and `confidence`. The labels that share a word with a text compete for
-    it, and the confidence is the winner's share of their likelihood. A text without a known word
-    gets the commonest label and that label's share of the examples. Without examples both are null.
+    Replaces `text` by `label` and `confidence`. The labels that share a word with a text compete
+    for it, and the confidence is the winner's share of their likelihood. A text without a known
+    word gets the commonest label and its share of the examples. Without examples both are null.
     """
     examples = materialize(examples.select("label", _distinct_words()))
     labels = examples.groupBy("label").agg(
@@ -47,7 +47,7 @@ def suggest_labels(examples: DataFrame, texts: DataFrame) -> DataFrame:
     )
     unseen_word = F.log(SMOOTHING / (F.col("label_words") + SMOOTHING * vocabulary))
     score = F.log("examples") + F.col("length") * unseen_word + F.col("evidence")
-    scored = lookup(evidence, labels, ["label"], "inner").select("id", "label", score.alias("score"))
+    scored = lookup(evidence, labels, ["label"], "inner").withColumn("score", score)
 
     relative = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("id")))
     winners = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quaymark.functions.frames import labelled, stack, union_all
 from quaymark.functions.rows import all_present, fails, one_row_each, total
-from quaymark.operators.skew import lookup, with_match_flag
+from quaymark.operators.skew import lookup, measured, with_match_flag
 from quaymark.operators.violations import repeated_values, rule_breakers, unmatched_rows
 
 INFO, WARN, ERROR = "info", "warn", "error"
@@ -53,8 +53,8 @@ class Check:
         """Failures that can be counted while grouping rows that each count `size` times."""
         return F.lit(0)
 
-    def count_failures(self, groups: DataFrame, tally: str, hot_keys: bool) -> DataFrame:
-        """Complete the column `tally`; `hot_keys` says that a value may occur in many groups."""
+    def count_failures(self, groups: DataFrame, tally: str, unique: bool) -> DataFrame:
+        """Complete the column `tally`; `unique` says that each value has only one group."""
         return groups
 
 
@@ -98,10 +98,10 @@ class Unique(Check):
 
     def flag_rows(self, rows: DataFrame, flag: str) -> DataFrame:
         repeated = self.violations(rows).select(*self.columns, F.lit(True).alias(flag))
-        flagged = lookup(rows, repeated, self.columns, nulls_match=not self.ignore_nulls)
+        flagged = lookup(rows, measured(repeated), self.columns, nulls_match=not self.ignore_nulls)
         return flagged.withColumn(flag, F.col(flag).isNotNull())
 
-    def count_failures(self, groups: DataFrame, tally: str, hot_keys: bool) -> DataFrame:
+    def count_failures(self, groups: DataFrame, tally: str, unique: bool) -> DataFrame:
         checked = all_present(self.columns if self.ignore_nulls else ())
         return groups.withColumn(tally, (checked & (F.col(ROWS) > 1)).cast("int"))
 
@@ -121,13 +121,13 @@ class Matches(Check):
     def violations(self, rows: DataFrame) -> DataFrame:
         return unmatched_rows(rows, self.columns, self.known, self.ignore_nulls)
 
-    def flag_rows(self, rows: DataFrame, flag: str, hot_keys: bool = True) -> DataFrame:
+    def flag_rows(self, rows: DataFrame, flag: str, unique: bool = False) -> DataFrame:
         checked = all_present(self.columns if self.ignore_nulls else ())
-        matched = with_match_flag(rows, self.columns, self.known, flag, hot_keys)
+        matched = with_match_flag(rows, self.columns, self.known, flag, unique)
         return matched.withColumn(flag, checked & ~F.col(flag))
 
-    def count_failures(self, groups: DataFrame, tally: str, hot_keys: bool) -> DataFrame:
-        flagged = self.flag_rows(groups.drop(tally), tally, hot_keys)
+    def count_failures(self, groups: DataFrame, tally: str, unique: bool) -> DataFrame:
+        flagged = self.flag_rows(groups.drop(tally), tally, unique)
         return flagged.withColumn(tally, F.when(F.col(tally), F.col(ROWS)))
 
 
@@ -163,7 +163,7 @@ def _count_pass(
         total(size).alias(ROWS), *[check.tally(size).alias(at) for at, check in tallies.items()]
     )
     for at, check in tallies.items():
-        groups = check.count_failures(groups, at, hot_keys=bool(by))
+        groups = check.count_failures(groups, at, unique=not by)
     totals = groups.groupBy(*by).agg(*[total(at).alias(at) for at in (ROWS, *tallies)])
     lines = one_row_each(
         {
@@ -215,7 +215,9 @@ def raise_on_failure(graded: DataFrame) -> None:
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's `row_count`, and `passed`: whether it holds any rows."""
-    sizes = stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+    sizes = stack(
+        {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    )
     return sizes.withColumn("passed", F.col("row_count") > 0)
 
 

@@ -9,10 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.functions.frames import literal_rows, union_all
-from quaymark.functions.rows import all_present, one_row_each, total
+from quaymark.functions.frames import literal_rows, stack, union_all
+from quaymark.functions.rows import all_present, total
+from quaymark.operators.profiles import value_counts
+from quaymark.operators.sketches import estimate_distinct
+from quaymark.operators.skew import lookup, measured
+from quaymark.operators.violations import repeated_values
+from quaymark.session import in_parallel
 
 MAX_ID_COLUMNS = 63
+NEARLY_UNIQUE = 0.5
 
 
 class ColumnOf(NamedTuple):
@@ -27,44 +33,59 @@ class ForeignKey(NamedTuple):
 
 def rate_candidate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rate every column and pair of columns as a key, ranked per table by distinct values."""
-    counts = union_all(
-        _candidate_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
-    )
-    surplus = F.expr("row_count - null_rows - distinct_values")
+    spark = next(iter(tables.values())).sparkSession
+    per_table = in_parallel(spark, _candidate_counts, tables.values())
+    counts = stack(dict(zip(tables, per_table, strict=True)))
     best_first = Window.partitionBy("table_name").orderBy(F.desc("distinct_values"))
-    figures = ["row_count", "null_rows", "distinct_values"]
     return (
         counts.groupBy("table_name", "candidate")
-        .agg(*[total(name).alias(name) for name in figures])
-        .withColumn("surplus_rows", surplus)
+        .agg(
+            total("row_count").alias("row_count"),
+            total("null_rows").alias("null_rows"),
+            (total("row_count") - total("null_rows") - total("surplus")).alias("distinct_values"),
+            total("surplus").alias("surplus_rows"),
+        )
         .withColumn("is_key", F.expr("row_count > 0 AND distinct_values = row_count"))
         .withColumn("key_rank", F.rank().over(best_first))
     )
 
 
 def _candidate_counts(rows: DataFrame) -> DataFrame:
-    """Partial counts per candidate, to be summed."""
-    candidates = [*combinations(rows.columns, 1), *combinations(rows.columns, 2)]
-    names = [",".join(candidate) for candidate in candidates]
+    """Partial counts per candidate, to be summed.
 
+    Pairs that include a nearly unique column would each shuffle the whole table. But a pair can
+    repeat only where that column does, so they are counted on those few rows alone. The estimate
+    that picks such columns changes the cost, not the counts.
+    """
+    candidates = [*combinations(rows.columns, 1), *combinations(rows.columns, 2)]
     nulls = rows.agg(
         F.count("*").alias("row_count"),
         F.array(*[F.count_if(~all_present(candidate)) for candidate in candidates]).alias("nulls"),
-    ).select("row_count", F.posexplode("nulls").alias("candidate_no", "null_rows"))
+    ).select("row_count", F.posexplode("nulls").alias("set_no", "null_rows"))
+    parts = [_named(nulls, candidates)]
 
-    texts = rows.select(*[F.col(name).cast("string") for name in rows.columns])
-    values = one_row_each(
-        {"candidate_no": at, "first": F.col(first), "second": F.col(rest[0]) if rest else ""}
-        for at, (first, *rest) in enumerate(candidates)
-    )
-    distinct = (
-        texts.select(values)
-        .dropna()
-        .distinct()
-        .groupBy("candidate_no")
-        .agg(F.count("*").alias("distinct_values"))
-    )
-    return union_all([nulls, distinct]).withColumn("candidate", F.lit(names)[F.col("candidate_no")])
+    for column, filled, distinct in estimate_distinct(rows).collect():
+        if distinct > NEARLY_UNIQUE * filled:
+            repeated = measured(repeated_values(rows, [column], ignore_nulls=True).select(column))
+            suspects = lookup(rows, repeated, [column], "left_semi")
+            parts.append(_surplus(suspects, [pair for pair in candidates if column in pair]))
+            candidates = [pair for pair in candidates if column not in pair]
+    if candidates:
+        parts.append(_surplus(rows, candidates))
+    return union_all(parts)
+
+
+def _surplus(rows: DataFrame, candidates: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Per candidate, the rows without nulls that repeat an earlier row's value."""
+    counts = value_counts(rows, candidates).where("count > 1")
+    filled = sum(F.isnotnull(name).cast("int") for name in rows.columns if name in counts.columns)
+    complete = filled == F.lit(list(map(len, candidates)))[F.col("set_no")]
+    surplus = F.sum(F.col("count") - 1).alias("surplus")
+    return _named(counts.where(complete).groupBy("set_no").agg(surplus), candidates)
+
+
+def _named(counts: DataFrame, candidates: Sequence[tuple[str, ...]]) -> DataFrame:
+    return counts.withColumn("candidate", F.lit(list(map(",".join, candidates)))[F.col("set_no")])
 
 
 def measure_containment(
@@ -83,7 +104,8 @@ def measure_containment(
         tables[table].select(F.col(name).alias("value"), F.lit(bit).cast("bigint").alias("bit"))
         for (table, name), bit in bits.items()
     )
-    masks = cells.dropna().groupBy("value").agg(F.bit_or("bit").alias("mask")).groupBy("mask").count()
+    holders = cells.dropna().groupBy("value").agg(F.bit_or("bit").alias("mask"))
+    masks = holders.groupBy("mask").count()
 
     pairs = [(child, parent) for child in children for parent in parents if child != parent]
     wanted = {*bits.values(), *(bits[child] | bits[parent] for child, parent in pairs)}

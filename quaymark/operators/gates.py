@@ -80,8 +80,8 @@ def publish_if_sound(
     The checks read the staged files, so what is published is exactly what was checked. With
     `strict`, an increment that is held back also ends the run.
     """
-    landed = target.key_range(key)
-    with target.stage(source.read_above(key, landed.high)) as load:
+    landed = target.mark(key)
+    with target.stage(source.read_above(key, landed.value)) as load:
         by_severity = [total("failures", F.col("severity") == level) for level in (WARN, ERROR)]
         warnings, errors = report(load.rows, checks).agg(*by_severity).first()
         staged = load.written.rows

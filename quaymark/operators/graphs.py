@@ -67,6 +67,7 @@ def _double_walks(walks: DataFrame) -> DataFrame:
     is_open = F.isnull("outcome")
     onward = walks.select(F.col("id").alias("at"), F.struct(*walks.columns).alias("next"))
     outcome = F.when(F.isnull("next"), "broken").otherwise(F.col("next.outcome"))
+    moved = ~F.col("least_ahead").eqNullSafe(F.col("next.least"))
     extended = lookup(walks.where(is_open), onward, ["at"]).select(
         "id",
         F.coalesce("next.at", "at").alias("at"),
@@ -74,7 +75,7 @@ def _double_walks(walks: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.least("least", "next.least").alias("least"),
         F.col("next.least").alias("least_ahead"),
-        (outcome.isNotNull() | ~F.col("least_ahead").eqNullSafe(F.col("next.least"))).alias(CHANGED),
+        (outcome.isNotNull() | moved).alias(CHANGED),
     )
     return extended.unionByName(walks.where(~is_open), allowMissingColumns=True)
 
@@ -94,7 +95,9 @@ def supported_ids(links: DataFrame) -> DataFrame:
 def _options(links: DataFrame) -> DataFrame:
     """Per id: whether any link is known to be sound, and the range of its undecided targets."""
     return links.groupBy("id").agg(
-        F.bool_or("sound").alias("sound"), F.min("needs").alias("first"), F.max("needs").alias("last")
+        F.bool_or("sound").alias("sound"),
+        F.min("needs").alias("first"),
+        F.max("needs").alias("last"),
     )
 
 
@@ -159,6 +162,8 @@ def cluster_by_shared_value(rows: DataFrame, key: str, value: str) -> DataFrame:
 
     homes = ties.groupBy(key).agg(F.min("hub").alias("node"))
     roots = component_roots(lookup(ties, homes, [key], "inner").select("hub", "node"))
-    members = lookup(homes, roots, ["node"]).select(key, F.coalesce("root", "node").alias("cluster_id"))
+    members = lookup(homes, roots, ["node"]).select(
+        key, F.coalesce("root", "node").alias("cluster_id")
+    )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, ["cluster_id"], "inner")

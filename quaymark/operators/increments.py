@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.sources.base import KeyRange, above_mark
+from quaymark.sources.base import Mark, Table
 
 
-def pending_rows(source: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+def new_rows(source: Table, key: str, landed: Mark) -> DataFrame:
+    """What a copy takes: rows above the mark, or every row, keyed or not, if none has landed."""
+    return source.read_above(key, landed.value) if landed.rows else source.read()
+
+
+def pending_rows(source: Table, landed: Table, key: str) -> DataFrame:
     """Source rows above the greatest landed key; every keyed row if no key has landed.
 
     The mark is fetched first, so that the filter is a constant that reaches the scan.
     """
-    return above_mark(source, key, KeyRange.of(landed, key).high)
+    return source.read_above(key, landed.mark(key).value)
 
 
-def key_first(rows: DataFrame, key: str) -> list[str]:
+def _key_first(rows: DataFrame, key: str) -> list[str]:
     """All columns with the key in front: an order in which only equal rows tie."""
     return [key, *[name for name in rows.columns if name != key]]
 
 
 def last_row(rows: DataFrame, key: str) -> DataFrame:
     """The row with the greatest key; ties go to the greatest other columns, and null is lowest."""
-    return rows.orderBy(*map(F.desc_nulls_last, key_first(rows, key))).limit(1)
+    return rows.orderBy(*map(F.desc_nulls_last, _key_first(rows, key))).limit(1)
 
 
 def page(rows: DataFrame, key: str, offset: int, size: int) -> DataFrame:
@@ -32,7 +37,7 @@ def page(rows: DataFrame, key: str, offset: int, size: int) -> DataFrame:
     Each task keeps only its lowest `offset + size` rows, so the table is never sorted. This is for
     inspecting a few pages; loads do not page.
     """
-    order = key_first(rows, key)
+    order = _key_first(rows, key)
     chosen = rows.orderBy(*order).offset(offset).limit(size)
     in_order = chosen.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("page"))
     return in_order.select(F.posexplode("page")).select(

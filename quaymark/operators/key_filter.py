@@ -37,9 +37,9 @@ def absent_keys(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
     keys = rows.select(key).dropna().groupBy(key).agg(F.count("*").alias("source_rows"))
     if any_block is None:
         return keys
-    probed = keys.select("*", _block_no(key, any_block.block_count)).join(summary, "block_no", "left")
+    placed = keys.select("*", _block_no(key, any_block.block_count))
     present = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
-    return probed.where(fails(present)).select(*keys.columns)
+    return placed.join(summary, "block_no", "left").where(fails(present)).select(*keys.columns)
 
 
 def _block_no(key: str, block_count: int) -> Column:
@@ -49,7 +49,5 @@ def _block_no(key: str, block_count: int) -> Column:
 def _bits(key: str) -> dict[str, Column]:
     """The bit that a key sets in each word, chosen by successive six-bit slices of one hash."""
     hashed, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(hashed, 6 * at).bitwiseAND(63).cast("int"))
-        for at, word in enumerate(WORDS)
-    }
+    places = {word: F.shiftright(hashed, 6 * at).bitwiseAND(63) for at, word in enumerate(WORDS)}
+    return {word: F.call_function("shiftleft", one, at.cast("int")) for word, at in places.items()}

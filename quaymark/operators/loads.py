@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.rows import all_present
+from quaymark.operators.increments import new_rows
 from quaymark.operators.skew import lookup
-from quaymark.sources.base import KeyRange, Table, Target, conform
+from quaymark.sources.base import KeyRange, Mark, Table, Target, conform
 from quaymark.sources.warehouse import WarehouseTable
 
 Conversion = Callable[[DataFrame], DataFrame]
 
 
 class Load(NamedTuple):
-    """The target before a load, whose greatest key was the mark, and the rows the load wrote."""
+    """The target's mark before a load, and the rows that the load wrote."""
 
-    before: KeyRange
+    mark: Mark
     written: KeyRange
 
 
@@ -33,19 +34,18 @@ def unchanged(rows: DataFrame) -> DataFrame:
 def copy_new_rows(source: Table, target: Target, key: str, convert: Conversion = unchanged) -> Load:
     """Append the source rows whose key is above the target's greatest key, with no shuffle.
 
-    An absent or empty target takes every row, null keys too. Later edits, deletes and rows at or
-    below the mark are never seen; the other strategies and the repairs cover those.
+    Later edits, deletes and rows at or below the mark are never seen; the other strategies and the
+    repairs cover those.
     """
-    landed = target.key_range(key)
-    rows = source.read_above(key, landed.high) if landed.rows else source.read()
-    return Load(landed, target.append(convert(rows), key))
+    landed = target.mark(key)
+    return Load(landed, target.append(convert(new_rows(source, key, landed)), key))
 
 
 def refresh(
     source: Table, target: WarehouseTable, key: str, convert: Conversion = unchanged
 ) -> Load:
     """Replace the target with the source. Readers see the old rows until the new are complete."""
-    return Load(target.key_range(key), target.replace(convert(source.read()), key))
+    return Load(target.mark(key), target.replace(convert(source.read()), key))
 
 
 def upsert_changed_rows(
@@ -60,8 +60,8 @@ def upsert_changed_rows(
     Rows with a null key cannot be merged and are left out. When nothing has changed, the target
     is not rewritten.
     """
-    landed = target.key_range(updated_at)
-    changed = source.read() if landed.high is None else source.read_above(updated_at, landed.high)
+    landed = target.mark(updated_at)
+    changed = source.read() if landed.value is None else source.read_above(updated_at, landed.value)
     winners = latest_per_key(convert(changed).where(all_present(keys)), keys, [updated_at])
     with target.stage(winners, updated_at) as staged:
         if not landed.rows:
@@ -82,7 +82,7 @@ def append_missing_keys(
 
     This suits link tables, whose key is a pair of ids and does not rise.
     """
-    landed = target.key_range(updated_at)
+    landed = target.mark(updated_at)
     rows = convert(source.read())
     if landed.rows:
         known = target.read().select(*keys).distinct()
@@ -102,7 +102,7 @@ def synchronize(
     The target gains `is_deleted` and `sync_action` (inserted, updated, unchanged or deleted).
     Rows with a null key cannot be matched and are left out.
     """
-    before = target.key_range(updated_at)
+    before = target.mark(updated_at)
     current = convert(source.read())
     landed = target.read() if before.rows else current.limit(0)
     version = _version(current, keys, [updated_at])

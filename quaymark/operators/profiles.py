@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType
 
-from quaymark.functions.frames import literal_rows
+from quaymark.functions.frames import literal_rows, stack
 from quaymark.functions.rows import all_of, one_row_each, total
 from quaymark.functions.text import is_blank
 from quaymark.operators.checks import Check
@@ -36,61 +36,66 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: nulls, distinct values, the commonest value's rows, lengths and number range.
+def value_counts(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """The `count` of each value of each set of columns, from one scan and one shuffle.
 
-    One scan and one shuffle count every value of every column; the rest is read off those counts.
+    `set_no` is the position of the set; columns outside it are null.
     """
-    text, number, held = F.col("text"), F.col("number"), F.col("count")
-    value_counts = (
-        rows.select(one_row_each(_cell(rows, position) for position in range(len(rows.columns))))
-        .groupBy("column_no", "text", "number", "other")
-        .count()
-    )
-    filled = text.isNotNull() | number.isNotNull() | F.col("other").isNotNull()
-    figures = value_counts.groupBy("column_no").agg(
-        total(held).alias("row_count"),
-        total(held, ~filled).alias("null_rows"),
-        F.count_if(filled).alias("distinct_values"),
-        F.max(F.when(filled, held)).alias("top_value_rows"),
-        total(held, is_blank(text)).alias("blank_rows"),
-        F.min(F.length(text)).alias("min_length"),
-        F.max(F.length(text)).alias("max_length"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-    )
+    used = [name for name in rows.columns if any(name in columns for columns in column_sets)]
+    set_no = F.lit(None)
+    for position, columns in enumerate(column_sets):
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(used)) if name not in columns)
+        set_no = F.when(F.grouping_id() == left_out, position).otherwise(set_no)
+    grouped = rows.groupingSets([list(columns) for columns in column_sets], *used)
+    return grouped.agg(set_no.alias("set_no"), F.count("*").alias("count"))
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column: nulls, distinct values, the commonest value's rows, lengths and number range."""
+    figures = stack({name: _column_figures(rows) for name, rows in tables.items()})
     columns = literal_rows(
-        rows.sparkSession,
-        [(at, f.name, isinstance(f.dataType, StringType)) for at, f in enumerate(rows.schema)],
-        "column_no int, column_name string, is_text boolean",
+        figures.sparkSession,
+        [
+            (name, position, field.name, isinstance(field.dataType, StringType))
+            for name, rows in tables.items()
+            for position, field in enumerate(rows.schema)
+        ],
+        "table_name string, set_no int, column_name string, is_text boolean",
     )
     counts = ["row_count", "null_rows", "distinct_values", "top_value_rows", "blank_rows"]
     return (
-        columns.join(figures, "column_no", "left")
+        columns.join(figures, ["table_name", "set_no"], "left")
         .fillna(0, counts)
         .withColumn("blank_rows", F.when(F.col("is_text"), F.col("blank_rows")))
-        .drop("column_no", "is_text")
+        .drop("set_no", "is_text")
+    )
+
+
+def _column_figures(rows: DataFrame) -> DataFrame:
+    """A value count is null in all columns but its own, so coalesce picks out that column."""
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
+    numbers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | DecimalType)]
+    text, held = F.coalesce(*texts, F.lit(None).cast("string")), F.col("count")
+    is_null = all_of(map(F.isnull, rows.columns))
+
+    def number(extreme: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[extreme(n).try_cast(NUMBER) for n in numbers], F.lit(None).cast(NUMBER))
+
+    counts = value_counts(rows, [[name] for name in rows.columns])
+    return counts.groupBy("set_no").agg(
+        total(held).alias("row_count"),
+        total(held, is_null).alias("null_rows"),
+        F.count_if(~is_null).alias("distinct_values"),
+        F.max(F.when(~is_null, held)).alias("top_value_rows"),
+        total(held, is_blank(text)).alias("blank_rows"),
+        F.min(F.length(text)).alias("min_length"),
+        F.max(F.length(text)).alias("max_length"),
+        number(F.min).alias("min_number"),
+        number(F.max).alias("max_number"),
     )
 
 
-def _cell(rows: DataFrame, position: int) -> dict[str, Column | int]:
-    """One column's value, in the slots that all columns share."""
-    field = rows.schema[position]
-    value, nothing = F.col(field.name), F.lit(None)
-    is_text = isinstance(field.dataType, StringType)
-    is_integer = isinstance(field.dataType, IntegralType)
-    is_number = is_integer or isinstance(field.dataType, DecimalType)
-    return {
-        "column_no": position,
-        "text": (value if is_text else nothing).cast("string"),
-        "number": (value if is_number else nothing).try_cast(NUMBER),
-        "other": (nothing if is_text or is_integer else value).cast("string"),
-    }
-
-
-def scorecard(
-    rows: DataFrame, checks: Sequence[Check], dimensions: dict[str, str]
-) -> DataFrame:
+def scorecard(rows: DataFrame, checks: Sequence[Check], dimensions: Mapping[str, str]) -> DataFrame:
     """Rows that break each check, for every combination of dimensions and with subtotals.
 
     `dimensions` maps a short name to a column. `grain` lists the names a row is grouped by, or is

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.frames import union_all
+from quaymark.functions.frames import side_by_side
 from quaymark.functions.rows import fails, fingerprint, one_row_each
 from quaymark.functions.times import delay_seconds
 from quaymark.operators.increments import pending_rows
 from quaymark.operators.sequences import Sequences, max_before
-from quaymark.operators.skew import lookup
+from quaymark.operators.skew import lookup, measured
 from quaymark.sources.base import Table
 
 IN_SOURCE = "_in_source"
@@ -24,7 +24,7 @@ def row_counts(source: Table, target: Table) -> DataFrame:
     """Both row counts and their difference. Unequal counts and a missing target only warn."""
     source_count = source.read().agg(F.count("*").alias("source_rows"))
     if target.exists():
-        counts = _side_by_side(source_count, target.read().agg(F.count("*").alias("target_rows")))
+        counts = side_by_side(source_count, target.read().agg(F.count("*").alias("target_rows")))
     else:
         counts = source_count.withColumn("target_rows", F.lit(None).cast("bigint"))
     difference = F.col("source_rows") - F.col("target_rows")
@@ -33,12 +33,12 @@ def row_counts(source: Table, target: Table) -> DataFrame:
 
 
 def freshness(
-    source: DataFrame, target: DataFrame, key: str, updated_at: str, max_lag_seconds: int
+    source: Table, target: Table, key: str, updated_at: str, max_lag_seconds: int
 ) -> DataFrame:
     """How far the target's latest write lags behind the source's, and how many rows are waiting."""
-    figures = _side_by_side(
-        source.agg(F.max(updated_at).alias("source_latest")),
-        target.agg(F.max(updated_at).alias("target_latest")),
+    figures = side_by_side(
+        source.read().agg(F.max(updated_at).alias("source_latest")),
+        target.read().agg(F.max(updated_at).alias("target_latest")),
         pending_rows(source, target, key).agg(F.count("*").alias("pending_rows")),
     )
     lag = delay_seconds("target_latest", "source_latest")
@@ -83,6 +83,12 @@ def key_differences(source: DataFrame, target: DataFrame, key: str, updated_at:
     return summary.withColumn("state", state)
 
 
+def range_number(key: str, width: int) -> Column:
+    """The key divided by `width` and rounded down; Spark's `div` alone rounds towards zero."""
+    truncated = F.call_function("div", F.col(key), F.lit(width))
+    return (truncated - (F.col(key) % width < 0).cast("int")).alias("range_no")
+
+
 def range_states(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
     """Compare ranges of `width` keys, so that only differing ones need reloading.
 
@@ -90,13 +96,11 @@ def range_states(source: DataFrame, target: DataFrame, key: str, width: int) ->
     repeats count, and only a few numbers per range are shuffled. With 128 bits, two different
     ranges cancelling out is far less likely than an undetected hardware fault.
     """
-    # Spark's `div` truncates towards zero; ranges round towards minus infinity.
-    range_no = F.call_function("div", F.col(key), F.lit(width)) - (F.col(key) % width < 0).cast("int")
     hashes = [half.cast("decimal(20,0)") for half in fingerprint(source.columns)]
     first, second = (F.sum(F.when(F.col(IN_SOURCE), half).otherwise(-half)) for half in hashes)
     ranges = (
         _both(source, target)
-        .groupBy(range_no.alias("range_no"))
+        .groupBy(range_number(key, width))
         .agg(*_side_counts(), ((first == 0) & (second == 0)).alias("cancelled"))
     )
     equal = F.col("cancelled") & (F.col("source_rows") == F.col("target_rows"))
@@ -116,17 +120,18 @@ def value_differences(source: DataFrame, target: DataFrame, key: str) -> DataFra
     columns = [name for name in source.columns if name != key]
     rows = _both(source, target).where(F.col(key).isNotNull())
 
+    differs = F.bool_or("at_source") & F.bool_or("at_target") & F.bool_or(one_sided)
     differing_keys = (
         rows.groupBy(key, *fingerprint(columns))
         .agg(*seen)
         .groupBy(key)
-        .agg((F.bool_or("at_source") & F.bool_or("at_target") & F.bool_or(one_sided)).alias("differs"))
+        .agg(differs.alias("differs"))
         .where("differs")
         .select(key)
     )
     cells = one_row_each({"column_name": c, "value": F.col(c).cast("string")} for c in columns)
     lone_values = (
-        lookup(rows, differing_keys, [key], "left_semi")
+        lookup(rows, measured(differing_keys), [key], "left_semi")
         .select(key, IN_SOURCE, cells)
         .groupBy(key, "column_name", "value")
         .agg(*seen)
@@ -154,7 +159,10 @@ def key_gaps(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
         placed.withColumn("gap_start", F.col("landed_before") + 1)
         .where(~F.col("landed") | (F.col(key) > F.col("gap_start")))
         .groupBy("gap_start")
-        .agg((F.max(landed_key) - 1).alias("gap_end"), F.count_if(~F.col("landed")).alias("source_keys"))
+        .agg(
+            (F.max(landed_key) - 1).alias("gap_end"),
+            F.count_if(~F.col("landed")).alias("source_keys"),
+        )
     )
     return gaps.where(F.col("gap_start") <= F.col("gap_end"))
 
@@ -174,9 +182,3 @@ def _both(source: DataFrame, target: DataFrame) -> DataFrame:
 def _side_counts() -> tuple[Column, Column]:
     in_source = F.col(IN_SOURCE)
     return F.count_if(in_source).alias("source_rows"), F.count_if(~in_source).alias("target_rows")
-
-
-def _side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """Combine one-row frames into one row, without a join."""
-    stacked = union_all(single_rows)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])

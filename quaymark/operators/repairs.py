@@ -1,4 +1,4 @@
-"""Repairs for what copies by rising key leave behind: missed rows and doubled loads."""
+"""Repairs for what copies by rising key leave behind: missed rows, stale rows and doubled loads."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quaymark.functions.rows import typed_literal
 from quaymark.operators.loads import latest_per_key
+from quaymark.operators.reconcile import range_number, range_states
 from quaymark.operators.skew import lookup
+from quaymark.operators.violations import repeated_values, unmatched_rows
 from quaymark.sources.scratch import materialize
 from quaymark.sources.warehouse import WarehouseTable
 
@@ -19,10 +21,8 @@ def backfill(source: DataFrame, target: WarehouseTable, key: str) -> DataFrame:
     no key, and the source holds it more often than the target. The mark does not move.
     """
     landed = target.read()
-    mark = typed_literal(target.key_range(key).high, source.schema[key].dataType)
-    below_mark = lookup(
-        source.where(F.col(key) < mark), landed.select(key).distinct(), [key], "left_anti"
-    )
+    mark = typed_literal(target.mark(key).value, source.schema[key].dataType)
+    below_mark = unmatched_rows(source.where(F.col(key) < mark), [key], landed.select(key))
     keyless = F.col(key).isNull()
     null_key = source.where(keyless).exceptAll(landed.where(keyless).select(*source.columns))
     missed = materialize(below_mark.unionByName(null_key))
@@ -30,6 +30,25 @@ def backfill(source: DataFrame, target: WarehouseTable, key: str) -> DataFrame:
     return missed.withColumn("reason", F.when(keyless, "null_key").otherwise("below_mark"))
 
 
+def reload_ranges(source: DataFrame, target: WarehouseTable, key: str, width: int) -> DataFrame:
+    """Replace the landed key ranges that differ from the source, and return those ranges.
+
+    Keys above the mark are left to the next copy. If every range agrees, nothing is rewritten.
+    """
+    landed = target.read()
+    mark = typed_literal(target.mark(key).value, source.schema[key].dataType)
+    source = source.where(F.isnull(key) | (F.col(key) <= mark))
+    differing = materialize(range_states(source, landed, key, width).where("state <> 'equal'"))
+
+    def by_range(rows: DataFrame, how: str) -> DataFrame:
+        numbered = rows.select("*", range_number(key, width))
+        return lookup(numbered, differing, ["range_no"], how, nulls_match=True).drop("range_no")
+
+    if not differing.isEmpty():
+        target.replace(by_range(landed, "left_anti").unionByName(by_range(source, "left_semi")))
+    return differing
+
+
 def deduplicate(target: WarehouseTable, key: str, updated_at: str) -> DataFrame:
     """Keep each key's latest row, and return the kept rows with the number each stands for.
 
@@ -37,9 +56,8 @@ def deduplicate(target: WarehouseTable, key: str, updated_at: str) -> DataFrame:
     rows of repeated keys are aggregated.
     """
     landed = target.read()
-    counts = landed.groupBy(key).agg(F.count("*").alias("merged_rows"))
     keyed = F.col(key).isNotNull()
-    repeated = materialize(counts.where(keyed & (F.col("merged_rows") > 1)).select(key))
+    repeated = materialize(repeated_values(landed, [key], ignore_nulls=True).select(key))
 
     single = lookup(landed.where(keyed), repeated, [key], "left_anti")
     doubled = lookup(landed.where(keyed), repeated, [key], "left_semi")

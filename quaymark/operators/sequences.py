@@ -18,7 +18,7 @@ from quaymark.operators.skew import hot_key_hashes
 from quaymark.session import shuffle_partitions
 from quaymark.sources.scratch import materialize
 
-SEQUENCE = "_sequence"
+WHOLE = "_whole"
 CHUNK = "_chunk"
 
 
@@ -67,21 +67,23 @@ class Sequences:
     """Rows in order within each key. The order must have no ties."""
 
     frame: DataFrame
+    keys: tuple[str, ...]
     order: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """One sequence per key, or a single one if there are no keys."""
-        rows = rows.withColumn(SEQUENCE, F.struct(*keys) if keys else F.lit(0))
-        if not keys or hot_key_hashes(rows, keys):
-            # Range borders come from a sample, so the chunk numbers are written down once.
-            ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-            rows = materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))
-        return cls(rows, tuple(order))
+        """One sequence per key, or a single one if there are no keys. Only hot keys are chunked."""
+        if not keys:
+            return cls(_chunked(rows.withColumn(WHOLE, F.lit(0)), order), (WHOLE,), tuple(order))
+        if hot := hot_key_hashes(rows, keys):
+            is_hot = F.xxhash64(*keys).isin(hot)
+            chunks = _chunked(rows.where(is_hot), [*keys, *order])
+            rows = rows.where(~is_hot).unionByName(chunks, allowMissingColumns=True)
+        return cls(rows, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(SEQUENCE, CHUNK)
+        return self.frame.drop(WHOLE, CHUNK)
 
     def where(self, condition: Column) -> Sequences:
         """Keep some rows; later scans see only those."""
@@ -90,7 +92,7 @@ class Sequences:
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per scan."""
         chunked = CHUNK in self.frame.columns
-        piece = [SEQUENCE, CHUNK] if chunked else [SEQUENCE]
+        piece = [*self.keys, CHUNK] if chunked else self.keys
         window = Window.partitionBy(*piece).orderBy(*self.order)
         scanned = self.frame.withColumns(
             {name: scan.over(scan.value, window) for name, scan in scans.items()}
@@ -100,27 +102,31 @@ class Sequences:
                 name: scan.combine(F.col(name), F.col("_carried")[name])
                 for name, scan in scans.items()
             }
-            scanned = scanned.join(F.broadcast(self._carried(scans)), piece, "left")
-            scanned = scanned.withColumns(combined).drop("_carried")
+            carried = F.broadcast(self._carried(scans))
+            scanned = scanned.join(carried, F.struct(*piece) == F.col("_piece"), "left")
+            scanned = scanned.withColumns(combined).drop("_piece", "_carried")
         return replace(self, frame=scanned)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each chunk inherits from the others of its sequence.
 
-        Only a chunk's first and last sequence can continue elsewhere, so this has at most two
-        rows per shuffle partition whatever the size of the data.
+        This has at most one row per hot key and one per shuffle partition, whatever the size of
+        the data.
         """
         position = F.struct(*self.order)
-        summaries = self.frame.groupBy(SEQUENCE, CHUNK).agg(
-            *[scan.summary(scan.value, position).alias(name) for name, scan in scans.items()]
+        summaries = (
+            self.frame.where(F.isnotnull(CHUNK))
+            .groupBy(*self.keys, CHUNK)
+            .agg(*[scan.summary(scan.value, position).alias(name) for name, scan in scans.items()])
         )
-        chunks = Window.partitionBy(SEQUENCE)
-        inherited = [
-            scan.over(F.col(name), chunks.orderBy(CHUNK)).alias(name)
-            for name, scan in scans.items()
-        ]
-        return (
-            summaries.withColumn("_chunks", F.count("*").over(chunks))
-            .where(F.col("_chunks") > 1)
-            .select(SEQUENCE, CHUNK, F.struct(*inherited).alias("_carried"))
+        chunks = Window.partitionBy(*self.keys).orderBy(CHUNK)
+        inherited = [scan.over(F.col(name), chunks).alias(name) for name, scan in scans.items()]
+        return summaries.select(
+            F.struct(*self.keys, CHUNK).alias("_piece"), F.struct(*inherited).alias("_carried")
         )
+
+
+def _chunked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number runs of neighbouring rows, and write them down because their borders are sampled."""
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))

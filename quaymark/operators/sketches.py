@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions.frames import union_all
-from quaymark.functions.rows import all_present, one_row_each
+from quaymark.functions.rows import all_present
 from quaymark.functions.times import calendar_days
 from quaymark.operators.checks import Check, report
 
@@ -46,7 +46,7 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
 def estimate_percentiles(
     rows: DataFrame, measures: Mapping[str, Column], percentiles: Sequence[int]
 ) -> DataFrame:
-    """Percentiles of numeric expressions. Each estimate is one of the values; nulls are left out."""
+    """Percentiles of numeric expressions, without nulls. Each estimate is one of the values."""
     fractions = [percentile / 100 for percentile in percentiles]
     summaries = [
         F.struct(
@@ -60,7 +60,9 @@ def estimate_percentiles(
         rows.agg(F.array(*summaries).alias("measures"))
         .select(F.inline("measures"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
-        .select("measure", "percentile", "value_count", F.get("estimates", "position").alias("estimate"))
+        .select(
+            "measure", "percentile", "value_count", F.get("estimates", "position").alias("estimate")
+        )
     )
 
 

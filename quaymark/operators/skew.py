@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.rows import all_of
+from quaymark.functions.rows import all_of, all_present
 from quaymark.session import shuffle_partitions
+from quaymark.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 5_000
@@ -43,15 +44,30 @@ def lookup(
 
 
 def with_match_flag(
-    rows: DataFrame, keys: Sequence[str], known: DataFrame, flag: str, hot_keys: bool = True
+    rows: DataFrame, keys: Sequence[str], known: DataFrame, flag: str, unique: bool = False
 ) -> DataFrame:
     """Add `flag`: whether a row's key is among `known`, whose columns are matched by position.
 
-    Pass `hot_keys=False` for rows that are unique by key, to save looking for hot ones.
+    Against a large `known`, the missing keys are found first from the key columns alone. They are
+    usually few enough to broadcast, so the rows themselves need not be shuffled. Rows that are
+    `unique` by key gain nothing from that and are joined directly.
     """
-    present = known.toDF(*keys).distinct().withColumn(flag, F.lit(True))
-    joined = lookup(rows, present, keys) if hot_keys else rows.join(present, list(keys), "left")
-    return joined.withColumn(flag, F.col(flag).isNotNull())
+    keys = list(keys)
+    present = known.toDF(*keys).distinct()
+    if unique or is_broadcastable(present):
+        joined = rows.join(present.withColumn(flag, F.lit(True)), keys, "left")
+        return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
+    missing = materialize(rows.select(*keys).dropna().distinct().join(present, keys, "left_anti"))
+    joined = lookup(rows, missing.withColumn(flag, F.lit(False)), keys)
+    return joined.withColumn(flag, F.coalesce(flag, all_present(keys)))
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Give Spark the true size of a table that is likely far smaller than what it came from.
+
+    Otherwise Spark would learn that it can be broadcast only after shuffling the other side.
+    """
+    return table if is_broadcastable(table) else materialize(table)
 
 
 def is_broadcastable(table: DataFrame) -> bool:

@@ -79,7 +79,9 @@ def _shared_variants(texts: DataFrame) -> DataFrame:
     variant = F.concat(F.left(text, deleted - 1), F.substr(text, deleted + 1))
     sharing = Window.partitionBy("variant")
     return (
-        texts.select("id", text, F.explode(F.sequence(F.lit(WHOLE), F.length(text))).alias("deleted"))
+        texts.select(
+            "id", text, F.explode(F.sequence(F.lit(WHOLE), F.length(text))).alias("deleted")
+        )
         .select("id", deleted, F.xxhash64(variant).alias("variant"))
         .withColumn("shared", F.min("id").over(sharing) < F.max("id").over(sharing))
         .where("shared")

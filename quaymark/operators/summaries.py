@@ -36,7 +36,7 @@ class RunningSummary:
         totals = [combine(name).alias(name) for name, (combine, _) in measures.items()]
 
         if self.table.exists():
-            rows = above_mark(rows, self.key, self.table.key_range(mark_column).high)
+            rows = above_mark(rows, self.key, self.table.mark(mark_column).value)
             if rows.isEmpty():
                 return
             parts = rows.select(*self.group_by, *values).unionByName(self.table.read())

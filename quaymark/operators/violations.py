@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.rows import all_present, fails, names_of
-from quaymark.operators.skew import lookup
+from quaymark.operators.skew import lookup, measured, with_match_flag
 
 
 def repeated_values(
@@ -33,7 +33,7 @@ def unmatched_rows(
     """
     if ignore_nulls:
         rows = rows.where(all_present(columns))
-    return lookup(rows, known.toDF(*columns).distinct(), columns, "left_anti")
+    return with_match_flag(rows, columns, known, "_matched").where("NOT _matched").drop("_matched")
 
 
 def rows_not_in(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
@@ -68,10 +68,12 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     Repeated keys are found from the key column alone, and only their rows are compared.
     """
     others = [name for name in rows.columns if name != key]
-    repeated = repeated_values(rows, [key], ignore_nulls=True).select(key)
+    repeated = measured(repeated_values(rows, [key], ignore_nulls=True).select(key))
     versions = lookup(rows, repeated, [key], "left_semi").groupBy(*rows.columns).count()
-    # Inside a struct, null is a value like any other.
-    differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in others}
+    differs = {
+        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in others
+    }
     return versions.groupBy(key).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("versions"),

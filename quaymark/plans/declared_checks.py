@@ -27,7 +27,8 @@ def declared_checks(settings: CheckSettings, read: Callable[[str], DataFrame]) -
         elif kind == "integrity" and (links := list(_links(settings))):
             for table, columns in links:
                 name = kind if len(links) == 1 else f"{kind}_{table}"
-                checks.append(Matches(name, columns, read(table).select(*columns), severity=severity))
+                known = read(table).select(*columns)
+                checks.append(Matches(name, columns, known, severity=severity))
         else:
             checks.append(Skipped(kind, severity=severity))
     return checks

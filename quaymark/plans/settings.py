@@ -14,7 +14,14 @@ import yaml
 CHECK_TYPES = ("uniqueness", "integrity", "consistency", "characteristics")
 
 # The keys that a settings file may use, at the level of a check, a table and a run.
-CHECK_KEYS = ("check_type", "columns", "cross_chk_table", "cross_chk_column", "check_condition", "severity")
+CHECK_KEYS = (
+    "check_type",
+    "columns",
+    "cross_chk_table",
+    "cross_chk_column",
+    "check_condition",
+    "severity",
+)
 TABLE_KEYS = (
     "primary_key",
     "unique_key_id",
@@ -109,6 +116,11 @@ class TableSettings:
     quoted: bool = False
     checks: CheckSettings = field(default_factory=CheckSettings)
 
+    def __post_init__(self) -> None:
+        compared = {Strategy.NEW_KEYS: self.order_column, Strategy.UPSERT: self.update_column}
+        if compared.get(self.strategy) in {*self.casts, *self.length_limits}:
+            raise SettingsError(f"{self.name}: the column that holds the mark cannot be converted")
+
     @property
     def landing_name(self) -> str:
         return "raw_" + re.sub(r"\W+", "_", self.name, flags=re.ASCII).lower()

@@ -17,11 +17,12 @@ from quaymark.operators.graphs import supported_ids
 from quaymark.rental.project import row_conditions
 from quaymark.session import in_parallel
 from quaymark.sources.base import Store
+from quaymark.sources.scratch import materialize
 from quaymark.sources.warehouse import Warehouse
 
 
 def quarantine_with_dependants(tables: Store, warehouse: Warehouse) -> DataFrame:
-    """Write `clean_<table>` and `quarantined_<table>`, and count the rows of each key that lost any."""
+    """Write `clean_<table>` and `quarantined_<table>`, and report each key that lost rows."""
     rules = _rules(tables)
 
     def split(name: str) -> DataFrame:
@@ -32,7 +33,9 @@ def quarantine_with_dependants(tables: Store, warehouse: Warehouse) -> DataFrame
         return both.select("fate", F.col(rows.columns[0]).alias("key_value"))
 
     fates = dict(zip(rules, in_parallel(tables.spark, split, rules), strict=True))
-    counts = [F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("removed", "kept")]
+    counts = [
+        F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("removed", "kept")
+    ]
     return stack(fates).groupBy("table_name", "key_value").agg(*counts).where("removed_rows > 0")
 
 
@@ -42,23 +45,30 @@ def _rules(tables: Store) -> dict[str, list[Check]]:
 
     categories = read("category").select("category_id")
     known_category = Matches("category_unknown", ["category_id"], categories, ignore_nulls=False)
-    categorised = sound_rows(read("film_category"), [known_category]).select("film_id")
+    categorised = _sound_keys(read("film_category"), known_category, "film_id")
     film_by_itself = [
         RowRule("year_invalid", conditions["film"]),
         Matches("language_unknown", ["language_id"], read("film_language").select("language_id")),
         Matches("no_category", ["film_id"], categorised, ignore_nulls=False),
     ]
     candidates = sound_rows(read("film"), film_by_itself).select("film_id", "prequel_id")
-    films = supported_ids(candidates.toDF("id", "needs"))
+    films = materialize(supported_ids(candidates.toDF("id", "needs")))
     film_kept = Matches("film_removed", ["film_id"], films, ignore_nulls=False)
 
     has_name = RowRule("name_missing", conditions["actor"])
     named = sound_rows(read("actor"), [has_name]).select("actor_id")
-    cast = sound_rows(read("film_actor"), [film_kept]).select("actor_id")
+    cast = _sound_keys(read("film_actor"), film_kept, "actor_id")
     return {
         "film": [*film_by_itself, Matches("prequel_removed", ["prequel_id"], films)],
         "film_category": [film_kept, known_category],
         "actor": [has_name, Matches("in_no_film", ["actor_id"], cast, ignore_nulls=False)],
-        "film_actor": [film_kept, Matches("actor_removed", ["actor_id"], named, ignore_nulls=False)],
+        "film_actor": [
+            film_kept,
+            Matches("actor_removed", ["actor_id"], named, ignore_nulls=False),
+        ],
         "inventory": [film_kept],
     }
+
+
+def _sound_keys(rows: DataFrame, check: Check, key: str) -> DataFrame:
+    return materialize(sound_rows(rows, [check]).select(key).distinct())

@@ -1,4 +1,4 @@
-"""Jobs for faults that no single row shows: spellings, duplicates under other keys, broken chains."""
+"""Jobs for faults that no single row shows: spellings, hidden duplicates, broken chains."""
 
 from __future__ import annotations
 
@@ -22,10 +22,12 @@ NAME_COLUMNS = {
 
 
 def naming_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find names and codes that are spelled in several ways, and propose the prevailing spelling."""
+    """Find names and codes that are spelled in several ways, and propose the prevailing one."""
     read = open_tables(spark, data_dir).read
     names = union_all(
-        labelled(read(table).select(F.col(column).alias("name")), table_name=table, column_name=column)
+        labelled(
+            read(table).select(F.col(column).alias("name")), table_name=table, column_name=column
+        )
         for table, column in NAME_COLUMNS.items()
     )
     return spelling.spelling_variants(names, "name")
@@ -53,6 +55,6 @@ def duplicate_actor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Quarantine invalid rows and all that their removal leaves dangling; list the keys affected."""
+    """Quarantine invalid rows and all that their removal leaves dangling; list their keys."""
     tables = open_tables(spark, data_dir)
     return quarantine_with_dependants(tables, open_warehouse(tables, warehouse))

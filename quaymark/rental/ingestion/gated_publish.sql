@@ -9,7 +9,8 @@ new_film AS (
 ),
 new_inventory AS (
     SELECT * FROM inventory
-    WHERE coalesce(inventory_id > (SELECT max(inventory_id) FROM raw_inventory), inventory_id IS NOT NULL)
+    WHERE coalesce(inventory_id > (SELECT max(inventory_id) FROM raw_inventory),
+        inventory_id IS NOT NULL)
 ),
 figures(table_name, staged_rows, landed_rows, warn_failures, error_failures) AS (
     SELECT 'actor', (SELECT count(*) FROM new_actor), (SELECT count(*) FROM raw_actor),
@@ -21,7 +22,8 @@ figures(table_name, staged_rows, landed_rows, warn_failures, error_failures) AS
         (SELECT count(*) FROM new_film WHERE (release_year BETWEEN 1901 AND 2024) IS NOT TRUE)
     UNION ALL
     SELECT 'inventory', (SELECT count(*) FROM new_inventory), (SELECT count(*) FROM raw_inventory),
-        (SELECT count(*) FROM (SELECT 1 FROM new_inventory GROUP BY inventory_id HAVING count(*) > 1)),
+        (SELECT count(*) FROM (SELECT 1 FROM new_inventory GROUP BY inventory_id
+             HAVING count(*) > 1)),
         0
 )
 SELECT table_name, staged_rows, warn_failures, error_failures,

@@ -33,7 +33,8 @@ lines(table_name, check_name, severity, rows_checked, failures) AS (
         (SELECT count(*) FROM (SELECT 1 FROM category GROUP BY category_id HAVING count(*) > 1))
     UNION ALL
     SELECT 'raw_category', 'consistency', 'error', (SELECT count(*) FROM category),
-        (SELECT count(*) FROM (SELECT 1 FROM category GROUP BY category_id HAVING count(category_id) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM category GROUP BY category_id
+             HAVING count(category_id) > 1))
     UNION ALL
     SELECT 'raw_category', 'characteristics', 'error', (SELECT count(*) FROM category),
         (SELECT count(*) FROM category WHERE name IS NULL)

@@ -33,7 +33,9 @@ def hourly_ingest_and_check(
     return _hourly_run(spark, data_dir, warehouse).copy_and_check()
 
 
-def hourly_copy(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def hourly_copy(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Copy each configured table's new rows, and report the load's mark, size and key range.
 
     A second run follows; `rerun_rows_written` is 0 when the first left nothing behind.
@@ -58,13 +60,15 @@ def hourly_copy(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def run_metrics_export(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Do the hourly run and return each task's stored duration, throughput, attempts and outcome."""
+    """Do the hourly run and log each task's duration, throughput, attempts and outcome."""
     run = _hourly_run(spark, data_dir, warehouse)
     run.copy_and_check()
     return run.task_log()
 
 
-def initial_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def initial_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Copy all seven sources in full, with whatever columns they have, and describe what landed."""
     settings, source = run_settings("everything"), ParquetFolder(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark, settings.target_schema)
@@ -80,12 +84,16 @@ def incremental_copy(
     return _load("new_inventory", spark, data_dir, warehouse, adopt=True, passes=2)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replace the landed films with the source, so that edits, deletes and late rows arrive."""
     return _load("refreshed_films", spark, data_dir, warehouse, adopt=True, passes=2)
 
 
-def keyed_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def keyed_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Merge films changed since the last load by key; the latest version wins."""
     return _load("edited_films", spark, data_dir, warehouse, adopt=True)
 
@@ -104,7 +112,9 @@ def sync_with_deletes(
     return _load("mirrored_actors", spark, data_dir, warehouse, adopt=True)
 
 
-def cast_columns(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def cast_columns(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the inventory with typed barcodes, prices and dates; what does not fit becomes null."""
     return _load("typed_inventory", spark, data_dir, warehouse)
 
@@ -175,15 +185,34 @@ def gated_publish(
     return verdicts.read()
 
 
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each landing table's size and greatest key, above which its next copy starts."""
+    tables = open_tables(spark, data_dir)
+
+    def mark(name: str) -> DataFrame:
+        landed = tables.read(f"raw_{name}")
+        return landed.agg(F.max(KEYS[name]).alias("mark"), F.count("*").alias("landed_rows"))
+
+    return stack({f"raw_{name}": mark(name) for name in LANDED_TABLES})
+
+
+def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the inventory rows that the next copy would append, without landing them."""
+    table, key = open_tables(spark, data_dir).table, KEYS["inventory"]
+    return increments.new_rows(table("inventory"), key, table("raw_inventory").mark(key))
+
+
 def last_landed_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the landed inventory row with the greatest key, from which the next load continues."""
     return increments.last_row(open_tables(spark, data_dir).read("raw_inventory"), "inventory_id")
 
 
-def ordered_page(spark: SparkSession, data_dir: str, offset: int = 200, size: int = 100) -> DataFrame:
+def ordered_page(
+    spark: SparkSession, data_dir: str, offset: int = 200, size: int = 100
+) -> DataFrame:
     """Fetch one page of the inventory rows still to be loaded, to inspect or resend it."""
     tables, key = open_tables(spark, data_dir), KEYS["inventory"]
-    source, mark = tables.table("inventory"), tables.table("raw_inventory").key_range(key).high
+    source, mark = tables.table("inventory"), tables.table("raw_inventory").mark(key).value
     pending = source.read() if mark is None else source.read_above(key, mark)
     return increments.page(pending, key, offset, size)
 

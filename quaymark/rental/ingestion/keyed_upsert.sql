@@ -6,9 +6,9 @@ WITH winners AS (
            OR (SELECT max(last_update) FROM raw_film) IS NULL)
     QUALIFY row_number() OVER (
         PARTITION BY film_id
-        ORDER BY last_update DESC, title DESC, description DESC, release_year DESC, language_id DESC,
-            prequel_id DESC, runtime_minutes DESC, rental_rate DESC, replacement_cost DESC,
-            rating DESC
+        ORDER BY last_update DESC, title DESC, description DESC, release_year DESC,
+            language_id DESC, prequel_id DESC, runtime_minutes DESC, rental_rate DESC,
+            replacement_cost DESC, rating DESC
     ) = 1
 )
 SELECT * FROM raw_film ANTI JOIN winners USING (film_id)

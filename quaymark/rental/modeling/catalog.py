@@ -16,7 +16,7 @@ from quaymark.sources.base import Store
 
 
 def film_catalog(tables: Store) -> DataFrame:
-    """One row per film key: title, language, categories, and counts of actors, copies and stores."""
+    """One row per film key: title, language, categories, and its actors, copies and stores."""
     catalog = _titles(tables)
     for part in (_categories(tables), _cast_sizes(tables), _stock(tables)):
         catalog = catalog.join(part, "film_id", "left")
@@ -26,7 +26,8 @@ def film_catalog(tables: Store) -> DataFrame:
 def _titles(tables: Store) -> DataFrame:
     films = tables.read("film").select("film_id", "title", "language_id", UPDATED_AT)
     latest = latest_per_key(films.dropna(subset="film_id"), ["film_id"], [UPDATED_AT])
-    names = tables.read("film_language").groupBy("language_id").agg(F.min("name").alias("language_name"))
+    languages = tables.read("film_language")
+    names = languages.groupBy("language_id").agg(F.min("name").alias("language_name"))
     return lookup(latest, names, ["language_id"]).select("film_id", "title", "language_name")
 
 
@@ -34,7 +35,8 @@ def _categories(tables: Store) -> DataFrame:
     names = tables.read("category").select("category_id", "name").dropna().distinct()
     links = tables.read("film_category").select("film_id", "category_id")
     listed = F.array_join(F.sort_array(F.collect_set("name")), "|")
-    return lookup(links, names, ["category_id"], "inner").groupBy("film_id").agg(listed.alias("categories"))
+    named_links = lookup(links, names, ["category_id"], "inner")
+    return named_links.groupBy("film_id").agg(listed.alias("categories"))
 
 
 def _cast_sizes(tables: Store) -> DataFrame:

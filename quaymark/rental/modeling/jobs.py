@@ -42,7 +42,9 @@ def matched_actor_model(
     return models.read("matched_actors")
 
 
-def model_chain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def model_chain(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the landed films with a plausible year, and publish those for all ages as a view."""
     models = _models(spark, data_dir, warehouse)
     models.build("family_films")
@@ -52,7 +54,7 @@ def model_chain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def model_view_and_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Show the named actors before and after a load: a stored table keeps what a view moves past."""
+    """Publish the named actors as a view, which follows a load, and as a table, which does not."""
     tables = open_tables(spark, data_dir)
     warehouse = open_warehouse(tables, warehouse, "raw_actor")
     models = Models.from_file(MODELS_FILE, declared_sources(tables, warehouse), warehouse)
@@ -110,4 +112,6 @@ def change_history(
 
 def _models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Models:
     tables = open_tables(spark, data_dir)
-    return Models.from_file(MODELS_FILE, declared_sources(tables), open_warehouse(tables, warehouse))
+    return Models.from_file(
+        MODELS_FILE, declared_sources(tables), open_warehouse(tables, warehouse)
+    )

@@ -5,7 +5,8 @@ WITH new_film AS (
 ),
 new_inventory AS (
     SELECT * FROM inventory
-    WHERE coalesce(inventory_id > (SELECT max(inventory_id) FROM raw_inventory), inventory_id IS NOT NULL)
+    WHERE coalesce(inventory_id > (SELECT max(inventory_id) FROM raw_inventory),
+        inventory_id IS NOT NULL)
 ),
 watched(table_name, column_name) AS (
     VALUES ('film', 'rating'), ('film', 'language_id'), ('film', 'rental_rate'),

@@ -38,7 +38,7 @@ MISSING_PRICE = RowRule("missing_price", "price_paid <> ''")
 def check_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, first_run_id: int = 1
 ) -> DataFrame:
-    """Record the landed films' checks as found, after a copy and after a refresh; show the change."""
+    """Record and compare the landed films' checks as found, after a copy and after a refresh."""
     tables = open_tables(spark, data_dir)
     warehouse = open_warehouse(tables, warehouse, "raw_film")
     source, landing = tables.table("film"), warehouse.table("raw_film")
@@ -60,27 +60,33 @@ def check_history(
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each landing table lags behind its source, in time and in rows waiting."""
-    read = open_tables(spark, data_dir).read
-    return stack(
-        {
-            name: freshness(read(name), read(f"raw_{name}"), KEYS[name], UPDATED_AT, SCHEDULE_SECONDS)
-            for name in LANDED_TABLES
-        }
-    )
+    table = open_tables(spark, data_dir).table
+
+    def lag(name: str) -> DataFrame:
+        source, landed = table(name), table(f"raw_{name}")
+        return freshness(source, landed, KEYS[name], UPDATED_AT, SCHEDULE_SECONDS)
+
+    return stack({name: lag(name) for name in LANDED_TABLES})
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break inventory faults down by store and month, to show where bad rows come from."""
     tables = open_tables(spark, data_dir)
-    copies = tables.read("inventory").withColumn("month_start", F.trunc(F.to_date(UPDATED_AT), "month"))
-    checks = [RowRule("missing_key", "inventory_id IS NOT NULL"), _known_film(tables), MISSING_PRICE]
+    copies = tables.read("inventory").withColumn(
+        "month_start", F.trunc(F.to_date(UPDATED_AT), "month")
+    )
+    checks = [
+        RowRule("missing_key", "inventory_id IS NOT NULL"),
+        _known_film(tables),
+        MISSING_PRICE,
+    ]
     return scorecard(copies, checks, {"store": "store_id", "month": "month_start"})
 
 
 def sampled_rule_check(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int | None = 7
 ) -> DataFrame:
-    """Estimate the inventory's fault rates from a random sample, where a full check costs too much."""
+    """Estimate the inventory's fault rates from a random sample instead of every row."""
     tables = open_tables(spark, data_dir)
     checks = [RowRule("missing_store", "store_id IS NOT NULL"), MISSING_PRICE, _known_film(tables)]
     rates = sketches.estimate_failure_rates(tables.read("inventory"), checks, fraction, seed)
@@ -100,12 +106,12 @@ def null_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the values still to be loaded have shifted from those already landed."""
-    read = open_tables(spark, data_dir).read
+    table = open_tables(spark, data_dir).table
 
     def drift(name: str) -> DataFrame:
-        landed = read(f"raw_{name}")
-        pending = pending_rows(read(name), landed, KEYS[name])
-        return trends.distribution_drift(landed, pending, DRIFT_COLUMNS[name])
+        landed = table(f"raw_{name}")
+        pending = pending_rows(table(name), landed, KEYS[name])
+        return trends.distribution_drift(landed.read(), pending, DRIFT_COLUMNS[name])
 
     return stack({name: drift(name) for name in DRIFT_COLUMNS})
 

@@ -9,7 +9,8 @@ new_film AS (
 ),
 new_inventory AS (
     SELECT * FROM inventory
-    WHERE coalesce(inventory_id > (SELECT max(inventory_id) FROM raw_inventory), inventory_id IS NOT NULL)
+    WHERE coalesce(inventory_id > (SELECT max(inventory_id) FROM raw_inventory),
+        inventory_id IS NOT NULL)
 ),
 figures(table_name, source_latest, target_latest, pending_rows) AS (
     SELECT 'actor', max(last_update), (SELECT max(last_update) FROM raw_actor),

@@ -24,15 +24,15 @@ HOLDOUT_FOLDS = 5
 def learned_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn ranges and accepted values from the landed films, and check the new films by them."""
     tables = open_tables(spark, data_dir)
-    landed = tables.read("raw_film")
-    rules = ColumnRules.learn(landed, FILM_NUMBERS, FILM_CODES)
-    checked = rules.check(pending_rows(tables.read("film"), landed, "film_id"))
+    landed = tables.table("raw_film")
+    rules = ColumnRules.learn(landed.read(), FILM_NUMBERS, FILM_CODES)
+    checked = rules.check(pending_rows(tables.table("film"), landed, "film_id"))
     bounds = ("lower_bound", "upper_bound")
     return checked.withColumns({name: F.col(name).cast("decimal(14,2)") for name in bounds})
 
 
 def film_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how length and prices go together in landed films, and flag implausible source films."""
+    """Learn how length and prices go together in landed films, and flag implausible ones."""
     tables = open_tables(spark, data_dir)
     spread = JointSpread.learn(tables.read("raw_film"), FILM_NUMBERS)
     films = tables.read("film").select("film_id", *FILM_NUMBERS).dropna(subset=FILM_NUMBERS)
@@ -48,7 +48,8 @@ def suggest_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     read = open_tables(spark, data_dir).read
     links = read("film_category").select("film_id", "category_id")
-    usable = lookup(links, read("category").select("category_id").distinct(), ["category_id"], "left_semi")
+    categories = read("category").select("category_id").distinct()
+    usable = lookup(links, categories, ["category_id"], "left_semi")
     films = read("film").dropna(subset="film_id").groupBy("film_id").agg(F.max("description"))
     role = (
         F.when(F.isnull("label"), "unlabelled")

@@ -19,7 +19,8 @@ records AS (
     SELECT 'inventory' AS table_name, to_json(inventory) AS record FROM inventory
 ),
 pairs AS (
-    SELECT table_name, concat_ws(',', first_column, nullif(second_column, first_column)) AS candidate,
+    SELECT table_name,
+        concat_ws(',', first_column, nullif(second_column, first_column)) AS candidate,
         record, record ->> first_column AS a, record ->> second_column AS b
     FROM candidates LEFT JOIN records USING (table_name)
 )

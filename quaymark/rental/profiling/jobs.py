@@ -32,8 +32,7 @@ HEAVY_KEY_COLUMNS = {
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column exactly: nulls, distinct values, lengths and ranges."""
-    tables = open_tables(spark, data_dir).read_each(*SOURCE_TABLES)
-    return stack({name: profile_columns(rows) for name, rows in tables.items()})
+    return profile_columns(open_tables(spark, data_dir).read_each(*SOURCE_TABLES))
 
 
 def referential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def candidate_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest undeclared foreign keys by how far each id column is contained in each table's key."""
+    """Suggest undeclared foreign keys by how far each id column is contained in each key."""
     tables = open_tables(spark, data_dir).read_each(*SOURCE_TABLES)
     ids = [
         ColumnOf(name, column)

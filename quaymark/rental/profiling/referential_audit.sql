@@ -18,7 +18,8 @@ children(child_table, child_column, value, held) AS (
     UNION ALL
     SELECT 'film_actor', 'film_id', film_id, count(*) FROM film_actor GROUP BY film_id
     UNION ALL
-    SELECT 'film_category', 'category_id', category_id, count(*) FROM film_category GROUP BY category_id
+    SELECT 'film_category', 'category_id', category_id, count(*) FROM film_category
+        GROUP BY category_id
     UNION ALL
     SELECT 'film_category', 'film_id', film_id, count(*) FROM film_category GROUP BY film_id
     UNION ALL

@@ -85,7 +85,7 @@ def run_settings(name: str, path: str | Path = RUNS_FILE) -> RunSettings:
 
 
 def declared_sources(tables: Store, landing: Store | None = None) -> Sources:
-    """The declared tables; landing tables are looked up in `landing`, or else beside the sources."""
+    """The declared tables; landing tables are in `landing`, or else beside the sources."""
     return Sources.from_file(SOURCES_FILE, source_db=tables, target_db=landing or tables)
 
 

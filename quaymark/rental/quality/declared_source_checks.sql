@@ -10,7 +10,8 @@ WITH lines(table_name, check_name, severity, rows_checked, failures) AS (
         (SELECT count(*) FROM actor WHERE first_name IS NULL AND last_name IS NULL)
     UNION ALL
     SELECT 'category', 'consistency', 'error', (SELECT count(*) FROM category),
-        (SELECT count(*) FROM (SELECT 1 FROM category GROUP BY category_id HAVING count(category_id) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM category GROUP BY category_id
+             HAVING count(category_id) > 1))
     UNION ALL
     SELECT 'category', 'characteristics', 'error', (SELECT count(*) FROM category),
         (SELECT count(*) FROM category WHERE name IS NULL)

@@ -10,7 +10,8 @@ WITH lines(table_name, check_name, severity, rows_checked, failures) AS (
         (SELECT count(*) FROM film ANTI JOIN film_category USING (film_id))
     UNION ALL
     SELECT 'film_actor', 'consistency', 'error', (SELECT count(*) FROM film_actor),
-        (SELECT count(*) FROM (SELECT 1 FROM film_actor GROUP BY actor_id, film_id HAVING count(*) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM film_actor GROUP BY actor_id, film_id
+             HAVING count(*) > 1))
 )
 SELECT *,
     CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status

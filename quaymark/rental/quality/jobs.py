@@ -64,6 +64,14 @@ def film_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_catalog_suite(open_tables(spark, data_dir)).report()
 
 
+def table_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the size and repeated keys of every keyed source table, in one scan of each key."""
+    checks = {
+        name: [ROW_COUNT, Unique("uniqueness", [key], severity=WARN)] for name, key in KEYS.items()
+    }
+    return Suite(open_tables(spark, data_dir).read_each(*checks), checks).report()
+
+
 def declared_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check declared for the source tables, marking those too incomplete to run."""
     return declared_sources(open_tables(spark, data_dir)).suite("source_db").report()
@@ -83,14 +91,17 @@ def check_expected_value(
     """Compare the answers of scalar queries with their expected values."""
     sources = declared_sources(open_tables(spark, data_dir))
     return union_all(
-        expected_value(name, sources.query(sql), expected) for name, (sql, expected) in checks.items()
+        expected_value(name, sources.query(sql), expected)
+        for name, (sql, expected) in checks.items()
     )
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that occur more than once in the keyed source tables."""
     tables = open_tables(spark, data_dir)
-    keys = stack({name: tables.read(name).select(key).toDF("key_value") for name, key in KEYS.items()})
+    keys = stack(
+        {name: tables.read(name).select(key).toDF("key_value") for name, key in KEYS.items()}
+    )
     return violations.repeated_values(keys, keys.columns)
 
 
@@ -131,7 +142,9 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     def orphans(child: str, parent: str) -> DataFrame:
         column = KEYS[parent]
         rows = tables.read(child).select(ROW_KEYS[child], column).toDF("row_key", "missing_value")
-        found = violations.unmatched_rows(rows, ["missing_value"], tables.read(parent).select(column))
+        found = violations.unmatched_rows(
+            rows, ["missing_value"], tables.read(parent).select(column)
+        )
         return labelled(found, table_name=child, column_name=column)
 
     parents = {"film": "film_language", "film_actor": "actor", "inventory": "film"}

@@ -17,9 +17,11 @@ from quaymark.sources.warehouse import Warehouse
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each source table's row count with its landing table's, and warn where they differ."""
+    """Compare each source's row count with its landing table's, and warn where they differ."""
     table = open_tables(spark, data_dir).table
-    return stack({name: reconcile.row_counts(table(name), table(f"raw_{name}")) for name in SOURCE_TABLES})
+    return stack(
+        {name: reconcile.row_counts(table(name), table(f"raw_{name}")) for name in SOURCE_TABLES}
+    )
 
 
 def reconcile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def stack_source_and_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_missing_keys(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Screen for inventory keys that never landed, using only a compact summary of the landed ones."""
+    """Screen for inventory keys that never landed, from a compact summary of those that did."""
     tables, key = open_tables(spark, data_dir), "inventory_id"
     summary = open_warehouse(tables, warehouse).table("landed_inventory_keys")
     summary.replace(key_filter.summarize_keys(tables.read("raw_inventory"), key))
@@ -74,6 +76,16 @@ def backfill_missed_rows(
     return repairs.backfill(tables.read("inventory"), landing, "inventory_id")
 
 
+def reload_differing_ranges(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, width: int = 100
+) -> DataFrame:
+    """Bring the landed inventory in line with the source up to its mark, range by range."""
+    tables = open_tables(spark, data_dir)
+    landing = open_warehouse(tables, warehouse, "raw_inventory").table("raw_inventory")
+    repairs.reload_ranges(tables.read("inventory"), landing, "inventory_id", width)
+    return landing.read()
+
+
 def dedupe_landing(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -45,7 +45,7 @@ def stream_drop_redelivered(
 def stream_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep the landed inventory current from inserts, updates and deletes that come in any order."""
+    """Keep the landed inventory current from inserts, updates and deletes in any order."""
     tables = open_tables(spark, data_dir)
     inventory = open_warehouse(tables, warehouse, "raw_inventory").table("raw_inventory")
     landing.apply_changes(tables.stream("inventory_feed"), inventory, INVENTORY_FEED)
@@ -55,14 +55,14 @@ def stream_upsert(
 def stream_foreign_key_check(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Route each change by whether its film has landed, is still to be loaded, or does not exist."""
+    """Route each change by whether its film has landed, is yet to land, or does not exist."""
     tables = open_tables(spark, data_dir)
     warehouse = open_warehouse(tables, warehouse)
 
     def decide(films: DataFrame) -> DataFrame:
         for flag, table in (("has_landed", "raw_film"), ("exists", "film")):
             known = tables.read(table).select("film_id")
-            films = with_match_flag(films, ["film_id"], known, flag, hot_keys=False)
+            films = with_match_flag(films, ["film_id"], known, flag, unique=True)
         destination = (
             F.when(F.isnull("film_id") | F.col("has_landed"), "landed")
             .when(F.col("exists"), "waiting")
@@ -70,7 +70,9 @@ def stream_foreign_key_check(
         )
         return films.select("film_id", destination.alias("destination"))
 
-    outputs = {name: warehouse.table(f"feed_{name}") for name in ("landed", "waiting", "quarantine")}
+    outputs = {
+        name: warehouse.table(f"feed_{name}") for name in ("landed", "waiting", "quarantine")
+    }
     decisions = warehouse.table("feed_routes")
     landing.route(tables.stream("inventory_feed"), "film_id", decide, outputs, decisions)
     routed = stack({name: table.read() for name, table in outputs.items()}, "destination")
@@ -101,7 +103,9 @@ def stream_hourly_metrics(
     """Track the feed's volume, key range and delay per hour, correcting hours as late rows come."""
     tables = open_tables(spark, data_dir)
     hours = open_warehouse(tables, warehouse).table("feed_hours")
-    monitors.track_hourly_volume(tables.stream("inventory_feed"), hours, INVENTORY_FEED, POLL_INTERVAL)
+    monitors.track_hourly_volume(
+        tables.stream("inventory_feed"), hours, INVENTORY_FEED, POLL_INTERVAL
+    )
     return hours.read()
 
 
@@ -111,7 +115,9 @@ def stream_unique_check(
     """Detect barcodes that repeat anywhere in the arriving inventory, not only within one batch."""
     tables = open_tables(spark, data_dir)
     repeats = open_warehouse(tables, warehouse).table("repeated_barcodes")
-    monitors.track_repeats(tables.stream("inventory"), repeats, "barcode", "inventory_id", UPDATED_AT)
+    monitors.track_repeats(
+        tables.stream("inventory"), repeats, "barcode", "inventory_id", UPDATED_AT
+    )
     return repeats.read()
 
 

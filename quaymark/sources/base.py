@@ -29,6 +29,13 @@ class KeyRange(NamedTuple):
         return cls(*rows.agg(*_key_measures(key)).first())
 
 
+class Mark(NamedTuple):
+    """A table's high-water mark: its greatest non-null key, if any, and its row count."""
+
+    value: Any = None
+    rows: int = 0
+
+
 def _key_measures(key: str | None) -> list[Column]:
     bounds = [F.min(key).alias("low"), F.max(key).alias("high")] if key else []
     return [F.count("*").alias("rows"), *bounds]
@@ -88,8 +95,15 @@ class Table(ABC):
         return above_mark(self.read(), key, mark)
 
     def key_range(self, key: str) -> KeyRange:
-        """Row count and key range; the greatest key is the table's high-water mark."""
-        return KeyRange.of(self.read(), key) if self.exists() else KeyRange()
+        """The row count and the least and greatest key."""
+        return KeyRange.of(self.read(), key)
+
+    def mark(self, key: str) -> Mark:
+        """Where the next load continues. Only an absent table counts as empty; errors raise."""
+        if not self.exists():
+            return Mark()
+        rows, _, high = self.key_range(key)
+        return Mark(high, rows)
 
 
 class Target(Table):

@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,8 @@ ROWS_PER_TRIP = 10_000
 HISTOGRAM_BUCKETS = 1024
 STAGING_ATTEMPTS = 3
 EVERY_ROW = "1 = 1"
+# COUNT(*) has only 32 bits in SQL Server and Derby.
+ROW_TOTAL = "COALESCE(SUM(CAST(1 AS BIGINT)), 0) AS row_total"
 
 
 def quote(identifier: str) -> str:
@@ -35,13 +36,6 @@ def quote(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
-def sql_literal(value: Any) -> str:
-    """A number, text, date or time as a SQL constant."""
-    if isinstance(value, int | float | Decimal):
-        return str(value)
-    return "'" + str(value).replace("'", "''") + "'"
-
-
 @dataclass(frozen=True)
 class Database(Store):
     """One schema of a database. The URL and password stay out of reprs and so out of logs.
@@ -86,7 +80,8 @@ class Database(Store):
 
     def query(self, sql: str) -> DataFrame:
         """Have the database answer a query, so that only the answer leaves it."""
-        return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=self.properties())
+        subquery = f"({sql.strip().rstrip(';')}) answer"
+        return self.spark.read.jdbc(self.url, subquery, properties=self.properties())
 
     def execute(self, statement: str) -> None:
         """Run one statement as one transaction."""
@@ -169,14 +164,12 @@ class DatabaseTable(Target):
         return view
 
     def key_range(self, key: str, where: str = EVERY_ROW) -> KeyRange:
-        if not self.exists():
-            return KeyRange()
         answer = self.database.query(
-            f"SELECT SUM(CAST(1 AS BIGINT)) AS row_total, MIN({quote(key)}) AS low_key, "
-            f"MAX({quote(key)}) AS high_key FROM {self.identifier} WHERE {where}"
+            f"SELECT {ROW_TOTAL}, MIN({quote(key)}) AS low_key, MAX({quote(key)}) AS high_key "
+            f"FROM {self.identifier} WHERE {where}"
         )
         rows, low, high = answer.first()
-        return KeyRange(int(rows or 0), low, high)
+        return KeyRange(int(rows), low, high)
 
     def read(self, split_on: str | None = None, where: str = EVERY_ROW) -> DataFrame:
         """The rows that satisfy `where`, read in parallel.
@@ -189,8 +182,10 @@ class DatabaseTable(Target):
         return self._scan(self._pieces(where, columns, self.database.connections))
 
     def read_above(self, key: str, mark: Any) -> DataFrame:
-        bound = "IS NOT NULL" if mark is None else f"> {sql_literal(mark)}"
-        return self.read(key, f"{quote(key)} {bound}")
+        if isinstance(mark, int):
+            return self.read(key, f"{quote(key)} > {mark}")
+        # Spark sends other constants to the database in its own dialect.
+        return super().read_above(key, mark)
 
     def append(self, rows: DataFrame, key: str | None = None) -> KeyRange:
         """Write a staging table in parallel, then move its rows over in one transaction."""
@@ -231,8 +226,7 @@ class DatabaseTable(Target):
         rows.write.jdbc(self.database.url, self.identifier, properties=self.database.properties())
 
     def _row_count(self) -> int:
-        sql = f"SELECT SUM(CAST(1 AS BIGINT)) AS row_total FROM {self.identifier}"
-        return int(self.database.query(sql).first()[0] or 0)
+        return int(self.database.query(f"SELECT {ROW_TOTAL} FROM {self.identifier}").first()[0])
 
     def _scan(self, predicates: list[str] | None = None) -> DataFrame:
         url, properties = self.database.url, self.database.properties()
@@ -272,7 +266,7 @@ class DatabaseTable(Target):
             return [span] if span.rows else []
         width = math.ceil((span.high - span.low + 1) / HISTOGRAM_BUCKETS)
         answer = self.database.query(
-            "SELECT SUM(CAST(1 AS BIGINT)) AS row_total, MIN(k) AS low_key, MAX(k) AS high_key "
+            f"SELECT {ROW_TOTAL}, MIN(k) AS low_key, MAX(k) AS high_key "
             f"FROM (SELECT {quote(column)} AS k, {quote(column)} / {width} AS bucket "
             f"FROM {self.identifier} WHERE {where}) bucketed GROUP BY bucket"
         )

@@ -27,6 +27,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def newest_name(self) -> str:
+        """The name of the entry inside this folder that was written last."""
+        entries = self._system.listStatus(self._path)
+        return max(entries, key=lambda entry: entry.getModificationTime()).getPath().getName()
+
     def rename(self, target: Location) -> None:
         """Move this folder to a path that must still be free."""
         if target.exists() or not self._system.rename(self._path, target._path):

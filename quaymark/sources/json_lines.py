@@ -42,12 +42,11 @@ def with_objects(lines: DataFrame, text: str) -> DataFrame:
     )
 
 
-def json_type(value: Column) -> Column:
-    """string, number, boolean, array, object or null, as a word."""
-    kind = F.schema_of_variant(value)
+def json_type(kind: Column) -> Column:
+    """string, number, boolean, array, object or null, for what `schema_of_variant` returns."""
     return (
         F.when(kind == "VOID", "null")
-        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
+        .when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), "number")
         .otherwise(F.lower(F.substring_index(kind, "<", 1)))
     )
 
@@ -70,35 +69,35 @@ def decode_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     the wrong JSON type or is out of range) or loaded. Only loaded lines get values. Missing
     fields are null, and undeclared ones are ignored.
     """
-    raw = F.struct(
-        *[
-            F.try_variant_get("_object", f"$['{name}']", "variant").alias(name)
-            for name in schema.names
-        ]
-    )
+    members = {
+        name: F.try_variant_get("_object", f"$['{name}']", "variant") for name in schema.names
+    }
+    kinds = {f"_kind_{name}": F.schema_of_variant(name) for name in schema.names}
+    values = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     outcome = (
-        F.when(F.col(text).isNull() | is_blank(text), "blank")
-        .when(F.col("_object").isNull(), "malformed")
-        .when(all_of(_fits(field) for field in schema), LOADED)
+        F.when(F.isnull(text) | is_blank(text), "blank")
+        .when(F.isnull("_object"), "malformed")
+        .when(all_of(map(_fits, schema)), LOADED)
         .otherwise("bad_type")
     )
-    judged = with_objects(lines, text).withColumn("_raw", raw).withColumn("outcome", outcome)
-    loaded = F.col("outcome") == LOADED
-    values = [F.when(loaded, _decoded(field)).alias(field.name) for field in schema]
-    return judged.select(*lines.columns, "outcome", *values)
-
-
-def _decoded(field: StructField) -> Column:
-    return F.col("_raw")[field.name].try_cast(field.dataType)
+    loaded = [F.when(F.col("outcome") == LOADED, F.col(name)).alias(name) for name in schema.names]
+    return (
+        with_objects(lines, text)
+        .withColumns(members)
+        .withColumns(kinds | values)
+        .withColumn("outcome", outcome)
+        .select(*lines.columns, "outcome", *loaded)
+    )
 
 
 def _fits(field: StructField) -> Column:
-    value = F.col("_raw")[field.name]
+    """The field is missing or null, or has the right JSON type and survived its cast."""
+    kind = F.col(f"_kind_{field.name}")
     if isinstance(field.dataType, IntegralType):
-        right_type = F.schema_of_variant(value) == "BIGINT"
+        right_type = kind == "BIGINT"
     else:
-        right_type = json_type(value) == declared_json_type(field.dataType)
-    return value.isNull() | F.is_variant_null(value) | (right_type & _decoded(field).isNotNull())
+        right_type = json_type(kind) == declared_json_type(field.dataType)
+    return kind.isNull() | (kind == "VOID") | (right_type & F.isnotnull(field.name))
 
 
 def observed_fields(lines: DataFrame, text: str, seen_at: str, schema: StructType) -> DataFrame:
@@ -110,7 +109,8 @@ def observed_fields(lines: DataFrame, text: str, seen_at: str, schema: StructTyp
     seen = (
         with_objects(lines, text)
         .select(seen_at, F.explode(members).alias("field_name", "value"))
-        .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+        .withColumn("kind", F.schema_of_variant("value"))
+        .groupBy("field_name", json_type(F.col("kind")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             F.min(seen_at).alias("first_seen"),

@@ -38,6 +38,8 @@ class ParquetTable(Table):
         """The table's files as they arrive; `max_batch_bytes` divides a backlog into batches."""
         if not self.schema:
             raise ValueError(f"declare a schema for {self.name} to read it as a stream")
+        if not Location(self.spark, self.folder).exists():
+            raise FileNotFoundError(f"no folder {self.folder} to watch for {self.name}")
         reader = self.spark.readStream.schema(self.schema)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

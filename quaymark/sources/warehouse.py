@@ -21,9 +21,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaymark.sources.base import KeyRange, Metered, Store, Target, conform
+from quaymark.functions.frames import side_by_side
+from quaymark.sources.base import KeyRange, Mark, Metered, Store, Target, above_mark, conform
 from quaymark.sources.files import Location, NewFolder
 from quaymark.sources.scratch import scratch_folder
 
@@ -99,6 +101,21 @@ class WarehouseTable(Target):
         self._register(self._written_version())
         return self._qualified_name
 
+    def mark(self, key: str) -> Mark:
+        """The mark, normally from the newest load and the other files' footers.
+
+        Only keys above the newest load's can change the answer, and Parquet's statistics skip the
+        files that have none.
+        """
+        folder = self._version_folder(self._version())
+        if len(folder.names()) < 2:
+            return super().mark(key)
+        rows = self.read()
+        newest = KeyRange.of(self.read_load(folder.newest_name().removeprefix("load-")), key).high
+        higher = above_mark(rows, key, newest).agg(F.max(key).alias("higher"))
+        value, row_count = side_by_side(higher, rows.agg(F.count("*").alias("rows"))).first()
+        return Mark(newest if value is None else value, row_count)
+
     def has_load(self, load_id: str) -> bool:
         """Whether a load was appended under this id, in any version that is still kept."""
         return any(

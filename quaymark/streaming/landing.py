@@ -20,7 +20,9 @@ from quaymark.streaming.runs import create_if_missing, run_available
 
 def land(stream: DataFrame, table: WarehouseTable) -> None:
     """Append every arriving row. Progress is by file, so late and null keys land like any other."""
-    run_available(stream, lambda rows, load: table.append(rows, load_id=load), table.progress_folder)
+    run_available(
+        stream, lambda rows, load: table.append(rows, load_id=load), table.progress_folder
+    )
     create_if_missing(table, stream)
 
 
@@ -34,7 +36,8 @@ def land_once(stream: DataFrame, table: WarehouseTable, key: str) -> None:
     def append_new(batch: DataFrame, load_id: str) -> None:
         rows = batch.dropDuplicates([key])
         if table.exists():
-            rows = rows.join(within_range_of(table.read(), batch, key).select(key), key, "left_anti")
+            seen = within_range_of(table.read(), batch, key).select(key)
+            rows = rows.join(seen, key, "left_anti")
         table.append(rows, load_id=load_id)
 
     run_available(stream, append_new, table.progress_folder)

@@ -79,7 +79,8 @@ def track_repeats(
             F.max(updated_at).alias("latest_update"),
         )
     )
-    keep_current(counts, table, [column], keep=F.col("row_count") > 1)
+    # Counts only rise, so values seen once can be dropped before they are written anywhere.
+    keep_current(counts.where("row_count > 1"), table, [column])
 
 
 def track_differences(
@@ -110,7 +111,7 @@ def track_silences(
     )
     keep_current(slots, activity, [sender, "slot_start"])
 
-    newest = typed_literal(activity.key_range("last_seen").high, stream.schema[seen_at].dataType)
+    newest = typed_literal(activity.mark("last_seen").value, stream.schema[seen_at].dataType)
     next_seen = F.lead("first_seen").over(Window.partitionBy(sender).orderBy("slot_start"))
     pauses = activity.read().dropna(subset=sender).select(
         sender,

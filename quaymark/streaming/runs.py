@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def run_available(
@@ -37,7 +39,7 @@ def run_available(
         .option("checkpointLocation", progress_folder)
         .trigger(availableNow=True)
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with _starting, _defaults(stream.sparkSession, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

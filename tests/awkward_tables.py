@@ -21,9 +21,46 @@ from quaymark.rental.project import LANDED_TABLES, SCHEMAS
 Tables = dict[str, list[tuple]]
 
 NAMES = [None, "", " ", "Ada", "ada", "ADA ", " ada", "Bo", "Éva", "Éva", "Bo ", "🎬", "～"]
-TITLES = [None, "", "Tide", "tide ", " Tide", "Tids", "Tde", "Tied", "Tidee", "T🎬de", "a", "b", "é" * 45]
-PRICES = [None, "", " 1.005 ", "-1.005", "+3", "1,50", "1.", ".5", "1e2", "999999.995", "n/a", "٣", "7\n"]
-DATES = [None, "", "2024-02-29", " 2023-02-29", "2024-3-5", "0000-01-01", "0001-01-01", "1582-10-10"]
+TITLES = [
+    None,
+    "",
+    "Tide",
+    "tide ",
+    " Tide",
+    "Tids",
+    "Tde",
+    "Tied",
+    "Tidee",
+    "T🎬de",
+    "a",
+    "b",
+    "é" * 45,
+]
+PRICES = [
+    None,
+    "",
+    " 1.005 ",
+    "-1.005",
+    "+3",
+    "1,50",
+    "1.",
+    ".5",
+    "1e2",
+    "999999.995",
+    "n/a",
+    "٣",
+    "7\n",
+]
+DATES = [
+    None,
+    "",
+    "2024-02-29",
+    " 2023-02-29",
+    "2024-3-5",
+    "0000-01-01",
+    "0001-01-01",
+    "1582-10-10",
+]
 BARCODES = [None, "", "007", "7", "+7", " 12 ", "1-2", "1.0", "9223372036854775808", "\t5"]
 STATES = [None, "", "rented", "Rented", "rented ", "lost"]
 
@@ -59,7 +96,8 @@ def generate(seed: int) -> Tables:
 
     def change(change_id: int) -> tuple:
         poll = datetime(2024, 3, 10, 2) + timedelta(hours=pick([0, 6, draw.randint(-200, 200)]))
-        return change_id, poll, pick([None, "insert", "insert", "update", "delete", "DELETE"]), *copy()
+        change_type = pick([None, "insert", "insert", "update", "delete", "DELETE"])
+        return change_id, poll, change_type, *copy()
 
     def repeated(rows: list[tuple]) -> list[tuple]:
         rows = rows + draw.choices(rows, k=len(rows) // 5)
@@ -96,7 +134,18 @@ def _export_line(draw: random.Random) -> str | None:
     }
     record = {name: draw.choice(values) for name, values in choices.items() if draw.random() < 0.6}
     line = json.dumps(record, ensure_ascii=draw.random() < 0.5)
-    broken = [None, "", "  ", "\t", line[:-1], line + line, line + "] x", f"[{line}]", "null", "{'a': 1}"]
+    broken = [
+        None,
+        "",
+        "  ",
+        "\t",
+        line[:-1],
+        line + line,
+        line + "] x",
+        f"[{line}]",
+        "null",
+        "{'a': 1}",
+    ]
     return draw.choice([line, line, f" {line}\n", draw.choice(broken)])
 
 
@@ -112,5 +161,7 @@ def write(folder: Path, tables: Tables, files: int = 3) -> str:
     """Write each table as a folder of several files, and return the folder of tables."""
     for name, rows in tables.items():
         for part in range(files):
-            write_table(folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows[part::files])
+            write_table(
+                folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows[part::files]
+            )
     return str(folder)

@@ -1,9 +1,10 @@
+from contextlib import ExitStack
+
 import pytest
 
-from quaymark.operators import skew
 from quaymark.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.support import sample_tables, start_session
+from tests.support import large_table_paths, sample_tables, setting, start_session
 
 
 @pytest.fixture(scope="session")
@@ -19,25 +20,14 @@ def warehouse(spark):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.unset(name)
-        if value is not None:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_large(set_conf, monkeypatch):
-    """Take the paths meant for large tables: nothing is broadcast, and repeated keys are hot."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

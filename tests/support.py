@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.functions.frames import literal_rows
+from quaymark.operators import skew
 from quaymark.rental.project import SCHEMAS
 from quaymark.session import build_session
 from quaymark.sources.base import Table
@@ -39,6 +40,27 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting during a block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large tables: nothing is broadcast, and repeated keys are hot."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=3),
+    ):
+        yield
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the rental tables of a folder as views."""
     database = duckdb.connect()
@@ -90,9 +112,8 @@ def assert_same_rows(actual: Sequence[Sequence[Any]], expected: Sequence[Sequenc
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    explainer = result.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(result._jdf.queryExecution(), "formatted")
 
 
 class FrameTable(Table):

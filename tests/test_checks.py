@@ -55,7 +55,8 @@ def test_every_report_line_has_its_offending_rows(spark, awkward_dir):
     tables = open_tables(spark, awkward_dir)
     for suite in (declared_sources(tables).suite("source_db"), film_catalog_suite(tables)):
         for line in suite.report().collect():
-            assert suite.violations(line.table_name, line.check_name).count() == (line.failures or 0)
+            offending = suite.violations(line.table_name, line.check_name)
+            assert offending.count() == (line.failures or 0)
 
 
 def test_checks_on_one_key_share_a_pruned_scan(spark):

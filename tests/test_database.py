@@ -93,7 +93,7 @@ def test_a_failed_or_mismatched_append_writes_nothing(spark, new_database):
 
 def test_an_unreachable_database_is_not_an_empty_one(spark, new_database):
     with pytest.raises(Py4JJavaError):
-        Database(spark, "jdbc:derby:memory:absent").table("keys").key_range("id")
+        Database(spark, "jdbc:derby:memory:absent").table("keys").mark("id")
 
 
 def test_settings_come_from_the_environment_and_passwords_stay_hidden(spark, new_database):

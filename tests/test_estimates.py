@@ -5,8 +5,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
 
-import pytest
-
 from quaymark.operators.sketches import balanced_ranges
 from quaymark.rental.monitoring import jobs as monitoring
 from quaymark.rental.profiling import jobs as profiling
@@ -81,7 +79,9 @@ def test_sampled_failure_rates(spark, any_dir):
     faults = {
         "missing_store": "store_id IS NULL",
         "missing_price": "coalesce(price_paid, '') = ''",
-        "unknown_film": "film_id IS NOT NULL AND (film_id IN (SELECT film_id FROM film)) IS NOT TRUE",
+        "unknown_film": (
+            "film_id IS NOT NULL AND (film_id IN (SELECT film_id FROM film)) IS NOT TRUE"
+        ),
     }
     lines = monitoring.sampled_rule_check(spark, any_dir).collect()
     assert len(lines) == 3 and len({line.sample_rows for line in lines}) == 1

@@ -65,7 +65,9 @@ def test_clusters_follow_shared_values_over_many_steps(spark, passes):
     draw = random.Random(4)
     path = draw.sample(range(1000, 1400), 400)
     held = [(key, f"step {at + side}") for at, key in enumerate(path) for side in (0, 1)]
-    held += [(draw.randrange(100), draw.choice([None, str(draw.randrange(80))])) for _ in range(200)]
+    held += [
+        (draw.randrange(100), draw.choice([None, str(draw.randrange(80))])) for _ in range(200)
+    ]
     held += [(key, "hot") for key in range(-200, 0)]
     groups = {key: {key} for key, _ in held}
     for value in {value for _, value in held} - {None}:
@@ -91,7 +93,9 @@ def surviving_rows(tables):
         return {row[0] for row in tables[name]} - {None}
 
     while True:
-        films, actors, categorised, cast = map(keys, ("film", "actor", "film_category", "film_actor"))
+        films, actors, categorised, cast = map(
+            keys, ("film", "actor", "film_category", "film_actor")
+        )
         languages, categories = keys("film_language") | {None}, keys("category")
         kept = tables | {
             "film": [
@@ -102,7 +106,9 @@ def surviving_rows(tables):
                 and (row.prequel_id is None or row.prequel_id in films)
                 and row.film_id in categorised
             ],
-            "film_category": [r for r in tables["film_category"] if r[0] in films and r[1] in categories],
+            "film_category": [
+                r for r in tables["film_category"] if r[0] in films and r[1] in categories
+            ],
             "actor": [r for r in tables["actor"] if r[1:3] != (None, None) and r[0] in cast],
             "film_actor": [r for r in tables["film_actor"] if r[0] in actors and r[1] in films],
             "inventory": [row for row in tables["inventory"] if row.film_id in films],

@@ -1,32 +1,43 @@
 """Every rental job against the SQL beside it, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+
 import pytest
 
 from quaymark.rental.project import equivalent_sql
 from quaymark.rental.registry import all_jobs
-from tests.support import assert_matches_sql, plan_of, sample_tables
+from tests.support import assert_matches_sql, large_table_paths, plan_of, sample_tables, setting
 
+JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
-each_job = pytest.mark.parametrize(
-    "job", list(filter(equivalent_sql, all_jobs().values())), ids=lambda job: job.__name__
-)
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """The finished comparison of each selected job. Small jobs mostly wait, so they run together.
 
-@each_job
-def test_sample_tables(spark, job):
-    data_dir = sample_tables("sf0.001")
-    assert_matches_sql(job(spark, data_dir), equivalent_sql(job), data_dir)
+    The awkward tables are taken as if large, in a time zone that has daylight saving.
+    """
+    folders = {"sample": sample_tables("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+    data_dir = folders[request.param]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["job"] for item in tests)
 
+    def compare(job):
+        result = job(spark, data_dir)
+        plan = plan_of(result)
+        assert [step for step in UNWANTED_STEPS if step in plan] == []
+        assert_matches_sql(result, equivalent_sql(job), data_dir)
 
-@each_job
-def test_awkward_tables_as_if_large(spark, job, awkward_dir, as_if_large, set_conf):
-    set_conf("spark.sql.session.timeZone", "America/New_York")
-    result = job(spark, awkward_dir)
-    assert [step for step in UNWANTED_STEPS if step in plan_of(result)] == []
-    assert_matches_sql(result, equivalent_sql(job), awkward_dir)
+    with ExitStack() as conditions:
+        if request.param == "awkward":
+            conditions.enter_context(large_table_paths(spark))
+            conditions.enter_context(setting(spark, "spark.sql.session.timeZone", "US/Eastern"))
+        with ThreadPoolExecutor(6) as pool:
+            return {job: pool.submit(compare, job) for job in selected}
 
 
-@each_job
-def test_empty_tables(spark, job, empty_dir):
-    assert_matches_sql(job(spark, empty_dir), equivalent_sql(job), empty_dir)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

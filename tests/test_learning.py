@@ -28,13 +28,17 @@ def test_column_rules(spark, any_dir):
     pending = [row for row in source if row.film_id is not None and row.film_id > mark]
     expected = []
     for name in (*jobs.FILM_NUMBERS, *jobs.FILM_CODES):
-        old, new = (sorted(r[name] for r in rows if r[name] is not None) for rows in (landed, pending))
+        old, new = (
+            sorted(r[name] for r in rows if r[name] is not None) for rows in (landed, pending)
+        )
         if not old:
             expected.append((name, None, None, None, len(new), 0))
         elif name in jobs.FILM_NUMBERS:
             first, third = (old[math.ceil(len(old) * share) - 1] for share in (0.25, 0.75))
             low, high = first - 3 * (third - first), third + 3 * (third - first)
-            expected.append((name, low, high, None, len(new), sum(not low <= v <= high for v in new)))
+            expected.append(
+                (name, low, high, None, len(new), sum(not low <= v <= high for v in new))
+            )
         else:
             accepted = {value for value, held in Counter(old).items() if held * 100 >= len(old)}
             failures = sum(value not in accepted for value in new)
@@ -80,7 +84,8 @@ def test_no_score_without_a_usable_covariance(spark, rows):
 def test_suggested_categories_beat_the_commonest_on_held_out_films(spark):
     data_dir, labels = sample_tables("sf0.01"), defaultdict(set)
     links = "film_category SEMI JOIN category USING (category_id) SEMI JOIN film USING (film_id)"
-    for film, label in connect(data_dir).sql(f"SELECT film_id, category_id FROM {links}").fetchall():
+    usable = connect(data_dir).sql(f"SELECT film_id, category_id FROM {links}")
+    for film, label in usable.fetchall():
         labels[film].add(label)
     training = Counter(label for film in labels if film % 5 for label in labels[film])
     ((commonest, _),) = training.most_common(1)
@@ -89,7 +94,9 @@ def test_suggested_categories_beat_the_commonest_on_held_out_films(spark):
     held_out = {row[0]: row.suggested_category_id for row in suggestions if row[1] == "holdout"}
     assert set(held_out) == {film for film in labels if film % 5 == 0}
     assert all(row[2] in training and 0 <= row.confidence <= 1 for row in suggestions)
-    gain = sum((label in labels[film]) - (commonest in labels[film]) for film, label in held_out.items())
+    gain = sum(
+        (label in labels[film]) - (commonest in labels[film]) for film, label in held_out.items()
+    )
     assert gain / len(held_out) > 0.4
 
 
@@ -100,7 +107,9 @@ def test_held_out_labels_do_not_influence_suggestions(spark, awkward, awkward_di
         for film, label, at in awkward["film_category"]
     ]
     changed_dir = awkward_tables.write(tmp_path, awkward | {"film_category": relabelled})
-    before, after = (jobs.suggest_missing_category(spark, d).collect() for d in (awkward_dir, changed_dir))
+    before, after = (
+        jobs.suggest_missing_category(spark, d).collect() for d in (awkward_dir, changed_dir)
+    )
     assert before and all(row.suggested_category_id in known for row in before)
     assert_same_rows(after, before)
 
@@ -135,7 +144,9 @@ def test_planted_duplicates_are_matched_and_namesakes_rank_lower(spark):
         "film",
     ).collect()
     ranks = {(pair.id_a, pair.id_b): pair.match_rank for pair in pairs}
-    planted, namesakes = ({(key, key + 2000) for key in keys} for keys in (range(80), range(80, 90)))
+    planted, namesakes = (
+        {(key, key + 2000) for key in keys} for keys in (range(80), range(80, 90))
+    )
     likely = {(pair.id_a, pair.id_b) for pair in pairs if pair.match_probability > 0.9}
     assert len(ranks) == len(pairs)
     assert planted <= likely <= planted | namesakes

@@ -46,7 +46,9 @@ def test_copy_by_rising_key(spark, warehouse, before, source, after):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.sets(st.integers(-(2**63), 2**63 - 1), max_size=20), st.sets(st.integers(0, 20), max_size=3))
+@given(
+    st.sets(st.integers(-(2**63), 2**63 - 1), max_size=20), st.sets(st.integers(0, 20), max_size=3)
+)
 def test_copying_in_any_steps_equals_one_full_load(spark, keys, stops):
     target = Warehouse.scratch(spark).table("landed")
     for stop in [*sorted(stops), len(keys)]:
@@ -103,7 +105,9 @@ def test_upsert_replaces_changed_keys_and_then_rests(spark, warehouse):
     target.append(frame(spark, VERSIONS, [(1, "a", 1), (1, "a", 1), (2, "b", 2), (None, "n", 1)]))
     changes = [(1, "x", 3), (1, "y", 3), (1, None, 3), (2, "old", 2), (3, "c", 4), (None, "m", 9)]
     for _ in range(2):
-        loads.upsert_changed_rows(FrameTable(frame(spark, VERSIONS, changes)), target, ["id"], "version")
+        loads.upsert_changed_rows(
+            FrameTable(frame(spark, VERSIONS, changes)), target, ["id"], "version"
+        )
     assert bag(target.read()) == bag([(1, "y", 3), (2, "b", 2), (3, "c", 4), (None, "n", 1)])
     assert len(target.superseded_folders()) == 1
 
@@ -126,8 +130,12 @@ def test_sync_flags_deleted_keys_and_notices_their_return(spark, warehouse):
         return bag(target.read().drop("version"))
 
     sync([(1, "a", 5), (2, "b", 1)])
-    assert sync([(1, "older", 1)]) == bag([(1, "older", False, "updated"), (2, "b", True, "deleted")])
-    assert sync([(1, "older", 1)]) == bag([(1, "older", False, "unchanged"), (2, "b", True, "deleted")])
+    assert sync([(1, "older", 1)]) == bag(
+        [(1, "older", False, "updated"), (2, "b", True, "deleted")]
+    )
+    assert sync([(1, "older", 1)]) == bag(
+        [(1, "older", False, "unchanged"), (2, "b", True, "deleted")]
+    )
     assert sync([(2, "b", 1)]) == bag([(1, "older", True, "deleted"), (2, "b", False, "inserted")])
 
 
@@ -161,7 +169,9 @@ def test_warnings_publish_an_increment_and_errors_hold_it_back(spark, warehouse)
 def test_a_repeated_validated_load_doubles_neither_table(spark, warehouse):
     landing, quarantine = warehouse.table("sound"), warehouse.table("held")
     for _ in range(2):
-        gates.load_valid_rows(ids(spark, [1, None]), [RowRule("keyed", "id > 0")], landing, quarantine)
+        gates.load_valid_rows(
+            ids(spark, [1, None]), [RowRule("keyed", "id > 0")], landing, quarantine
+        )
     assert bag(landing.read()) == bag([1])
     assert bag(quarantine.read()) == bag([(None, "keyed")])
 

@@ -65,6 +65,7 @@ def test_runs_are_read_from_several_documents_with_table_overrides(tmp_path):
         "{primary_key: id, strategy: sometimes}",
         "{primary_key: id, severity: {uniqueness: fatal}}",
         "{columns: id}",
+        "{primary_key: id, changing_column_datatype: {id: int}}",
     ],
 )
 def test_mistakes_in_settings_are_refused(table):
@@ -107,20 +108,28 @@ def test_a_passing_outage_is_retried_and_logged(spark, warehouse, awkward, awkwa
     assert not run.suite().violations("raw_category", "uniqueness").isEmpty()
 
 
-def test_an_error_fails_the_run_after_the_other_tables_have_loaded(spark, warehouse, awkward_dir):
-    settings = run_of("{absent: {primary_key: id}, category: {primary_key: category_id}}", retries=3)
+def test_an_error_fails_the_run_after_the_other_tables_are_done(spark, warehouse, awkward_dir):
+    settings = run_of(
+        "{absent: {primary_key: id}, category: {primary_key: category_id}}", retries=3
+    )
     run = IngestRun(settings, ParquetFolder(spark, awkward_dir), warehouse)
     with pytest.raises(AnalysisException):
-        run.copy()
-    assert bag(run.task_log().select("table_name", "attempts", "outcome")) == bag(
-        [("raw_absent", 1, "failed"), ("raw_category", 1, "succeeded")]
+        run.copy_and_check()
+    assert bag(run.task_log().select("table_name", "task", "attempts", "outcome")) == bag(
+        [
+            ("raw_absent", "copy", 1, "failed"),
+            ("raw_category", "copy", 1, "succeeded"),
+            ("raw_category", "check", 1, "succeeded"),
+        ]
     )
 
 
 def test_recording_a_run_again_does_not_double_it(spark, warehouse):
     history = CheckHistory(warehouse)
     for run_id, keys in ((1, [None]), (1, [None]), (2, [None, None, None])):
-        history.record(run_id, "keys", report(frame(spark, "id int", keys), [RowRule("set", "id > 0")]))
+        history.record(
+            run_id, "keys", report(frame(spark, "id int", keys), [RowRule("set", "id > 0")])
+        )
     assert bag(history.trend().select("run_id", "failure_change")) == bag([(1, None), (2, 2)])
 
 

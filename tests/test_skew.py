@@ -20,7 +20,7 @@ def skewed(spark):
 
 
 def largest_share(rows, piece):
-    sizes = [row["count"] for row in rows.select(piece.alias("piece")).groupBy("piece").count().collect()]
+    sizes = bag(rows.select(piece)).values()
     return max(sizes) / sum(sizes)
 
 
@@ -46,7 +46,8 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, skewed, set_
 
 
 def test_a_hot_sequence_is_cut_into_chunks(skewed):
-    assert largest_share(Sequences.of(skewed, ["key"], ["id"]).frame, F.col(CHUNK)) < 0.2
+    scanned_together = F.struct("key", CHUNK)
+    assert largest_share(Sequences.of(skewed, ["key"], ["id"]).frame, scanned_together) < 0.06
     assert CHUNK not in Sequences.of(skewed, ["id"], ["key"]).frame.columns
 
 

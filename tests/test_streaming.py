@@ -39,7 +39,10 @@ def restart(spark, inbox, tmp_path):
 
 def forget_commit(folder, batch):
     """Leave the saved progress as a stop between a batch's writes and its commit would."""
-    commits = [*folder.glob(f"*/*/_progress/commits/{batch}"), *folder.glob(f"**/commits/.{batch}.crc")]
+    commits = [
+        *folder.glob(f"*/*/_progress/commits/{batch}"),
+        *folder.glob(f"**/commits/.{batch}.crc"),
+    ]
     assert commits
     for commit in commits:
         commit.unlink()

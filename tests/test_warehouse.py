@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quaymark.sources.base import KeyRange, SchemaMismatch
+from quaymark.sources.base import KeyRange, Mark, SchemaMismatch
 from quaymark.sources.files import NewFolder
 from quaymark.sources.scratch import materialize, shared_folder, temporary_copy
 from quaymark.sources.warehouse import Warehouse, WarehouseTable
@@ -41,6 +41,15 @@ def test_a_load_id_lands_once_even_after_a_replacement(spark, warehouse):
     assert bag(table.read()) == bag([1])
 
 
+@pytest.mark.parametrize("newest", [[9], [2], [None]])
+def test_the_mark_is_the_greatest_key_of_any_load(spark, warehouse, newest):
+    table = warehouse.table("keys")
+    assert table.mark("id") == Mark(None, 0)
+    table.append(ids(spark, 1, 5))
+    table.append(ids(spark, *newest))
+    assert table.mark("id") == Mark(max(5, newest[0] or 0), 3)
+
+
 def test_staged_rows_are_invisible_until_published(spark, warehouse):
     table = warehouse.table("keys")
     table.append(ids(spark, 1))
