@@ -1,6 +1,7 @@
 """The command line, for a scheduler or spark-submit to call.
 
-The exit status is 0 on success and 1 if --strict was given and a check failed. Errors raise.
+The exit status is 0 on success, 2 for a mistake in the arguments or settings, and 1 for any other
+error or, with --strict, a failed check.
 """
 
 from __future__ import annotations
@@ -30,11 +31,14 @@ DATABASE = "database"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quaymark").setLevel(logging.INFO)
     try:
         args.command(args)
+    except SettingsError as mistake:
+        parser.error(str(mistake))
     except QualityError as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -54,7 +54,7 @@ def load_valid_rows(
     reasons = names_of({check.name: F.col(check.name) for check in checks})
     with cached(with_flags(rows, checks).select(*rows.columns, reasons.alias("reasons"))) as judged:
         sound = F.col("reasons") == ""
-        quarantine.replace(judged.where(~sound))
+        quarantine.replace(judged.where(~sound).hint("rebalance"))
         landing.replace(judged.where(sound).drop("reasons"))
 
 
@@ -68,7 +68,7 @@ def load_json_lines(
     """Land the records that fit `schema`; quarantine other lines with their text and `outcome`."""
     with cached(decode_lines(lines, text, schema)) as decoded:
         loaded = F.col("outcome") == LOADED
-        quarantine.replace(decoded.where(~loaded).drop(*schema.names))
+        quarantine.replace(decoded.where(~loaded).drop(*schema.names).hint("rebalance"))
         landing.replace(decoded.where(loaded).drop(text, "outcome"))
 
 

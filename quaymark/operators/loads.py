@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quaymark.functions.rows import all_present
 from quaymark.operators.increments import new_rows
-from quaymark.operators.skew import lookup
+from quaymark.operators.skew import lookup, missing_keys
 from quaymark.sources.base import KeyRange, Mark, Table, Target, conform
 from quaymark.sources.warehouse import WarehouseTable
 
@@ -85,8 +85,8 @@ def append_missing_keys(
     landed = target.mark(updated_at)
     rows = convert(source.read())
     if landed.rows:
-        known = target.read().select(*keys).distinct()
-        rows = lookup(rows, known, keys, "left_anti", nulls_match=True)
+        lacking = missing_keys(rows.select(*keys), target.read().select(*keys))
+        rows = lookup(rows, lacking, keys, "left_semi", nulls_match=True)
     return Load(landed, target.append(latest_per_key(rows, keys, [updated_at]), updated_at))
 
 

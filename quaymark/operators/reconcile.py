@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.frames import side_by_side
-from quaymark.functions.rows import fails, fingerprint, one_row_each
+from quaymark.functions.rows import all_of, fails, fingerprint, one_row_each
 from quaymark.functions.times import delay_seconds
 from quaymark.operators.increments import pending_rows
 from quaymark.operators.sequences import Sequences, max_before
@@ -96,12 +96,16 @@ def range_states(source: DataFrame, target: DataFrame, key: str, width: int) ->
     repeats count, and only a few numbers per range are shuffled. With 128 bits, two different
     ranges cancelling out is far less likely than an undetected hardware fault.
     """
-    hashes = [half.cast("decimal(20,0)") for half in fingerprint(source.columns)]
-    first, second = (F.sum(F.when(F.col(IN_SOURCE), half).otherwise(-half)) for half in hashes)
+    # Sums of 16-bit slices stay within 64 bits for any number of rows that a table can hold.
+    hashes = dict(zip(("_first", "_second"), fingerprint(source.columns), strict=True))
+    slices = [F.shiftright(at, by).bitwiseAND(0xFFFF) for at in hashes for by in (0, 16, 32, 48)]
+    sign = F.when(F.col(IN_SOURCE), 1).otherwise(-1)
+    cancelled = all_of(F.sum(sign * bits) == 0 for bits in slices)
     ranges = (
         _both(source, target)
+        .withColumns(hashes)
         .groupBy(range_number(key, width))
-        .agg(*_side_counts(), ((first == 0) & (second == 0)).alias("cancelled"))
+        .agg(*_side_counts(), cancelled.alias("cancelled"))
     )
     equal = F.col("cancelled") & (F.col("source_rows") == F.col("target_rows"))
     state = _one_sided_state().when(equal, "equal").otherwise("different")

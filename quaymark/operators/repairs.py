@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaymark.functions.rows import typed_literal
 from quaymark.operators.loads import latest_per_key
 from quaymark.operators.reconcile import range_number, range_states
-from quaymark.operators.skew import lookup
+from quaymark.operators.skew import lookup, repeat_rows
 from quaymark.operators.violations import repeated_values, unmatched_rows
 from quaymark.sources.scratch import materialize
 from quaymark.sources.warehouse import WarehouseTable
@@ -24,12 +24,19 @@ def backfill(source: DataFrame, target: WarehouseTable, key: str) -> DataFrame:
     mark = typed_literal(target.mark(key).value, source.schema[key].dataType)
     below_mark = unmatched_rows(source.where(F.col(key) < mark), [key], landed.select(key))
     keyless = F.col(key).isNull()
-    null_key = source.where(keyless).exceptAll(landed.where(keyless).select(*source.columns))
+    null_key = _surplus_rows(source.where(keyless), landed.where(keyless))
     missed = materialize(below_mark.unionByName(null_key))
     target.append(missed)
     return missed.withColumn("reason", F.when(keyless, "null_key").otherwise("below_mark"))
 
 
+def _surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """What `exceptAll` returns; it would produce all copies of one row in a single task."""
+    signed = rows.withColumn("_sign", F.lit(1)).unionByName(others.withColumn("_sign", F.lit(-1)))
+    balance = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_surplus"))
+    return repeat_rows(balance.where("_surplus > 0"), "_surplus")
+
+
 def reload_ranges(source: DataFrame, target: WarehouseTable, key: str, width: int) -> DataFrame:
     """Replace the landed key ranges that differ from the source, and return those ranges.
 

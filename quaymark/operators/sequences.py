@@ -64,7 +64,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in order within each key. The order must have no ties."""
+    """Rows in order within each key. Rows that tie must be equal, and may be merged into one."""
 
     frame: DataFrame
     keys: tuple[str, ...]
@@ -77,7 +77,7 @@ class Sequences:
             return cls(_chunked(rows.withColumn(WHOLE, F.lit(0)), order), (WHOLE,), tuple(order))
         if hot := hot_key_hashes(rows, keys):
             is_hot = F.xxhash64(*keys).isin(hot)
-            chunks = _chunked(rows.where(is_hot), [*keys, *order])
+            chunks = _chunked(rows.where(is_hot).distinct(), [*keys, *order])
             rows = rows.where(~is_hot).unionByName(chunks, allowMissingColumns=True)
         return cls(rows, tuple(keys), tuple(order))
 

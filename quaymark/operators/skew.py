@@ -14,6 +14,7 @@ from quaymark.sources.scratch import materialize
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
+REPEATS_PER_BLOCK = 50_000
 SALT = "_salt"
 
 
@@ -57,17 +58,39 @@ def with_match_flag(
     if unique or is_broadcastable(present):
         joined = rows.join(present.withColumn(flag, F.lit(True)), keys, "left")
         return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
-    missing = materialize(rows.select(*keys).dropna().distinct().join(present, keys, "left_anti"))
+    missing = missing_keys(rows.select(*keys), known)
     joined = lookup(rows, missing.withColumn(flag, F.lit(False)), keys)
     return joined.withColumn(flag, F.coalesce(flag, all_present(keys)))
 
 
+def missing_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of `keys` that `known` lacks, matched by position; null equals null.
+
+    One aggregation finds them, and they are written down so that Spark knows how few they are.
+    """
+    sides = keys.withColumn("_known", F.lit(False)).union(known.withColumn("_known", F.lit(True)))
+    seen = sides.groupBy(*keys.columns).agg(F.bool_or("_known").alias("_known"))
+    return materialize(seen.where("NOT _known").drop("_known").hint("rebalance"))
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive `times` says; a large number is shared among tasks."""
+    blocks = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-REPEATS_PER_BLOCK)))
+    size = F.least("_left", F.lit(REPEATS_PER_BLOCK)).cast("int")
+    return (
+        rows.withColumn("_left", blocks)
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_left")
+        .withColumn("_repeat", F.explode(F.array_repeat(F.lit(True), size)))
+        .drop(times, "_left", "_repeat")
+    )
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Give Spark the true size of a table that is likely far smaller than what it came from.
 
     Otherwise Spark would learn that it can be broadcast only after shuffling the other side.
     """
-    return table if is_broadcastable(table) else materialize(table)
+    return table if is_broadcastable(table) else materialize(table.hint("rebalance"))
 
 
 def is_broadcastable(table: DataFrame) -> bool:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.functions.text import folded, one_edit_apart
-from quaymark.operators.skew import lookup
+from quaymark.functions.text import folded, is_blank, one_edit_apart
+from quaymark.operators.skew import lookup, measured
 from quaymark.sources.scratch import materialize
 
 WHOLE = 0
@@ -20,11 +20,11 @@ def spelling_variants(values: DataFrame, column: str) -> DataFrame:
     """
     scope = [name for name in values.columns if name != column]
     group = [*scope, "folded"]
-    spellings = (
-        values.groupBy(*scope, F.col(column).alias("spelling"))
+    spellings = measured(
+        values.where(~is_blank(column))
+        .groupBy(*scope, F.col(column).alias("spelling"))
         .agg(F.count("*").alias("row_count"))
         .select(*scope, "spelling", folded("spelling").alias("folded"), "row_count")
-        .where(F.col("folded") != "")
     )
     commonest = F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
     contested = (

@@ -110,7 +110,7 @@ def distribution_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -
         F.sum("new").alias("new_rows"),
         F.count("*").alias("value_count"),
         F.count_if(F.col("old") == 0).alias("unseen_values"),
-        F.when(comparable, new_term - old_term).alias("stability_index"),
+        F.when(comparable, F.abs(new_term - old_term)).alias("stability_index"),
     )
     names = literal_rows(old.sparkSession, [(name,) for name in columns], "column_name string")
     counts = ["old_rows", "new_rows", "value_count", "unseen_values"]

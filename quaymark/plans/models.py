@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quaymark.functions.frames import labelled, union_all
 from quaymark.operators.checks import ERROR, Check, RowRule, Unique, report
+from quaymark.operators.skew import REPEATS_PER_BLOCK
 from quaymark.plans.settings import SettingsError, as_names, read_section, require_known
 from quaymark.plans.sources import NamedSql, Sources
 from quaymark.sources.warehouse import Warehouse
@@ -125,9 +126,12 @@ class Models:
         sql, times = model.sql.resolve(self._sql_name), model.repeat_by
         if not times:
             return sql
+        # Repeating in blocks keeps the arrays small however large the number is.
+        block = REPEATS_PER_BLOCK
         return (
-            f"SELECT * EXCEPT ({times}, _repeat) FROM ({sql}) "
-            f"LATERAL VIEW explode(array_repeat(true, int({times}))) AS _repeat"
+            f"SELECT * EXCEPT ({times}, _left, _repeat) FROM ({sql}) "
+            f"LATERAL VIEW explode(sequence({times}, 0, -{block})) blocks AS _left "
+            f"LATERAL VIEW explode(array_repeat(true, int(least(_left, {block})))) rows AS _repeat"
         )
 
     def _sql_name(self, name: str) -> str:

@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,9 +35,21 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to use where Spark cannot adapt their number to the data.
+
+    That is the session's own setting, or else at least one task per core.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return configured
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, configured)
 
 
 def in_parallel(

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymark.session import is_local
 from quaymark.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="quaymark-"))
     return context.getCheckpointDir()

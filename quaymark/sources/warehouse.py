@@ -90,11 +90,11 @@ class WarehouseTable(Target):
         return reader.parquet(self._version_folder(version).uri, recursiveFileLookup=True)
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows that were appended to the current version under this id, if any."""
-        version = self._written_version()
-        folder = self._version_folder(version) / f"load-{load_id}"
-        if not folder.exists():
+        """The rows that were appended under this id, if any."""
+        version = self._version_with(load_id)
+        if not version:
             return self.read().limit(0)
+        folder = self._version_folder(version) / f"load-{load_id}"
         return self.spark.read.schema(self._schema(version)).parquet(folder.uri)
 
     def sql_name(self) -> str:
@@ -116,13 +116,6 @@ class WarehouseTable(Target):
         value, row_count = side_by_side(higher, rows.agg(F.count("*").alias("rows"))).first()
         return Mark(newest if value is None else value, row_count)
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a load was appended under this id, in any version that is still kept."""
-        return any(
-            (self._version_folder(version) / f"load-{load_id}").exists()
-            for version in reversed(self._versions())
-        )
-
     def superseded_folders(self) -> list[str]:
         """Earlier versions, which a retention policy may clear once their readers have finished."""
         return [self._version_folder(version).uri for version in self._versions()[:-1]]
@@ -131,7 +124,7 @@ class WarehouseTable(Target):
         self, rows: DataFrame, key: str | None = None, load_id: str | None = None
     ) -> KeyRange:
         """Add rows. A `load_id` that has landed before makes this a no-op, so replays are safe."""
-        if load_id is not None and self.has_load(load_id):
+        if load_id is not None and self._version_with(load_id):
             return KeyRange()
         with self.stage(rows, key, load_id) as load:
             self.publish(load)
@@ -159,10 +152,11 @@ class WarehouseTable(Target):
             version = self._version()
             if not version:
                 self._publish_version(load)
-            elif load.written.rows:
+                return
+            if load.written.rows:
                 destination = self._version_folder(version) / load.load_name
                 (load.folder / load.load_name).rename(destination)
-                self._register(version)
+            self._register(version)
 
     @contextmanager
     def _write(self, rows: DataFrame, key: str | None, load_id: str | None) -> Iterator[StagedLoad]:
@@ -210,6 +204,13 @@ class WarehouseTable(Target):
     def _version(self) -> int:
         return max(self._versions(), default=0)
 
+    def _version_with(self, load_id: str) -> int:
+        """The newest version that holds a load with this id, or 0."""
+        for version in reversed(self._versions()):
+            if (self._version_folder(version) / f"load-{load_id}").exists():
+                return version
+        return 0
+
     def _written_version(self) -> int:
         if version := self._version():
             return version

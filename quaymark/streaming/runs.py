@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from quaymark.functions.frames import literal_rows
 from quaymark.operators.loads import replace_keys
+from quaymark.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from quaymark.sources.scratch import temporary_copy
 from quaymark.sources.warehouse import WarehouseTable
 
@@ -31,15 +32,23 @@ def run_available(
 ) -> None:
     """Pass each waiting batch to `handle` with a load id, and return when none is left.
 
-    After a stop, the last batch is offered again under the same id.
+    After a stop, the last batch is offered again under the same id. The id names the stream too, so
+    one that starts afresh is not mistaken for a replay.
     """
+    spark = stream.sparkSession
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{stream_id}-{batch_id}")
+
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", progress_folder)
         .trigger(availableNow=True)
     )
-    with _starting, _defaults(stream.sparkSession, STATE_SETTINGS):
+    state_partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    with _starting, _defaults(spark, STATE_SETTINGS | state_partitions):
         query = writer.start()
     try:
         query.awaitTermination()

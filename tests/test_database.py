@@ -9,12 +9,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from quaymark import cli
 from quaymark.operators.live_copy import SourceKeptChanging, copy_live_rows
 from quaymark.operators.loads import copy_new_rows
 from quaymark.rental.ingestion import databases
-from quaymark.rental.project import open_tables
+from quaymark.rental.project import MODELS_FILE, RUNS_FILE, SOURCES_FILE, open_tables
 from quaymark.sources.base import SchemaMismatch
 from quaymark.sources.database import Database, DatabaseTable
+from quaymark.sources.scratch import materialize
 from tests.support import bag, frame, plan_of
 
 
@@ -115,7 +117,7 @@ def test_live_copy_rereads_a_changed_window_and_finds_late_keys(spark, new_datab
 
     class Busy(DatabaseTable):
         def read(self, *args, **options):
-            rows = super().read(*args, **options).checkpoint()
+            rows = materialize(super().read(*args, **options))
             if commits:
                 self.append(ids(spark, commits.pop()))
             return rows
@@ -135,6 +137,36 @@ def test_live_copy_rereads_a_changed_window_and_finds_late_keys(spark, new_datab
     assert target.read().count() == 6
 
 
+def test_live_copy_rereads_after_an_edit(spark, new_database, warehouse):
+    class Edited(DatabaseTable):
+        def read(self, *args, **options):
+            rows = materialize(super().read(*args, **options))
+            self.database.execute('UPDATE edits SET "version" = 2 WHERE "id" = 1')
+            return rows
+
+    source, target = Edited(new_database(), "edits"), warehouse.table("landed")
+    source.append(frame(spark, "id bigint, version int", [(1, 1), (2, 1)]))
+    copy_live_rows(source, target, "id", lookback=0, updated_at="version")
+    assert bag(target.read()) == bag([(1, 2), (2, 1)])
+
+
+def test_a_run_between_databases_with_checks_and_models(
+    spark, new_database, awkward_dir, tmp_path, monkeypatch
+):
+    tables, source = open_tables(spark, awkward_dir), new_database()
+    for name in ("actor", "category", "film", "film_actor", "film_language"):
+        source.table(name).append(tables.read(name))
+    target = new_database(schema="landing")
+    monkeypatch.setenv("SOURCE_DATABASE_URL", source.url)
+    monkeypatch.setenv("TARGET_DATABASE_URL", target.url)
+    stores = ["--source", "database", "--land-in", "database", "--warehouse", str(tmp_path)]
+
+    assert cli.main(["ingest", str(RUNS_FILE), "--run", "hourly", *stores]) == 0
+    assert bag(target.read("raw_film")) == bag(tables.read("film"))
+    models = [str(SOURCES_FILE), str(MODELS_FILE), "--select", "matched_actors"]
+    assert cli.main(["test-models", *models, *stores, "--strict"]) == 1
+
+
 def test_rental_database_jobs(spark, new_database, awkward_dir):
     tables, source = open_tables(spark, awkward_dir), new_database(schema="rental")
     casting = replace(source, schema="casting", quoted_tables=frozenset({"Film Cast"}))

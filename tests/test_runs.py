@@ -124,6 +124,16 @@ def test_an_error_fails_the_run_after_the_other_tables_are_done(spark, warehouse
     )
 
 
+@pytest.mark.parametrize("name", sorted(read_runs(project.RUNS_FILE).keys() - {"casting"}))
+def test_a_shipped_run_can_be_repeated(spark, warehouse, awkward_dir, name):
+    settings, sizes = project.run_settings(name), []
+    for _ in range(2):
+        run = IngestRun(settings, project.open_tables(spark, awkward_dir), warehouse)
+        run.copy()
+        sizes.append([run.landed(table).count() for table in settings.tables])
+    assert sizes[0] == sizes[1] and all(sizes[0])
+
+
 def test_recording_a_run_again_does_not_double_it(spark, warehouse):
     history = CheckHistory(warehouse)
     for run_id, keys in ((1, [None]), (1, [None]), (2, [None, None, None])):

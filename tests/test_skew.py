@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaymark.operators import sequences
 from quaymark.operators.sequences import CHUNK, Sequences
-from quaymark.operators.skew import lookup
+from quaymark.operators.skew import lookup, repeat_rows
 from tests.support import bag, frame, plan_of
 
 
@@ -45,6 +45,13 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, skewed, set_
     assert largest_share(lookup(skewed, table, ["key"]), F.spark_partition_id()) < 0.12
 
 
+def test_many_repeats_of_one_row_are_made_by_several_tasks(spark):
+    wanted = {"once": 1, "one block": 50_000, None: 1_000_001}
+    repeated = repeat_rows(frame(spark, "name string, times bigint", wanted.items()), "times")
+    assert bag(repeated.groupBy("name").count()) == bag(wanted.items())
+    assert repeated.where("name IS NULL").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_a_hot_sequence_is_cut_into_chunks(skewed):
     scanned_together = F.struct("key", CHUNK)
     assert largest_share(Sequences.of(skewed, ["key"], ["id"]).frame, scanned_together) < 0.06

@@ -4,10 +4,11 @@ import uuid
 
 import pytest
 
-from quaymark.rental.project import equivalent_sql
+from quaymark.rental.project import equivalent_sql, open_tables
 from quaymark.rental.registry import all_jobs
 from quaymark.rental.streams import jobs
 from quaymark.sources.warehouse import Warehouse
+from quaymark.streaming.runs import run_available
 from tests import awkward_tables
 from tests.support import assert_matches_sql, bag
 
@@ -67,6 +68,19 @@ def test_a_run_before_any_file_has_arrived(awkward, restart, job):
     assert restart(job).count() == starting_rows
 
 
+def test_a_backlog_is_divided_and_a_new_stream_gets_new_load_ids(spark, awkward_dir, tmp_path):
+    feed, load_ids = open_tables(spark, awkward_dir).table("inventory_feed"), set()
+    for progress in ("first", "second"):
+        one_file_each = feed.stream(max_batch_bytes=1)
+        run_available(one_file_each, lambda _, load: load_ids.add(load), str(tmp_path / progress))
+    assert len(load_ids) == 6
+
+
+def test_a_missing_folder_is_not_taken_for_a_quiet_feed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_ingest(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_replay_keeps_its_routes_when_films_have_landed_since(awkward, inbox, restart, tmp_path):
     landed = {row[0] for row in awkward["raw_film"]} | {None}
     feed = [row for row in awkward["inventory_feed"] if row[4] not in landed]
