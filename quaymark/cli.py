@@ -10,11 +10,12 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from quaymark.functions.frames import union_all
+from quaymark.operators import repairs
 from quaymark.operators.checks import QualityError, raise_on_failure
 from quaymark.plans.ingest import IngestRun, source_database, target_database
 from quaymark.plans.models import Models
@@ -84,6 +85,12 @@ def test_models(args: argparse.Namespace) -> None:
     _deliver(_models(args).test(*args.select), args)
 
 
+def compact(args: argparse.Namespace) -> None:
+    """Rewrite a table's many small loads as one, in key order."""
+    warehouse = Warehouse(build_session(), args.warehouse, args.namespace)
+    repairs.compact(warehouse.table(args.table), args.key)
+
+
 def job(args: argparse.Namespace) -> None:
     """Run one of the rental jobs on a folder of tables."""
     function, spark, options = all_jobs()[args.name], build_session(), {}
@@ -137,50 +144,70 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quaymark", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(function, *shared: argparse.ArgumentParser, needs_warehouse: bool = True):
+    def add(function: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         name, summary = function.__name__.replace("_", "-"), function.__doc__
-        command = commands.add_parser(name, help=summary, description=summary, parents=shared)
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(command=function)
-        if shared:
-            command.add_argument("--warehouse", required=needs_warehouse, help="its root folder")
         return command
 
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=100, help="otherwise print this many rows")
-    result.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
-
-    stores = argparse.ArgumentParser(add_help=False)
-    stores.add_argument("--source", required=True, help=f"a folder of tables, or '{DATABASE}'")
-    stores.add_argument("--land-in", choices=["warehouse", DATABASE], default="warehouse")
-
-    declared = argparse.ArgumentParser(add_help=False, parents=[stores])
-    declared.add_argument("sources", help="YAML file that declares source_db and target_db")
-    declared.add_argument("--source-schema", help="schema of the source database")
-    declared.add_argument("--target-schema", default="landing", help="where tables have landed")
-
-    models = argparse.ArgumentParser(add_help=False, parents=[declared])
-    models.add_argument("models", help="YAML file of models")
-    models.add_argument("--namespace", default="models", help="where models are published")
-    models.add_argument("--select", nargs="+", default=[], metavar="MODEL")
-
-    command = add(ingest, stores, result)
+    command = add(ingest)
     command.add_argument("settings", help="YAML file of runs")
     command.add_argument("--run", nargs="+", default=[], help="these runs instead of all")
     command.add_argument("--run-id", help="names the run in the history; by default its time")
     command.add_argument("--copy-only", action="store_true", help="skip the checks")
+    _add_store_options(command)
+    _add_result_options(command)
 
-    command = add(check, declared, result, needs_warehouse=False)
+    command = add(check)
     command.add_argument("--name", default="source_db", help="the declared source to check")
     command.add_argument("--violations", nargs=2, metavar=("TABLE", "CHECK"))
+    _add_source_options(command, needs_warehouse=False)
+    _add_result_options(command)
+
+    _add_model_options(add(build_models))
+
+    command = add(test_models)
+    _add_model_options(command)
+    _add_result_options(command)
 
-    add(build_models, models)
-    add(test_models, models, result)
+    command = add(compact)
+    command.add_argument("table")
+    command.add_argument("--key", required=True, help="the column to order the files by")
+    command.add_argument("--warehouse", required=True, help="its root folder")
+    command.add_argument("--namespace", default="landing")
 
-    command = add(job, result, needs_warehouse=False)
+    command = add(job)
     command.add_argument("name", choices=all_jobs(), metavar="name")
     command.add_argument("--data", required=True, help="folder of the rental tables")
+    command.add_argument("--warehouse", help="its root folder; by default a scratch one")
     command.add_argument("--namespace", default="landing")
+    _add_result_options(command)
 
     add(jobs)
     return parser
+
+
+def _add_store_options(command: argparse.ArgumentParser, needs_warehouse: bool = True) -> None:
+    command.add_argument("--source", required=True, help=f"a folder of tables, or '{DATABASE}'")
+    command.add_argument("--warehouse", required=needs_warehouse, help="its root folder")
+    command.add_argument("--land-in", choices=["warehouse", DATABASE], default="warehouse")
+
+
+def _add_source_options(command: argparse.ArgumentParser, needs_warehouse: bool = True) -> None:
+    command.add_argument("sources", help="YAML file that declares source_db and target_db")
+    command.add_argument("--source-schema", help="schema of the source database")
+    command.add_argument("--target-schema", default="landing", help="where tables have landed")
+    _add_store_options(command, needs_warehouse)
+
+
+def _add_model_options(command: argparse.ArgumentParser) -> None:
+    _add_source_options(command)
+    command.add_argument("models", help="YAML file of models")
+    command.add_argument("--namespace", default="models", help="where models are published")
+    command.add_argument("--select", nargs="+", default=[], metavar="MODEL")
+
+
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the whole result to this new Parquet folder")
+    command.add_argument("--show", type=int, default=100, help="otherwise print this many rows")
+    command.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")

@@ -50,6 +50,13 @@ def fingerprint(columns: Sequence[str]) -> tuple[Column, Column]:
     return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *reversed(parts))
 
 
+def single_bit(position: Column) -> Column:
+    """A 64-bit mask with one bit set, chosen by the lowest six bits of `position`."""
+    return F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int")
+    )
+
+
 def one_row_each(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that gives one output row per record; values are columns or constants."""
     structs = [

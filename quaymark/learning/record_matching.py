@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quaymark.functions.frames import literal_rows, stack, union_all
 from quaymark.functions.rows import all_present
 from quaymark.functions.text import folded, one_edit_apart
-from quaymark.operators.skew import lookup
+from quaymark.operators.skew import lookup, measured
 from quaymark.operators.spelling import one_edit_pairs
 from quaymark.sources.scratch import materialize
 
@@ -125,27 +125,35 @@ def _candidate_pairs(records: DataFrame, name_parts: Sequence[str], links: DataF
     """
     entries = records.withColumn("b", F.struct(*records.columns))
     named = entries.where(all_present(name_parts)).withColumn("name", F.concat_ws(" ", *name_parts))
+    firsts = materialize(named.groupBy("name").agg(F.min("b").alias("a")))
+    namesakes = lookup(named, firsts, ["name"], "inner")
 
-    def with_first_of(block: DataFrame, *columns: str) -> DataFrame:
-        firsts = block.groupBy(*columns).agg(F.min("b").alias("a"), F.count("*").alias("size"))
-        return lookup(block, firsts.where("size > 1"), columns, "inner").select("a", "b")
-
-    firsts = named.groupBy("name").agg(F.min("b"))
-    mistyped = one_edit_pairs(named, "name")
+    mistyped = one_edit_pairs(firsts, "name")
     for side in "ab":
         mistyped = mistyped.join(firsts.toDF(f"text_{side}", side), f"text_{side}")
+    found = [namesakes, mistyped, _colleagues(entries, name_parts, links)]
+    return union_all(pairs.select("a", "b") for pairs in found)
 
-    # Items belong to a key, not to one of its names, so each key enters here under a single name.
-    keys = entries.groupBy("id").agg(F.max("b").alias("b"))
-    parts = F.posexplode(F.array(*[f"b.{part}" for part in name_parts])).alias("part_no", "part")
-    colleagues = lookup(links, keys, ["id"], "inner").select("item", "b", parts)
-    return union_all(
-        [
-            with_first_of(named, "name"),
-            mistyped.select("a", "b"),
-            with_first_of(colleagues.dropna(subset="part"), "item", "part_no", "part"),
-        ]
+
+def _colleagues(entries: DataFrame, name_parts: Sequence[str], links: DataFrame) -> DataFrame:
+    """Keys that share an item and a name part.
+
+    Items belong to a key and not to one of its names, so each key enters under a single name.
+    """
+    keys = materialize(entries.groupBy("id").agg(F.max("b").alias("record")))
+    parts = F.posexplode(F.array(*[f"record.{part}" for part in name_parts]))
+    block = ["item", "part_no", "part"]
+    members = (
+        lookup(links, keys, ["id"], "inner")
+        .select("item", F.col("id").alias("id_b"), parts.alias("part_no", "part"))
+        .dropna()
     )
+    sizes = members.groupBy(*block).agg(F.min("id_b").alias("id_a"), F.count("*").alias("size"))
+    pairs = lookup(members, measured(sizes.where("size > 1")), block, "inner")
+    pairs = materialize(pairs.select("id_a", "id_b").distinct())
+    for side in "ab":
+        pairs = lookup(pairs, keys.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
+    return pairs
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:

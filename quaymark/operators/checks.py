@@ -209,7 +209,7 @@ def raise_on_failure(graded: DataFrame) -> None:
     """Stop the run if a report, which has one row per table and check, holds a fail status."""
     names = [name for name in graded.columns if name.endswith("_name")]
     failed = graded.where(F.col("status") == "fail").select(F.concat_ws(".", *names))
-    if found := sorted(row[0] for row in failed.collect()):
+    if found := sorted(row[0] for row in failed.distinct().collect()):
         raise QualityError(f"failed: {', '.join(found)}")
 
 

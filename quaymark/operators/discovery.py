@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quaymark.functions.frames import literal_rows, stack, union_all
 from quaymark.functions.rows import all_present, total
 from quaymark.operators.profiles import value_counts
-from quaymark.operators.sketches import estimate_distinct
 from quaymark.operators.skew import lookup, measured
 from quaymark.operators.violations import repeated_values
 from quaymark.session import in_parallel
@@ -64,17 +63,21 @@ def _candidate_counts(rows: DataFrame) -> DataFrame:
     ).select("row_count", F.posexplode("nulls").alias("set_no", "null_rows"))
     parts = [_named(nulls, candidates)]
 
-    for column, filled, distinct in estimate_distinct(rows).collect():
-        if distinct > NEARLY_UNIQUE * filled:
-            repeated = measured(repeated_values(rows, [column], ignore_nulls=True).select(column))
-            suspects = lookup(rows, repeated, [column], "left_semi")
-            parts.append(_surplus(suspects, [pair for pair in candidates if column in pair]))
-            candidates = [pair for pair in candidates if column not in pair]
+    for column in _nearly_unique_columns(rows):
+        repeated = measured(repeated_values(rows, [column], ignore_nulls=True).select(column))
+        suspects = lookup(rows, repeated, [column], "left_semi")
+        parts.append(_surplus(suspects, [pair for pair in candidates if column in pair]))
+        candidates = [pair for pair in candidates if column not in pair]
     if candidates:
         parts.append(_surplus(rows, candidates))
     return union_all(parts)
 
 
+def _nearly_unique_columns(rows: DataFrame) -> list[str]:
+    tests = [F.approx_count_distinct(name) > NEARLY_UNIQUE * F.count(name) for name in rows.columns]
+    return list(compress(rows.columns, rows.agg(*tests).first()))
+
+
 def _surplus(rows: DataFrame, candidates: Sequence[tuple[str, ...]]) -> DataFrame:
     """Per candidate, the rows without nulls that repeat an earlier row's value."""
     counts = value_counts(rows, candidates).where("count > 1")

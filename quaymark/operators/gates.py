@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from quaymark.functions.rows import all_of, names_of, total
 from quaymark.operators.checks import ERROR, WARN, Check, QualityError, report
+from quaymark.session import in_parallel
 from quaymark.sources.base import Table
 from quaymark.sources.json_lines import LOADED, decode_lines
 from quaymark.sources.scratch import cached
@@ -50,12 +51,18 @@ def sound_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def load_valid_rows(
     rows: DataFrame, checks: Sequence[Check], landing: WarehouseTable, quarantine: WarehouseTable
 ) -> None:
-    """Replace `landing` with the sound rows, and `quarantine` with the rest and their `reasons`."""
+    """Replace `landing` with the sound rows, and `quarantine` with the rest and their `reasons`.
+
+    `rows` is read more than once, so materialize it first if it comes from a live database.
+    """
     reasons = names_of({check.name: F.col(check.name) for check in checks})
-    with cached(with_flags(rows, checks).select(*rows.columns, reasons.alias("reasons"))) as judged:
-        sound = F.col("reasons") == ""
-        quarantine.replace(judged.where(~sound).hint("rebalance"))
-        landing.replace(judged.where(sound).drop("reasons"))
+    judged = with_flags(rows, checks).select(*rows.columns, reasons.alias("reasons"))
+    sound = F.col("reasons") == ""
+    contents = {
+        landing: judged.where(sound).drop("reasons"),
+        quarantine: judged.where(~sound).hint("rebalance"),
+    }
+    in_parallel(rows.sparkSession, lambda table: table.replace(contents[table]), contents)
 
 
 def load_json_lines(

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.rows import all_of, fails
+from quaymark.functions.rows import all_of, fails, single_bit
 
 WORDS = tuple(f"word_{position}" for position in range(8))
 BITS_PER_KEY = 16
@@ -48,6 +48,5 @@ def _block_no(key: str, block_count: int) -> Column:
 
 def _bits(key: str) -> dict[str, Column]:
     """The bit that a key sets in each word, chosen by successive six-bit slices of one hash."""
-    hashed, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
-    places = {word: F.shiftright(hashed, 6 * at).bitwiseAND(63) for at, word in enumerate(WORDS)}
-    return {word: F.call_function("shiftleft", one, at.cast("int")) for word, at in places.items()}
+    hashed = F.xxhash64(F.lit("bits"), key)
+    return {word: single_bit(F.shiftright(hashed, 6 * at)) for at, word in enumerate(WORDS)}

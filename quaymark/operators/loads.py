@@ -21,7 +21,7 @@ Conversion = Callable[[DataFrame], DataFrame]
 
 
 class Load(NamedTuple):
-    """The target's mark before a load, and the rows that the load wrote."""
+    """The target's size before a load, the mark if the load used one, and the rows it wrote."""
 
     mark: Mark
     written: KeyRange
@@ -45,7 +45,7 @@ def refresh(
     source: Table, target: WarehouseTable, key: str, convert: Conversion = unchanged
 ) -> Load:
     """Replace the target with the source. Readers see the old rows until the new are complete."""
-    return Load(target.mark(key), target.replace(convert(source.read()), key))
+    return Load(Mark(rows=target.row_count()), target.replace(convert(source.read()), key))
 
 
 def upsert_changed_rows(
@@ -102,7 +102,7 @@ def synchronize(
     The target gains `is_deleted` and `sync_action` (inserted, updated, unchanged or deleted).
     Rows with a null key cannot be matched and are left out.
     """
-    before = target.mark(updated_at)
+    before = Mark(rows=target.row_count())
     current = convert(source.read())
     landed = target.read() if before.rows else current.limit(0)
     version = _version(current, keys, [updated_at])
@@ -154,14 +154,18 @@ def replace_keys(
 ) -> None:
     """Remove the target's rows for the keys of `touched`, and add `rows` in the same write.
 
-    `touched` has one row per key and defaults to `rows`. Doing this twice changes nothing.
+    `touched` has one row per key and defaults to `rows`. Doing this twice changes nothing. If none
+    of the keys has landed, the rows are appended and the table is not rewritten.
     """
-    if target.exists():
-        landed = target.read()
-        replaced = (rows if touched is None else touched).select(*keys)
+    if not target.exists():
+        target.append(rows)
+        return
+    landed, replaced = target.read(), (rows if touched is None else touched).select(*keys)
+    if lookup(landed.select(*keys), replaced, keys, "left_semi", nulls_match=True).isEmpty():
+        target.append(rows)
+    else:
         kept = lookup(landed, replaced, keys, "left_anti", nulls_match=True)
-        rows = kept.unionByName(conform(rows, landed.schema, target.name))
-    target.replace(rows)
+        target.replace(kept.unionByName(conform(rows, landed.schema, target.name)))
 
 
 def _version(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.frames import side_by_side
-from quaymark.functions.rows import all_of, fails, fingerprint, one_row_each
+from quaymark.functions.rows import all_of, fails, fingerprint, one_row_each, single_bit
 from quaymark.functions.times import delay_seconds
 from quaymark.operators.increments import pending_rows
 from quaymark.operators.sequences import Sequences, max_before
@@ -151,24 +151,47 @@ def value_differences(source: DataFrame, target: DataFrame, key: str) -> DataFra
 
 def key_gaps(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Holes between neighbouring landed keys, with the number of source keys inside each."""
-    keys = (
-        _both(source.select(key), target.select(key))
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.bool_or(~F.col(IN_SOURCE)).alias("landed"))
-    )
-    landed_key = F.when(F.col("landed"), F.col(key))
-    placed = Sequences.of(keys, [], [key]).scan(landed_before=max_before(landed_key)).rows
+    landed = F.col("landed")
+    landed_key = F.when(landed, F.col("key"))
+    keys = Sequences.of(_keys_near_gaps(source, target, key), [], ["key"])
     gaps = (
-        placed.withColumn("gap_start", F.col("landed_before") + 1)
-        .where(~F.col("landed") | (F.col(key) > F.col("gap_start")))
-        .groupBy("gap_start")
+        keys.scan(landed_before=max_before(landed_key))
+        .rows.where(~(landed & F.col("follows_landed")))
+        .groupBy((F.col("landed_before") + 1).alias("gap_start"))
+        .agg(F.max(landed_key).alias("landed_after"), F.count_if(~landed).alias("source_keys"))
+    )
+    return gaps.where("gap_start < landed_after").select(
+        "gap_start", (F.col("landed_after") - 1).alias("gap_end"), "source_keys"
+    )
+
+
+def _keys_near_gaps(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of both sides, without most of those inside a run of landed keys.
+
+    Keys are shuffled as bit masks of 64 neighbours, so unbroken runs cost almost nothing.
+    """
+    number = F.col(key).cast("bigint")
+    bit = single_bit(number)
+    blocks = (
+        _both(source.select(key), target.select(key))
+        .dropna()
+        .groupBy(number.bitwiseAND(-64).alias("first_key"))
         .agg(
-            (F.max(landed_key) - 1).alias("gap_end"),
-            F.count_if(~F.col("landed")).alias("source_keys"),
+            F.bit_or(bit).alias("present"),
+            F.bit_or(F.when(F.col(IN_SOURCE), 0).otherwise(bit)).alias("landed"),
+        )
+    )
+    after_landed, before_landed = F.shiftleft("landed", 1), F.shiftrightunsigned("landed", 1)
+    inside_run = F.col("landed").bitwiseAND(after_landed).bitwiseAND(before_landed)
+    return (
+        blocks.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get(F.col("present").bitwiseXOR(inside_run), "at") == 1)
+        .select(
+            (F.col("first_key") + F.col("at")).alias("key"),
+            (F.bit_get("landed", "at") == 1).alias("landed"),
+            (F.bit_get(after_landed, "at") == 1).alias("follows_landed"),
         )
     )
-    return gaps.where(F.col("gap_start") <= F.col("gap_end"))
 
 
 def _one_sided_state() -> Column:

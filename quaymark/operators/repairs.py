@@ -1,4 +1,4 @@
-"""Repairs for what copies by rising key leave behind: missed rows, stale rows and doubled loads."""
+"""Repairs for what incremental copies leave behind: missed, stale and doubled rows, small files."""
 
 from __future__ import annotations
 
@@ -75,3 +75,10 @@ def deduplicate(target: WarehouseTable, key: str, updated_at: str) -> DataFrame:
     kept = single.withColumn("merged_rows", F.lit(1).cast("bigint")).unionByName(merged)
     target.replace(kept.drop("merged_rows"))
     return kept
+
+
+def compact(table: WarehouseTable, key: str) -> None:
+    """Rewrite many small loads as one, in key order so that filters on the key skip most files."""
+    # The task number breaks ties, so that a hot key is still divided among files.
+    numbered = table.read().withColumn("_task", F.spark_partition_id())
+    table.replace(numbered.orderBy(key, "_task").drop("_task"))

@@ -94,6 +94,10 @@ class Table(ABC):
         """Rows whose key is strictly above `mark`; every keyed row if the mark is None."""
         return above_mark(self.read(), key, mark)
 
+    def row_count(self) -> int:
+        """The number of rows; 0 if the table is absent."""
+        return self.read().count() if self.exists() else 0
+
     def key_range(self, key: str) -> KeyRange:
         """The row count and the least and greatest key."""
         return KeyRange.of(self.read(), key)

@@ -163,6 +163,10 @@ class DatabaseTable(Target):
         self.read().createTempView(view)
         return view
 
+    def row_count(self) -> int:
+        sql = f"SELECT {ROW_TOTAL} FROM {self.identifier}"
+        return int(self.database.query(sql).first()[0]) if self.exists() else 0
+
     def key_range(self, key: str, where: str = EVERY_ROW) -> KeyRange:
         answer = self.database.query(
             f"SELECT {ROW_TOTAL}, MIN({quote(key)}) AS low_key, MAX({quote(key)}) AS high_key "
@@ -214,7 +218,7 @@ class DatabaseTable(Target):
             try:
                 metered = Metered(rows.coalesce(self.database.connections), key)
                 staging._create(metered.rows)
-                if staging._row_count() == metered.written().rows:
+                if staging.row_count() == metered.written().rows:
                     yield staging, metered.written()
                     return
             finally:
@@ -225,9 +229,6 @@ class DatabaseTable(Target):
     def _create(self, rows: DataFrame) -> None:
         rows.write.jdbc(self.database.url, self.identifier, properties=self.database.properties())
 
-    def _row_count(self) -> int:
-        return int(self.database.query(f"SELECT {ROW_TOTAL} FROM {self.identifier}").first()[0])
-
     def _scan(self, predicates: list[str] | None = None) -> DataFrame:
         url, properties = self.database.url, self.database.properties()
         return self.spark.read.jdbc(

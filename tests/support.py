@@ -32,6 +32,8 @@ def start_session(folder: Path) -> SparkSession:
     """A local session that keeps everything it writes under `folder`."""
     settings = {
         "spark.driver.memory": "4g",
+        # The tables are too small for the optimising compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder),
     }

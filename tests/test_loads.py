@@ -151,6 +151,24 @@ def test_repairs_change_nothing_the_second_time(spark, warehouse):
     assert bag(target.read()) == bag([(1, "a", 1), (3, "d", 2), (None, "n", 1)])
 
 
+def test_an_upsert_of_new_keys_only_appends(spark, warehouse):
+    target = warehouse.table("landed")
+    for rows in ([(1, "a", 1)], [(1, "a", 1), (2, "b", 2)]):
+        source = FrameTable(frame(spark, VERSIONS, rows))
+        loads.upsert_changed_rows(source, target, ["id"], "version")
+    assert bag(target.read()) == bag(rows)
+    assert target.superseded_folders() == []
+
+
+def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, warehouse):
+    target = warehouse.table("landed")
+    for keys in ([3, None], [1, 3], [2]):
+        target.append(ids(spark, keys))
+    repairs.compact(target, "id")
+    assert len(target.read().inputFiles()) == 1
+    assert [row.id for row in target.read().collect()] == [None, 1, 2, 3, 3]
+
+
 def test_warnings_publish_an_increment_and_errors_hold_it_back(spark, warehouse):
     target = warehouse.table("landed")
     checks = [Unique("once", ["id"], severity=WARN), RowRule("small", "id < 10")]
