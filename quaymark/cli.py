@@ -19,10 +19,11 @@ from quaymark.operators import repairs
 from quaymark.operators.checks import QualityError, raise_on_failure
 from quaymark.plans.ingest import IngestRun, source_database, target_database
 from quaymark.plans.models import Models
-from quaymark.plans.settings import SettingsError, read_runs, require_known
+from quaymark.plans.settings import SettingsError, read_runs, read_section, require_known
 from quaymark.plans.sources import Sources
 from quaymark.rental.registry import all_jobs
 from quaymark.session import build_session
+from quaymark.sources.base import Store
 from quaymark.sources.database import Database
 from quaymark.sources.parquet import ParquetFolder
 from quaymark.sources.scratch import materialize
@@ -109,16 +110,20 @@ def jobs(_: argparse.Namespace) -> None:
 
 def _sources(args: argparse.Namespace) -> Sources:
     spark = build_session()
+    schemas = {
+        entry["name"]: entry.get("schema") for entry in read_section(args.sources, "sources")
+    }
+    source_schema = args.source_schema or schemas.get("source_db")
+    target_schema = args.target_schema or schemas.get("target_db") or "landing"
+    stores: dict[str, Store] = {}
     if args.source == DATABASE:
-        stores = {
-            "source_db": Database.from_environment(spark, "SOURCE", schema=args.source_schema)
-        }
+        stores["source_db"] = Database.from_environment(spark, "SOURCE", schema=source_schema)
     else:
-        stores = {"source_db": ParquetFolder(spark, args.source)}
+        stores["source_db"] = ParquetFolder(spark, args.source)
     if args.land_in == DATABASE:
-        stores["target_db"] = Database.from_environment(spark, "TARGET", schema=args.target_schema)
+        stores["target_db"] = Database.from_environment(spark, "TARGET", schema=target_schema)
     elif args.warehouse:
-        stores["target_db"] = Warehouse(spark, args.warehouse, args.target_schema)
+        stores["target_db"] = Warehouse(spark, args.warehouse, target_schema)
     return Sources.from_file(args.sources, **stores)
 
 
@@ -195,8 +200,8 @@ def _add_store_options(command: argparse.ArgumentParser, needs_warehouse: bool =
 
 def _add_source_options(command: argparse.ArgumentParser, needs_warehouse: bool = True) -> None:
     command.add_argument("sources", help="YAML file that declares source_db and target_db")
-    command.add_argument("--source-schema", help="schema of the source database")
-    command.add_argument("--target-schema", default="landing", help="where tables have landed")
+    command.add_argument("--source-schema", help="overrides the declared schema of source_db")
+    command.add_argument("--target-schema", help="overrides the declared schema of target_db")
     _add_store_options(command, needs_warehouse)
 
 

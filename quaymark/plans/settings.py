@@ -31,6 +31,7 @@ TABLE_KEYS = (
     "too_long_size_column",
     "table_name_with_cotation",
     "update_column",
+    "lookback",
     *CHECK_KEYS,
 )
 RUN_KEYS = (
@@ -113,6 +114,7 @@ class TableSettings:
     update_column: str
     casts: Mapping[str, str] = field(default_factory=dict)
     length_limits: Mapping[str, int] = field(default_factory=dict)
+    lookback: int | None = None
     quoted: bool = False
     checks: CheckSettings = field(default_factory=CheckSettings)
 
@@ -144,6 +146,7 @@ class TableSettings:
             update_column=(as_names(entry.get("update_column")) or order)[0],
             casts=entry.get("changing_column_datatype") or {},
             length_limits=entry.get("too_long_size_column") or {},
+            lookback=entry.get("lookback"),
             quoted=bool(entry.get("table_name_with_cotation")),
             checks=CheckSettings.from_mapping(name, entry),
         )

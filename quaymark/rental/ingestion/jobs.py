@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,22 +17,33 @@ from quaymark.rental.project import (
     EXPORTED_FILM,
     KEYS,
     LANDED_TABLES,
+    RUNS_FILE,
     open_tables,
     open_warehouse,
     row_conditions,
     run_settings,
 )
 from quaymark.session import in_parallel
+from quaymark.sources.base import Store
 from quaymark.sources.json_lines import LOADED
 from quaymark.sources.parquet import ParquetFolder
 from quaymark.sources.warehouse import Warehouse
 
 
+def hourly_run(
+    tables: Store, warehouse: Warehouse | None = None, settings_file: str | Path = RUNS_FILE
+) -> IngestRun:
+    """The hourly run as configured. After it, `suite().violations` gives each check's rows."""
+    settings = run_settings("hourly", settings_file)
+    warehouse = warehouse or Warehouse.scratch(tables.spark, settings.target_schema)
+    return IngestRun(settings, tables, open_warehouse(tables, warehouse, "raw_actor", "raw_film"))
+
+
 def hourly_ingest_and_check(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Copy each configured table's new rows, monitor and check what has landed, and report."""
-    return _hourly_run(spark, data_dir, warehouse).copy_and_check()
+    return hourly_run(open_tables(spark, data_dir), warehouse).copy_and_check()
 
 
 def hourly_copy(
@@ -40,7 +53,7 @@ def hourly_copy(
 
     A second run follows; `rerun_rows_written` is 0 when the first left nothing behind.
     """
-    run = _hourly_run(spark, data_dir, warehouse)
+    run = hourly_run(open_tables(spark, data_dir), warehouse)
     run.copy()
     rerun = IngestRun(run.settings, run.source, run.warehouse)
     rerun.copy()
@@ -61,7 +74,7 @@ def run_metrics_export(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Do the hourly run and log each task's duration, throughput, attempts and outcome."""
-    run = _hourly_run(spark, data_dir, warehouse)
+    run = hourly_run(open_tables(spark, data_dir), warehouse)
     run.copy_and_check()
     return run.task_log()
 
@@ -217,12 +230,6 @@ def ordered_page(
     return increments.page(pending, key, offset, size)
 
 
-def _hourly_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> IngestRun:
-    settings, tables = run_settings("hourly"), open_tables(spark, data_dir)
-    warehouse = warehouse or Warehouse.scratch(spark, settings.target_schema)
-    return IngestRun(settings, tables, open_warehouse(tables, warehouse, "raw_actor", "raw_film"))
-
-
 def _load(
     run_name: str,
     spark: SparkSession,

@@ -60,10 +60,12 @@ def above_mark(rows: DataFrame, key: str, mark: Any) -> DataFrame:
     return rows.where(F.col(key) > typed_literal(mark, rows.schema[key].dataType))
 
 
-def conform(rows: DataFrame, schema: StructType, table_name: str) -> DataFrame:
-    """Put a batch's columns in table order, refusing it if names or types differ."""
-    offered = {field.simpleString() for field in rows.schema}
-    expected = {field.simpleString() for field in schema}
+def conform(rows: DataFrame, schema: StructType, table_name: str, typed: bool = True) -> DataFrame:
+    """Put a batch's columns in table order, refusing other names, and other types if `typed`."""
+    offered, expected = (
+        {field.simpleString() if typed else field.name for field in fields}
+        for fields in (rows.schema, schema)
+    )
     if offered != expected:
         raise SchemaMismatch(
             f"batch for {table_name} lacks {sorted(expected - offered)} "

@@ -195,7 +195,8 @@ class DatabaseTable(Target):
         """Write a staging table in parallel, then move its rows over in one transaction."""
         self.database.create_schema()
         if self.exists():
-            rows = conform(rows, self._schema(), self.identifier)
+            # Databases name their types differently, so the target decides which ones it takes.
+            rows = conform(rows, self._schema(), self.identifier, typed=False)
         else:
             self._create(rows.limit(0))
         columns = ", ".join(map(quote, rows.columns))

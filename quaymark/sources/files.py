@@ -27,6 +27,9 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def entry_count(self) -> int:
+        return len(self._system.listStatus(self._path)) if self.exists() else 0
+
     def newest_name(self) -> str:
         """The name of the entry inside this folder that was written last."""
         entries = self._system.listStatus(self._path)

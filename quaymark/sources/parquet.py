@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymark.sources.base import Store, Table
 from quaymark.sources.files import Location
 
+# By default a stream silently skips files that are dated a week before the newest it has seen.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
@@ -40,7 +43,7 @@ class ParquetTable(Table):
             raise ValueError(f"declare a schema for {self.name} to read it as a stream")
         if not Location(self.spark, self.folder).exists():
             raise FileNotFoundError(f"no folder {self.folder} to watch for {self.name}")
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # A file stream refuses a plain path to a single file, but takes a pattern that matches it.

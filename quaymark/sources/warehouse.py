@@ -53,14 +53,23 @@ def _point_at(spark: SparkSession, name: str, path: str, schema: StructType) ->
     spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table during a load, which was therefore not published."""
+
+
 @dataclass(frozen=True)
 class StagedLoad:
-    """Rows that are completely written but not yet visible to readers."""
+    """Rows that are completely written but not yet visible to readers.
+
+    A load without an id of its own may have been computed from the table, so it carries the
+    table's `expected` state.
+    """
 
     rows: DataFrame
     written: KeyRange
     folder: NewFolder
     load_name: str
+    expected: tuple[int, int] | None
 
 
 class WarehouseTable(Target):
@@ -108,7 +117,7 @@ class WarehouseTable(Target):
         files that have none.
         """
         folder = self._version_folder(self._version())
-        if len(folder.names()) < 2:
+        if folder.entry_count() < 2:
             return super().mark(key)
         rows = self.read()
         newest = KeyRange.of(self.read_load(folder.newest_name().removeprefix("load-")), key).high
@@ -154,6 +163,7 @@ class WarehouseTable(Target):
                 self._publish_version(load)
                 return
             if load.written.rows:
+                self._require_unchanged(load)
                 destination = self._version_folder(version) / load.load_name
                 (load.folder / load.load_name).rename(destination)
             self._register(version)
@@ -164,23 +174,35 @@ class WarehouseTable(Target):
             raise ValueError(f"load id {load_id!r} cannot name a folder")
         attempt = uuid.uuid4().hex
         load_name = f"load-{load_id or attempt}"
+        expected = self._state() if load_id is None else None
         folder = NewFolder(self.spark, f"{self._folder.uri}/_staged-{attempt}")
         try:
             path = f"{folder.uri}/{load_name}"
             metered = Metered(rows, key)
             metered.rows.write.parquet(path)
             stored = self.spark.read.schema(rows.schema).parquet(path)
-            yield StagedLoad(stored, metered.written(), folder, load_name)
+            yield StagedLoad(stored, metered.written(), folder, load_name, expected)
         finally:
             folder.remove()
 
     def _publish_version(self, load: StagedLoad) -> None:
         with self._publishing:
+            self._require_unchanged(load)
             version = self._version() + 1
             load.folder.rename(self._version_folder(version))
             self._schemas[version] = load.rows.schema
             self._register(version)
 
+    def _state(self) -> tuple[int, int]:
+        """The current version and its number of loads."""
+        version = self._version()
+        return version, self._version_folder(version).entry_count()
+
+    def _require_unchanged(self, load: StagedLoad) -> None:
+        """A safety net for overlapping runs; it does not replace a lock."""
+        if load.expected not in (None, self._state()):
+            raise ConcurrentWrite(f"{self._qualified_name} was written by another run meanwhile")
+
     def _register(self, version: int) -> None:
         """Point the catalog at a version, so that SQL and views see what was published."""
         with self._publishing:

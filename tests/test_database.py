@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quaymark import cli
 from quaymark.operators.live_copy import SourceKeptChanging, copy_live_rows
 from quaymark.operators.loads import copy_new_rows
+from quaymark.plans.ingest import load_table
+from quaymark.plans.settings import TableSettings
 from quaymark.rental.ingestion import databases
 from quaymark.rental.project import MODELS_FILE, RUNS_FILE, SOURCES_FILE, open_tables
 from quaymark.sources.base import SchemaMismatch
@@ -93,6 +95,13 @@ def test_a_failed_or_mismatched_append_writes_nothing(spark, new_database):
     assert bag(table.read()) == bag([-1])
 
 
+def test_a_target_with_wider_columns_takes_the_rows(spark, new_database):
+    table = new_database().table("keys")
+    table.append(ids(spark, [2**40]))
+    table.append(frame(spark, "id int", [1]))
+    assert bag(table.read()) == bag([1, 2**40])
+
+
 def test_an_unreachable_database_is_not_an_empty_one(spark, new_database):
     with pytest.raises(Py4JJavaError):
         Database(spark, "jdbc:derby:memory:absent").table("keys").mark("id")
@@ -146,7 +155,8 @@ def test_live_copy_rereads_after_an_edit(spark, new_database, warehouse):
 
     source, target = Edited(new_database(), "edits"), warehouse.table("landed")
     source.append(frame(spark, "id bigint, version int", [(1, 1), (2, 1)]))
-    copy_live_rows(source, target, "id", lookback=0, updated_at="version")
+    entry = {"primary_key": "id", "update_column": "version", "lookback": 0}
+    load_table(TableSettings.from_mapping("edits", entry, "id_strategy"), source, target)
     assert bag(target.read()) == bag([(1, 2), (2, 1)])
 
 

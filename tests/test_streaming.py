@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, however their input is divided, restarted or replayed."""
 
+import os
 import uuid
 
 import pytest
@@ -76,6 +77,15 @@ def test_a_backlog_is_divided_and_a_new_stream_gets_new_load_ids(spark, awkward_
     assert len(load_ids) == 6
 
 
+def test_a_file_with_an_old_date_still_lands(awkward, inbox, restart):
+    for name, dated in (("recent", None), ("old", (1e9, 1e9))):
+        path = inbox / "inventory_feed.parquet" / f"{name}.parquet"
+        awkward_tables.write_table(path, "inventory_feed", awkward["inventory_feed"][:5])
+        os.utime(path, dated)
+        landed = restart(jobs.stream_ingest)
+    assert landed.count() == 10
+
+
 def test_a_missing_folder_is_not_taken_for_a_quiet_feed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.stream_ingest(spark, str(tmp_path / "mistyped"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quaymark.sources.base import KeyRange, Mark, SchemaMismatch
 from quaymark.sources.files import NewFolder
 from quaymark.sources.scratch import materialize, shared_folder, temporary_copy
-from quaymark.sources.warehouse import Warehouse, WarehouseTable
+from quaymark.sources.warehouse import ConcurrentWrite, Warehouse, WarehouseTable
 from tests.support import bag, frame
 
 
@@ -59,6 +59,15 @@ def test_staged_rows_are_invisible_until_published(spark, warehouse):
     assert bag(table.read()) == bag([1])
 
 
+def test_a_load_is_not_published_over_another_writer(spark, warehouse):
+    table = warehouse.table("keys")
+    with table.stage(ids(spark, 1)) as load:
+        WarehouseTable(warehouse, "keys").append(ids(spark, 1))
+        with pytest.raises(ConcurrentWrite):
+            table.publish(load)
+    assert bag(table.read()) == bag([1])
+
+
 @pytest.mark.parametrize("write", [WarehouseTable.append, WarehouseTable.replace])
 def test_a_write_whose_task_fails_changes_nothing(spark, warehouse, write):
     table = warehouse.table("keys")
