@@ -69,16 +69,7 @@ class ColumnRules:
                 F.count("*").alias("values_checked"), F.count_if(fails).alias("failures")
             )
 
-        columns = literal_rows(
-            rows.sparkSession,
-            [
-                (c, 0 if c in self.codes and size else None)
-                for c, size in self.landed_values.items()
-            ],
-            "column_name string, accepted_values bigint",
-        )
-        accepted = self.accepted.select("column_name", F.lit(1).alias("accepted_values"))
-        parts = [columns, self.ranges, accepted, outcome(numbers, outside), outcome(codes, unknown)]
+        parts = [self._described(), outcome(numbers, outside), outcome(codes, unknown)]
         return (
             union_all(parts)
             .groupBy("column_name")
@@ -91,6 +82,17 @@ class ColumnRules:
             )
         )
 
+    def _described(self) -> DataFrame:
+        """Rows that add up to each column's rule; a learned list of codes may be empty."""
+        learned_codes = {name for name in self.codes if self.landed_values[name]}
+        columns = literal_rows(
+            self.ranges.sparkSession,
+            [(name, 0 if name in learned_codes else None) for name in self.landed_values],
+            "column_name string, accepted_values bigint",
+        )
+        accepted = self.accepted.select("column_name", F.lit(1).alias("accepted_values"))
+        return union_all([columns, self.ranges, accepted])
+
 
 def _per_column(figures: dict[str, int]) -> Column:
     entries = [F.lit(item) for entry in figures.items() for item in entry]

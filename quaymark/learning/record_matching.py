@@ -8,7 +8,7 @@ the patterns, of which there are at most four to the power of the compared field
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from math import prod
 
@@ -53,22 +53,7 @@ def match_records(
     compared = materialize(_compare(materialize(pairs.distinct()), name_parts, links))
 
     levels = [*(f"{part}_agreement" for part in name_parts), "link_agreement"]
-    patterns: dict[str, Counter[Pattern]] = {kind: Counter() for kind in drawn}
-    for kind, *pattern, count in compared.groupBy("drawn", *levels).count().collect():
-        patterns[kind][tuple(pattern)] = count
-    possible_pairs = record_count * (record_count - 1) // 2
-    probabilities = fit_patterns(patterns["candidate"], patterns["random"], possible_pairs)
-
-    ranking = sorted(set(probabilities.values()), reverse=True)
-    scores = literal_rows(
-        people.sparkSession,
-        [
-            (*pattern, chance, ranking.index(chance) + 1)
-            for pattern, chance in probabilities.items()
-        ],
-        "".join(f"{level} string, " for level in levels)
-        + "match_probability double, match_rank int",
-    )
+    scores = _score_patterns(compared, levels, record_count * (record_count - 1) // 2)
     # A key may have several names; the pair of names that fits best speaks for the two keys.
     details = ["name_a", "name_b", *levels[:-1], "shared_links", "match_probability", "match_rank"]
     return (
@@ -80,7 +65,20 @@ def match_records(
     )
 
 
-def fit_patterns(
+def _score_patterns(compared: DataFrame, levels: Sequence[str], possible_pairs: int) -> DataFrame:
+    """One row per pattern of agreement among the candidates, with its probability and rank."""
+    patterns: dict[str, Counter[Pattern]] = defaultdict(Counter)
+    for drawn, *pattern, count in compared.groupBy("drawn", *levels).count().collect():
+        patterns[drawn][tuple(pattern)] = count
+    chances = _fit_patterns(patterns["candidate"], patterns["random"], possible_pairs)
+
+    ranking = sorted(set(chances.values()), reverse=True)
+    rows = [(*pattern, chance, ranking.index(chance) + 1) for pattern, chance in chances.items()]
+    fields = [*map("{} string".format, levels), "match_probability double", "match_rank int"]
+    return literal_rows(compared.sparkSession, rows, ", ".join(fields))
+
+
+def _fit_patterns(
     candidates: Counter[Pattern], chance: Counter[Pattern], possible_pairs: int
 ) -> dict[Pattern, float]:
     """Each candidate pattern's probability of being a match. Unknown agreements carry no weight."""
@@ -174,7 +172,7 @@ def _compare(pairs: DataFrame, name_parts: Sequence[str], links: DataFrame) -> D
     link_agreement = (
         F.when(shared.isNull(), UNKNOWN).when(shared > 1, "several").when(shared == 1, "one")
     ).otherwise("none")
-    return pairs.join(_shared_links(pairs, links), ["id_a", "id_b"], "left").select(
+    return lookup(pairs, _shared_links(pairs, links), ["id_a", "id_b"]).select(
         "drawn",
         "id_a",
         "id_b",
@@ -213,8 +211,7 @@ def _shared_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
     wanted = materialize(keys.select("id_a", "id_b", smaller.alias("id"), larger.alias("other")))
     held = links.select(F.col("id").alias("other"), "item", F.lit(True).alias("held"))
     return (
-        lookup(links, wanted, ["id"], "inner")
-        .join(held, ["other", "item"], "left")
+        lookup(lookup(links, wanted, ["id"], "inner"), held, ["other", "item"])
         .groupBy("id_a", "id_b")
         .agg(F.count("held").alias("shared_links"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from quaymark.functions.rows import all_of, names_of, total
 from quaymark.operators.checks import ERROR, WARN, Check, QualityError, report
+from quaymark.operators.skew import on_all_cores
 from quaymark.session import in_parallel
 from quaymark.sources.base import Table
 from quaymark.sources.json_lines import LOADED, decode_lines
@@ -73,7 +74,7 @@ def load_json_lines(
     quarantine: WarehouseTable,
 ) -> None:
     """Land the records that fit `schema`; quarantine other lines with their text and `outcome`."""
-    with cached(decode_lines(lines, text, schema)) as decoded:
+    with cached(decode_lines(on_all_cores(lines), text, schema)) as decoded:
         loaded = F.col("outcome") == LOADED
         quarantine.replace(decoded.where(~loaded).drop(*schema.names).hint("rebalance"))
         landing.replace(decoded.where(loaded).drop(text, "outcome"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.operators.skew import in_bounded_tasks
 from quaymark.sources.base import Mark, Table
 
 
@@ -38,7 +39,7 @@ def page(rows: DataFrame, key: str, offset: int, size: int) -> DataFrame:
     inspecting a few pages; loads do not page.
     """
     order = _key_first(rows, key)
-    chosen = rows.orderBy(*order).offset(offset).limit(size)
+    chosen = in_bounded_tasks(rows).orderBy(*order).offset(offset).limit(size)
     in_order = chosen.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("page"))
     return in_order.select(F.posexplode("page")).select(
         (F.col("pos").cast("bigint") + offset + 1).alias("row_no"),

@@ -11,6 +11,7 @@ from quaymark.functions.frames import union_all
 from quaymark.functions.rows import all_present
 from quaymark.functions.times import calendar_days
 from quaymark.operators.checks import Check, report
+from quaymark.operators.skew import in_bounded_tasks
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -40,7 +41,8 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
         )
         for name in rows.columns
     ]
-    return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    merged = in_bounded_tasks(rows).agg(F.array(*figures).alias("columns"))
+    return merged.select(F.inline("columns"))
 
 
 def estimate_percentiles(
@@ -57,7 +59,8 @@ def estimate_percentiles(
         for name, value in measures.items()
     ]
     return (
-        rows.agg(F.array(*summaries).alias("measures"))
+        in_bounded_tasks(rows)
+        .agg(F.array(*summaries).alias("measures"))
         .select(F.inline("measures"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
         .select(
@@ -75,7 +78,7 @@ def balanced_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     sketch = F.kll_sketch_agg_bigint(key, KEY_SKETCH_SIZE)
     fractions = F.lit([part / ranges for part in range(1, ranges)]).cast("array<double>")
     quantiles = F.when(F.count("*") > 0, F.kll_sketch_get_quantile_bigint(sketch, fractions))
-    borders = sorted(set(keys.agg(quantiles).first()[0] or ()))
+    borders = sorted(set(in_bounded_tasks(keys).agg(quantiles).first()[0] or ()))
     # Every border is a key and closes its range, so only the last range can be empty.
     return keys.groupBy(_range_number(F.col(key), borders, 1).alias("range_no")).agg(
         F.min(key).alias("min_key"), F.max(key).alias("max_key"), F.count("*").alias("row_count")
@@ -101,9 +104,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     most = int(2 / threshold)
     tracked = max(TRACKED_VALUES, 8 * most)
     sketches = union_all(
-        rows.select(name)
-        .dropna()
-        .agg(
+        in_bounded_tasks(rows.select(name).dropna()).agg(
             F.lit(name).alias("column_name"),
             F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(tracked)).alias("top"),
             F.count("*").alias("non_null_rows"),
@@ -132,7 +133,7 @@ def estimate_failure_rates(
 def daily_sketches(rows: DataFrame, column: str, written_at: str) -> DataFrame:
     """Per day, the rows that hold a value and a sketch of those values, ready to be stored."""
     return (
-        rows.where(all_present([column, written_at]))
+        in_bounded_tasks(rows.where(all_present([column, written_at])))
         .groupBy(F.to_date(written_at).alias("write_day"))
         .agg(F.count("*").alias("row_count"), distinct_sketch(column).alias("sketch"))
         .withColumn("column_name", F.lit(column))

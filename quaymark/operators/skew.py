@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced, above all when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 REPEATS_PER_BLOCK = 50_000
+BYTES_PER_SPLIT = 8 * 2**20
+MAX_PARTIAL_RESULTS = 4_096
 SALT = "_salt"
 
 
@@ -93,10 +95,20 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_broadcastable(table) else materialize(table.hint("rebalance"))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, spread a table that is too small to give every core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * BYTES_PER_SPLIT else rows
+
+
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Before a sketch or top-k, limit the partial results that the final task has to merge."""
+    return rows.coalesce(MAX_PARTIAL_RESULTS)
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -112,8 +124,13 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
     )
-    return [row.key_hash for row in frequent.take(MAX_HOT_KEYS)]
+    return frequent.agg(F.collect_list("key_hash")).first()[0]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _salted(

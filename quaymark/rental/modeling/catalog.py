@@ -34,6 +34,7 @@ def _titles(tables: Store) -> DataFrame:
 def _categories(tables: Store) -> DataFrame:
     names = tables.read("category").select("category_id", "name").dropna().distinct()
     links = tables.read("film_category").select("film_id", "category_id")
+    # A film has at most as many distinct names as the category table, however many links it has.
     listed = F.array_join(F.sort_array(F.collect_set("name")), "|")
     named_links = lookup(links, names, ["category_id"], "inner")
     return named_links.groupBy("film_id").agg(listed.alias("categories"))

@@ -12,6 +12,7 @@ from quaymark.operators.checks import WARN, Check, Matches, RowRule, Unique, rep
 from quaymark.operators.increments import pending_rows
 from quaymark.operators.profiles import scorecard
 from quaymark.operators.reconcile import freshness
+from quaymark.operators.skew import on_all_cores
 from quaymark.plans.declared_checks import declared_checks
 from quaymark.plans.history import CheckHistory
 from quaymark.rental.project import (
@@ -118,7 +119,7 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and types the film exports really carry, against the declared schema."""
-    lines = open_tables(spark, data_dir).read("film_export")
+    lines = on_all_cores(open_tables(spark, data_dir).read("film_export"))
     return observed_fields(lines, "line_text", "exported_at", StructType.fromDDL(EXPORTED_FILM))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -49,6 +49,12 @@ class NewFolder(Location):
         if self.exists() or not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self.uri} as a new folder")
 
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows as Parquet to a new folder inside this one, and return the written copy."""
+        path = f"{self.uri}/{name}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

@@ -41,10 +41,7 @@ def materialize(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
     This cuts lineage as a checkpoint does, and also gives later steps column pruning and a true
     size from which to choose their joins.
     """
-    spark = rows.sparkSession
-    path = f"{(folder or scratch_folder(spark)).uri}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (folder or scratch_folder(rows.sparkSession)).write(rows, "rows")
 
 
 @contextmanager

@@ -177,10 +177,8 @@ class WarehouseTable(Target):
         expected = self._state() if load_id is None else None
         folder = NewFolder(self.spark, f"{self._folder.uri}/_staged-{attempt}")
         try:
-            path = f"{folder.uri}/{load_name}"
             metered = Metered(rows, key)
-            metered.rows.write.parquet(path)
-            stored = self.spark.read.schema(rows.schema).parquet(path)
+            stored = folder.write(metered.rows, load_name)
             yield StagedLoad(stored, metered.written(), folder, load_name, expected)
         finally:
             folder.remove()
