@@ -10,7 +10,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -49,24 +49,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def ingest(args: argparse.Namespace) -> None:
     """Load the tables of a settings file, then monitor and check them."""
-    runs = read_runs(args.settings)
-    require_known(args.run, runs, args.settings)
-    spark, results = build_session(), []
-    for settings in (runs[name] for name in args.run or runs):
-        if args.source == DATABASE:
-            source = source_database(spark, settings)
-        else:
-            source = ParquetFolder(spark, args.source)
-        run = IngestRun(
-            settings,
-            source,
-            Warehouse(spark, args.warehouse, settings.target_schema),
-            landing=target_database(spark, settings) if args.land_in == DATABASE else None,
-            run_id=args.run_id,
-        )
-        if args.copy_only:
+    results = []
+    for run in _runs(args):
+        if args.violations:
+            results.append(run.suite().violations(*args.violations))
+        elif args.copy_only:
             run.copy()
-        results.append(run.task_log() if args.copy_only else run.copy_and_check())
+            results.append(run.task_log())
+        else:
+            results.append(run.copy_and_check())
     _deliver(union_all(results), args)
 
 
@@ -108,6 +99,20 @@ def jobs(_: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _runs(args: argparse.Namespace) -> Iterator[IngestRun]:
+    runs = read_runs(args.settings)
+    require_known(args.run, runs, args.settings)
+    spark = build_session()
+    for settings in (runs[name] for name in args.run or runs):
+        if args.source == DATABASE:
+            source = source_database(spark, settings)
+        else:
+            source = ParquetFolder(spark, args.source)
+        warehouse = Warehouse(spark, args.warehouse, settings.target_schema)
+        landing = target_database(spark, settings) if args.land_in == DATABASE else warehouse
+        yield IngestRun(settings, source, warehouse, landing, args.run_id)
+
+
 def _sources(args: argparse.Namespace) -> Sources:
     spark = build_session()
     schemas = {
@@ -160,12 +165,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--run", nargs="+", default=[], help="these runs instead of all")
     command.add_argument("--run-id", help="names the run in the history; by default its time")
     command.add_argument("--copy-only", action="store_true", help="skip the checks")
+    _add_violations_option(command)
     _add_store_options(command)
     _add_result_options(command)
 
     command = add(check)
     command.add_argument("--name", default="source_db", help="the declared source to check")
-    command.add_argument("--violations", nargs=2, metavar=("TABLE", "CHECK"))
+    _add_violations_option(command)
     _add_source_options(command, needs_warehouse=False)
     _add_result_options(command)
 
@@ -212,6 +218,11 @@ def _add_model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--select", nargs="+", default=[], metavar="MODEL")
 
 
+def _add_violations_option(command: argparse.ArgumentParser) -> None:
+    purpose = "only list the offending rows behind this line of the report"
+    command.add_argument("--violations", nargs=2, metavar=("TABLE", "CHECK"), help=purpose)
+
+
 def _add_result_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--show", type=int, default=100, help="otherwise print this many rows")

@@ -39,6 +39,8 @@ VERDICT_SCHEMA = (
 def with_flags(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add one boolean column per check, named after it, that is true where the row breaks it."""
     for check in checks:
+        if check.name in rows.columns:
+            raise ValueError(f"check {check.name} would overwrite the column of that name")
         rows = check.flag_rows(rows, check.name)
     return rows
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quaymark.operators.skew import lookup
+from quaymark.operators.skew import lookup, with_match_flag
 from quaymark.sources.scratch import materialize, scratch_folder
 
 CHANGED = "changed"
@@ -37,47 +37,50 @@ def follow_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
     rooted: at `end_id`, which has no parent. broken: at `end_id`, which is no key. cyclic: never,
     and `end_id` is the least key on the cycle. `depth` counts the links followed, unless cyclic.
     """
-    links = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id"))
-    links = links.agg(F.min(parent).alias("parent"))
-    is_root = F.isnull("parent")
-    walks = links.select(
-        "id",
-        F.coalesce("parent", "id").alias("at"),
-        (~is_root).cast("bigint").alias("depth"),
-        F.when(is_root, "rooted").alias("outcome"),
-        F.col("id").alias("least"),
-        F.lit(None).cast(rows.schema[key].dataType).alias("least_ahead"),
-    )
-    ended = F.col("outcome").isNotNull()
-    return until_stable(walks, _double_walks).select(
+    keyed = rows.select(F.col(key).alias("id"), F.col(parent).alias("at")).dropna(subset="id")
+    links = materialize(keyed.groupBy("id").agg(F.min("at").alias("at")))
+    roots = links.where(F.isnull("at")).select("id")
+
+    # Only keys that have a parent are carried through the passes.
+    start = {
+        "depth": F.lit(1).cast("bigint"),
+        "ended": F.lit(False),
+        "least": F.col("id"),
+        "least_ahead": F.lit(None).cast(rows.schema[key].dataType),
+    }
+    walks = until_stable(links.dropna().withColumns(start), _double_walks)
+
+    ended = F.col("ended")
+    outcome = F.when(~ended, "cyclic").when(F.col("is_root"), "rooted").otherwise("broken")
+    walked = with_match_flag(walks, ["at"], roots, "is_root").select(
         F.col("id").alias(key),
-        F.coalesce("outcome", F.lit("cyclic")).alias("outcome"),
+        outcome.alias("outcome"),
         F.when(ended, F.col("at")).otherwise(F.col("least_ahead")).alias("end_id"),
         F.when(ended, F.col("depth")).alias("depth"),
     )
+    return walked.union(roots.select("id", F.lit("rooted"), "id", F.lit(0)))
 
 
 def _double_walks(walks: DataFrame) -> DataFrame:
-    """Extend each open walk by the walk that starts where it stands.
+    """Extend each open walk by the walk that starts where it stands; if there is none, it ends.
 
     `least` is the least id a walk has passed, and `least_ahead` the least in the stretch just
     added. Once no walk ends and no `least_ahead` moves, the minima of successive stretches are all
     equal; far enough on they cover the cycle and nothing else, so that value is the cycle's least.
     """
-    is_open = F.isnull("outcome")
     onward = walks.select(F.col("id").alias("at"), F.struct(*walks.columns).alias("next"))
-    outcome = F.when(F.isnull("next"), "broken").otherwise(F.col("next.outcome"))
+    ended = F.coalesce("next.ended", F.lit(True))
     moved = ~F.col("least_ahead").eqNullSafe(F.col("next.least"))
-    extended = lookup(walks.where(is_open), onward, ["at"]).select(
+    extended = lookup(walks.where("NOT ended"), onward, ["at"]).select(
         "id",
         F.coalesce("next.at", "at").alias("at"),
         (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-        outcome.alias("outcome"),
+        ended.alias("ended"),
         F.least("least", "next.least").alias("least"),
         F.col("next.least").alias("least_ahead"),
-        (outcome.isNotNull() | moved).alias(CHANGED),
+        (ended | moved).alias(CHANGED),
     )
-    return extended.unionByName(walks.where(~is_open), allowMissingColumns=True)
+    return extended.unionByName(walks.where("ended"), allowMissingColumns=True)
 
 
 def supported_ids(links: DataFrame) -> DataFrame:

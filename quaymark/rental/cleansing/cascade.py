@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.frames import stack
+from quaymark.functions.frames import stack, union_all
+from quaymark.functions.rows import total
 from quaymark.operators.checks import Check, Matches, RowRule
 from quaymark.operators.gates import load_valid_rows, sound_rows
 from quaymark.operators.graphs import supported_ids
+from quaymark.operators.skew import lookup
 from quaymark.rental.project import row_conditions
 from quaymark.session import in_parallel
 from quaymark.sources.base import Store
@@ -29,14 +31,20 @@ def quarantine_with_dependants(tables: Store, warehouse: Warehouse) -> DataFrame
         kept, removed = warehouse.table(f"clean_{name}"), warehouse.table(f"quarantined_{name}")
         rows = tables.read(name)
         load_valid_rows(rows, rules[name], kept, removed)
-        both = stack({"kept": kept.read(), "removed": removed.read()}, "fate")
-        return both.select("fate", F.col(rows.columns[0]).alias("key_value"))
+        return _losses(kept.read(), removed.read(), rows.columns[0])
 
-    fates = dict(zip(rules, in_parallel(tables.spark, split, rules), strict=True))
-    counts = [
-        F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("removed", "kept")
-    ]
-    return stack(fates).groupBy("table_name", "key_value").agg(*counts).where("removed_rows > 0")
+    return stack(dict(zip(rules, in_parallel(tables.spark, split, rules), strict=True)))
+
+
+def _losses(kept: DataFrame, removed: DataFrame, key: str) -> DataFrame:
+    """Removed and kept rows of each key that lost any; the other keys are never aggregated."""
+    lost = removed.groupBy(key).agg(F.count("*").alias("removed_rows"))
+    survivors = lookup(kept.select(key), lost.select(key), [key], "left_semi", nulls_match=True)
+    return (
+        union_all([lost, survivors.withColumn("kept_rows", F.lit(1))])
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(total("removed_rows").alias("removed_rows"), total("kept_rows").alias("kept_rows"))
+    )
 
 
 def _rules(tables: Store) -> dict[str, list[Check]]:

@@ -194,6 +194,11 @@ def test_a_repeated_validated_load_doubles_neither_table(spark, warehouse):
     assert bag(quarantine.read()) == bag([(None, "keyed")])
 
 
+def test_a_rule_cannot_take_the_name_of_a_column(spark):
+    with pytest.raises(ValueError, match="overwrite"):
+        gates.with_flags(ids(spark, [1]), [RowRule("id", "id > 0")])
+
+
 def test_successive_pages_neither_skip_nor_repeat(spark):
     rows = ids(spark, [3, 1, None, 3, 2])
     pages = [row for at in (0, 2, 4, 6) for row in increments.page(rows, "id", at, 2).collect()]

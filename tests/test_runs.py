@@ -174,6 +174,14 @@ def test_the_command_line_from_ingest_to_model_tests(spark, awkward, awkward_dir
     assert "raw_film.characteristics" in capsys.readouterr().err
     assert spark.table(f"{schema}.raw_actor").count() == len(awkward["actor"])
 
+    offending = ["--violations", "raw_category", "characteristics", "--output", f"{tmp_path}/rows"]
+    assert cli.main(["ingest", str(runs), "--run", "hourly", *offending, *stores]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/rows")) == bag(
+        row for row in awkward["category"] if row[1] is None
+    )
+    table = ["raw_actor", "--key", "actor_id", "--namespace", schema]
+    assert cli.main(["compact", *table, "--warehouse", str(tmp_path)]) == 0
+
     assert cli.main(["build-models", *models, *stores]) == 0
     assert cli.main(["test-models", *models, *stores, "--output", str(tmp_path / "tested")]) == 0
     assert spark.read.parquet(str(tmp_path / "tested")).count() == 8
