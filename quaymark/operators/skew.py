@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from quaymark.functions.rows import all_of, all_present
 from quaymark.session import shuffle_partitions
@@ -17,6 +18,7 @@ MAX_HOT_KEYS = 1_000
 REPEATS_PER_BLOCK = 50_000
 BYTES_PER_SPLIT = 8 * 2**20
 MAX_PARTIAL_RESULTS = 4_096
+HASHED_TYPES = (NumericType, StringType)
 SALT = "_salt"
 
 
@@ -139,9 +141,11 @@ def _salted(
     salts = shuffle_partitions(rows.sparkSession)
     # Equal numbers of different types hash differently, so both sides hash the type in `rows`.
     is_hot = F.xxhash64(*[F.col(k).try_cast(rows.schema[k].dataType) for k in keys]).isin(*hot)
-    # The task number spreads even identical rows, and unlike a random salt it is the same when a
-    # lost task is run again.
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # A row's values spread different rows, and the task number spreads identical ones. Unlike a
+    # random salt, both are the same when a lost task is run again.
+    values = [field.name for field in rows.schema if isinstance(field.dataType, HASHED_TYPES)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(salts))
+    one_salt = F.when(is_hot, salt).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(SALT, one_salt), table.withColumn(SALT, every_salt)
 

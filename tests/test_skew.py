@@ -43,6 +43,8 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, skewed, set_
     set_conf("spark.sql.shuffle.partitions", "24")
     assert largest_share(skewed.join(table, "key"), F.spark_partition_id()) > 1 / 3
     assert largest_share(lookup(skewed, table, ["key"]), F.spark_partition_id()) < 0.12
+    from_one_task = lookup(skewed.coalesce(1), table, ["key"])
+    assert largest_share(from_one_task, F.spark_partition_id()) < 0.12
 
 
 def test_many_repeats_of_one_row_are_made_by_several_tasks(spark):
