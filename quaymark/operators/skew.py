@@ -28,16 +28,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
 
     `how` is inner, left, left_semi or left_anti. A table within the session's broadcast limit is
     left for Spark to broadcast. Otherwise the rows of each hot key are spread over all reducers
     and only that key's table rows are copied to meet them. The sample that finds hot keys
-    affects where rows are joined, never the result.
+    affects where rows are joined, never the result. In a chain of lookups, pass the first frame
+    as `keys_from`, so that sampling does not run the earlier joins again.
     """
     keys = list(keys)
-    hot = [] if is_broadcastable(table) else hot_key_hashes(rows, keys)
+    sampled = rows if keys_from is None else keys_from
+    hot = [] if is_broadcastable(table) else hot_key_hashes(sampled, keys)
     if hot:
         rows, table = _salted(rows, table, keys, hot)
         keys.append(SALT)
