@@ -104,6 +104,10 @@ class _Stripper(HTMLParser):
             if self._open_tags["a"] and inside.scope != ARTICLE:
                 self._link_chars += len(data)
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read `<![` as the start of a comment, where the base class may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             weight = max(len(text) - self._link_chars, 0)
