@@ -4,7 +4,7 @@ import pytest
 
 from quaymark.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.support import large_table_paths, sample_tables, setting, start_session
+from tests.support import large_table_paths, sample_tables, setting, start_session, watching_writes
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,14 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def written_plans():
+    """The plans of all frames that the test writes."""
+    plans = []
+    with watching_writes(plans.append):
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def awkward(spark):
     return awkward_tables.generate(seed=0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.functions.frames import literal_rows
 from quaymark.operators import skew
-from quaymark.rental.project import SCHEMAS
 from quaymark.session import build_session
 from quaymark.sources.base import Table
+from quaymark.sources.files import NewFolder
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -64,13 +64,11 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the rental tables of a folder as views."""
+    """DuckDB with the tables of a folder as views."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 
@@ -118,6 +116,19 @@ def plan_of(result: DataFrame) -> str:
     return explainer.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_writes(watch: Callable[[str], None]) -> Iterator[None]:
+    """Pass `watch` the plan of every frame that goes to a warehouse or to scratch storage."""
+    write = NewFolder.write
+
+    def watched(folder: NewFolder, rows: DataFrame, name: str) -> DataFrame:
+        watch(plan_of(rows))
+        return write(folder, rows, name)
+
+    with mock.patch.object(NewFolder, "write", watched):
+        yield
+
+
 class FrameTable(Table):
     """A frame standing in for a source table."""
 
