@@ -128,9 +128,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its expected severity, and flag those that a corpus should reject."""
     documents = on_all_cores(read_table(spark, data_dir, "documents"))
-    assessed = documents.select("doc_id", toxicity_model(spark, data_dir).assess("text").alias("it"))
-    is_toxic = (F.col("it.severity") > MAX_SEVERITY).alias("toxic")
-    return assessed.select("doc_id", "it.severity", "it.grade", is_toxic)
+    assessed = documents.withColumn("assessment", toxicity_model(spark, data_dir).assess("text"))
+    graded = assessed.select("doc_id", "assessment.severity", "assessment.grade")
+    return graded.withColumn("toxic", F.col("severity") > MAX_SEVERITY)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
