@@ -57,21 +57,25 @@ class ToxicityModel:
         grade: str = "toxic",
         max_labels: int = 50_000,
         max_terms: int = 8_192,
-        penalty: float = 0.5,
+        penalty: float = 20.0,
     ) -> ToxicityModel:
         """Learn from the documents that `labels` gives a whole-numbered `grade`; higher is worse.
 
         The fit uses a sample of at most `max_labels` labels and the `max_terms` terms most tied to
-        severity, with a lasso of strength `penalty`. Null keys and grades are passed over, a null
-        text is empty, equal texts of one grade count once, and other columns are ignored. With a
-        single grade every text gets that grade, and without any labels grade 0.
+        severity. Its lasso is adaptive: `penalty` is divided by each term's evidence, so that a
+        mislabelled text does not turn its rare words into insults.
+
+        Null keys and grades are passed over, a null text is empty, equal texts of one grade are
+        fitted once, and other columns are ignored. With a single grade every text gets that grade,
+        and without any labels grade 0.
         """
         graded = labels.select(F.col(key).alias("id"), F.col(grade).cast("int").alias("grade"))
         sample = bounded_sample(graded.dropna().distinct(), F.col("id"), max_labels)
         texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
         labelled = texts.join(F.broadcast(sample), "id")
         with temporary_copy(labelled.select("grade", _word_list("text").alias("words"))) as listed:
-            terms = _screen_terms(listed, max_terms)
+            evidence = _screen_terms(listed, max_terms)
+            terms = list(evidence)
             rows = listed.select("grade", F.xxhash64("words"), _features("words", terms))
             table = rows.toDF("grade", "text", "features").distinct().limit(max_labels).toArrow()
 
@@ -80,7 +84,7 @@ class ToxicityModel:
         weights, cutpoints = fit_cumulative_link(
             _sparse_rows(table["features"].combine_chunks(), len(terms)),
             ranks,
-            penalties=np.append(np.full(len(terms), penalty), 0),
+            penalties=np.append(penalty / np.array(list(evidence.values())), 0),
             floors=np.append(np.zeros(len(terms)), -1),
         )
         used = np.flatnonzero(weights[:-1])
@@ -134,15 +138,15 @@ def _word_list(text: str) -> Column:
     return word_lists(F.make_valid_utf8(or_empty(text)))
 
 
-def _screen_terms(listed: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are most surely overused above the lowest grade, by a binomial z-score.
+def _screen_terms(listed: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that are most surely overused above the lowest grade, with their chi-squared.
 
     Words are counted first, so that only the vocabulary is expanded to terms.
     """
     words = F.split("words", " ")
     by_grade = sorted(listed.groupBy("grade").agg(F.sum(F.size(words))).collect())
     if len(by_grade) < 2:
-        return []
+        return {}
     lowest, all_mild = by_grade[0]
     base_odds = sum(uses for _, uses in by_grade[1:]) / all_mild
 
@@ -155,15 +159,17 @@ def _screen_terms(listed: DataFrame, max_terms: int) -> list[str]:
     ended = F.concat("word", F.lit(" "))
     prefixes = F.array_distinct(F.array(*[F.left(ended, F.lit(n)) for n in TERM_LENGTHS]))
     severe, mild = F.col("severe"), F.col("mild")
+    chi_squared = (severe - mild * base_odds) ** 2 / ((severe + mild) * base_odds)
     strongest = (
         vocabulary.withColumn("term", F.explode(prefixes))
         .groupBy("term")
         .agg(total(severe).alias("severe"), total(mild).alias("mild"))
         .where((severe >= LEAST_TERM_USES) & (severe >= mild * base_odds * LEAST_ODDS_RATIO))
-        .orderBy(F.desc((severe - mild * base_odds) / F.sqrt(severe + mild)), "term")
+        .select("term", chi_squared.alias("evidence"))
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
-    return [row.term for row in strongest.collect()]
+    return dict(strongest.collect())
 
 
 def _features(text: str, terms: Sequence[str]) -> Column:
