@@ -45,8 +45,11 @@ class Check:
         """The offending rows or values, one per reported failure."""
         return rows.where(F.lit(False))
 
-    def flag_rows(self, rows: DataFrame, flag: str) -> DataFrame:
-        """Add `flag`: whether the row takes part in a failure."""
+    def flag_rows(self, rows: DataFrame, flag: str, base: DataFrame | None = None) -> DataFrame:
+        """Add `flag`: whether the row takes part in a failure.
+
+        `base` is the same rows before other flags were joined on, which is cheaper to read again.
+        """
         return rows.withColumn(flag, F.lit(False))
 
     def tally(self, size: Column) -> Column:
@@ -75,7 +78,7 @@ class RowRule(Check):
     def violations(self, rows: DataFrame) -> DataFrame:
         return rule_breakers(rows, self.condition)
 
-    def flag_rows(self, rows: DataFrame, flag: str) -> DataFrame:
+    def flag_rows(self, rows: DataFrame, flag: str, base: DataFrame | None = None) -> DataFrame:
         return rows.withColumn(flag, fails(self.condition))
 
     def tally(self, size: Column) -> Column:
@@ -96,9 +99,10 @@ class Unique(Check):
     def violations(self, rows: DataFrame) -> DataFrame:
         return repeated_values(rows, self.columns, self.ignore_nulls)
 
-    def flag_rows(self, rows: DataFrame, flag: str) -> DataFrame:
-        repeated = self.violations(rows).select(*self.columns, F.lit(True).alias(flag))
-        flagged = lookup(rows, measured(repeated), self.columns, nulls_match=not self.ignore_nulls)
+    def flag_rows(self, rows: DataFrame, flag: str, base: DataFrame | None = None) -> DataFrame:
+        base = rows if base is None else base
+        repeated = measured(self.violations(base).select(*self.columns, F.lit(True).alias(flag)))
+        flagged = lookup(rows, repeated, self.columns, "left", not self.ignore_nulls, base)
         return flagged.withColumn(flag, F.col(flag).isNotNull())
 
     def count_failures(self, groups: DataFrame, tally: str, unique: bool) -> DataFrame:
@@ -108,11 +112,15 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class Matches(Check):
-    """Each row's `columns` must occur in `known`, whose columns are matched by position."""
+    """Each row's `columns` must occur in `known`, whose columns are matched by position.
+
+    `known_table` names the table that `known` is taken from, if it has the same `columns`.
+    """
 
     columns: Sequence[str]
     known: DataFrame
     ignore_nulls: bool = True
+    known_table: str | None = None
 
     @property
     def grouping(self) -> tuple[str, ...]:
@@ -121,14 +129,16 @@ class Matches(Check):
     def violations(self, rows: DataFrame) -> DataFrame:
         return unmatched_rows(rows, self.columns, self.known, self.ignore_nulls)
 
-    def flag_rows(self, rows: DataFrame, flag: str, unique: bool = False) -> DataFrame:
-        checked = all_present(self.columns if self.ignore_nulls else ())
-        matched = with_match_flag(rows, self.columns, self.known, flag, unique)
-        return matched.withColumn(flag, checked & ~F.col(flag))
+    def flag_rows(self, rows: DataFrame, flag: str, base: DataFrame | None = None) -> DataFrame:
+        matched = with_match_flag(rows, self.columns, self.known, flag, keys_from=base)
+        return matched.withColumn(flag, self._fails(flag))
 
     def count_failures(self, groups: DataFrame, tally: str, unique: bool) -> DataFrame:
-        flagged = self.flag_rows(groups.drop(tally), tally, unique)
-        return flagged.withColumn(tally, F.when(F.col(tally), F.col(ROWS)))
+        matched = with_match_flag(groups.drop(tally), self.columns, self.known, tally, unique)
+        return matched.withColumn(tally, F.when(self._fails(tally), F.col(ROWS)))
+
+    def _fails(self, is_matched: str) -> Column:
+        return all_present(self.columns if self.ignore_nulls else ()) & ~F.col(is_matched)
 
 
 def report(

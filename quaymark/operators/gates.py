@@ -15,7 +15,7 @@ from quaymark.operators.skew import on_all_cores
 from quaymark.session import in_parallel
 from quaymark.sources.base import Table
 from quaymark.sources.json_lines import LOADED, decode_lines
-from quaymark.sources.scratch import cached
+from quaymark.sources.scratch import cached, temporary_copy
 from quaymark.sources.warehouse import WarehouseTable
 
 
@@ -38,11 +38,12 @@ VERDICT_SCHEMA = (
 
 def with_flags(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add one boolean column per check, named after it, that is true where the row breaks it."""
+    flagged = rows
     for check in checks:
-        if check.name in rows.columns:
+        if check.name in flagged.columns:
             raise ValueError(f"check {check.name} would overwrite the column of that name")
-        rows = check.flag_rows(rows, check.name)
-    return rows
+        flagged = check.flag_rows(flagged, check.name, base=rows)
+    return flagged
 
 
 def sound_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -56,16 +57,17 @@ def load_valid_rows(
 ) -> None:
     """Replace `landing` with the sound rows, and `quarantine` with the rest and their `reasons`.
 
-    `rows` is read more than once, so materialize it first if it comes from a live database.
+    The rows are judged once and then divided, so each ends up in exactly one of the two tables.
     """
     reasons = names_of({check.name: F.col(check.name) for check in checks})
-    judged = with_flags(rows, checks).select(*rows.columns, reasons.alias("reasons"))
+    flagged = with_flags(rows, checks).select(*rows.columns, reasons.alias("reasons"))
     sound = F.col("reasons") == ""
-    contents = {
-        landing: judged.where(sound).drop("reasons"),
-        quarantine: judged.where(~sound).hint("rebalance"),
-    }
-    in_parallel(rows.sparkSession, lambda table: table.replace(contents[table]), contents)
+    with temporary_copy(flagged) as judged:
+        contents = {
+            landing: judged.where(sound).drop("reasons"),
+            quarantine: judged.where(~sound).hint("rebalance"),
+        }
+        in_parallel(rows.sparkSession, lambda table: table.replace(contents[table]), contents)
 
 
 def load_json_lines(

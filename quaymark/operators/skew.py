@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from quaymark.functions.rows import all_of, all_present
+from quaymark.functions.rows import all_of
 from quaymark.session import shuffle_partitions
 from quaymark.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
+# Salts are hashed to tasks, and a handful of them would often meet in the same one.
+MIN_SALTS = 64
 REPEATS_PER_BLOCK = 50_000
 BYTES_PER_SPLIT = 8 * 2**20
 MAX_PARTIAL_RESULTS = 4_096
@@ -52,22 +54,25 @@ def lookup(
 
 
 def with_match_flag(
-    rows: DataFrame, keys: Sequence[str], known: DataFrame, flag: str, unique: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    known: DataFrame,
+    flag: str,
+    unique: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `flag`: whether a row's key is among `known`, whose columns are matched by position.
 
-    Against a large `known`, the missing keys are found first from the key columns alone. They are
-    usually few enough to broadcast, so the rows themselves need not be shuffled. Rows that are
-    `unique` by key gain nothing from that and are joined directly.
+    At every size a row is flagged only by meeting its key, so a row that appears after the plan
+    was made is judged like any other. Rows that are `unique` by key have no hot key to look for.
     """
     keys = list(keys)
-    present = known.toDF(*keys).distinct()
-    if unique or is_broadcastable(present):
-        joined = rows.join(present.withColumn(flag, F.lit(True)), keys, "left")
-        return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
-    missing = missing_keys(rows.select(*keys), known)
-    joined = lookup(rows, missing.withColumn(flag, F.lit(False)), keys)
-    return joined.withColumn(flag, F.coalesce(flag, all_present(keys)))
+    present = known.toDF(*keys).distinct().withColumn(flag, F.lit(True))
+    if unique:
+        joined = rows.join(present, keys, "left")
+    else:
+        joined = lookup(rows, present, keys, keys_from=keys_from)
+    return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def missing_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
@@ -80,6 +85,15 @@ def missing_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
     return materialize(seen.where("NOT _known").drop("_known").hint("rebalance"))
 
 
+def surplus_counts(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each distinct row that `rows` holds more often than `others`, and by how many: `_surplus`.
+
+    `exceptAll` would produce all copies of one row in a single task.
+    """
+    signed = rows.withColumn("_sign", F.lit(1)).unionByName(others.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus > 0")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive `times` says; a large number is shared among tasks."""
     blocks = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-REPEATS_PER_BLOCK)))
@@ -92,6 +106,12 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of each row's numbers and texts, which is the same when a lost task is run again."""
+    values = [field.name for field in rows.schema if isinstance(field.dataType, HASHED_TYPES)]
+    return F.hash(F.lit(0), *values)
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Give Spark the true size of a table that is likely far smaller than what it came from.
 
@@ -141,13 +161,12 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     # Equal numbers of different types hash differently, so both sides hash the type in `rows`.
     is_hot = F.xxhash64(*[F.col(k).try_cast(rows.schema[k].dataType) for k in keys]).isin(*hot)
     # A row's values spread different rows, and the task number spreads identical ones. Unlike a
     # random salt, both are the same when a lost task is run again.
-    values = [field.name for field in rows.schema if isinstance(field.dataType, HASHED_TYPES)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), row_hash(rows)), F.lit(salts))
     one_salt = F.when(is_hot, salt).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(SALT, one_salt), table.withColumn(SALT, every_salt)

@@ -28,7 +28,7 @@ def declared_checks(settings: CheckSettings, read: Callable[[str], DataFrame]) -
             for table, columns in links:
                 name = kind if len(links) == 1 else f"{kind}_{table}"
                 known = read(table).select(*columns)
-                checks.append(Matches(name, columns, known, severity=severity))
+                checks.append(Matches(name, columns, known, known_table=table, severity=severity))
         else:
             checks.append(Skipped(kind, severity=severity))
     return checks

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quaymark.operators import sequences
+from quaymark.operators.checks import Matches
 from quaymark.operators.sequences import CHUNK, Sequences
 from quaymark.operators.skew import lookup, repeat_rows
 from tests.support import bag, frame, plan_of
@@ -47,6 +48,25 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, skewed, set_
     assert largest_share(from_one_task, F.spark_partition_id()) < 0.12
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_orphan_that_appears_after_planning_is_found(spark, set_conf, tmp_path, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    (source := tmp_path / "keys.csv").write_text("1\n2\n")
+    rows = spark.read.csv(str(source), "key bigint")
+    check = Matches("orphan", ["key"], spark.range(5))
+    violations, flagged = check.violations(rows), check.flag_rows(rows, "orphan")
+    source.write_text("1\n9\n")
+    assert bag(violations) == bag([9])
+    assert bag(flagged) == bag([(1, False), (9, True)])
+
+
+def test_an_integrity_check_spreads_a_hot_key(spark, skewed, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flagged = Matches("orphan", ["key"], spark.range(50_000)).flag_rows(skewed, "orphan")
+    assert largest_share(flagged.where("orphan OR id >= 0"), F.spark_partition_id()) < 0.2
+
+
 def test_many_repeats_of_one_row_are_made_by_several_tasks(spark):
     wanted = {"once": 1, "one block": 50_000, None: 1_000_001}
     repeated = repeat_rows(frame(spark, "name string, times bigint", wanted.items()), "times")
