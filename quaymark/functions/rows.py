@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 from typing import Any
 
@@ -71,4 +71,7 @@ def typed_literal(value: Any, data_type: DataType) -> Column:
     if isinstance(value, datetime) and isinstance(data_type, TimestampNTZType):
         # As a datetime it would be read as an instant in the local time zone.
         value = value.isoformat()
+    elif isinstance(value, datetime):
+        # Spark ignores the `fold` that tells the two passes through a repeated local hour apart.
+        value = value.astimezone(UTC)
     return F.lit(value).cast(data_type)
