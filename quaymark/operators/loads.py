@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from quaymark.functions.rows import all_present
 from quaymark.operators.increments import new_rows
-from quaymark.operators.skew import lookup, missing_keys
-from quaymark.sources.base import KeyRange, Mark, Table, Target, conform
-from quaymark.sources.warehouse import WarehouseTable
+from quaymark.operators.skew import is_broadcastable, lookup, missing_keys, row_hash
+from quaymark.sources.base import KeyRange, Mark, Table, Target, conform, within_range_of
+from quaymark.sources.warehouse import FILE, WarehouseTable
 
 Conversion = Callable[[DataFrame], DataFrame]
 
@@ -151,21 +151,32 @@ def replace_keys(
     rows: DataFrame,
     keys: Sequence[str],
     touched: DataFrame | None = None,
+    with_keys: Conversion = unchanged,
 ) -> None:
     """Remove the target's rows for the keys of `touched`, and add `rows` in the same write.
 
-    `touched` has one row per key and defaults to `rows`. Doing this twice changes nothing. If none
-    of the keys has landed, the rows are appended and the table is not rewritten.
+    `touched` has one row per key and defaults to `rows`. `with_keys` adds keys that are computed
+    instead of stored. Only the files that hold one of the keys are rewritten; they are found from
+    the key columns alone. Doing this twice changes no row.
     """
     if not target.exists():
         target.append(rows)
         return
-    landed, replaced = target.read(), (rows if touched is None else touched).select(*keys)
-    if lookup(landed.select(*keys), replaced, keys, "left_semi", nulls_match=True).isEmpty():
+    replaced = (rows if touched is None else touched).select(*keys)
+    nearby = within_range_of(with_keys(target.read_with_files()), replaced, keys[0])
+    holders = lookup(nearby.select(*keys, FILE), replaced, keys, "left_semi", nulls_match=True)
+    # These names are no more than Spark has already listed in order to plan the scan.
+    files = [file for (file,) in holders.select(FILE).distinct().collect()]
+    if not files:
         target.append(rows)
-    else:
-        kept = lookup(landed, replaced, keys, "left_anti", nulls_match=True)
-        target.replace(kept.unionByName(conform(rows, landed.schema, target.name)))
+        return
+    landed = target.read_files(files)
+    kept = lookup(with_keys(landed), replaced, keys, "left_anti", nulls_match=True)
+    merged = kept.select(*landed.columns).union(conform(rows, landed.schema, target.name))
+    # A join by shuffle scatters neighbouring keys, and the next merge would touch every file.
+    if not is_broadcastable(replaced):
+        merged = with_keys(merged).orderBy(*keys, row_hash(merged)).select(*landed.columns)
+    target.replace_files(files, merged)
 
 
 def _version(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> Column:

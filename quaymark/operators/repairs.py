@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.rows import typed_literal
-from quaymark.operators.loads import latest_per_key
+from quaymark.operators.loads import latest_per_key, replace_keys
 from quaymark.operators.reconcile import range_number, range_states
-from quaymark.operators.skew import lookup, repeat_rows
+from quaymark.operators.skew import lookup, repeat_rows, surplus_counts
 from quaymark.operators.violations import repeated_values, unmatched_rows
 from quaymark.sources.scratch import materialize
 from quaymark.sources.warehouse import WarehouseTable
 
+ROWS_PER_FILE = 5_000_000
+
 
 def backfill(source: DataFrame, target: WarehouseTable, key: str) -> DataFrame:
     """Append the rows that no incremental copy will pick up, and return them with a `reason`.
@@ -24,35 +28,28 @@ def backfill(source: DataFrame, target: WarehouseTable, key: str) -> DataFrame:
     mark = typed_literal(target.mark(key).value, source.schema[key].dataType)
     below_mark = unmatched_rows(source.where(F.col(key) < mark), [key], landed.select(key))
     keyless = F.col(key).isNull()
-    null_key = _surplus_rows(source.where(keyless), landed.where(keyless))
+    null_key = repeat_rows(surplus_counts(source.where(keyless), landed.where(keyless)), "_surplus")
     missed = materialize(below_mark.unionByName(null_key))
     target.append(missed)
     return missed.withColumn("reason", F.when(keyless, "null_key").otherwise("below_mark"))
 
 
-def _surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """What `exceptAll` returns; it would produce all copies of one row in a single task."""
-    signed = rows.withColumn("_sign", F.lit(1)).unionByName(others.withColumn("_sign", F.lit(-1)))
-    balance = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_surplus"))
-    return repeat_rows(balance.where("_surplus > 0"), "_surplus")
-
-
 def reload_ranges(source: DataFrame, target: WarehouseTable, key: str, width: int) -> DataFrame:
     """Replace the landed key ranges that differ from the source, and return those ranges.
 
-    Keys above the mark are left to the next copy. If every range agrees, nothing is rewritten.
+    Keys above the mark are left to the next copy. Files without a differing range stay untouched.
     """
     landed = target.read()
     mark = typed_literal(target.mark(key).value, source.schema[key].dataType)
     source = source.where(F.isnull(key) | (F.col(key) <= mark))
     differing = materialize(range_states(source, landed, key, width).where("state <> 'equal'"))
 
-    def by_range(rows: DataFrame, how: str) -> DataFrame:
-        numbered = rows.select("*", range_number(key, width))
-        return lookup(numbered, differing, ["range_no"], how, nulls_match=True).drop("range_no")
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.select("*", range_number(key, width))
 
     if not differing.isEmpty():
-        target.replace(by_range(landed, "left_anti").unionByName(by_range(source, "left_semi")))
+        fresh = lookup(numbered(source), differing, ["range_no"], "left_semi", nulls_match=True)
+        replace_keys(target, fresh.drop("range_no"), ["range_no"], differing, with_keys=numbered)
     return differing
 
 
@@ -60,7 +57,7 @@ def deduplicate(target: WarehouseTable, key: str, updated_at: str) -> DataFrame:
     """Keep each key's latest row, and return the kept rows with the number each stands for.
 
     Rows without a key are merged only when equal in every column. Only the key column and the
-    rows of repeated keys are aggregated.
+    rows of repeated keys are aggregated, and only the files that hold those are rewritten.
     """
     landed = target.read()
     keyed = F.col(key).isNotNull()
@@ -72,13 +69,20 @@ def deduplicate(target: WarehouseTable, key: str, updated_at: str) -> DataFrame:
     keyless = landed.where(~keyed).groupBy(*landed.columns).agg(F.count("*").alias("merged_rows"))
     merged = materialize(winners.unionByName(keyless))
 
-    kept = single.withColumn("merged_rows", F.lit(1).cast("bigint")).unionByName(merged)
-    target.replace(kept.drop("merged_rows"))
-    return kept
+    replace_keys(target, merged.drop("merged_rows"), [key], touched=merged.select(key).distinct())
+    return single.withColumn("merged_rows", F.lit(1).cast("bigint")).unionByName(merged)
+
 
+def compact(table: WarehouseTable, key: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Rewrite many small loads as files of about `rows_per_file` rows, each a range of keys.
 
-def compact(table: WarehouseTable, key: str) -> None:
-    """Rewrite many small loads as one, in key order so that filters on the key skip most files."""
-    # The task number breaks ties, so that a hot key is still divided among files.
-    numbered = table.read().withColumn("_task", F.spark_partition_id())
-    table.replace(numbered.orderBy(key, "_task").drop("_task"))
+    Filters on the key then skip most files, and merges rewrite few.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be at least 1")
+    rows = table.read()
+    files = max(math.ceil(rows.count() / rows_per_file), 1)
+    # A row's place in the scanned files breaks ties, so that a hot key is still divided.
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    ranges = placed.repartitionByRange(files, key, "_place").sortWithinPartitions(key)
+    table.replace(ranges.drop("_place"))

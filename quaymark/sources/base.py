@@ -60,6 +60,13 @@ def above_mark(rows: DataFrame, key: str, mark: Any) -> DataFrame:
     return rows.where(F.col(key) > typed_literal(mark, rows.schema[key].dataType))
 
 
+def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` is null or in the batch's range, by a filter that skips files."""
+    _, low, high = KeyRange.of(batch, column)
+    ends = [typed_literal(end, rows.schema[column].dataType) for end in (low, high)]
+    return rows.where(F.col(column).between(*ends) | F.isnull(column))
+
+
 def conform(rows: DataFrame, schema: StructType, table_name: str, typed: bool = True) -> DataFrame:
     """Put a batch's columns in table order, refusing other names, and other types if `typed`."""
     offered, expected = (

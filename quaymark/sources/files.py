@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,11 +33,23 @@ class Location:
     def entry_count(self) -> int:
         return len(self._system.listStatus(self._path)) if self.exists() else 0
 
-    def newest_name(self) -> str:
-        """The name of the entry inside this folder that was written last."""
-        entries = self._system.listStatus(self._path)
+    def newest_name(self, prefix: str) -> str:
+        """Of the names inside this folder that begin with `prefix`, the one written last."""
+        entries = self._system.globStatus((self / f"{prefix}*")._path)
         return max(entries, key=lambda entry: entry.getModificationTime()).getPath().getName()
 
+    def read_lines(self) -> list[str]:
+        """The lines of a small text file; none if it is absent."""
+        if not self.exists():
+            return []
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Write a small text file that must not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write("\n".join(lines).encode())
+
     def rename(self, target: Location) -> None:
         """Move this folder to a path that must still be free."""
         if target.exists() or not self._system.rename(self._path, target._path):

@@ -7,8 +7,9 @@ to a hidden folder and becomes visible through one rename:
     <warehouse>/<table>/v000001/load-<id>/part-*.parquet
 
 An append adds a load to the newest version; a replacement adds a version and points the catalog
-at it. Nothing published is ever deleted, so running readers are not disturbed. The file system
-must rename folders atomically, as it must for streaming checkpoints.
+at it. A version that replaces only some files lists the others in `_kept`, and they stay where they
+are. Nothing published is ever deleted, so running readers are not disturbed. The file system must
+rename folders atomically, as it must for streaming checkpoints.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +34,19 @@ from quaymark.sources.scratch import scratch_folder
 
 VERSION_FOLDER = re.compile(r"v(\d+)")
 PLAIN_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
+LOAD_PREFIX = "load-"
+KEPT_LIST = "_kept"
+FILE = "_file"
+OWN_VIEW = "Published by quaymark"
+
+
+def _version_name(version: int) -> str:
+    return f"v{version:06d}"
+
+
+def _load_name(load_id: str) -> str:
+    """The folder of a load. Characters that paths treat specially are written as ~ and hex."""
+    return LOAD_PREFIX + quote(load_id, safe="").replace("~", "%7E").replace("%", "~")
 
 
 def _plain(name: str) -> str:
@@ -43,13 +59,17 @@ def _plain(name: str) -> str:
 def _point_at(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Make `name` an external table over `path`, in one catalog step unless its columns change."""
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a view or a managed table")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
+        entry = spark.catalog.getTable(name)
+        if (entry.tableType, entry.description) == ("VIEW", OWN_VIEW):
+            spark.sql(f"DROP VIEW {name}")
+        elif entry.tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by another's view or a managed table")
+        elif spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
             return
-        # Dropping an external table forgets the entry and leaves its files alone.
-        spark.sql(f"DROP TABLE {name}")
+        else:
+            # Dropping an external table forgets the entry and leaves its files alone.
+            spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
 
 
@@ -95,16 +115,22 @@ class WarehouseTable(Target):
     def read(self) -> DataFrame:
         """The rows published so far. The frame does not change with later writes."""
         version = self._written_version()
-        reader = self.spark.read.schema(self._schema(version))
-        return reader.parquet(self._version_folder(version).uri, recursiveFileLookup=True)
+        return self._scan(version, self._contents(version))
+
+    def read_with_files(self) -> DataFrame:
+        """The rows, each with the name of its file as `_file`."""
+        return self.read().withColumn(FILE, F.substring_index("_metadata.file_path", "/", -3))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, as `read_with_files` names them."""
+        return self._scan(self._written_version(), files)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that were appended under this id, if any."""
         version = self._version_with(load_id)
         if not version:
             return self.read().limit(0)
-        folder = self._version_folder(version) / f"load-{load_id}"
-        return self.spark.read.schema(self._schema(version)).parquet(folder.uri)
+        return self._scan(version, [f"{_version_name(version)}/{_load_name(load_id)}"])
 
     def sql_name(self) -> str:
         self._register(self._written_version())
@@ -116,18 +142,31 @@ class WarehouseTable(Target):
         Only keys above the newest load's can change the answer, and Parquet's statistics skip the
         files that have none.
         """
-        folder = self._version_folder(self._version())
+        version = self._version()
+        folder = self._version_folder(version)
         if folder.entry_count() < 2:
             return super().mark(key)
         rows = self.read()
-        newest = KeyRange.of(self.read_load(folder.newest_name().removeprefix("load-")), key).high
+        newest_load = f"{_version_name(version)}/{folder.newest_name(LOAD_PREFIX)}"
+        newest = KeyRange.of(self._scan(version, [newest_load]), key).high
         higher = above_mark(rows, key, newest).agg(F.max(key).alias("higher"))
         value, row_count = side_by_side(higher, rows.agg(F.count("*").alias("rows"))).first()
         return Mark(newest if value is None else value, row_count)
 
-    def superseded_folders(self) -> list[str]:
-        """Earlier versions, which a retention policy may clear once their readers have finished."""
-        return [self._version_folder(version).uri for version in self._versions()[:-1]]
+    def superseded_paths(self) -> list[str]:
+        """What only earlier versions hold, for a retention policy to clear after their readers."""
+        earlier = map(_version_name, self._versions()[:-1])
+        unused = self._without(list(earlier), self._contents(self._version()))
+        return [f"{self._folder.uri}/{path}" for path in unused]
+
+    def withdraw(self) -> None:
+        """Take this table's own entry out of the catalog, if it has one. Its files stay."""
+        name, catalog = self._qualified_name, self.spark.catalog
+        with self._publishing:
+            self._registered_version = 0
+            is_listed = self.exists() and catalog.tableExists(name)
+            if is_listed and catalog.getTable(name).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {name}")
 
     def append(
         self, rows: DataFrame, key: str | None = None, load_id: str | None = None
@@ -145,6 +184,14 @@ class WarehouseTable(Target):
             self._publish_version(load)
             return load.written
 
+    def replace_files(self, files: Collection[str], rows: DataFrame) -> KeyRange:
+        """Swap some files for new rows. All other files are neither read nor moved."""
+        version = self._written_version()
+        with self._write(conform(rows, self._schema(version), self.name), None, None) as load:
+            (load.folder / KEPT_LIST).write_lines(self._without(self._contents(version), files))
+            self._publish_version(load)
+            return load.written
+
     @contextmanager
     def stage(
         self, rows: DataFrame, key: str | None = None, load_id: str | None = None
@@ -170,10 +217,8 @@ class WarehouseTable(Target):
 
     @contextmanager
     def _write(self, rows: DataFrame, key: str | None, load_id: str | None) -> Iterator[StagedLoad]:
-        if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id):
-            raise ValueError(f"load id {load_id!r} cannot name a folder")
         attempt = uuid.uuid4().hex
-        load_name = f"load-{load_id or attempt}"
+        load_name = _load_name(attempt if load_id is None else load_id)
         expected = self._state() if load_id is None else None
         folder = NewFolder(self.spark, f"{self._folder.uri}/_staged-{attempt}")
         try:
@@ -207,10 +252,36 @@ class WarehouseTable(Target):
             if version == self._registered_version:
                 self.spark.catalog.refreshTable(self._qualified_name)
             else:
-                path = self._version_folder(version).uri
+                own, *kept = self._contents(version)
+                pattern = "{" + ",".join([own, *kept]) + "}" if kept else own
+                path = f"{self._folder.uri}/{pattern}"
                 _point_at(self.spark, self._qualified_name, path, self._schema(version))
                 self._registered_version = version
 
+    def _contents(self, version: int) -> list[str]:
+        """A version's own folder and what it kept of earlier ones, as paths within the table."""
+        return [_version_name(version), *(self._version_folder(version) / KEPT_LIST).read_lines()]
+
+    def _without(self, paths: list[str], excluded: Collection[str]) -> list[str]:
+        """The fewest paths that cover all data under `paths` but that under the `excluded` ones."""
+        excluded = set(excluded)
+        divided = {path.rsplit("/", levels)[0] for path in excluded for levels in (1, 2)}
+        remaining, pending = [], list(paths)
+        while pending:
+            path = pending.pop()
+            if path in excluded:
+                continue
+            if path in divided:
+                names = (self._folder / path).names()
+                pending += [f"{path}/{name}" for name in names if not name.startswith(("_", "."))]
+            else:
+                remaining.append(path)
+        return sorted(remaining)
+
+    def _scan(self, version: int, paths: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(version)).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self._folder.uri}/{path}" for path in paths])
+
     def _schema(self, version: int) -> StructType:
         if version not in self._schemas:
             path = self._version_folder(version).uri
@@ -227,7 +298,7 @@ class WarehouseTable(Target):
     def _version_with(self, load_id: str) -> int:
         """The newest version that holds a load with this id, or 0."""
         for version in reversed(self._versions()):
-            if (self._version_folder(version) / f"load-{load_id}").exists():
+            if (self._version_folder(version) / _load_name(load_id)).exists():
                 return version
         return 0
 
@@ -237,26 +308,56 @@ class WarehouseTable(Target):
         raise FileNotFoundError(f"table {self._qualified_name} has not been written")
 
     def _version_folder(self, version: int) -> Location:
-        return self._folder / f"v{version:06d}"
+        return self._folder / _version_name(version)
 
 
 class Warehouse(Store):
-    """A catalog namespace over a folder. Opening it creates the namespace if it is missing."""
+    """A catalog namespace over a folder. Opening it creates the namespace if it is missing.
+
+    In the catalog, a `suffix` is added to its name and to its siblings', which keeps runs apart.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, namespace: str, suffix: str = "") -> None:
         self.spark = spark
-        self.namespace = _plain(namespace)
-        self.folder = Location(spark, f"{root}/{namespace}")
+        self.namespace = _plain(namespace + suffix)
+        self.suffix = suffix
+        self.folder = Location(spark, f"{root}/{self.namespace}")
+        self._root = root
         self._tables: dict[str, WarehouseTable] = {}
+        self._siblings = {namespace: self}
         spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder",
+            f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :folder",
             args={"folder": self.folder.uri},
         )
 
     @classmethod
     def scratch(cls, spark: SparkSession, namespace: str = "scratch") -> Warehouse:
         """An empty warehouse on shared storage that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).uri, f"{namespace}_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark).uri, namespace, f"_{uuid.uuid4().hex[:12]}")
+
+    def sibling(self, namespace: str) -> Warehouse:
+        """Another namespace under the same root."""
+        if namespace not in self._siblings:
+            self._siblings[namespace] = Warehouse(self.spark, self._root, namespace, self.suffix)
+        return self._siblings[namespace]
+
+    def publish_view(self, name: str, select: str) -> str:
+        """Publish a view in place of any table that this warehouse had of that name.
+
+        Returns its name in SQL. A view of a database table lasts only as long as the session.
+        """
+        # A query that cannot be analysed must fail before the table is withdrawn.
+        self.spark.sql(select)
+        self.table(name).withdraw()
+        view = self.qualified(name)
+        try:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{OWN_VIEW}' AS {select}")
+        except AnalysisException as error:
+            if error.getCondition() != "INVALID_TEMP_OBJ_REFERENCE":
+                raise
+            view = view.replace(".", "__")
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {select}")
+        return view
 
     def qualified(self, name: str) -> str:
         return f"{self.namespace}.{_plain(name)}"

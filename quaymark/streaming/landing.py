@@ -7,12 +7,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.rows import typed_literal
 from quaymark.operators.feeds import FeedLayout
 from quaymark.operators.loads import latest_per_key, replace_keys
 from quaymark.operators.skew import lookup
 from quaymark.session import in_parallel
-from quaymark.sources.base import KeyRange
+from quaymark.sources.base import within_range_of
 from quaymark.sources.scratch import temporary_copy
 from quaymark.sources.warehouse import WarehouseTable
 from quaymark.streaming.runs import create_if_missing, run_available
@@ -91,10 +90,3 @@ def route(
     run_available(stream, deliver, decisions.progress_folder)
     for table in tables.values():
         create_if_missing(table, stream)
-
-
-def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` lies within the batch's range, as a filter that skips other files."""
-    _, low, high = KeyRange.of(batch, column)
-    data_type = rows.schema[column].dataType
-    return rows.where(F.col(column).between(*(typed_literal(at, data_type) for at in (low, high))))

@@ -14,9 +14,10 @@ from quaymark.operators.checks import Check, report
 from quaymark.operators.feeds import FeedLayout
 from quaymark.operators.loads import replace_keys
 from quaymark.operators.reconcile import key_differences
+from quaymark.operators.sketches import daily_sketches
+from quaymark.sources.base import within_range_of
 from quaymark.sources.scratch import temporary_copy
 from quaymark.sources.warehouse import WarehouseTable
-from quaymark.streaming.landing import within_range_of
 from quaymark.streaming.runs import create_if_missing, keep_current, run_available
 
 
@@ -83,6 +84,16 @@ def track_repeats(
     keep_current(counts.where("row_count > 1"), table, [column])
 
 
+def sketch_days(stream: DataFrame, table: WarehouseTable, column: str, written_at: str) -> None:
+    """Append sketches of each batch's values per day, so that no row is ever read again."""
+
+    def append(batch: DataFrame, load_id: str) -> None:
+        table.append(daily_sketches(batch, column, written_at), load_id=load_id)
+
+    run_available(stream.select(column, written_at), append, table.progress_folder)
+    create_if_missing(table, daily_sketches(stream, column, written_at))
+
+
 def track_differences(
     source: DataFrame, target: DataFrame, table: WarehouseTable, key: str, updated_at: str
 ) -> None:

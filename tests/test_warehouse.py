@@ -91,7 +91,7 @@ def test_views_follow_writes_and_running_readers_do_not(spark, warehouse):
     table.replace(frame(spark, "id bigint, note string", [(3, "wider")]))
     assert bag(spark.table(view)) == bag([3])
     assert bag(started_earlier) == bag([1])
-    assert len(table.superseded_folders()) == 2
+    assert len(table.superseded_paths()) == 2
 
 
 def test_tables_are_found_again_after_the_catalog_is_lost(spark, tmp_path):
