@@ -11,6 +11,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,7 @@ from quaymark.plans.sources import Sources
 from quaymark.rental.registry import all_jobs
 from quaymark.session import build_session
 from quaymark.sources.base import Store
-from quaymark.sources.database import Database
+from quaymark.sources.database import DEFAULT_BATCH_SIZE, DEFAULT_CONNECTIONS, Database
 from quaymark.sources.parquet import ParquetFolder
 from quaymark.sources.scratch import materialize
 from quaymark.sources.warehouse import Warehouse
@@ -63,7 +64,7 @@ def ingest(args: argparse.Namespace) -> None:
 
 def check(args: argparse.Namespace) -> None:
     """Run the checks declared for a source, or list the rows behind one of them."""
-    suite = _sources(args).suite(args.name)
+    suite = _sources(args).suite(args.name, args.in_spark)
     _deliver(suite.violations(*args.violations) if args.violations else suite.report(), args)
 
 
@@ -78,9 +79,9 @@ def test_models(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite a table's many small loads as one, in key order."""
+    """Rewrite a table's many small loads as a few files in key order."""
     warehouse = Warehouse(build_session(), args.warehouse, args.namespace)
-    repairs.compact(warehouse.table(args.table), args.key)
+    repairs.compact(warehouse.table(args.table), args.key, args.rows_per_file)
 
 
 def job(args: argparse.Namespace) -> None:
@@ -121,12 +122,14 @@ def _sources(args: argparse.Namespace) -> Sources:
     source_schema = args.source_schema or schemas.get("source_db")
     target_schema = args.target_schema or schemas.get("target_db") or "landing"
     stores: dict[str, Store] = {}
+    transfers = {"connections": args.connections, "batch_size": args.batch_size}
+    connect = partial(Database.from_environment, spark, **transfers)
     if args.source == DATABASE:
-        stores["source_db"] = Database.from_environment(spark, "SOURCE", schema=source_schema)
+        stores["source_db"] = connect("SOURCE", schema=source_schema)
     else:
         stores["source_db"] = ParquetFolder(spark, args.source)
     if args.land_in == DATABASE:
-        stores["target_db"] = Database.from_environment(spark, "TARGET", schema=target_schema)
+        stores["target_db"] = connect("TARGET", schema=target_schema)
     elif args.warehouse:
         stores["target_db"] = Warehouse(spark, args.warehouse, target_schema)
     return Sources.from_file(args.sources, **stores)
@@ -171,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(check)
     command.add_argument("--name", default="source_db", help="the declared source to check")
+    command.add_argument("--in-spark", action="store_true", help="not inside the source database")
     _add_violations_option(command)
     _add_source_options(command, needs_warehouse=False)
     _add_result_options(command)
@@ -184,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(compact)
     command.add_argument("table")
     command.add_argument("--key", required=True, help="the column to order the files by")
+    command.add_argument("--rows-per-file", type=int, default=repairs.ROWS_PER_FILE)
     command.add_argument("--warehouse", required=True, help="its root folder")
     command.add_argument("--namespace", default="landing")
 
@@ -208,13 +213,15 @@ def _add_source_options(command: argparse.ArgumentParser, needs_warehouse: bool
     command.add_argument("sources", help="YAML file that declares source_db and target_db")
     command.add_argument("--source-schema", help="overrides the declared schema of source_db")
     command.add_argument("--target-schema", help="overrides the declared schema of target_db")
+    command.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
+    command.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, metavar="ROWS")
     _add_store_options(command, needs_warehouse)
 
 
 def _add_model_options(command: argparse.ArgumentParser) -> None:
     _add_source_options(command)
     command.add_argument("models", help="YAML file of models")
-    command.add_argument("--namespace", default="models", help="where models are published")
+    command.add_argument("--namespace", default="models", help="for models that name none")
     command.add_argument("--select", nargs="+", default=[], metavar="MODEL")
 
 

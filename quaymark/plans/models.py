@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from graphlib import TopologicalSorter
 from pathlib import Path
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.frames import labelled, union_all
 from quaymark.operators.checks import ERROR, Check, RowRule, Unique, report
 from quaymark.operators.skew import REPEATS_PER_BLOCK
-from quaymark.plans.settings import SettingsError, as_names, read_section, require_known
+from quaymark.plans.settings import SettingsError, as_names, read_document, require_known
 from quaymark.plans.sources import NamedSql, Sources
+from quaymark.session import shuffle_partitions
+from quaymark.sources.scratch import materialize
 from quaymark.sources.warehouse import Warehouse
 
-MODEL_KEYS = ("name", "description", "sql", "materialized", "repeat_by", "columns")
+PLACEMENT_KEYS = ("materialized", "namespace", "namespace_variable")
+MODEL_KEYS = ("name", "description", "sql", "group", "repeat_by", "columns", *PLACEMENT_KEYS)
 COLUMN_KEYS = ("name", "description", "tests", "severity")
+SMALLEST_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,7 @@ class Model:
     materialized: str = "view"
     repeat_by: str | None = None
     tests: Mapping[str, Sequence[Check]] = field(default_factory=dict)
+    namespace: str | None = None
 
     @property
     def upstream(self) -> list[str]:
@@ -43,12 +48,44 @@ class Model:
         return [name for name in self.sql.get_identifiers() if "." not in name]
 
     @classmethod
-    def from_mapping(cls, entry: Mapping[str, Any]) -> Model:
-        name, materialized = entry["name"], entry.get("materialized", "view")
+    def from_mapping(
+        cls,
+        entry: Mapping[str, Any],
+        defaults: Sequence[Mapping[str, Any]] = (),
+        environment: Mapping[str, str] = os.environ,
+    ) -> Model:
+        """Each of the `defaults` outranks those before it, and the model's own entry all of them.
+
+        At each level, a `namespace_variable` that the environment sets outranks the `namespace`.
+        """
+        name, materialized, namespace = entry["name"], "view", None
         require_known(entry, MODEL_KEYS, f"model {name}")
+        for level in (*defaults, entry):
+            materialized = level.get("materialized", materialized)
+            chosen = environment.get(level.get("namespace_variable", ""))
+            namespace = chosen or level.get("namespace", namespace)
         require_known([materialized], ("view", "table"), f"materialization of {name}")
         tests = {column["name"]: _column_tests(name, column) for column in entry.get("columns", ())}
-        return cls(name, NamedSql(entry["sql"]), materialized, entry.get("repeat_by"), tests)
+        sql = NamedSql(entry["sql"])
+        return cls(name, sql, materialized, entry.get("repeat_by"), tests, namespace)
+
+
+def declared_models(
+    settings: Mapping[str, Any], environment: Mapping[str, str] = os.environ
+) -> list[Model]:
+    """The `models` of a settings document, under its overall `defaults` and their `groups`'."""
+    require_known(settings, ("defaults", "groups", "models"), "models file")
+    overall = settings.get("defaults") or {}
+    groups = {name: entry or {} for name, entry in (settings.get("groups") or {}).items()}
+    for name, entry in [("all models", overall), *groups.items()]:
+        require_known(entry, PLACEMENT_KEYS, f"defaults of {name}")
+    if not (entries := settings.get("models")):
+        raise SettingsError("the models file lists no models")
+    require_known([entry["group"] for entry in entries if "group" in entry], groups, "model groups")
+    return [
+        Model.from_mapping(entry, [overall, groups.get(entry.get("group"), {})], environment)
+        for entry in entries
+    ]
 
 
 def _column_tests(model: str, entry: Mapping[str, Any]) -> list[Check]:
@@ -64,7 +101,7 @@ def _column_tests(model: str, entry: Mapping[str, Any]) -> list[Check]:
 
 
 class Models:
-    """A set of models over declared sources, published in one warehouse."""
+    """Models over declared sources, published in a warehouse or the sibling that each names."""
 
     def __init__(self, models: Sequence[Model], sources: Sources, warehouse: Warehouse) -> None:
         self._models = {model.name: model for model in models}
@@ -75,7 +112,7 @@ class Models:
 
     @classmethod
     def from_file(cls, path: str | Path, sources: Sources, warehouse: Warehouse) -> Models:
-        return cls(list(map(Model.from_mapping, read_section(path, "models"))), sources, warehouse)
+        return cls(declared_models(read_document(path)), sources, warehouse)
 
     def build(self, *names: str) -> None:
         """Build or rebuild the named models, or all, each after the models it reads."""
@@ -88,7 +125,7 @@ class Models:
         for name in TopologicalSorter(graph).static_order():
             model = self._models[name]
             if model.materialized == "table":
-                self._warehouse.table(name).replace(self._spark.sql(self._select(model)))
+                self._home(model).table(name).replace(self._spark.sql(self._select(model)))
             else:
                 self._publish_view(model)
 
@@ -96,6 +133,21 @@ class Models:
         """A built model's rows, through its name in the catalog."""
         return self._spark.table(self._sql_name(name))
 
+    def describe(self, *names: str) -> DataFrame:
+        """The namespace, materialization and size of built models, as the catalog has them now."""
+
+        def found(name: str) -> DataFrame:
+            published = self._views.get(name) or self._home(self._model(name)).qualified(name)
+            entry = self._spark.catalog.getTable(published)
+            return labelled(
+                self._spark.table(published).agg(F.count("*").alias("row_count")),
+                model_name=name,
+                namespace_name=(entry.database or "").removesuffix(self._warehouse.suffix),
+                materialization="view" if entry.tableType in ("VIEW", "TEMPORARY") else "table",
+            )
+
+        return materialize(union_all(map(found, names or self._models)))
+
     def test(self, *names: str) -> DataFrame:
         """One report line per declared test of the named models, or of all."""
         return union_all(
@@ -115,6 +167,9 @@ class Models:
             raise SettingsError(f"{name} is not a model")
         return self._models[name]
 
+    def _home(self, model: Model) -> Warehouse:
+        return self._warehouse.sibling(model.namespace) if model.namespace else self._warehouse
+
     def _tested_rows(self, model: Model) -> DataFrame:
         if not model.repeat_by:
             return self.read(model.name)
@@ -126,11 +181,15 @@ class Models:
         sql, times = model.sql.resolve(self._sql_name), model.repeat_by
         if not times:
             return sql
-        # Repeating in blocks keeps the arrays small however large the number is.
-        block = REPEATS_PER_BLOCK
+        # A row's repeats are cut into blocks, which are dealt out to all tasks and expanded there.
+        tasks = shuffle_partitions(self._spark)
+        block = f"greatest(least({times} DIV {8 * tasks}, {REPEATS_PER_BLOCK}), {SMALLEST_BLOCK})"
+        blocks = (
+            f"SELECT /*+ REPARTITION({tasks}) */ * FROM ({sql}) "
+            f"LATERAL VIEW explode(sequence({times}, 0, -{block})) blocks AS _left"
+        )
         return (
-            f"SELECT * EXCEPT ({times}, _left, _repeat) FROM ({sql}) "
-            f"LATERAL VIEW explode(sequence({times}, 0, -{block})) blocks AS _left "
+            f"SELECT * EXCEPT ({times}, _left, _repeat) FROM ({blocks}) "
             f"LATERAL VIEW explode(array_repeat(true, int(least(_left, {block})))) rows AS _repeat"
         )
 
@@ -139,19 +198,10 @@ class Models:
             return self._sources.table(name).sql_name()
         model = self._model(name)
         if model.materialized == "table":
-            return self._warehouse.table(name).sql_name()
+            return self._home(model).table(name).sql_name()
         # A catalog without a metastore forgets views between sessions.
         return self._views.get(name) or self._publish_view(model)
 
     def _publish_view(self, model: Model) -> str:
-        """Publish in the catalog, or only for this session if the model reads a database table."""
-        select, view = self._select(model), self._warehouse.qualified(model.name)
-        try:
-            self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
-        except AnalysisException as error:
-            if error.getCondition() != "INVALID_TEMP_OBJ_REFERENCE":
-                raise
-            view = view.replace(".", "__")
-            self._spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {select}")
-        self._views[model.name] = view
-        return view
+        self._views[model.name] = self._home(model).publish_view(model.name, self._select(model))
+        return self._views[model.name]

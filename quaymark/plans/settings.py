@@ -11,6 +11,8 @@ from typing import Any
 
 import yaml
 
+from quaymark.sources.database import DEFAULT_BATCH_SIZE, DEFAULT_CONNECTIONS
+
 CHECK_TYPES = ("uniqueness", "integrity", "consistency", "characteristics")
 
 # The keys that a settings file may use, at the level of a check, a table and a run.
@@ -31,7 +33,6 @@ TABLE_KEYS = (
     "too_long_size_column",
     "table_name_with_cotation",
     "update_column",
-    "lookback",
     *CHECK_KEYS,
 )
 RUN_KEYS = (
@@ -42,6 +43,9 @@ RUN_KEYS = (
     "table_name",
     "retries",
     "retry_delay_seconds",
+    "connections",
+    "batch_size",
+    "check_in",
 )
 
 
@@ -53,6 +57,7 @@ class Strategy(StrEnum):
     """How a landing table is brought up to date."""
 
     NEW_KEYS = "id_strategy"
+    LIVE = "live"
     FULL_REFRESH = "full_refresh"
     UPSERT = "upsert"
     MISSING_KEYS = "missing_keys"
@@ -114,12 +119,15 @@ class TableSettings:
     update_column: str
     casts: Mapping[str, str] = field(default_factory=dict)
     length_limits: Mapping[str, int] = field(default_factory=dict)
-    lookback: int | None = None
     quoted: bool = False
     checks: CheckSettings = field(default_factory=CheckSettings)
 
     def __post_init__(self) -> None:
-        compared = {Strategy.NEW_KEYS: self.order_column, Strategy.UPSERT: self.update_column}
+        compared = {
+            Strategy.NEW_KEYS: self.order_column,
+            Strategy.LIVE: self.order_column,
+            Strategy.UPSERT: self.update_column,
+        }
         if compared.get(self.strategy) in {*self.casts, *self.length_limits}:
             raise SettingsError(f"{self.name}: the column that holds the mark cannot be converted")
 
@@ -146,7 +154,6 @@ class TableSettings:
             update_column=(as_names(entry.get("update_column")) or order)[0],
             casts=entry.get("changing_column_datatype") or {},
             length_limits=entry.get("too_long_size_column") or {},
-            lookback=entry.get("lookback"),
             quoted=bool(entry.get("table_name_with_cotation")),
             checks=CheckSettings.from_mapping(name, entry),
         )
@@ -163,6 +170,14 @@ class RunSettings:
     schedule: str | None = None
     retries: int = 0
     retry_delay_seconds: float = 0
+    connections: int = DEFAULT_CONNECTIONS
+    batch_size: int = DEFAULT_BATCH_SIZE
+    check_in: str = "landing"
+
+    def __post_init__(self) -> None:
+        require_known([self.check_in], ("landing", "source"), f"check_in of {self.name}")
+        if min(self.connections, self.batch_size) < 1:
+            raise SettingsError(f"{self.name}: connections and batch_size must be at least 1")
 
     @property
     def quoted_tables(self) -> frozenset[str]:
@@ -186,6 +201,9 @@ class RunSettings:
             schedule=entry.get("schedule"),
             retries=entry.get("retries", 0),
             retry_delay_seconds=entry.get("retry_delay_seconds", 0),
+            connections=entry.get("connections", DEFAULT_CONNECTIONS),
+            batch_size=entry.get("batch_size", DEFAULT_BATCH_SIZE),
+            check_in=entry.get("check_in", "landing"),
         )
 
 
@@ -198,9 +216,14 @@ def read_runs(path: str | Path) -> dict[str, RunSettings]:
     }
 
 
+def read_document(path: str | Path) -> dict[str, Any]:
+    """The contents of a YAML file that holds one document."""
+    return yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
+
+
 def read_section(path: str | Path, section: str) -> list[dict[str, Any]]:
     """The list under one top-level key of a YAML file."""
-    document = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
+    document = read_document(path)
     if section not in document:
         raise SettingsError(f"{path} has no {section} section")
     return document[section]

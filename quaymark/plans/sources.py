@@ -11,6 +11,7 @@ from string import Template
 from pyspark.sql import DataFrame
 
 from quaymark.operators.checks import Suite
+from quaymark.operators.database_checks import DatabaseSuite
 from quaymark.plans.declared_checks import declared_checks
 from quaymark.plans.settings import (
     CHECK_KEYS,
@@ -20,6 +21,7 @@ from quaymark.plans.settings import (
     require_known,
 )
 from quaymark.sources.base import Store, Table
+from quaymark.sources.database import Database
 
 
 class NamedSql(Template):
@@ -72,16 +74,21 @@ class Sources:
         spark = next(iter(self.stores.values())).spark
         return spark.sql(NamedSql(sql).resolve(lambda name: self.table(name).sql_name()))
 
-    def suite(self, source: str) -> Suite:
-        """Every check declared for the tables of one source."""
+    def suite(self, source: str, in_spark: bool = False) -> Suite | DatabaseSuite:
+        """Every check declared for a source. A database answers its own, unless `in_spark`."""
+        in_database = isinstance(self.stores.get(source), Database) and not in_spark
 
         @cache
         def read(name: str) -> DataFrame:
-            return self.table(f"{source}.{name}").read()
+            table = self.table(f"{source}.{name}")
+            return table.scan() if in_database else table.read()
 
         checks = {
             name: declared_checks(declaration.checks, read)
             for name, declaration in self.declared[source].items()
             if declaration.checks.types
         }
+        if in_database:
+            tables = {name: self.table(f"{source}.{name}") for name in self.declared[source]}
+            return DatabaseSuite(tables, checks)
         return Suite({name: read(name) for name in checks}, checks)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaymark.functions.frames import literal_rows, stack
-from quaymark.operators import gates, increments
+from quaymark.operators import gates, increments, repairs
 from quaymark.operators.checks import WARN, Check, Matches, RowRule, Unique
 from quaymark.operators.profiles import describe_columns
 from quaymark.plans.ingest import IngestRun, load_table
@@ -27,7 +27,7 @@ from quaymark.session import in_parallel
 from quaymark.sources.base import Store
 from quaymark.sources.json_lines import LOADED
 from quaymark.sources.parquet import ParquetFolder
-from quaymark.sources.warehouse import Warehouse
+from quaymark.sources.warehouse import FILE, Warehouse
 
 
 def hourly_run(
@@ -49,24 +49,16 @@ def hourly_ingest_and_check(
 def hourly_copy(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Copy each configured table's new rows, and report the load's mark, size and key range.
-
-    A second run follows; `rerun_rows_written` is 0 when the first left nothing behind.
-    """
+    """Copy each configured table's new rows, and report the load's mark, size and key range."""
     run = hourly_run(open_tables(spark, data_dir), warehouse)
     run.copy()
-    rerun = IngestRun(run.settings, run.source, run.warehouse)
-    rerun.copy()
-    first, second = run.task_log().alias("first"), rerun.task_log().alias("second")
-    return first.join(second, "table_name").select(
+    return run.task_log().select(
         "table_name",
-        F.col("first.mark").cast("bigint"),
-        "first.rows_before",
-        F.col("first.row_count").alias("rows_written"),
-        F.col("first.min_key").cast("bigint"),
-        F.col("first.max_key").cast("bigint"),
-        F.col("second.rows_before").alias("rows_after"),
-        F.col("second.row_count").alias("rerun_rows_written"),
+        F.col("mark").cast("bigint"),
+        "rows_before",
+        F.col("row_count").alias("rows_written"),
+        F.col("min_key").cast("bigint"),
+        F.col("max_key").cast("bigint"),
     )
 
 
@@ -94,14 +86,14 @@ def incremental_copy(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Append the inventory rows above the landing table's high-water mark."""
-    return _load("new_inventory", spark, data_dir, warehouse, adopt=True, passes=2)
+    return _load("new_inventory", spark, data_dir, warehouse, adopt=True)
 
 
 def full_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the landed films with the source, so that edits, deletes and late rows arrive."""
-    return _load("refreshed_films", spark, data_dir, warehouse, adopt=True, passes=2)
+    return _load("refreshed_films", spark, data_dir, warehouse, adopt=True)
 
 
 def keyed_upsert(
@@ -198,15 +190,28 @@ def gated_publish(
     return verdicts.read()
 
 
+def compact_landing(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    rows_per_file: int = repairs.ROWS_PER_FILE,
+) -> DataFrame:
+    """Merge the landed inventory's small files into few in key order, and show each row's file."""
+    tables = open_tables(spark, data_dir)
+    landing = open_warehouse(tables, warehouse, "raw_inventory").table("raw_inventory")
+    repairs.compact(landing, KEYS["inventory"], rows_per_file)
+    return landing.read_with_files().withColumnRenamed(FILE, "file_name")
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each landing table's size and greatest key, above which its next copy starts."""
     tables = open_tables(spark, data_dir)
 
-    def mark(name: str) -> DataFrame:
-        landed = tables.read(f"raw_{name}")
-        return landed.agg(F.max(KEYS[name]).alias("mark"), F.count("*").alias("landed_rows"))
+    def mark(name: str) -> tuple:
+        return f"raw_{name}", *tables.table(f"raw_{name}").mark(KEYS[name])
 
-    return stack({f"raw_{name}": mark(name) for name in LANDED_TABLES})
+    marks = in_parallel(spark, mark, LANDED_TABLES)
+    return literal_rows(spark, marks, "table_name string, mark bigint, landed_rows bigint")
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,12 +241,10 @@ def _load(
     data_dir: str,
     warehouse: Warehouse | None,
     adopt: bool = False,
-    passes: int = 1,
 ) -> DataFrame:
     """Load the single table of a configured run and read it back.
 
-    With `adopt` the load continues from the folder's landing table. A further pass takes in what
-    the source gained during the one before.
+    With `adopt` the load continues from the folder's landing table.
     """
     settings, tables = run_settings(run_name), open_tables(spark, data_dir)
     (table,) = settings.tables.values()
@@ -249,6 +252,5 @@ def _load(
     if adopt:
         open_warehouse(tables, warehouse, table.landing_name)
     target = warehouse.table(table.landing_name)
-    for _ in range(passes):
-        load_table(table, tables.table(table.name), target)
+    load_table(table, tables.table(table.name), target)
     return target.read()

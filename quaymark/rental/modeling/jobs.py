@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from quaymark.functions.frames import stack
 from quaymark.operators.feeds import validity_periods
 from quaymark.operators.loads import copy_new_rows
 from quaymark.operators.summaries import RunningSummary
-from quaymark.plans.models import Models
+from quaymark.plans.models import Models, declared_models
+from quaymark.plans.settings import read_document
 from quaymark.rental.modeling.catalog import film_catalog
 from quaymark.rental.project import (
     INVENTORY_FEED,
@@ -33,6 +37,25 @@ def model_build_and_test(
     )
 
 
+def model_group_deployment(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    settings: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Deploy the grouped models where their settings put them, and describe them as published.
+
+    `settings` stands in for the contents of the project's models file.
+    """
+    settings = settings or read_document(MODELS_FILE)
+    sources = declared_sources(open_tables(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark, "models")
+    models = Models(declared_models(settings), sources, warehouse)
+    grouped = [entry["name"] for entry in settings["models"] if "group" in entry]
+    models.build(*grouped)
+    return models.describe(*grouped)
+
+
 def matched_actor_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -77,10 +100,7 @@ def film_catalog_model(
 def incremental_stock_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep a stored stock summary per film current, reading only rows it has not yet counted.
-
-    The source is offered twice; the second offer takes in only what arrived during the first.
-    """
+    """Keep a stored stock summary per film current, reading only rows it has not yet counted."""
     tables = open_tables(spark, data_dir)
     stock = RunningSummary(
         open_warehouse(tables, warehouse).table("film_stock"),
@@ -92,7 +112,7 @@ def incremental_stock_model(
             "latest_update": (F.max, F.col(UPDATED_AT)),
         },
     )
-    for offered in ("raw_inventory", "inventory", "inventory"):
+    for offered in ("raw_inventory", "inventory"):
         stock.add(tables.read(offered))
     return stock.table.read().select(
         "film_id", "row_count", "rented_rows", "max_inventory_id", "latest_update"

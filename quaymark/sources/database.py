@@ -5,35 +5,29 @@ Only SQL that SQL Server, PostgreSQL and Derby share is sent to the database.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from quaymark.sources.base import KeyRange, Metered, Store, Target, conform
+from quaymark.sources.base import KeyRange, Metered, Store, Target, above_mark, conform
+from quaymark.sources.database_pieces import PiecePlanner
+from quaymark.sources.database_sql import EVERY_ROW, ROW_TOTAL, key_summary, literal, quote
 
 # Connection URLs for each role when the environment names only a host and a database.
 DEFAULT_URLS = {
     "SOURCE": "jdbc:sqlserver://{host};databaseName={name}",
     "TARGET": "jdbc:postgresql://{host}/{name}",
 }
-ROWS_PER_TRIP = 10_000
-HISTOGRAM_BUCKETS = 1024
+DEFAULT_CONNECTIONS = 8
+DEFAULT_BATCH_SIZE = 100
 STAGING_ATTEMPTS = 3
-EVERY_ROW = "1 = 1"
-# COUNT(*) has only 32 bits in SQL Server and Derby.
-ROW_TOTAL = "COALESCE(SUM(CAST(1 AS BIGINT)), 0) AS row_total"
-
-
-def quote(identifier: str) -> str:
-    """An identifier as the database must see it to take it literally."""
-    return '"' + identifier.replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
@@ -41,6 +35,7 @@ class Database(Store):
     """One schema of a database. The URL and password stay out of reprs and so out of logs.
 
     `connections` bounds how many tasks write at once, and sets how finely reads are divided.
+    `batch_size` is the number of rows in one transfer, in either direction.
     `quoted_tables` names the tables whose names must be quoted.
     """
 
@@ -49,8 +44,9 @@ class Database(Store):
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     schema: str | None = None
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     quoted_tables: frozenset[str] = frozenset()
+    batch_size: int = DEFAULT_BATCH_SIZE
 
     @classmethod
     def from_environment(
@@ -92,8 +88,8 @@ class Database(Store):
         """Options for Spark's JDBC reader and writer."""
         return {
             **self._login(),
-            "fetchsize": str(ROWS_PER_TRIP),
-            "batchsize": str(ROWS_PER_TRIP),
+            "fetchsize": str(self.batch_size),
+            "batchsize": str(self.batch_size),
             "preferTimestampNTZ": "true",
         }
 
@@ -167,11 +163,8 @@ class DatabaseTable(Target):
         sql = f"SELECT {ROW_TOTAL} FROM {self.identifier}"
         return int(self.database.query(sql).first()[0]) if self.exists() else 0
 
-    def key_range(self, key: str, where: str = EVERY_ROW) -> KeyRange:
-        answer = self.database.query(
-            f"SELECT {ROW_TOTAL}, MIN({quote(key)}) AS low_key, MAX({quote(key)}) AS high_key "
-            f"FROM {self.identifier} WHERE {where}"
-        )
+    def key_range(self, key: str) -> KeyRange:
+        answer = self.database.query(f"SELECT {key_summary(quote(key))} FROM {self.identifier}")
         rows, low, high = answer.first()
         return KeyRange(int(rows), low, high)
 
@@ -179,17 +172,24 @@ class DatabaseTable(Target):
         """The rows that satisfy `where`, read in parallel.
 
         Pieces are ranges of `split_on`. A value that alone exceeds a fair share is divided further
-        on the table's other integer columns.
+        on the table's other integer, decimal, date and timestamp columns.
         """
-        integers = [f.name for f in self._schema() if isinstance(f.dataType, IntegralType)]
-        columns = sorted(integers, key=lambda name: name != split_on)
-        return self._scan(self._pieces(where, columns, self.database.connections))
+        planner = PiecePlanner(self.spark, self.database.query, self.identifier)
+        return self.scan(planner.plan(self._schema(), split_on, where, self.database.connections))
 
     def read_above(self, key: str, mark: Any) -> DataFrame:
-        if isinstance(mark, int):
-            return self.read(key, f"{quote(key)} > {mark}")
-        # Spark sends other constants to the database in its own dialect.
-        return super().read_above(key, mark)
+        """The mark is part of every query, those that plan the pieces included."""
+        bound = mark
+        if mark is not None and isinstance(self._schema()[key].dataType, TimestampType):
+            # The database may read the literal in any zone, so Spark's own filter makes the cut.
+            bound = mark - timedelta(days=2)
+        above = "IS NOT NULL" if mark is None else f"> {literal(bound)}"
+        return above_mark(self.read(key, f"{quote(key)} {above}"), key, mark)
+
+    def scan(self, pieces: list[str] | None = None) -> DataFrame:
+        """The rows of each piece in a task of its own; without pieces, a frame that plans none."""
+        url, properties = self.database.url, self.database.properties()
+        return self.spark.read.jdbc(url, self.identifier, predicates=pieces, properties=properties)
 
     def append(self, rows: DataFrame, key: str | None = None) -> KeyRange:
         """Write a staging table in parallel, then move its rows over in one transaction."""
@@ -230,57 +230,5 @@ class DatabaseTable(Target):
     def _create(self, rows: DataFrame) -> None:
         rows.write.jdbc(self.database.url, self.identifier, properties=self.database.properties())
 
-    def _scan(self, predicates: list[str] | None = None) -> DataFrame:
-        url, properties = self.database.url, self.database.properties()
-        return self.spark.read.jdbc(
-            url, self.identifier, predicates=predicates, properties=properties
-        )
-
     def _schema(self) -> StructType:
-        return self._scan().schema
-
-    def _pieces(self, where: str, columns: Sequence[str], wanted: int) -> list[str]:
-        """About `wanted` conditions, of which each row that satisfies `where` meets exactly one."""
-        if wanted < 2 or not columns:
-            return [where]
-        column = quote(columns[0])
-        buckets = self._histogram(columns[0], where)
-        fair_share = sum(bucket.rows for bucket in buckets) / wanted
-        ranges = _merge_buckets([b for b in buckets if b.low is not None], fair_share)
-        if not ranges:
-            return self._pieces(where, columns[1:] if buckets else (), wanted)
-
-        null_rows = sum(bucket.rows for bucket in buckets if bucket.low is None)
-        is_null = f"({where}) AND {column} IS NULL"
-        pieces = self._pieces(is_null, columns[1:], round(null_rows / fair_share))
-        for position, part in enumerate(ranges):
-            bounds = [f"{column} >= {part.low}" if position else f"{column} IS NOT NULL"]
-            bounds += [f"{column} < {after.low}" for after in ranges[position + 1 : position + 2]]
-            splitters = columns if part.low < part.high else columns[1:]
-            inside = " AND ".join([f"({where})", *bounds])
-            pieces += self._pieces(inside, splitters, round(part.rows / fair_share))
-        return pieces
-
-    def _histogram(self, column: str, where: str) -> list[KeyRange]:
-        """Rows per equal-width bucket of a column, counted inside the database."""
-        span = self.key_range(column, where)
-        if span.low is None:
-            return [span] if span.rows else []
-        width = math.ceil((span.high - span.low + 1) / HISTOGRAM_BUCKETS)
-        answer = self.database.query(
-            f"SELECT {ROW_TOTAL}, MIN(k) AS low_key, MAX(k) AS high_key "
-            f"FROM (SELECT {quote(column)} AS k, {quote(column)} / {width} AS bucket "
-            f"FROM {self.identifier} WHERE {where}) bucketed GROUP BY bucket"
-        )
-        return [KeyRange(int(rows), low, high) for rows, low, high in answer.collect()]
-
-
-def _merge_buckets(buckets: Sequence[KeyRange], fair_share: float) -> list[KeyRange]:
-    """Join neighbouring buckets for as long as they stay within a fair share."""
-    ranges: list[KeyRange] = []
-    for bucket in sorted(buckets, key=lambda bucket: bucket.low):
-        if ranges and ranges[-1].rows + bucket.rows <= fair_share:
-            ranges[-1] = KeyRange(ranges[-1].rows + bucket.rows, ranges[-1].low, bucket.high)
-        else:
-            ranges.append(bucket)
-    return ranges
+        return self.scan().schema

@@ -2,7 +2,7 @@
 
 import uuid
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,12 +10,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from quaymark import cli
-from quaymark.operators.live_copy import SourceKeptChanging, copy_live_rows
+from quaymark.operators.live_copy import copy_live_rows
 from quaymark.operators.loads import copy_new_rows
-from quaymark.plans.ingest import load_table
-from quaymark.plans.settings import TableSettings
+from quaymark.plans.ingest import load_table, source_database
+from quaymark.plans.settings import RunSettings, TableSettings
 from quaymark.rental.ingestion import databases
-from quaymark.rental.project import MODELS_FILE, RUNS_FILE, SOURCES_FILE, open_tables
+from quaymark.rental.project import (
+    MODELS_FILE,
+    RUNS_FILE,
+    SOURCE_TABLES,
+    SOURCES_FILE,
+    declared_sources,
+    open_tables,
+)
 from quaymark.sources.base import SchemaMismatch
 from quaymark.sources.database import Database, DatabaseTable
 from quaymark.sources.scratch import materialize
@@ -31,6 +38,19 @@ def new_database(spark):
     )
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """The queries that databases are asked to answer."""
+    queries, query = [], Database.query
+
+    def recorded(database, sql):
+        queries.append(sql)
+        return query(database, sql)
+
+    monkeypatch.setattr(Database, "query", recorded)
+    return queries
+
+
 def ids(spark, values):
     return frame(spark, "id bigint", values)
 
@@ -121,7 +141,7 @@ def test_settings_come_from_the_environment_and_passwords_stay_hidden(spark, new
     assert "made-up-secret" not in repr(database) + plan_of(table.read())
 
 
-def test_live_copy_rereads_a_changed_window_and_finds_late_keys(spark, new_database, warehouse):
+def test_live_copy_finds_rows_committed_during_and_after_its_read(spark, new_database, warehouse):
     commits = [[3, 9]]
 
     class Busy(DatabaseTable):
@@ -133,31 +153,72 @@ def test_live_copy_rereads_a_changed_window_and_finds_late_keys(spark, new_datab
 
     source, target = Busy(new_database(), "keys"), warehouse.table("landed")
     source.append(ids(spark, [None, 1, 5]))
-    copy_live_rows(source, target, "id", lookback=3)
+    copy_live_rows(source, target, "id")
     assert bag(target.read()) == bag([None, 1, 3, 5])
 
-    source.append(ids(spark, [4]))
-    copy_live_rows(source, target, "id", lookback=3)
-    assert bag(target.read()) == bag([None, 1, 3, 4, 5, 9])
-
-    commits.extend([[7], [8]])
-    with pytest.raises(SourceKeptChanging):
-        copy_live_rows(source, target, "id", lookback=3, attempts=2)
-    assert target.read().count() == 6
+    source.append(ids(spark, [4, 5, -(10**9)]))
+    copy_live_rows(source, target, "id")
+    assert bag(target.read()) == bag([None, -(10**9), 1, 3, 4, 5, 5, 9])
 
 
-def test_live_copy_rereads_after_an_edit(spark, new_database, warehouse):
+def test_steady_edits_do_not_hold_a_live_copy_up(spark, new_database, warehouse):
     class Edited(DatabaseTable):
         def read(self, *args, **options):
             rows = materialize(super().read(*args, **options))
-            self.database.execute('UPDATE edits SET "version" = 2 WHERE "id" = 1')
+            self.database.execute('UPDATE edits SET "version" = "version" + 1 WHERE "id" = 1')
             return rows
 
     source, target = Edited(new_database(), "edits"), warehouse.table("landed")
     source.append(frame(spark, "id bigint, version int", [(1, 1), (2, 1)]))
-    entry = {"primary_key": "id", "update_column": "version", "lookback": 0}
-    load_table(TableSettings.from_mapping("edits", entry, "id_strategy"), source, target)
-    assert bag(target.read()) == bag([(1, 2), (2, 1)])
+    entry = {"primary_key": "id", "update_column": "version"}
+    for _ in range(2):
+        load_table(TableSettings.from_mapping("edits", entry, "live"), source, target)
+    assert bag(target.read()) == bag([(1, 1), (2, 1)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "key_of"),
+    [
+        ("decimal(12,2)", lambda n: Decimal(n**3) / 100),
+        ("date", lambda n: date(2024, 1, 1) + timedelta(days=n // 100)),
+        ("timestamp_ntz", lambda n: datetime(2024, 1, 1) + timedelta(microseconds=n**4)),
+    ],
+)
+def test_other_ordered_keys_are_read_in_pieces(spark, new_database, sent, kind, key_of):
+    keys = [None, *map(key_of, range(800))]
+    table = new_database().table("keys")
+    table.append(frame(spark, f"id {kind}", keys))
+    pieces = table.read("id")
+    assert bag(pieces) == bag(keys)
+    assert max(bag(pieces.select(F.spark_partition_id())).values()) <= len(keys) / 4
+
+    sent.clear()
+    assert bag(table.read_above("id", key_of(399))) == bag(keys[401:])
+    assert sent and all(str(key_of(399)) in sql for sql in sent)
+
+
+def test_a_database_answers_its_checks_as_spark_does(spark, new_database, awkward_dir, sent):
+    tables, database = open_tables(spark, awkward_dir), new_database(schema="rental")
+    for name in SOURCE_TABLES:
+        database.table(name).append(tables.read(name))
+    inside, outside = (declared_sources(store).suite("source_db") for store in (database, tables))
+
+    sent.clear()
+    lines = inside.report()
+    assert "JDBC" not in plan_of(lines) and all(" row_total" in sql for sql in sent)
+    assert lines.dtypes == outside.report().dtypes and bag(lines) == bag(outside.report())
+    for check in ("uniqueness", "integrity", "characteristics"):
+        assert bag(inside.violations("actor", check)) == bag(outside.violations("actor", check))
+
+
+@pytest.mark.parametrize("given", [{}, {"batch_size": 7, "connections": 3}])
+def test_transfers_are_sized_by_the_settings(spark, given):
+    rows = str(given.get("batch_size", 100))
+    entry = {"target_schema": "landing", "table_name": {"keys": {"primary_key": "id"}}, **given}
+    environment = {"SOURCE_DATABASE_URL": "jdbc:derby:memory:unused"}
+    database = source_database(spark, RunSettings.from_mapping("test", entry), environment)
+    assert database.properties()["fetchsize"] == database.properties()["batchsize"] == rows
+    assert database.connections == given.get("connections", 8)
 
 
 def test_a_run_between_databases_with_checks_and_models(

@@ -1,3 +1,4 @@
+import time
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quaymark.operators import conversions, gates, increments, loads, repairs
-from quaymark.operators.checks import WARN, QualityError, RowRule, Unique
+from quaymark.operators.checks import WARN, Matches, QualityError, RowRule, Unique
+from quaymark.operators.live_copy import copy_live_rows
 from quaymark.rental.project import open_tables
 from quaymark.sources.warehouse import Warehouse
 from tests.support import FrameTable, bag, frame, plan_of, sample_tables
@@ -73,6 +75,21 @@ def test_any_ordered_type_can_be_the_mark(spark, warehouse, set_conf, kind, olde
     assert bag(target.read()) == bag([older, newer])
 
 
+def test_a_zoned_mark_in_the_repeated_hour_adds_nothing_twice(spark, warehouse, monkeypatch):
+    # The last is the second time that New York's clocks showed 01:30 on 3 November 2024.
+    instants = [1730611800 + minutes * 60 for minutes in (0, 45, 60)]
+    source = FrameTable(ids(spark, instants).select(F.timestamp_seconds("id").alias("id")))
+    target = warehouse.table("landed")
+    try:
+        with monkeypatch.context() as patch:
+            patch.setenv("TZ", "America/New_York")
+            time.tzset()
+            copied = [loads.copy_new_rows(source, target, "id").written.rows for _ in range(2)]
+    finally:
+        time.tzset()
+    assert copied == [3, 0]
+
+
 def test_the_mark_reaches_the_scan_and_nothing_is_shuffled(spark):
     inventory = open_tables(spark, sample_tables("sf0.001")).table("inventory")
     plan = plan_of(inventory.read_above("inventory_id", 42))
@@ -104,12 +121,46 @@ def test_upsert_replaces_changed_keys_and_then_rests(spark, warehouse):
     target = warehouse.table("landed")
     target.append(frame(spark, VERSIONS, [(1, "a", 1), (1, "a", 1), (2, "b", 2), (None, "n", 1)]))
     changes = [(1, "x", 3), (1, "y", 3), (1, None, 3), (2, "old", 2), (3, "c", 4), (None, "m", 9)]
+    files = []
     for _ in range(2):
         loads.upsert_changed_rows(
             FrameTable(frame(spark, VERSIONS, changes)), target, ["id"], "version"
         )
+        files.append(set(target.read().inputFiles()))
     assert bag(target.read()) == bag([(1, "y", 3), (2, "b", 2), (3, "c", 4), (None, "n", 1)])
-    assert len(target.superseded_folders()) == 1
+    assert files[0] == files[1]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_merges_rewrite_only_the_files_that_they_touch(spark, warehouse, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    target = warehouse.table("landed")
+    source = spark.range(0, 400, 1, 4).withColumn("version", F.lit(0))
+    target.append(source)
+    started_earlier, original = target.read(), set(target.read().inputFiles())
+
+    def edit(key, version):
+        return source.withColumn("version", F.expr(f"if(id = {key}, {version}, version)"))
+
+    def untouched():
+        assert bag(target.read()) == bag(spark.table(target.sql_name())) == bag(source)
+        return len(original & set(target.read().inputFiles()))
+
+    source = edit(150, 1)
+    loads.upsert_changed_rows(FrameTable(source), target, ["id"], "version")
+    assert untouched() == 3 and len(target.superseded_paths()) == 1
+    source = edit(151, 2)
+    loads.upsert_changed_rows(FrameTable(source), target, ["id"], "version")
+    assert untouched() == 3
+    source = edit(5, 3).where("id <> 6")
+    assert repairs.reload_ranges(source, target, "id", 10).count() == 1
+    assert untouched() == 2
+
+    source = source.union(frame(spark, "id bigint, version int", [(400, 0)]))
+    assert loads.copy_new_rows(FrameTable(source), target, "id").written.rows == 1
+    assert untouched() == 2 and started_earlier.count() == 400
+    repairs.compact(target, "id")
+    assert untouched() == 0 and len(target.superseded_paths()) == 4
 
 
 def test_missing_keys_with_nulls_are_added_once(spark, warehouse):
@@ -157,7 +208,7 @@ def test_an_upsert_of_new_keys_only_appends(spark, warehouse):
         source = FrameTable(frame(spark, VERSIONS, rows))
         loads.upsert_changed_rows(source, target, ["id"], "version")
     assert bag(target.read()) == bag(rows)
-    assert target.superseded_folders() == []
+    assert target.superseded_paths() == []
 
 
 def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, warehouse):
@@ -169,6 +220,33 @@ def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, warehouse):
     assert [row.id for row in target.read().collect()] == [None, 1, 2, 3, 3]
 
 
+def test_compaction_divides_a_hot_key_among_files(spark, warehouse):
+    target = warehouse.table("landed")
+    rows = spark.range(0, 9000, 1, 3).select(F.expr("if(id % 2 = 0, 7, id)").alias("id"))
+    target.append(rows)
+    repairs.compact(target, "id", rows_per_file=1000)
+    sizes = bag(target.read_with_files().select("_file")).values()
+    assert len(sizes) == 9 and max(sizes) < 2000
+    assert bag(target.read()) == bag(rows)
+
+
+def test_a_live_copy_lands_late_keys_and_late_repeats_but_no_edits(spark, warehouse, as_if_large):
+    target = warehouse.table("landed")
+    landed = [(1, "a", 1), (5, "deleted", 1), (1000, "b", 1), (1001, "c", 1), (1002, "d", 1)]
+    target.append(frame(spark, VERSIONS, landed))
+    late = [(2, "far below", 2), (1001, "c", 1), (1002, "second", 3), *[(None, "n", 2)] * 5]
+    edited = [(1, "a", 1), (1000, "edited", 2), (1001, "c", 1), (1002, "edited", 2)]
+    source = FrameTable(frame(spark, VERSIONS, [*edited, *late, (1003, "new", 3)]))
+    assert [copy_live_rows(source, target, "id", "version").written.rows for _ in "ab"] == [9, 0]
+    assert bag(target.read()) == bag([*landed, *late, (1003, "new", 3)])
+
+
+def test_a_validated_load_joins_its_rows_only_once(spark, warehouse, written_plans):
+    rule = Matches("unknown", ["id"], ids(spark, [1]))
+    gates.load_valid_rows(ids(spark, [1, 2]), [rule], *map(warehouse.table, ("sound", "held")))
+    assert sum("Join" in plan for plan in written_plans) == 1
+
+
 def test_warnings_publish_an_increment_and_errors_hold_it_back(spark, warehouse):
     target = warehouse.table("landed")
     checks = [Unique("once", ["id"], severity=WARN), RowRule("small", "id < 10")]

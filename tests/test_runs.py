@@ -2,17 +2,19 @@
 
 import uuid
 from graphlib import CycleError
+from itertools import product
 
 import pytest
 import yaml
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quaymark import cli
 from quaymark.operators.checks import RowRule, report
 from quaymark.plans.declared_checks import declared_checks
 from quaymark.plans.history import CheckHistory
 from quaymark.plans.ingest import IngestRun
-from quaymark.plans.models import Model, Models
+from quaymark.plans.models import Model, Models, declared_models
 from quaymark.plans.settings import (
     CheckSettings,
     RunSettings,
@@ -21,8 +23,12 @@ from quaymark.plans.settings import (
     as_names,
     read_runs,
 )
+from quaymark.plans.sources import Sources
 from quaymark.rental import project
+from quaymark.rental.ingestion.jobs import run_metrics_export
+from quaymark.rental.modeling.jobs import matched_actor_model
 from quaymark.sources.parquet import ParquetFolder
+from tests import awkward_tables
 from tests.support import bag, frame
 
 
@@ -143,6 +149,66 @@ def test_recording_a_run_again_does_not_double_it(spark, warehouse):
     assert bag(history.trend().select("run_id", "failure_change")) == bag([(1, None), (2, 2)])
 
 
+def test_any_text_can_be_a_run_id(spark, warehouse):
+    history, run_ids = CheckHistory(warehouse), ["2024-04-06T10:00:00+00:00", "a/b *", "a~2Fb *"]
+    for run_id in run_ids * 2:
+        history.record(run_id, "keys", report(spark.range(1), [RowRule("set", "id > 0")]))
+    assert bag(history.trend().select("run_id")) == bag(run_ids)
+
+
+def test_the_exported_metrics_cover_every_task(spark, awkward, awkward_dir):
+    log = run_metrics_export(spark, awkward_dir)
+    tables = ["raw_actor", "raw_category", "raw_film"]
+    tasks = product(tables, ["copy", "check"], [1], ["succeeded"])
+    assert bag(log.select("table_name", "task", "attempts", "outcome")) == bag(tasks)
+    for line in log.where("table_name = 'raw_category'").collect():
+        assert line.row_count == len(awkward["category"])
+        assert line.rows_per_second == pytest.approx(line.row_count / line.duration_seconds)
+
+
+def test_a_model_follows_its_group_from_view_to_table_and_back(spark, warehouse):
+    def deployed(materialized, environment):
+        group = {"materialized": materialized, "namespace": "marts", "namespace_variable": "MARTS"}
+        entries = [
+            {"name": "base", "group": "marts", "sql": "SELECT * FROM range(3)"},
+            {"name": "own", "group": "marts", "materialized": "view", "sql": "TABLE ${base}"},
+            {"name": "loose", "sql": "SELECT * FROM ${own} WHERE id > 0"},
+        ]
+        settings = {"defaults": {"materialized": "table"}, "groups": {"marts": group}}
+        declared = declared_models(settings | {"models": entries}, environment)
+        models = Models(declared, Sources({}, {}), warehouse)
+        models.build()
+        return bag(models.describe())
+
+    for kind, namespace in [("view", ""), ("table", ""), ("view", ""), ("table", "elsewhere")]:
+        home = namespace or "marts"
+        assert deployed(kind, {"MARTS": namespace}) == bag(
+            [("base", home, kind, 3), ("own", home, "view", 3), ("loose", "scratch", "table", 2)]
+        )
+
+
+def test_a_model_replaces_nothing_that_is_not_its_own(spark, warehouse, tmp_path):
+    table, view = warehouse.qualified("their_table"), warehouse.qualified("their_view")
+    spark.range(2).write.saveAsTable(table, path=str(tmp_path / "theirs"))
+    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table}")
+    with pytest.raises(AnalysisException):
+        warehouse.publish_view("their_table", "SELECT 1 AS id")
+    with pytest.raises(ValueError, match="another's view"):
+        warehouse.table("their_view").replace(spark.range(1))
+    assert spark.table(view).count() == 2
+
+
+def test_a_key_that_is_hot_in_the_source_is_repeated_by_many_tasks(spark, tmp_path):
+    def actors(keys):
+        return [(key, "Jo", "Doe", None) for key in keys]
+
+    source, landed = [0] * 5000 + [*range(10_000)], [0, 0, *range(99)]
+    tables = {"actor": actors(source), "raw_actor": actors(landed)}
+    matched = matched_actor_model(spark, awkward_tables.write(tmp_path, tables))
+    sizes = bag(matched.select(F.spark_partition_id())).values()
+    assert sum(sizes) == 3 * 5001 + 98 and max(sizes) < sum(sizes) / 4
+
+
 def test_models_are_built_upstream_first_and_replaced_by_a_rebuild(spark, warehouse, awkward_dir):
     sources = project.declared_sources(project.open_tables(spark, awkward_dir))
 
