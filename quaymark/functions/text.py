@@ -31,3 +31,14 @@ def words(text: str | Column) -> Column:
 def one_edit_apart(left: str | Column, right: str | Column) -> Column:
     """True if inserting, deleting or replacing one code point turns one text into the other."""
     return F.levenshtein(left, right, 1) == 1
+
+
+def one_typo_apart(left: Column, right: Column) -> Column:
+    """True if one edit, or swapping two neighbouring code points, turns one text into the other."""
+
+    def swapped(at: Column) -> Column:
+        ends = F.substring(left, at + 1, 1), F.substring(left, at, 1), F.substr(left, at + 2)
+        return F.concat(F.left(left, at - 1), *ends) == right
+
+    is_swap = F.exists(F.sequence(F.lit(1), F.length(left)), swapped)
+    return one_edit_apart(left, right) | ((F.levenshtein(left, right, 2) == 2) & is_swap)

@@ -10,42 +10,63 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
 from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.functions.frames import literal_rows, stack, union_all
-from quaymark.functions.rows import all_present
-from quaymark.functions.text import folded, one_edit_apart
-from quaymark.operators.skew import lookup, measured
-from quaymark.operators.spelling import one_edit_pairs
+from quaymark.functions.frames import literal_rows, stack
+from quaymark.functions.rows import all_of
+from quaymark.functions.text import folded, one_typo_apart
+from quaymark.learning.record_groups import GROUP, candidate_pairs, memberships, shared_groups
+from quaymark.operators.skew import lookup
 from quaymark.sources.scratch import materialize
 
 Pattern = tuple[str, ...]
 
 UNKNOWN = "unknown"
+NAME_LEVELS = ("same", "close", "different", UNKNOWN)
+LINK_LEVELS = ("several", "one", "none", UNKNOWN)
 KNOWN_LEVELS = 3
 FITTING_STEPS = 100
 
 
-def match_records(
-    people: DataFrame, key: str, name_parts: Sequence[str], links: DataFrame, linked: str
-) -> DataFrame:
-    """Score likely duplicates among `people`, given the `linked` items that `links` gives each key.
+@dataclass(frozen=True)
+class Matches:
+    """Scored `pairs`, and the `groups` and `patterns` from which all other pairs follow.
 
-    Returns one row per pair `id_a` < `id_b`: both names, the agreement in each name part,
+    `pairs` has a row per `id_a` < `id_b`: both names, the agreement in each name part,
     `shared_links`, `match_probability` and `match_rank`, where equally likely pairs share a rank.
+    Keys with the very same name are all listed under it as `name_group`, each beside the first of
+    them; two keys that share several names have a row for each.
+
+    `groups` lists the `id` of every member of each group: a `field`, its `value`, and an `item` or
+    null. Any two members agree in that value and share that item. `patterns` gives the probability
+    and rank of every combination of agreements.
     """
+
+    pairs: DataFrame
+    groups: DataFrame
+    patterns: DataFrame
+
+
+def match_records(
+    people: DataFrame, key: str, name_parts: Sequence[str], links: DataFrame, linked: str
+) -> Matches:
+    """Score likely duplicates among `people`, given the `linked` items that `links` gives a key."""
     parts = [F.nullif(folded(part), F.lit("")).alias(part) for part in name_parts]
     records = materialize(
         people.select(F.col(key).alias("id"), *parts).dropna(subset="id").distinct()
     )
     links = materialize(links.select(key, linked).toDF("id", "item").dropna().distinct())
     record_count = records.count()
+    members = materialize(memberships(records, name_parts, links, record_count))
+    shared = materialize(shared_groups(members))
 
     drawn = {
-        "candidate": _candidate_pairs(records, name_parts, links),
+        "candidate": candidate_pairs(members, shared, name_parts),
         "random": _random_pairs(records, record_count),
     }
     pairs = stack(drawn, "drawn").where("a.id <> b.id")
@@ -53,27 +74,40 @@ def match_records(
     compared = materialize(_compare(materialize(pairs.distinct()), name_parts, links))
 
     levels = [*(f"{part}_agreement" for part in name_parts), "link_agreement"]
-    scores = _score_patterns(compared, levels, record_count * (record_count - 1) // 2)
-    # A key may have several names; the pair of names that fits best speaks for the two keys.
-    details = ["name_a", "name_b", *levels[:-1], "shared_links", "match_probability", "match_rank"]
+    patterns = _score_patterns(compared, levels, record_count * (record_count - 1) // 2)
+    scored = compared.where(F.col("drawn") == "candidate").join(F.broadcast(patterns), levels)
+    groups = shared.select(*GROUP, "record.id").distinct()
+    return Matches(_best_per_pair(scored, levels[:-1]), groups, patterns)
+
+
+def _best_per_pair(scored: DataFrame, agreements: Sequence[str]) -> DataFrame:
+    """A key may have several names. Those that two keys share speak for them, or else the best."""
+    name_group = F.when(all_of(F.col(level) == "same" for level in agreements), F.col("name_a"))
+    details = ["name_a", "name_b", *agreements, "shared_links", "match_probability", "match_rank"]
+    shared_names = F.count("name_group").over(Window.partitionBy("id_a", "id_b"))
     return (
-        compared.where(F.col("drawn") == "candidate")
-        .join(F.broadcast(scores), levels)
-        .groupBy("id_a", "id_b")
+        scored.groupBy("id_a", "id_b", name_group.alias("name_group"))
         .agg(F.min_by(F.struct(*details), F.struct("match_rank", "name_a", "name_b")).alias("best"))
-        .select("id_a", "id_b", "best.*")
+        .withColumn("shared_names", shared_names)
+        .where("name_group IS NOT NULL OR shared_names = 0")
+        .select("id_a", "id_b", "best.*", "name_group")
     )
 
 
 def _score_patterns(compared: DataFrame, levels: Sequence[str], possible_pairs: int) -> DataFrame:
-    """One row per pattern of agreement among the candidates, with its probability and rank."""
+    """One row per possible pattern of agreement, with its probability and rank."""
     patterns: dict[str, Counter[Pattern]] = defaultdict(Counter)
     for drawn, *pattern, count in compared.groupBy("drawn", *levels).count().collect():
         patterns[drawn][tuple(pattern)] = count
-    chances = _fit_patterns(patterns["candidate"], patterns["random"], possible_pairs)
-
-    ranking = sorted(set(chances.values()), reverse=True)
-    rows = [(*pattern, chance, ranking.index(chance) + 1) for pattern, chance in chances.items()]
+    possible = product(*[NAME_LEVELS] * (len(levels) - 1), LINK_LEVELS)
+    candidates = Counter({pattern: patterns["candidate"][pattern] for pattern in possible})
+    chances = _fit_patterns(candidates, patterns["random"], possible_pairs)
+
+    seen = {chances[pattern] for pattern in patterns["candidate"]}
+    rows = [
+        (*pattern, chance, 1 + sum(other > chance for other in seen))
+        for pattern, chance in chances.items()
+    ]
     fields = [*map("{} string".format, levels), "match_probability double", "match_rank int"]
     return literal_rows(compared.sparkSession, rows, ", ".join(fields))
 
@@ -115,45 +149,6 @@ def _known(pattern: Pattern) -> list[tuple[int, str]]:
     return [(field, level) for field, level in enumerate(pattern) if level != UNKNOWN]
 
 
-def _candidate_pairs(records: DataFrame, name_parts: Sequence[str], links: DataFrame) -> DataFrame:
-    """Records with the same name, names one typing error apart, or a name part and item in common.
-
-    Records that are alike are each paired with the first of them instead of with one another; the
-    other pairs of the group follow from those.
-    """
-    entries = records.withColumn("b", F.struct(*records.columns))
-    named = entries.where(all_present(name_parts)).withColumn("name", F.concat_ws(" ", *name_parts))
-    firsts = materialize(named.groupBy("name").agg(F.min("b").alias("a")))
-    namesakes = lookup(named, firsts, ["name"], "inner")
-
-    mistyped = one_edit_pairs(firsts, "name")
-    for side in "ab":
-        mistyped = mistyped.join(firsts.toDF(f"text_{side}", side), f"text_{side}")
-    found = [namesakes, mistyped, _colleagues(entries, name_parts, links)]
-    return union_all(pairs.select("a", "b") for pairs in found)
-
-
-def _colleagues(entries: DataFrame, name_parts: Sequence[str], links: DataFrame) -> DataFrame:
-    """Keys that share an item and a name part.
-
-    Items belong to a key and not to one of its names, so each key enters under a single name.
-    """
-    keys = materialize(entries.groupBy("id").agg(F.max("b").alias("record")))
-    parts = F.posexplode(F.array(*[f"record.{part}" for part in name_parts]))
-    block = ["item", "part_no", "part"]
-    members = (
-        lookup(links, keys, ["id"], "inner")
-        .select("item", F.col("id").alias("id_b"), parts.alias("part_no", "part"))
-        .dropna()
-    )
-    sizes = members.groupBy(*block).agg(F.min("id_b").alias("id_a"), F.count("*").alias("size"))
-    pairs = lookup(members, measured(sizes.where("size > 1")), block, "inner")
-    pairs = materialize(pairs.select("id_a", "id_b").distinct())
-    for side in "ab":
-        pairs = lookup(pairs, keys.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
-    return pairs
-
-
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
     """About one pair for every three records, drawn by hash and so the same in every run."""
     record = F.struct(*records.columns)
@@ -190,7 +185,7 @@ def _agreement(one: Column, other: Column) -> Column:
     return (
         F.when(one.isNull() | other.isNull(), UNKNOWN)
         .when(one == other, "same")
-        .when(one_edit_apart(one, other), "close")
+        .when(one_typo_apart(one, other), "close")
         .otherwise("different")
     )
 
@@ -204,14 +199,17 @@ def _shared_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
     sizes = links.groupBy("id").count()
     keys = pairs.select("id_a", "id_b").distinct()
     for side in "ab":
-        keys = lookup(keys, sizes.toDF(f"id_{side}", f"size_{side}"), [f"id_{side}"], "inner")
+        own = sizes.toDF(f"id_{side}", f"size_{side}")
+        keys = lookup(keys, own, [f"id_{side}"], "inner", keys_from=pairs)
     a_is_smaller = F.col("size_a") <= F.col("size_b")
     smaller = F.when(a_is_smaller, F.col("id_a")).otherwise(F.col("id_b"))
     larger = F.when(a_is_smaller, F.col("id_b")).otherwise(F.col("id_a"))
     wanted = materialize(keys.select("id_a", "id_b", smaller.alias("id"), larger.alias("other")))
     held = links.select(F.col("id").alias("other"), "item", F.lit(True).alias("held"))
+    # The first of a common name is hot in `wanted`, and a placeholder is hot in `links`.
+    needed = lookup(links, wanted.select("id").distinct(), ["id"], "left_semi")
     return (
-        lookup(lookup(links, wanted, ["id"], "inner"), held, ["other", "item"])
+        lookup(materialize(lookup(wanted, needed, ["id"], "inner")), held, ["other", "item"])
         .groupBy("id_a", "id_b")
         .agg(F.count("held").alias("shared_links"))
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymark.functions.frames import union_all
+from quaymark.functions.rows import total
 from quaymark.functions.text import words
 from quaymark.operators.skew import lookup
 from quaymark.sources.scratch import materialize
@@ -19,9 +21,10 @@ SMOOTHING = 0.5
 def suggest_labels(examples: DataFrame, texts: DataFrame) -> DataFrame:
     """Learn from `examples` (text, label) and label `texts` (id, text), one row per id.
 
-    Replaces `text` by `label` and `confidence`. The labels that share a word with a text compete
-    for it, and the confidence is the winner's share of their likelihood. A text without a known
-    word gets the commonest label and its share of the examples. Without examples both are null.
+    Replaces `text` by `label` and `confidence`. All labels compete for every text, and the
+    confidence is the winner's posterior probability. Words that no example has are passed over, so
+    a text without a known word gets the commonest label and its share of the examples. Without
+    examples both are null.
     """
     examples = materialize(examples.select("label", _distinct_words()))
     labels = examples.groupBy("label").agg(
@@ -30,41 +33,35 @@ def suggest_labels(examples: DataFrame, texts: DataFrame) -> DataFrame:
     counts = materialize(
         examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     )
-    vocabulary = counts.select("word").distinct().count()
-    fallback = labels.agg(
-        F.min_by("label", F.struct(-F.col("examples"), "label")).alias("label"),
-        (F.max("examples") / F.sum("examples")).alias("share"),
-    ).first()
+    vocabulary = counts.select("word").distinct()
+    # Every text meets every label through the empty word, and its known words through no label.
+    meetings = [counts, labels.select("label", F.lit("").alias("word")), vocabulary]
 
     # Every word is first taken as unseen with the label, and `evidence` corrects for the seen ones.
-    mentions = texts.select("id", _distinct_words()).select(
-        "id", F.size("words").alias("length"), F.explode("words").alias("word")
-    )
+    mentions = texts.select("id", F.explode(F.array_append(_distinct_words(), "")).alias("word"))
+    per_text = Window.partitionBy("id")
     evidence = (
-        lookup(mentions, counts, ["word"], "inner")
-        .groupBy("id", "length", "label")
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+        lookup(mentions, union_all(meetings), ["word"], "inner")
+        .groupBy("id", "label")
+        .agg(
+            total(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"),
+            F.count_if(F.isnull("label")).alias("known"),
+        )
+        .withColumn("known", F.sum("known").over(per_text))
     )
-    unseen_word = F.log(SMOOTHING / (F.col("label_words") + SMOOTHING * vocabulary))
-    score = F.log("examples") + F.col("length") * unseen_word + F.col("evidence")
+    all_words = F.col("label_words") + SMOOTHING * max(vocabulary.count(), 1)
+    score = F.log("examples") + F.col("known") * F.log(SMOOTHING / all_words) + F.col("evidence")
     scored = lookup(evidence, labels, ["label"], "inner").withColumn("score", score)
 
-    relative = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("id")))
     winners = (
-        scored.withColumn("likelihood", relative)
+        scored.withColumn("likelihood", F.exp(F.col("score") - F.max("score").over(per_text)))
         .groupBy("id")
         .agg(
             F.max_by("label", F.struct("score", "label")).alias("label"),
             (1 / F.sum("likelihood")).alias("confidence"),
         )
     )
-    commonest = F.lit(fallback.label).cast(labels.schema["label"].dataType)
-    return (
-        texts.drop("text")
-        .join(winners, "id", "left")
-        .withColumn("label", F.coalesce("label", commonest))
-        .withColumn("confidence", F.coalesce("confidence", F.lit(fallback.share)))
-    )
+    return texts.drop("text").join(winners, "id", "left")
 
 
 def _distinct_words() -> Column:

@@ -11,8 +11,9 @@ from quaymark.learning.record_matching import match_records
 from quaymark.learning.text_labels import suggest_labels
 from quaymark.operators.increments import pending_rows
 from quaymark.operators.skew import lookup
-from quaymark.rental.project import open_tables
+from quaymark.rental.project import open_tables, open_warehouse
 from quaymark.sources.scratch import materialize
+from quaymark.sources.warehouse import Warehouse
 
 FILM_NUMBERS = ["runtime_minutes", "rental_rate", "replacement_cost"]
 FILM_CODES = ["rating", "language_id"]
@@ -69,11 +70,20 @@ def suggest_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def learned_actor_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank pairs of actor keys by how likely their names and shared films make them one person."""
-    read = open_tables(spark, data_dir).read
-    names = ["first_name", "last_name"]
-    pairs = match_records(read("actor"), "actor_id", names, read("film_actor"), "film_id")
-    return pairs.withColumnsRenamed(
+def learned_actor_matching(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Rank pairs of actor keys by how likely their names and shared films make them one person.
+
+    Namesakes are listed under their `name_group`. The warehouse gets every group's members and each
+    pattern's probability, from which any other pair within a group can be scored.
+    """
+    tables, names = open_tables(spark, data_dir), ["first_name", "last_name"]
+    actors, cast = tables.read("actor"), tables.read("film_actor")
+    matches = match_records(actors, "actor_id", names, cast, "film_id")
+    warehouse = open_warehouse(tables, warehouse)
+    warehouse.table("actor_match_groups").replace(matches.groups)
+    warehouse.table("actor_match_patterns").replace(matches.patterns)
+    return matches.pairs.withColumnsRenamed(
         {"id_a": "actor_id_a", "id_b": "actor_id_b", "shared_links": "shared_films"}
     )

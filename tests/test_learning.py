@@ -11,6 +11,7 @@ import pytest
 from quaymark.learning.column_rules import ColumnRules
 from quaymark.learning.outliers import JointSpread
 from quaymark.learning.record_matching import match_records
+from quaymark.learning.text_labels import suggest_labels
 from quaymark.rental.predictions import jobs
 from quaymark.rental.project import open_tables
 from tests import awkward_tables
@@ -142,7 +143,7 @@ def test_planted_duplicates_are_matched_and_namesakes_rank_lower(spark):
         ["first", "last"],
         frame(spark, "id bigint, film bigint", [(key, f) for key in roles for f in roles[key]]),
         "film",
-    ).collect()
+    ).pairs.collect()
     ranks = {(pair.id_a, pair.id_b): pair.match_rank for pair in pairs}
     planted, namesakes = (
         {(key, key + 2000) for key in keys} for keys in (range(80), range(80, 90))
@@ -153,6 +154,52 @@ def test_planted_duplicates_are_matched_and_namesakes_rank_lower(spark):
     assert max(map(ranks.get, planted)) < min(map(ranks.get, namesakes))
 
 
-def test_actor_pairs_are_ordered_and_scored(spark, any_dir):
+def matches_of(spark, people, roles):
+    people = frame(spark, "id bigint, first string, last string", people)
+    roles = frame(spark, "id bigint, film bigint", roles)
+    return match_records(people, "id", ["first", "last"], roles, "film")
+
+
+def test_close_names_in_a_film_are_paired_with_each_other(spark):
+    people = [(1, "Bob", "aaaa"), (2, "Bob", "smithson"), (3, "Bob", "smtihson")]
+    people += [(4, "Ann", "Lee"), (5, "Ann", "Lee"), (6, "Ann", "Lee")]
+    people += [(7, "Al", "Ray"), (7, "Zed", "Zed"), (8, "Al", "Fox"), (8, "Zoe", "Zoe")]
+    matches = matches_of(spark, people, [(1, 9), (2, 9), (3, 9), (5, 8), (6, 8), (7, 7), (8, 7)])
+    evidence = {row[:2]: (row.last_agreement, row.shared_links) for row in matches.pairs.collect()}
+    assert evidence[2, 3] == ("close", 1)
+    assert evidence[5, 6] == ("same", 1) and evidence[4, 5] == ("same", 0)
+    assert evidence[7, 8] == ("different", 1)
+    assert bag(matches.groups.where("value = 'bob' AND item = 9").select("id")) == bag([1, 2, 3])
+    assert matches.patterns.count() == 64
+
+
+def test_a_common_name_and_a_placeholder_key_give_few_pairs(spark, as_if_large):
+    # Made-up names.
+    people = [(key, "Jo", "Doe" if key % 3 == 0 else f"n{key}n{key}") for key in range(900)]
+    people += [(-1, "Jo", f"p{number}p{number}") for number in range(300)]
+    roles = [(key, key // 2) for key in range(900)] + [(-1, film) for film in range(100)]
+    matches = matches_of(spark, people, roles)
+    assert matches.pairs.where("name_group = 'jo doe'").count() == 299
+    assert matches.pairs.where("id_a = -1").count() == 200
+    assert matches.pairs.count() < 1200 and matches.groups.count() < 1500
+
+
+def test_every_pair_of_namesakes_is_scored_or_shares_a_name_group(spark, any_dir):
+    namesakes, listed = defaultdict(set), defaultdict(set)
+    for key, *parts, _ in open_tables(spark, any_dir).read("actor").collect():
+        parts = [(part or "").strip(" ").lower() for part in parts]
+        if key is not None and all(parts):
+            namesakes[" ".join(parts)].add(key)
     for pair in jobs.learned_actor_matching(spark, any_dir).collect():
         assert pair.actor_id_a < pair.actor_id_b and 0 <= pair.match_probability <= 1
+        listed[pair.name_group] |= {pair.actor_id_a, pair.actor_id_b}
+    listed.pop(None, None)
+    assert listed == {name: keys for name, keys in namesakes.items() if len(keys) > 1}
+
+
+def test_labels_that_share_no_word_with_a_text_still_compete(spark):
+    examples = frame(spark, "text string, label int", [("a b", 1), ("c d", 2), ("c e", 2)])
+    texts = frame(spark, "id int, text string", [(1, "a unheard"), (2, None)])
+    first, second = 1 * 1.5 / (2 + 2.5), 2 * 0.5 / (4 + 2.5)
+    expected = [(1, 1, first / (first + second)), (2, 2, 2 / 3)]
+    assert_same_rows(suggest_labels(examples, texts).collect(), expected)
