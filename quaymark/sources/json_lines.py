@@ -1,7 +1,9 @@
 """Strict reading of JSON-lines exports.
 
 Spark's JSON reader turns numbers into text, accepts single quotes and ignores whatever follows
-the first value. Lines are parsed as variants instead, which keep every value's JSON type.
+the first value. Lines are parsed as variants instead, which keep every value's JSON type. That
+parser refuses more than 1,000 levels, numbers of more than 1,000 digits and names of more than
+50,000 characters, so such a line counts as malformed and is quarantined with its text.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     IntegralType,
     MapType,
     NumericType,
@@ -23,6 +26,7 @@ from quaymark.functions.rows import all_of
 from quaymark.functions.text import is_blank
 
 LOADED = "loaded"
+STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
 def with_objects(lines: DataFrame, text: str) -> DataFrame:
@@ -73,7 +77,7 @@ def decode_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
         name: F.try_variant_get("_object", f"$['{name}']", "variant") for name in schema.names
     }
     kinds = {f"_kind_{name}": F.schema_of_variant(name) for name in schema.names}
-    values = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+    values = {field.name: _value(field, text) for field in schema}
     outcome = (
         F.when(F.isnull(text) | is_blank(text), "blank")
         .when(F.isnull("_object"), "malformed")
@@ -90,6 +94,22 @@ def decode_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     )
 
 
+def _value(field: StructField, text: str) -> Column:
+    """A field's variant as its declared type.
+
+    The parser keeps a number with an exponent or over 38 digits only as a double, which would round
+    it twice. For a decimal field, such a line is parsed again with its numbers in quotes.
+    """
+    value = F.col(field.name).try_cast(field.dataType)
+    if not isinstance(field.dataType, DecimalType):
+        return value
+    quoted = F.try_parse_json(F.regexp_replace(text, STRING_OR_NUMBER, '"$1$2"'))
+    spelled = F.try_variant_get(quoted, f"$['{field.name}']", "string")
+    is_in_reach = F.abs(F.col(field.name).try_cast("double")).between(1e-40, 1e40)
+    was_rounded = (F.schema_of_variant(field.name) == "DOUBLE") & is_in_reach
+    return F.when(was_rounded, spelled.try_cast(field.dataType)).otherwise(value)
+
+
 def _fits(field: StructField) -> Column:
     """The field is missing or null, or has the right JSON type and survived its cast."""
     kind = F.col(f"_kind_{field.name}")

@@ -33,6 +33,9 @@ LINES = {
     '{"rate": -2.495}': ("loaded", Decimal("-2.50")),
     '{"rate": 100.5e-2}': ("loaded", Decimal("1.01")),
     '{"rate": 2.49499999999999999999999999}': ("loaded", Decimal("2.49")),
+    '{"rate": 2.494' + "9" * 40 + "}": ("loaded", Decimal("2.49")),
+    '{"name": "\\"1", "rate": -249.4' + "9" * 20 + "e-2}": ("loaded", '"1', Decimal("-2.49")),
+    '{"rate": 1e-999999999}': ("loaded", Decimal("0.00")),
     '{"rate": 3}': ("loaded", Decimal("3.00")),
 }
 
