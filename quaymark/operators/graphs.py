@@ -11,24 +11,34 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quaymark.functions.frames import union_all
 from quaymark.operators.skew import lookup, with_match_flag
 from quaymark.sources.scratch import materialize, scratch_folder
 
 CHANGED = "changed"
 
 
-def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `step` until it marks no row as `changed`."""
+def until_stable(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], settled: str | None = None
+) -> DataFrame:
+    """Apply `step` until it marks no row as `changed`.
+
+    Rows whose `settled` column is true stay where they were written; later passes never see them.
+    """
     folder = scratch_folder(state.sparkSession)
-    state = materialize(state, folder)
+    state, set_aside = materialize(state, folder), []
     while True:
+        if settled:
+            set_aside.append(state.where(settled))
+            state = state.where(~F.col(settled))
         progress = Observation()
         stepped = step(state).observe(progress, F.count_if(CHANGED).alias(CHANGED)).drop(CHANGED)
         spent, folder = folder, scratch_folder(state.sparkSession)
         state = materialize(stepped, folder)
-        spent.remove()
+        if not settled:
+            spent.remove()
         if not progress.get.get(CHANGED):
-            return state
+            return union_all([state, *set_aside])
 
 
 def follow_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
@@ -88,19 +98,25 @@ def supported_ids(links: DataFrame) -> DataFrame:
 
     `links` has `id` and `needs`, and an id may have several rows. Cycles support themselves. Runs
     of ids with a single link are skipped by doubling; only ids that still have a choice of links
-    take a pass each.
+    take a pass each. A pass carries only the open links and the sound ids that they point to.
     """
     start = links.select("id", "needs", F.isnull("needs").alias("sound")).distinct()
-    settled = until_stable(start, _advance_links)
-    return settled.where(F.col("sound") | F.isnotnull("needs")).select("id").distinct()
+    decided = until_stable(start.withColumn("settled", F.lit(False)), _advance_links, "settled")
+    return decided.where(F.col("sound") | F.isnotnull("needs")).select("id").distinct()
 
 
 def _options(links: DataFrame) -> DataFrame:
-    """Per id: whether any link is known to be sound, and the range of its undecided targets."""
-    return links.groupBy("id").agg(
-        F.bool_or("sound").alias("sound"),
-        F.min("needs").alias("first"),
-        F.max("needs").alias("last"),
+    """Per id: whether any link is sound, the range of its open targets, and whether it is one."""
+    targeted = links.select(F.col("needs").alias("id"), F.lit(True).alias("targeted")).dropna()
+    return (
+        union_all([links, targeted])
+        .groupBy("id")
+        .agg(
+            F.bool_or("sound").alias("sound"),
+            F.min("needs").alias("first"),
+            F.max("needs").alias("last"),
+            (F.count("targeted") == 0).alias("settled"),
+        )
     )
 
 
@@ -108,19 +124,23 @@ def _advance_links(links: DataFrame) -> DataFrame:
     """Decide each open link whose target is decided, and skip over targets with a single link.
 
     A decided link has null `needs`. When no link dies, all that are open lead to one another or to
-    sound ids, so they are sound too.
+    sound ids, so they are sound too. A sound id is settled once no open link points to it.
     """
-    is_open = F.col("needs").isNotNull()
-    targets = _options(links).select(
+    options = _options(links)
+    targets = options.select(
         F.col("id").alias("needs"), F.struct("sound", "first", "last").alias("target")
     )
     sound = F.col("target.sound").eqNullSafe(True)
     has_choice = F.col("target.first") < F.col("target.last")
     needs = F.when(~sound, F.when(has_choice, F.col("needs")).otherwise(F.col("target.first")))
-    advanced = lookup(links.where(is_open), targets, ["needs"]).select(
-        "id", needs.alias("needs"), sound.alias("sound"), (~sound & needs.isNull()).alias(CHANGED)
+    advanced = lookup(links.dropna(subset="needs"), targets, ["needs"]).select(
+        "id",
+        needs.alias("needs"),
+        sound.alias("sound"),
+        F.lit(False).alias("settled"),
+        (~sound & needs.isNull()).alias(CHANGED),
     )
-    return advanced.unionByName(links.where(~is_open), allowMissingColumns=True)
+    return union_all([advanced, options.where("sound").select("id", "sound", "settled")])
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

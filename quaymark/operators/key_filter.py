@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.rows import all_of, fails, single_bit
+from quaymark.operators.skew import lookup
 
 WORDS = tuple(f"word_{position}" for position in range(8))
 BITS_PER_KEY = 16
@@ -31,15 +32,15 @@ def summarize_keys(rows: DataFrame, key: str) -> DataFrame:
 def absent_keys(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
     """The keys that are certainly not in the summary, each with its number of `source_rows`.
 
-    The key must have the type that it had when it was summarised.
+    The key must have the type that it had when it was summarised. Keys are screened first, so only
+    the absent ones are counted.
     """
-    any_block = summary.select("block_count").first()
-    keys = rows.select(key).dropna().groupBy(key).agg(F.count("*").alias("source_rows"))
-    if any_block is None:
-        return keys
-    placed = keys.select("*", _block_no(key, any_block.block_count))
-    present = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
-    return placed.join(summary, "block_no", "left").where(fails(present)).select(*keys.columns)
+    keys = rows.select(key).dropna()
+    if any_block := summary.select("block_count").first():
+        placed = keys.select(key, _block_no(key, any_block.block_count))
+        present = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
+        keys = lookup(placed, summary, ["block_no"]).where(fails(present))
+    return keys.groupBy(key).agg(F.count("*").alias("source_rows"))
 
 
 def _block_no(key: str, block_count: int) -> Column:

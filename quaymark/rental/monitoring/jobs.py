@@ -27,6 +27,7 @@ from quaymark.rental.project import (
 from quaymark.sources.base import Store
 from quaymark.sources.json_lines import observed_fields
 from quaymark.sources.warehouse import Warehouse
+from quaymark.streaming.monitors import sketch_days
 
 SCHEDULE_SECONDS = 3600
 DRIFT_COLUMNS = {
@@ -85,7 +86,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_rule_check(
-    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int | None = 7
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int | None = None
 ) -> DataFrame:
     """Estimate the inventory's fault rates from a random sample instead of every row."""
     tables = open_tables(spark, data_dir)
@@ -126,10 +127,13 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_distinct_films(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Estimate how many films had stock written each day, week and so far, from stored sketches."""
+    """Estimate how many films had stock written each day, week and so far, from stored sketches.
+
+    Given the same warehouse again, it sketches only the inventory files that have arrived since.
+    """
     tables = open_tables(spark, data_dir)
     days = open_warehouse(tables, warehouse).table("daily_film_sketches")
-    days.replace(sketches.daily_sketches(tables.read("inventory"), "film_id", UPDATED_AT))
+    sketch_days(tables.stream("inventory"), days, "film_id", UPDATED_AT)
     counts = sketches.running_distinct(days.read()).drop("column_name")
     return counts.toDF("write_day", "row_count", "day_films", "week_films", "total_films")
 

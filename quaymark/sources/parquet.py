@@ -12,6 +12,7 @@ from quaymark.sources.files import Location
 
 # By default a stream silently skips files that are dated a week before the newest it has seen.
 ANY_AGE = "36500d"
+MAX_BATCH_BYTES = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -37,15 +38,14 @@ class ParquetTable(Table):
     def sql_name(self) -> str:
         return f"parquet.`{Location(self.spark, self.path).uri}`"
 
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The table's files as they arrive; `max_batch_bytes` divides a backlog into batches."""
         if not self.schema:
             raise ValueError(f"declare a schema for {self.name} to read it as a stream")
         if not Location(self.spark, self.folder).exists():
             raise FileNotFoundError(f"no folder {self.folder} to watch for {self.name}")
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE)
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        reader = self.spark.readStream.schema(self.schema)
+        reader = reader.options(maxFileAge=ANY_AGE, maxBytesPerTrigger=max_batch_bytes)
         # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{self.name}.parquet}}")
 

@@ -9,7 +9,8 @@ from quaymark.operators.sketches import balanced_ranges
 from quaymark.rental.monitoring import jobs as monitoring
 from quaymark.rental.profiling import jobs as profiling
 from quaymark.rental.reconciliation.jobs import approx_missing_keys
-from tests.support import bag, connect
+from tests import awkward_tables
+from tests.support import bag, connect, plan_of, sample_tables
 
 
 def values(data_dir, table, expression):
@@ -83,7 +84,7 @@ def test_sampled_failure_rates(spark, any_dir):
             "film_id IS NOT NULL AND (film_id IN (SELECT film_id FROM film)) IS NOT TRUE"
         ),
     }
-    lines = monitoring.sampled_rule_check(spark, any_dir).collect()
+    lines = monitoring.sampled_rule_check(spark, any_dir, seed=7).collect()
     assert len(lines) == 3 and len({line.sample_rows for line in lines}) == 1
     for rule, size, sampled, failures, estimate in lines:
         flags = values(any_dir, "inventory", faults[rule])
@@ -94,6 +95,27 @@ def test_sampled_failure_rates(spark, any_dir):
             assert abs(estimate - rate) <= 5 / sampled + 5 * math.sqrt(rate * (1 - rate) / sampled)
 
 
+def test_each_sampled_check_draws_anew(spark):
+    runs = [monitoring.sampled_rule_check(spark, sample_tables("sf0.01")) for _ in range(3)]
+    assert len({frozenset(bag(run)) for run in runs}) > 1
+
+
+def test_the_key_screen_counts_only_the_keys_that_pass_it(spark, awkward_dir):
+    steps = plan_of(approx_missing_keys(spark, awkward_dir))
+    assert "Aggregate" not in steps[steps.index("Join") : steps.index("\n\n")]
+
+
+def test_a_second_sketch_run_reads_only_new_files(spark, awkward, warehouse, tmp_path):
+    dated = [row for row in awkward["inventory"] if None not in (row[1], row[-1])]
+    (folder := tmp_path / "inventory.parquet").mkdir()
+    for drop, rows in enumerate([dated[:50], dated[50:]]):
+        awkward_tables.write_table(folder / f"{drop}.parquet", "inventory", rows)
+        days = monitoring.running_distinct_films(spark, str(tmp_path), warehouse).collect()
+        # Made-up damage, which a run that read the file again would trip over.
+        (folder / f"{drop}.parquet").write_text("not a Parquet file")
+    assert sum(day.row_count for day in days) == len(dated)
+
+
 def test_missing_keys(spark, any_dir, warehouse):
     source = Counter(values(any_dir, "inventory", "inventory_id"))
     landed = values(any_dir, "raw_inventory", "inventory_id")

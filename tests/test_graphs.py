@@ -61,6 +61,19 @@ def test_support_is_withdrawn_along_long_and_branching_chains(spark, passes):
     assert len(passes) < 25
 
 
+def test_settled_links_are_not_carried_through_later_passes(spark, monkeypatch):
+    carried, advance = [], graphs._advance_links
+
+    def counted(links):
+        carried.append(links.count())
+        return advance(links)
+
+    monkeypatch.setattr(graphs, "_advance_links", counted)
+    links = [(n, None) for n in range(500)] + [(n, n + 1) for n in range(1000, 1016)]
+    assert graphs.supported_ids(frame(spark, "id bigint, needs bigint", links)).count() == 500
+    assert len(carried) > 3 and max(carried[1:]) <= 16
+
+
 def test_clusters_follow_shared_values_over_many_steps(spark, passes):
     draw = random.Random(4)
     path = draw.sample(range(1000, 1400), 400)
