@@ -7,12 +7,23 @@ import pytest
 
 from quaymark.rental.project import equivalent_sql
 from quaymark.rental.registry import all_jobs
-from tests.support import assert_matches_sql, large_table_paths, plan_of, sample_tables, setting
+from tests.support import (
+    assert_matches_sql,
+    large_table_paths,
+    plan_of,
+    sample_tables,
+    setting,
+    watching_writes,
+)
 
 JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scalable(plan):
+    assert [step for step in UNWANTED_STEPS if step in plan] == []
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark, awkward_dir, empty_dir):
     """The finished comparison of each selected job. Small jobs mostly wait, so they run together.
@@ -26,11 +37,11 @@ def comparisons(request, spark, awkward_dir, empty_dir):
 
     def compare(job):
         result = job(spark, data_dir)
-        plan = plan_of(result)
-        assert [step for step in UNWANTED_STEPS if step in plan] == []
+        assert_scalable(plan_of(result))
         assert_matches_sql(result, equivalent_sql(job), data_dir)
 
     with ExitStack() as conditions:
+        conditions.enter_context(watching_writes(assert_scalable))
         if request.param == "awkward":
             conditions.enter_context(large_table_paths(spark))
             conditions.enter_context(setting(spark, "spark.sql.session.timeZone", "US/Eastern"))
