@@ -10,10 +10,25 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from quaymark.llm.columns import array_sum, indices_where, let, or_empty
 from quaymark.llm.markup import text_lines
 
+LINES = pa.list_(
+    pa.struct(
+        {
+            "text": pa.string(),
+            "weight": pa.int32(),
+            "is_headline": pa.bool_(),
+            "box": pa.int32(),
+            "style": pa.int64(),
+        }
+    )
+)
+# Reader comments may be longer than a short article, but they do not stand under the headline.
+HEADLINE_FACTOR = 4
+
 
 def main_text(
     html: str | Column, block_lines: int = 3, surge_chars: int = 80, least_share: float = 0.25
@@ -22,65 +37,88 @@ def main_text(
 
     Character references are decoded, and white space inside a block becomes one space. A stretch
     of lines surges if some `block_lines` of them hold `surge_chars` characters, or as many as any
-    on the page. Those with less than `least_share` of the text of the largest are passed over. All
-    text from the first remaining surge to the last dive is kept, however long.
+    on the page. The fullest of those is kept whole, from its surge to its dive. An interrupted
+    article goes on in the stretches of the same box, and across boxes of the same style for as long
+    as one follows that has `least_share` of its text.
 
     A page that is null, empty or without main text gives an empty text, and broken markup is read
     as far as it goes. The result depends on the page alone, so no other row or column matters.
     """
 
     def between_surge_and_dive(lines: Column) -> Column:
-        stretches = let(lines["weight"], lambda weights: _stretches(weights, block_lines))
-        surges = let(stretches, lambda found: _leading(found, "peak", 1.0, surge_chars))
-        kept = let(surges, lambda found: _leading(found, "chars", least_share))
-        return let(kept, lambda found: _text_across(lines, found))
+        stretches = _stretches(lines, block_lines)
+        kept = let(stretches, lambda found: _article(found, surge_chars, least_share))
+        numbers = F.flatten(F.transform(kept, lambda each: F.sequence(each["first"], each["last"])))
+        blocks = F.transform(numbers, lambda line: lines[line]["text"])
+        return F.array_join(F.array_remove(blocks, ""), "\n\n")
 
     return let(_strip_markup(html), between_surge_and_dive)
 
 
 def _strip_markup(html: str | Column) -> Column:
-    @F.arrow_udf("array<struct<text: string, weight: int>>")
+    @F.arrow_udf(from_arrow_type(LINES))
     def strip(pages: pa.Array) -> pa.Array:
-        line = pa.struct({"text": pa.string(), "weight": pa.int32()})
-        return pa.array([text_lines(page.as_py()) for page in pages], pa.list_(line))
+        return pa.array([text_lines(page.as_py()) for page in pages], LINES)
 
     return strip(F.make_valid_utf8(or_empty(html)))
 
 
-def _stretches(weights: Column, block_lines: int) -> Column:
-    """The stretches in which the distribution is above zero: first, last, chars and peak."""
+def _stretches(lines: Column, block_lines: int) -> Column:
+    """The stretches of lines from each rise of the distribution to its next dive to zero."""
 
     def block_ending_at(line: Column) -> Column:
-        return sum(F.coalesce(F.get(weights, line - back), F.lit(0)) for back in range(block_lines))
+        weights = [F.get(lines, line - back)["weight"] for back in range(block_lines)]
+        return sum(F.coalesce(weight, F.lit(0)) for weight in weights)
 
     def split(blocks: Column) -> Column:
         def has_text(line: Column) -> Column:
             return F.coalesce(F.get(blocks, line), F.lit(0)) > 0
 
         def stretch(rise: Column, dive: Column) -> Column:
-            lines = F.sequence(rise, dive - block_lines)
-            return F.struct(
-                rise.alias("first"),
-                (dive - block_lines).alias("last"),
-                array_sum(F.transform(lines, lambda line: weights[line])).alias("chars"),
-                F.array_max(F.transform(lines, lambda line: blocks[line])).alias("peak"),
-            )
+            return _summary(lines, blocks, rise, dive - block_lines)
 
         rises = indices_where(blocks, lambda line: has_text(line) & ~has_text(line - 1))
         dives = indices_where(blocks, lambda line: has_text(line - 1) & ~has_text(line))
         return F.zip_with(rises, dives, stretch)
 
-    every_line = F.sequence(F.lit(0), F.size(weights) + block_lines)
+    every_line = F.sequence(F.lit(0), F.size(lines) + block_lines)
     return let(F.transform(every_line, block_ending_at), split)
 
 
-def _leading(stretches: Column, measure: str, share: float, enough: int | None = None) -> Column:
-    """The stretches whose `measure` is `enough`, or at least a `share` of the greatest."""
-    needed = F.least(F.array_max(stretches[measure]) * share, F.lit(enough))
-    return let(needed, lambda least: F.filter(stretches, lambda each: each[measure] >= least))
+def _summary(lines: Column, blocks: Column, first: Column, last: Column) -> Column:
+    """A stretch's ends, its characters, its fullest block, and its `heaviest` line."""
+    numbers = F.sequence(first, last)
+    own = F.transform(numbers, lambda line: lines[line].dropFields("text"))
+    return F.struct(
+        first.alias("first"),
+        last.alias("last"),
+        array_sum(own["weight"]).alias("chars"),
+        F.array_max(F.transform(numbers, lambda line: blocks[line])).alias("peak"),
+        F.array_max(own["is_headline"]).alias("has_headline"),
+        F.array_max(own).alias("heaviest"),
+    )
+
+
+def _article(stretches: Column, surge_chars: int, least_share: float) -> Column:
+    """The stretches that make up the article."""
+
+    def ranked(stretch: Column) -> Column:
+        merit = stretch["chars"] * F.when(stretch["has_headline"], HEADLINE_FACTOR).otherwise(1)
+        surge = F.least(stretch["peak"], F.lit(surge_chars))
+        return F.struct(surge, merit, -stretch["first"], stretch.alias("stretch"))
+
+    def around(main: Column) -> Column:
+        def shares(stretch: Column, field: str) -> Column:
+            return stretch["heaviest"][field] == main["heaviest"][field]
+
+        def continues(stretch: Column) -> Column:
+            return shares(stretch, "box") | (stretch["chars"] >= main["chars"] * least_share)
+
+        def up_to(starts: Column) -> Column:
+            ends = F.element_at(starts, 1), F.element_at(starts, -1)
+            return F.filter(alike, lambda stretch: stretch["first"].between(*ends))
 
+        alike = F.filter(stretches, lambda stretch: shares(stretch, "style"))
+        return let(F.filter(alike, continues)["first"], up_to)
 
-def _text_across(lines: Column, stretches: Column) -> Column:
-    first, last = F.get(stretches, 0)["first"], F.try_element_at(stretches, F.lit(-1))["last"]
-    blocks = F.filter(lines["text"], lambda text, line: line.between(first, last) & (text != ""))
-    return F.array_join(blocks, "\n\n")
+    return let(F.array_max(F.transform(stretches, ranked))["stretch"], around)

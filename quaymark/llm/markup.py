@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-CONTAINERS = frozenset(
-    "article aside body center details div dl fieldset figure footer form header main nav ol "
-    "section table ul".split()
+BOXES = frozenset("article div main section".split())
+CONTAINERS = BOXES | frozenset(
+    "aside body center details dl fieldset figure footer form header nav ol table ul".split()
 )
 BLOCKS = CONTAINERS | frozenset(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th "
@@ -31,6 +32,7 @@ FURNITURE_WORDS = frozenset(
 )
 # Names such as has-sidebar or tag-cookies describe the content instead of replacing it.
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+NAME_WORD = re.compile(r"(?:(?<![^\W_])|(?<=[a-z])(?=[A-Z]))(?:[A-Z]?[a-z]++|[A-Z]++)(?!\d+[a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -39,42 +41,52 @@ BLANK_LINES_AROUND_ARTICLE = 10
 
 
 class Line(NamedTuple):
-    """A block's text and its weight: the characters that speak for its being main text."""
+    """A block's text and its weight: the characters that speak for its being main text.
 
-    text: str
-    weight: int
+    `box` numbers the box around it, and `style` stands for the tags and names of all boxes around.
+    """
+
+    text: str = ""
+    weight: int = 0
+    is_headline: bool = False
+    box: int = 0
+    style: int = 0
 
 
 class _Element(NamedTuple):
-    tag: str
-    is_furniture: bool
-    scope: int
-    block: str
+    tag: str = ""
+    is_furniture: bool = False
+    scope: int = PAGE
+    block: str = ""
+    box: int = 0
+    style: int = 0
 
 
 def text_lines(html: str) -> list[Line]:
     """One line per block of text, and a blank one for each container tag outside an article.
 
-    Furniture leaves no text. Link text has no weight outside an article, and where the page marks
-    its article or main part, nothing outside that has any.
+    A box of another style than the one before adds a second blank line. Furniture leaves no text.
+    Link text has no weight outside an article, and where the page marks its article or main part,
+    nothing outside that has any.
     """
     stripper = _Stripper()
     stripper.feed(OVERLONG_REFERENCE.sub("�", html))
     stripper.close()
     stripper.end_line()
     innermost = max((scope for line, scope in stripper.lines if line.weight), default=PAGE)
-    return [line if scope == innermost else Line(line.text, 0) for line, scope in stripper.lines]
+    return [line if scope == innermost else Line() for line, scope in stripper.lines]
 
 
 class _Stripper(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[tuple[Line, int]] = []
-        self._open = [_Element("", False, PAGE, "")]
+        self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
         self._after_break = False
+        self._closed_style = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         block = self._open[-1].block
@@ -83,9 +95,13 @@ class _Stripper(HTMLParser):
         parent = self._open[-1]
         if not parent.is_furniture:
             self._pass_tag(tag, parent)
-        if tag not in VOID:
-            self._open.append(_element(tag, dict(attrs), parent))
-            self._open_tags[tag] += 1
+        if tag in VOID:
+            return
+        element = _element(tag, dict(attrs), parent, len(self.lines))
+        if tag in BOXES and element.style != self._closed_style and not parent.is_furniture:
+            self._pass_tag(tag, parent)
+        self._open.append(element)
+        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
@@ -93,6 +109,7 @@ class _Stripper(HTMLParser):
             if not (parent.is_furniture and closed.is_furniture):
                 self._pass_tag(closed.tag, parent)
             self._open_tags[self._open.pop().tag] -= 1
+            self._closed_style = closed.style
             if closed.tag == tag:
                 break
 
@@ -110,8 +127,9 @@ class _Stripper(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            weight = max(len(text) - self._link_chars, 0)
-            self.lines.append((Line(text, weight), self._open[-1].scope))
+            inside, weight = self._open[-1], max(len(text) - self._link_chars, 0)
+            line = Line(text, weight, inside.block == "h1", inside.box, inside.style)
+            self.lines.append((line, inside.scope))
         self._texts, self._link_chars, self._after_break = [], 0, False
 
     def _pass_tag(self, tag: str, parent: _Element) -> None:
@@ -123,22 +141,27 @@ class _Stripper(HTMLParser):
             self._after_break = True
         if tag in CONTAINERS and parent.scope != ARTICLE:
             blanks = BLANK_LINES_AROUND_ARTICLE if tag == "article" else 1
-            self.lines += [(Line("", 0), PAGE)] * blanks
+            self.lines += [(Line(), PAGE)] * blanks
 
 
-def _element(tag: str, attrs: dict[str, str | None], parent: _Element) -> _Element:
-    block = tag if tag in BLOCKS else parent.block
-    if tag in ("html", "body"):
-        return _Element(tag, False, parent.scope, block)
+def _element(tag: str, attrs: dict[str, str | None], parent: _Element, line_no: int) -> _Element:
+    element = parent._replace(tag=tag, block=tag if tag in BLOCKS else parent.block)
+    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+    if tag in BOXES:
+        style = zlib.crc32(re.sub(r"\d", "", f"{tag} {names}").encode(), parent.style)
+        element = element._replace(box=line_no, style=style)
     if tag == "main" or attrs.get("role") == "main":
-        return _Element(tag, False, max(parent.scope, MAIN), block)
-    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower()
+        return element._replace(is_furniture=False, scope=max(parent.scope, MAIN))
+    if parent.is_furniture or tag in ("html", "body"):
+        return element
+
+    words = set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", names))))
     is_furniture = (
-        parent.is_furniture
-        or tag in FURNITURE_TAGS
-        or (parent.scope == PAGE and (tag == "header" or "header" in names.split()))
-        or not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", DESCRIPTIVE_NAME.sub("", names)))
+        tag in FURNITURE_TAGS
+        or (parent.scope == PAGE and "header" in (tag, *names.split()))
+        or not FURNITURE_WORDS.isdisjoint(words)
         or "hidden" in attrs
         or bool(HIDING_STYLE.search(attrs.get("style") or ""))
     )
-    return _Element(tag, is_furniture, ARTICLE if tag == "article" else parent.scope, block)
+    scope = ARTICLE if tag == "article" else parent.scope
+    return element._replace(is_furniture=is_furniture, scope=scope)

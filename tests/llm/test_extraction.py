@@ -40,6 +40,18 @@ def test_the_distribution_alone_finds_an_unmarked_article(spark):
     assert extracted(spark, page) == [STORY_TEXT]
 
 
+def test_boxes_with_meaningless_names_are_told_apart(spark):
+    comments = "".join(f'<div class="r"><b>Jo</b><p>{prose(n, 40)}</div>' for n in range(6))
+    boxes = {
+        "k": prose(5, 30),
+        "css-1ad9x": f"{STORY}<ul>{LINKS}</ul><p>Postscript.",
+        "m": comments,
+        "p": prose(6, 30),
+    }
+    page = "".join(f'<div class="{name}">{content}</div>' for name, content in boxes.items())
+    assert extracted(spark, page) == [f"{STORY_TEXT}\n\nPostscript."]
+
+
 def test_an_article_continues_across_an_interruption(spark):
     advert = '<div class="ad-slot"><div>Buy now</div></div>'
     page = f"<div><p>{FIRST}</div>{advert}<div>Short.</div>{advert}<div><p>{SECOND}</div>"
@@ -50,7 +62,7 @@ def test_furniture_goes_however_much_text_it_has(spark):
     filler = prose(4, 400)
     furniture = (
         f"<nav>{filler}</nav><aside>{filler}</aside><form><p>{filler}<input></form>"
-        f'<div id="cookie-notice">{filler}</div><script>var t = "</p>{filler}";</script>'
+        f'<div id="cookieBar2">{filler}</div><script>var t = "</p>{filler}";</script>'
         f'<style>p {{}}</style><!-- {filler} --><p style="display: none">{filler}</p>'
         f'<section class="comments"><article>{filler}</article></section><footer>{filler}</footer>'
     )
