@@ -9,8 +9,7 @@ values for all coordinates are then one contiguous slice of that permutation. Se
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -58,6 +57,10 @@ class CirculantMinHash:
         band_misses = max(1 - threshold**rows, miss_chance)
         return cls(width, math.ceil(math.log(miss_chance, band_misses)), rows)
 
+    def __reduce__(self) -> tuple:
+        """Tasks draw the permutations from the seed instead of being sent them."""
+        return type(self), astuple(self)
+
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """For each shift, the least value that the shifted permutation gives any shingle."""
         scatter, shifted = self._permutations
@@ -88,10 +91,9 @@ class CirculantMinHash:
         """A text's whole set of shingle hashes."""
 
         @F.arrow_udf("array<bigint>")
-        def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                hashes = [shingle_hashes(data.as_py(), self.width) for data in texts]
-                yield pa.array(hashes, pa.list_(pa.int64()))
+        def sets(texts: pa.Array) -> pa.Array:
+            hashes = [shingle_hashes(data.as_py(), self.width) for data in texts]
+            return pa.array(hashes, pa.list_(pa.int64()))
 
         return sets(or_empty(text).cast("binary"))
 

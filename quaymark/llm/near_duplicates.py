@@ -55,7 +55,7 @@ def group_near_duplicates(
     nodes = materialize(
         sketches.where(takes_part)
         .groupBy("digest", "size", "buckets")
-        .agg(F.min("id").alias("least_id"), F.min("row_hash").alias("row_hash"))
+        .agg(F.min("id").alias("least_id"), F.min_by("row_hash", "id").alias("row_hash"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     roots = _linked_nodes(nodes, texts, minhash, Fraction(threshold).limit_denominator(10**6))
@@ -109,12 +109,11 @@ def _candidate_sets(
     """The `shingles` of each node that shares a bucket, and whether one of those is `crowded`."""
     is_crowded = (F.max("members") > SMALL_BUCKET).alias("crowded")
     wanted = members.groupBy("node").agg(is_crowded).join(nodes, "node")
-    wanted = materialize(wanted.select("node", "crowded", "size", "row_hash"))
+    wanted = materialize(wanted.drop("digest", "buckets").withColumnRenamed("least_id", "id"))
     chosen = filter_by_keys(texts, F.col("row_hash"), wanted.select("row_hash"), "left_semi")
     return (
-        chosen.select("row_hash", "text")
-        .dropDuplicates(["row_hash"])
-        .join(wanted, "row_hash")
+        chosen.dropDuplicates(["id", "row_hash"])
+        .join(wanted, ["id", "row_hash"])
         .select("node", "crowded", "size", minhash.shingles("text").alias("shingles"))
     )
 
