@@ -64,20 +64,26 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in order within each key. Rows that tie must be equal, and may be merged into one."""
+    """Rows in order within each key. Rows that tie must be equal."""
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """One sequence per key, or a single one if there are no keys. Only hot keys are chunked."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_ties: bool = False
+    ) -> Sequences:
+        """One sequence per key, or a single one if there are no keys. Only hot keys are chunked.
+
+        Rows that tie may be merged into one, unless `keep_ties`; they then share a chunk.
+        """
         if not keys:
             return cls(_chunked(rows.withColumn(WHOLE, F.lit(0)), order), (WHOLE,), tuple(order))
         if hot := hot_key_hashes(rows, keys):
             is_hot = F.xxhash64(*keys).isin(hot)
-            chunks = _chunked(rows.where(is_hot).distinct(), [*keys, *order])
+            long = rows.where(is_hot)
+            chunks = _chunked(long if keep_ties else long.distinct(), [*keys, *order])
             rows = rows.where(~is_hot).unionByName(chunks, allowMissingColumns=True)
         return cls(rows, tuple(keys), tuple(order))
 
