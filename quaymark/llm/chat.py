@@ -136,10 +136,12 @@ def format_conversations(
         "turn",
         role.alias("role"),
         _turn_pieces(role, parts, flattener).alias("pieces"),
-        F.monotonically_increasing_id().alias("repeat"),
+        F.spark_partition_id().alias("task"),
     )
-    order = ["unnumbered", "turn", "role", "pieces", "repeat"]
-    ranked = Sequences.of(flat, ["conv_id"], order).scan(rank=sum_before(F.lit(1))).rows
+    # The task number lets even the copies of one row be divided among chunks.
+    order = ["unnumbered", "turn", "role", "pieces", "task"]
+    conversations = Sequences.of(flat, ["conv_id"], order, keep_ties=True)
+    ranked = conversations.scan(rank=sum_before(F.lit(1))).rows
     pieces = ranked.select(
         "conv_id",
         F.floor(F.col("rank") / turns_per_segment).alias("segment"),

@@ -36,3 +36,14 @@ def indices_where(values: Column, holds: Callable[[Column], Column]) -> Column:
 def array_sum(values: Column) -> Column:
     """The sum of an array of whole numbers; 0 if it is empty."""
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+
+
+def running_sums(values: Column) -> Column:
+    """The sum up to and including each element, in passes that each double the reach."""
+
+    def widened(sums: Column, doublings: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), doublings)
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
+
+    passes = F.log2(F.size(values) + 1).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), passes), values, widened)

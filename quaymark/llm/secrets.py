@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.llm.columns import let, or_empty
+from quaymark.llm.columns import let, or_empty, running_sums
 from quaymark.llm.frames import bounded_sample
 from quaymark.llm.secret_features import CANDIDATE, CONTEXT_CHARS, finding_features
 from quaymark.sources.scratch import materialize
@@ -75,23 +75,26 @@ class SecretScanner:
         `score` and `is_secret`. A null or empty text has no candidates, and a null path is empty.
         A repeated row gives its findings again. Other columns are ignored.
         """
-        where = or_empty(path or F.lit(None))
-        cut = documents.select(
+
+        def located(candidates: Column) -> Column:
+            def with_start(candidate: Column, end: Column) -> Column:
+                start = end - F.length(candidate["value"])
+                return candidate.dropFields("gap").withField("start", start.cast("bigint"))
+
+            lengths = F.transform(candidates, lambda at: F.length(F.concat(at["gap"], at["value"])))
+            placed = F.zip_with(candidates, running_sums(lengths), with_start)
+            return F.filter(placed, lambda candidate: candidate["value"].isNotNull())
+
+        found = documents.select(
             F.col(key).alias("id"),
-            where.alias("path"),
-            F.monotonically_increasing_id().alias("row"),
-            _candidates(or_empty(text), keep_gaps=False).alias("candidates"),
+            or_empty(path or F.lit(None)).alias("path"),
+            F.explode(let(_candidates(or_empty(text)), located)).alias("found"),
         )
-        found = cut.select("id", "path", "row", F.posexplode("candidates")).select("*", "col.*")
-        end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row").orderBy("pos"))
-        scored = found.where(F.isnotnull("value")).select(
+        scored = found.select(
             F.col("id").alias(key),
-            (end - F.length("value")).alias("start"),
-            "value",
-            "before",
-            "after",
+            *[f"found.{field}" for field in ("start", "value", "before", "after")],
             "path",
-            self._score(F.col("col"), F.col("path")).alias("score"),
+            self._score(F.col("found"), F.col("path")).alias("score"),
         )
         return scored.withColumn("is_secret", F.col("score") >= self.least_score)
 
@@ -109,7 +112,7 @@ class SecretScanner:
             value = F.when(is_secret, REDACTED).otherwise(or_empty(candidate["value"]))
             return F.concat(candidate["gap"], value)
 
-        return F.array_join(F.transform(_candidates(text, keep_gaps=True), rewritten), "")
+        return F.array_join(F.transform(_candidates(text), rewritten), "")
 
     def _score(self, candidate: Column, path: Column) -> Column:
         value, before, after = (candidate[part] for part in ("value", "before", "after"))
@@ -117,16 +120,13 @@ class SecretScanner:
         return F.call_function("transform", F.array(features), F.expr(self.votes))[0]
 
 
-def _candidates(text: str | Column, keep_gaps: bool) -> Column:
-    """A text as records of `gap`, `value`, `before` and `after`; the last has no value.
-
-    The gap is the text since the candidate before, or only its length.
-    """
+def _candidates(text: str | Column) -> Column:
+    """A text as records of `gap`, `value`, `before` and `after`; the last is only a gap."""
 
     def records(gaps: Column, values: Column) -> Column:
         def record(gap: Column, index: Column) -> Column:
             return F.struct(
-                (gap if keep_gaps else F.length(gap)).alias("gap"),
+                gap.alias("gap"),
                 F.get(values, index).alias("value"),
                 F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
                 F.substring(F.get(gaps, index + 1), 1, CONTEXT_CHARS).alias("after"),
