@@ -79,12 +79,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, of the keys that `group_near_duplicates` keeps.
 
-    Rows that share a key stay or go together; they stay if any of them is kept.
+    A key stays if any of its rows is kept. Rows that repeat both its key and its text stay once.
     """
-    groups = group_near_duplicates(documents, threshold, width, key, text)
-    verdicts = groups.groupBy(key).agg(F.bool_or("kept").alias("kept"))
-    dropped = verdicts.where("NOT kept").select(key)
-    return filter_by_keys(documents, F.col(key), dropped, "left_anti")
+    groups = group_near_duplicates(documents, threshold, width, key, text).dropna(subset=key)
+    verdicts = groups.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize(verdicts.where("NOT kept OR rows > 1"))
+    single = filter_by_keys(documents, F.col(key), affected.select(key), "left_anti")
+    repeated = affected.where("kept").select(key)
+    if repeated.isEmpty():
+        return single
+    copies = filter_by_keys(documents, F.col(key), repeated, "left_semi")
+    return single.union(copies.dropDuplicates([key, text]))
 
 
 def _linked_nodes(

@@ -88,7 +88,8 @@ def test_one_document_of_each_group_stays_unchanged(spark, monkeypatch, broadcas
     rows = [(3, text), (1, text + " end"), (2, text), (4, None), (5, None), (None, text)]
     documents = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
     expected = documents.where("doc_id IS NULL OR doc_id NOT IN (2, 3)")
-    assert bag(drop_near_duplicates(documents)) == bag(expected)
+    repeated = documents.union(documents.where("doc_id < 3"))
+    assert bag(drop_near_duplicates(repeated)) == bag(expected)
 
 
 def test_no_documents_give_no_groups(spark):

@@ -55,7 +55,7 @@ def test_all_stages_but_the_last_keep_the_columns(tables):
 
 def test_toxic_documents_and_then_near_duplicates_go(tables):
     assert planted_keys(tables[0]) - planted_keys(tables[1]) == bag([-6])
-    assert planted_keys(tables[1]) - planted_keys(tables[2]) == bag([-4])
+    assert planted_keys(tables[1]) - planted_keys(tables[2]) == bag([-3, -4])
     assert max(bag(tables[2].where("doc_id >= 0").select("text")).values()) == 1
 
 
