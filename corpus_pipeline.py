@@ -7,6 +7,8 @@ no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from quaymark.llm.near_duplicates import drop_near_duplicates
 from quaymark.llm.pieces import Vocabulary
 from quaymark.llm.tokenizing import IDS, encode_documents
 from quaymark.operators.skew import on_all_cores
+from quaymark.session import build_session
 from quaymark.sources.scratch import materialize
 
 
@@ -26,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents that share 80% of their five-word shingles, keep the least `doc_id`.
 
-    Rows that repeat a `doc_id` stay or go together, and those without one, or without words, stay.
+    A repeated row stays once. Documents without a `doc_id`, or without words, all stay.
     """
     jobs.use_small_batches(spark)
     return drop_near_duplicates(docs)
@@ -69,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
