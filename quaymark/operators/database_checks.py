@@ -49,7 +49,8 @@ class DatabaseSuite:
         check = {check.name: check for check in self.checks[table_name]}[check_name]
         if isinstance(check, Unique):
             return table.database.query(_repeated_values(table, check))
-        return table.read(where=self._offends(table, check))
+        offends = self._offends(table, check)
+        return table.scan([f"({piece}) AND {offends}" for piece in table.pieces()])
 
     def _size(self, name: str) -> int:
         table = self.tables[name]

@@ -169,13 +169,17 @@ class DatabaseTable(Target):
         return KeyRange(int(rows), low, high)
 
     def read(self, split_on: str | None = None, where: str = EVERY_ROW) -> DataFrame:
-        """The rows that satisfy `where`, read in parallel.
+        """The rows that satisfy `where`, read in parallel."""
+        return self.scan(self.pieces(split_on, where))
+
+    def pieces(self, split_on: str | None = None, where: str = EVERY_ROW) -> list[str]:
+        """Conditions that divide the rows that satisfy `where` among the connections.
 
         Pieces are ranges of `split_on`. A value that alone exceeds a fair share is divided further
         on the table's other integer, decimal, date and timestamp columns.
         """
         planner = PiecePlanner(self.spark, self.database.query, self.identifier)
-        return self.scan(planner.plan(self._schema(), split_on, where, self.database.connections))
+        return planner.plan(self._schema(), split_on, where, self.database.connections)
 
     def read_above(self, key: str, mark: Any) -> DataFrame:
         """The mark is part of every query, those that plan the pieces included."""

@@ -37,7 +37,7 @@ PLAIN_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 LOAD_PREFIX = "load-"
 KEPT_LIST = "_kept"
 FILE = "_file"
-OWN_VIEW = "Published by quaymark"
+OWN_ENTRY = "Published by quaymark"
 
 
 def _version_name(version: int) -> str:
@@ -60,17 +60,17 @@ def _point_at(spark: SparkSession, name: str, path: str, schema: StructType) ->
     """Make `name` an external table over `path`, in one catalog step unless its columns change."""
     if spark.catalog.tableExists(name):
         entry = spark.catalog.getTable(name)
-        if (entry.tableType, entry.description) == ("VIEW", OWN_VIEW):
+        if entry.description != OWN_ENTRY or entry.tableType == "MANAGED":
+            raise ValueError(f"{name} is taken by another's view, external table or managed table")
+        if entry.tableType == "VIEW":
             spark.sql(f"DROP VIEW {name}")
-        elif entry.tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by another's view or a managed table")
         elif spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
             return
         else:
             # Dropping an external table forgets the entry and leaves its files alone.
             spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+    spark.catalog.createTable(name, path, "parquet", schema, OWN_ENTRY, recursiveFileLookup="true")
 
 
 class ConcurrentWrite(RuntimeError):
@@ -164,8 +164,8 @@ class WarehouseTable(Target):
         name, catalog = self._qualified_name, self.spark.catalog
         with self._publishing:
             self._registered_version = 0
-            is_listed = self.exists() and catalog.tableExists(name)
-            if is_listed and catalog.getTable(name).tableType == "EXTERNAL":
+            entry = catalog.getTable(name) if catalog.tableExists(name) else None
+            if entry and (entry.tableType, entry.description) == ("EXTERNAL", OWN_ENTRY):
                 self.spark.sql(f"DROP TABLE {name}")
 
     def append(
@@ -351,7 +351,7 @@ class Warehouse(Store):
         self.table(name).withdraw()
         view = self.qualified(name)
         try:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{OWN_VIEW}' AS {select}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{OWN_ENTRY}' AS {select}")
         except AnalysisException as error:
             if error.getCondition() != "INVALID_TEMP_OBJ_REFERENCE":
                 raise
