@@ -8,12 +8,13 @@ are associative, so chunks are scored independently and combined as a tree.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from quaymark.llm.pieces import Vocabulary
 
@@ -86,11 +87,18 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states
 
 
-def backtrace(vocabulary: Vocabulary, chunk: Chunk, first: int, last: int) -> np.ndarray:
-    """The ids of the pieces that begin in a chunk, given the path's states at its two cuts."""
-    _, start = _states(vocabulary, chunk.text, chunk.start)[first]
-    _, end = _states(vocabulary, chunk.text, chunk.end)[last]
-    return vocabulary.encode(chunk.text[start:end])
+def backtrace(
+    vocabulary: Vocabulary, chunks: Sequence[Chunk], states: Iterable[Sequence[int]]
+) -> pa.ListArray:
+    """For each chunk, the ids of the pieces that begin in it, given the states at its two cuts."""
+
+    def between_states(chunk: Chunk, first: int, last: int) -> str:
+        _, start = _states(vocabulary, chunk.text, chunk.start)[first]
+        _, end = _states(vocabulary, chunk.text, chunk.end)[last]
+        return chunk.text[start:end]
+
+    both = zip(chunks, states, strict=True)
+    return vocabulary.encode([between_states(chunk, *ends) for chunk, ends in both])
 
 
 def _states(vocabulary: Vocabulary, text: str, cut: int) -> list[Span]:

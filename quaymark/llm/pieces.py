@@ -1,10 +1,10 @@
-"""A SentencePiece vocabulary, as tasks use it on one span of text at a time."""
+"""A SentencePiece vocabulary, as tasks use it on spans of text."""
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -16,7 +16,6 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 2**19
 LONGEST_REMEMBERED_WORD = 40
@@ -32,14 +31,14 @@ class Vocabulary:
     def load(cls, path: str | Path | None = None) -> Vocabulary:
         """Read a model file, by default DEFAULT_MODEL_NAME in the folder that TOKENIZER_DIR names.
 
-        It needs byte fallback, and no piece may be user-defined, unused or span two words.
+        It needs byte fallback, and no piece may be user-defined or unused.
         """
         model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_NAME)).read_bytes()
         parsed = model_format.ModelProto.FromString(model)
         if not parsed.trainer_spec.byte_fallback:
             raise ValueError("the model needs byte fallback")
         for entry in parsed.pieces:
-            if entry.type in (entry.USER_DEFINED, entry.UNUSED) or not WORD.fullmatch(entry.piece):
+            if entry.type in (entry.USER_DEFINED, entry.UNUSED):
                 raise ValueError(f"the piece {entry.piece!r} is not supported")
         return cls(model)
 
@@ -50,9 +49,27 @@ class Vocabulary:
         """The text as the model segments it, with its own mark for spaces."""
         return self._normalizer.normalize(text)
 
-    def encode(self, span: str) -> np.ndarray:
-        """The ids of a normalised span that begins and ends between two pieces."""
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, WORD.findall(span))), np.int32)
+    def encode(self, spans: Sequence[str]) -> pa.ListArray:
+        """The ids of normalised spans, each of which begins and ends between two pieces.
+
+        The spans fall into words wherever no piece could bridge two characters. Each distinct word
+        is segmented once, and its ids are copied to all of its places.
+        """
+        texts = pa.array(spans, pa.large_string())
+        _, offsets, data = texts.buffers()
+        starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        chars = np.frombuffer(data, np.uint8, starts[-1])
+        is_cut = np.ones(starts[-1] + 1, bool)
+        is_cut[1:-1] = self._is_cut[chars[:-1], chars[1:]]
+        is_cut[starts] = True
+        cuts = np.flatnonzero(is_cut)
+
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        words = words.dictionary_encode()
+        packed = pa.array(self._ids.of_all(words.dictionary.to_pylist()), pa.large_binary())
+        _, offsets, data = packed.take(words.indices).buffers()
+        id_starts = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, starts)] // 4
+        return pa.ListArray.from_arrays(id_starts, np.frombuffer(data, np.int32))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Unknown ids and bytes that form no character are marked."""
@@ -103,7 +120,7 @@ class Vocabulary:
         verbatim.normalizer_spec.add_dummy_prefix = False
         verbatim.normalizer_spec.remove_extra_whitespaces = False
         processor = sentencepiece.SentencePieceProcessor(model_proto=verbatim.SerializeToString())
-        return _WordIds(processor.encode)
+        return _WordIds(processor)
 
     @cached_property
     def _pieces(self) -> dict[str, tuple[bytes, float]]:
@@ -114,6 +131,15 @@ class Vocabulary:
             if entry.type == entry.NORMAL
         }
 
+    @cached_property
+    def _is_cut(self) -> np.ndarray:
+        """For two neighbouring bytes: whether they begin a new character that no piece joins on."""
+        is_cut = np.ones((256, 256), bool)
+        is_cut[:, 0x80:0xC0] = False
+        pieces = np.frombuffer(b"\xff".join(map(str.encode, self._pieces)), np.uint8)
+        is_cut[pieces[:-1], pieces[1:]] = False
+        return is_cut
+
     @cached_property
     def _unknown_score(self) -> float:
         return min(score for _, score in self._pieces.values()) - UNKNOWN_PENALTY
@@ -135,13 +161,20 @@ class Vocabulary:
 class _WordIds(dict):
     """The packed ids of words, of which a bounded number of short ones are remembered."""
 
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
-        self._encode = encode
+    def __init__(self, processor: sentencepiece.SentencePieceProcessor) -> None:
+        self._processor = processor
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._encode(word), np.int32).tobytes()
+        return self.of_all([word])[0]
+
+    def of_all(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.get, words))
+        new = [index for index, ids in enumerate(found) if ids is None]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+        encoded = self._processor.encode([words[index] for index in new], num_threads=1)
+        for index, ids in zip(new, encoded, strict=True):
+            found[index] = array("i", ids).tobytes()
+            if len(words[index]) <= LONGEST_REMEMBERED_WORD:
+                self[words[index]] = found[index]
+        return found

@@ -43,8 +43,7 @@ def encode_documents(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [vocabulary.encode(vocabulary.normalize(each.as_py())) for each in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return vocabulary.encode([vocabulary.normalize(each.as_py()) for each in texts])
 
     is_giant = F.length("text") > chunk_chars
     single = packed.where(~is_giant).select("row", encode("text").alias(IDS))
@@ -89,10 +88,9 @@ def _encode_in_chunks(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: in
         return pa.array(states, pa.list_(pa.list_(pa.int32())))
 
     @F.arrow_udf("array<int>")
-    def trace(chunks: pa.Array, states: pa.Array) -> pa.Array:
-        both = zip(chunks.to_pylist(), states.to_pylist(), strict=True)
-        ids = [backtrace(vocabulary, Chunk(**fields), *ends) for fields, ends in both]
-        return pa.array(ids, pa.list_(pa.int32()))
+    def trace(batch: pa.Array, states: pa.Array) -> pa.Array:
+        chunks = [Chunk(**fields) for fields in batch.to_pylist()]
+        return backtrace(vocabulary, chunks, states.to_pylist())
 
     # Writing the chunks down fixes each document's number, whichever tasks are run again later.
     numbered = (

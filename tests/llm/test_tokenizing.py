@@ -41,8 +41,7 @@ def library(vocabulary):
 def scanned(vocabulary, text, chunk_chars):
     chunks = lattice.split_into_chunks(vocabulary, vocabulary.normalize(text), chunk_chars)
     states = lattice.best_states([lattice.transfer_matrix(vocabulary, each) for each in chunks])
-    traced = zip(chunks, pairwise(states), strict=True)
-    return [int(n) for each, ends in traced for n in lattice.backtrace(vocabulary, each, *ends)]
+    return lattice.backtrace(vocabulary, chunks, pairwise(states)).flatten().to_pylist()
 
 
 @settings(deadline=None, max_examples=150)
