@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quaymark.llm.columns import indices_where, let, or_empty
 
 # A word, or one character of a script that is written without spaces (Thai to Lao, and CJK).
-WORDS = r"[^\s฀-໿⺀-鿿]+|\S"
+WORDS = r"[^\s\u0e00-\u0eff\u2e80-\u9fff]+|\S"
 CHARACTERS = r"(?s)."
 
 # A k-mer is one long, so that arrays of them sort quickly: a hash above a position from 1.

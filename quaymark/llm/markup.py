@@ -70,7 +70,7 @@ def text_lines(html: str) -> list[Line]:
     nothing outside that has any.
     """
     stripper = _Stripper()
-    stripper.feed(OVERLONG_REFERENCE.sub("�", html))
+    stripper.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
     stripper.close()
     stripper.end_line()
     innermost = max((scope for line, scope in stripper.lines if line.weight), default=PAGE)

@@ -15,7 +15,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
-SPACE = "▁"
+SPACE = "\u2581"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 2**19
 LONGEST_REMEMBERED_WORD = 40

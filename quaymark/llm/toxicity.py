@@ -29,7 +29,7 @@ from quaymark.sources.scratch import temporary_copy
 
 # A term is a prefix of a word and the space after it, so it is either a stem or the whole word.
 TERM_LENGTHS = range(3, 13)
-WORD = re.compile(r"[⺀-鿿]{1,2}|[^\W_⺀-鿿]+")
+WORD = re.compile(r"[\u2e80-\u9fff]{1,2}|[^\W_\u2e80-\u9fff]+")
 LEAST_TERM_USES = 3
 LEAST_ODDS_RATIO = 3
 REMEMBERED_WORDS = 2**18

@@ -83,7 +83,7 @@ def test_odd_pages(spark):
     assert extracted(spark, *blank) == [""] * len(blank)
     deep, huge = "<div>" * 20_000 + "deep", "<p>block" * 50_000
     texts = extracted(spark, "plain", "plain", deep, huge, f"&#{'9' * 5000};")
-    assert texts == ["plain", "plain", "deep", "\n\n".join(["block"] * 50_000), "�"]
+    assert texts == ["plain", "plain", "deep", "\n\n".join(["block"] * 50_000), "\ufffd"]
     assert with_clashing_columns(documents_of(spark, [])).select(main_text("text")).collect() == []
 
 

@@ -14,7 +14,7 @@ SIZES, WEIGHTS = "doc_id bigint, source string, size bigint", "source string, we
 def test_the_excess_of_full_sources_is_reshared_by_weight(spark):
     # By code point "B" < "a" < "é" < null, so the weights are 1, 2, 3 and 1.
     sizes = {"B": 500, "a": 100, "é": 10, None: 390}
-    rows = [(source, "w\tw w\r\n") for source, size in sizes.items() for _ in range(size // 2)]
+    rows = [(source, "w\tw\u00a0w\r\n") for source, size in sizes.items() for _ in range(size // 2)]
     rows += [("B", None), ("a", ""), ("é", " \n")]
     schema = "doc_id bigint, source string, text string"
     documents = frame(spark, schema, [(number, *row) for number, row in enumerate(rows)])

@@ -68,7 +68,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
         (7, "Two  WORDS", 1, 7),
         (8, "two\x0bwords", 1, 7),
         (8, "two\x0bwords", 1, 7),
-        (9, "two words", 1, 9),
+        (9, "two\u00a0words", 1, 9),
         (10, "É", 1, 10),
         (11, "é", 1, 11),
         (None, "two words", 1, None),

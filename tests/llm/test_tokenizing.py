@@ -89,7 +89,7 @@ def test_every_row_is_encoded_and_decodes_to_its_text(spark, chunk_chars):
 def test_odd_ids_are_decoded(spark):
     rows = frame(spark, "ids array<int>", [None, [], [1, 2], [28708, None, -1, 10**6], [258]])
     texts = [row[0] for row in rows.select(decode("ids", bpe())).collect()]
-    assert texts == ["", "", "", "a" + " ⁇ " * 3, "�"]
+    assert texts == ["", "", "", "a" + " \u2047 " * 3, "\ufffd"]
 
 
 def test_no_documents_give_no_ids(spark):
