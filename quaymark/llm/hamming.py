@@ -72,8 +72,8 @@ class SubstringTables:
         flipped = np.bitwise_count(np.arange(2**SUBSTRING_BITS))
         self._masks = [np.flatnonzero(flipped == flips) for flips in range(SUBSTRING_BITS + 1)]
 
-    def widening_search(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Ever larger radii, each with all rows inside it that no earlier one held."""
+    def widening_search(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Ever larger radii, each with all rows newly inside it and their distances."""
         is_met = np.zeros(len(self._codes), bool)
         waiting = distances = np.zeros(0, np.int64)
         for flips, masks in enumerate(self._masks):
@@ -86,7 +86,7 @@ class SubstringTables:
 
             radius = self._tables * (flips + 1) - 1
             inside = distances <= radius
-            yield radius, waiting[inside]
+            yield radius, waiting[inside], distances[inside]
             waiting, distances = waiting[~inside], distances[~inside]
 
     def _keys(self, codes: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ from quaymark.session import shuffle_partitions
 from quaymark.sources.scratch import materialize
 
 SHARD_COMPONENTS = 2**22
+LEAST_QUERIES_PER_BLOCK = 256
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -74,7 +75,7 @@ class VectorIndex:
         vector: str = "embedding",
         margin: float = 1.5,
         skip_own: bool = True,
-        queries_per_block: int = 512,
+        queries_per_block: int | None = None,
         rows_per_shard: int | None = None,
     ) -> DataFrame:
         """Each query's `k` nearest rows found, or all if fewer: query_id, rank, vec_id and score.
@@ -90,7 +91,11 @@ class VectorIndex:
         asked = _usable(queries, key, vector).where(F.size("vector") == self.dimension)
         rows_per_shard = rows_per_shard or max(SHARD_COMPONENTS // self.dimension, 1)
         shards = max(math.ceil(self.size / rows_per_shard), 1)
-        blocks = max(math.ceil(asked.count() / queries_per_block), 1)
+        # Every block needs its own copy of the index, so there are only as many as must be.
+        n_queries, cores = asked.count(), queries.sparkSession.sparkContext.defaultParallelism
+        for_memory = n_queries / (queries_per_block or rows_per_shard)
+        for_cores = min(cores / shards, n_queries / LEAST_QUERIES_PER_BLOCK)
+        blocks = math.ceil(max(for_memory, for_cores, 1))
         tasks = min(shards * blocks, 2**15) + shuffle_partitions(queries.sparkSession)
         searcher = _ShardSearch(self.coder, self.dimension, k, margin, skip_own)
 
@@ -142,15 +147,17 @@ class _ShardSearch:
         ids: np.ndarray,
         vectors: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        best_ids, scores = ids[:0], np.zeros(0)
-        for radius, rows in tables.widening_search(self.coder.encode_query(query)):
+        best_ids, scores, needed = ids[:0], np.zeros(0), math.inf
+        for radius, rows, distances in tables.widening_search(self.coder.encode_query(query)):
+            rows = rows[distances <= needed]
             if self.skip_own:
                 rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
             scores = np.append(scores, (vectors[rows] * query).sum(axis=1))
             best_ids, scores = _best(np.append(best_ids, ids[rows]), scores, self.k)
-            is_full = len(scores) == self.k
-            if is_full and radius >= self.coder.radius(query, scores[-1], self.margin):
+            if len(scores) == self.k:
+                needed = self.coder.radius(query, scores[-1], self.margin)
+            if radius + 1 > needed:
                 break
         return best_ids, scores
 

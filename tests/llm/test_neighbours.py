@@ -52,7 +52,8 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius():
     bits = draw.random((3000, 128)) < np.linspace(0, 1, 3000)[:, None]
     codes = np.packbits(bits, axis=1).view(np.uint64)
     distances, seen = (bits != bits[40]).sum(axis=1), []
-    for radius, rows in SubstringTables(codes).widening_search(codes[40]):
+    for radius, rows, reported in SubstringTables(codes).widening_search(codes[40]):
+        assert (reported == distances[rows]).all()
         seen += rows.tolist()
         assert sorted(seen) == np.flatnonzero(distances <= radius).tolist()
     assert len(seen) == 3000
