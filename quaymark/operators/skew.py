@@ -13,6 +13,7 @@ from quaymark.session import shuffle_partitions
 from quaymark.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
+LEAST_SAMPLED_ROWS = 3
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 # Salts are hashed to tasks, and a handful of them would often meet in the same one.
@@ -139,19 +140,23 @@ def is_broadcastable(table: DataFrame) -> bool:
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys in a sample, null included.
 
-    At most MAX_HOT_KEYS are fetched. Any other key holds under a thousandth of the rows, and is
-    left to Spark's adaptive skew handling.
+    A key is hot with HOT_KEY_ROWS rows, or with as many as would fill one task by themselves. At
+    most MAX_HOT_KEYS are fetched. Any other key holds under a thousandth of the rows, and is left
+    to Spark's adaptive skew handling.
     """
     frequent = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+        .where(F.col("count") >= LEAST_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
     )
-    return frequent.agg(F.collect_list("key_hash")).first()[0]
+    counts = dict(frequent.collect())
+    per_task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    least = min(HOT_KEY_ROWS * SAMPLE_FRACTION, per_task)
+    return [key_hash for key_hash, count in counts.items() if count >= least]
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
