@@ -2,7 +2,7 @@
 
 Listing every pair of a group would grow with the square of its size. Each member is paired with the
 group's first instead, and the groups are fine enough that this loses no kind of evidence: there is
-one per name, one per name and item, and one per name part and item.
+one per name, one per name and item, and one per name part, in whichever place, and item.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.frames import union_all
-from quaymark.functions.rows import all_present
+from quaymark.functions.rows import all_present, one_row_each
 from quaymark.functions.text import one_typo_apart
 from quaymark.operators.skew import lookup
 from quaymark.sources.scratch import materialize
 
 GROUP = ["field", "value", "item"]
-WHOLE_NAME = "whole name"
+WHOLE_NAME, NAME_PART = "whole name", "name part"
 
 
 def memberships(
@@ -31,10 +31,10 @@ def memberships(
     combinations than there are records, only enters groups that another key is in too.
     """
     whole = F.when(all_present(name_parts), F.concat_ws(" ", *name_parts))
-    fields = {WHOLE_NAME: whole, **{part: F.col(part) for part in name_parts}}
-    values = F.explode(F.create_map(*[F.lit(each) for pair in fields.items() for each in pair]))
+    fields = [(WHOLE_NAME, whole), *[(NAME_PART, F.col(part)) for part in name_parts]]
+    values = one_row_each({"field": field, "value": value} for field, value in fields)
     record = F.struct(*records.columns).alias("record")
-    names = records.select("id", record, values.alias("field", "value")).dropna(subset="value")
+    names = records.select("id", record, values).dropna(subset="value")
 
     placeholders = materialize(
         records.groupBy("id")
@@ -64,7 +64,7 @@ def candidate_pairs(members: DataFrame, shared: DataFrame, name_parts: Sequence[
     The latter are sought among all names, and among those that have an item and a part in common.
     """
     whole_names = members.where(F.isnull("item")).select("item", "record")
-    on_items = shared.where(F.col("field") != WHOLE_NAME).select("item", "record")
+    on_items = shared.where(F.col("field") == NAME_PART).select("item", "record")
     name = F.concat_ws(" ", *[F.col("record")[part] for part in name_parts]).alias("name")
     firsts = whole_names.union(on_items).groupBy("item", name).agg(F.min("record").alias("record"))
     return shared.select("first", "record").toDF("a", "b").union(_mistyped(firsts))

@@ -175,17 +175,21 @@ def _compare(pairs: DataFrame, name_parts: Sequence[str], links: DataFrame) -> D
             F.concat_ws(" ", *[f"{side}.{p}" for p in name_parts]).alias(f"name_{side}")
             for side in "ab"
         ],
-        *[_agreement(F.col(f"a.{p}"), F.col(f"b.{p}")).alias(f"{p}_agreement") for p in name_parts],
+        *[_agreement(part, name_parts).alias(f"{part}_agreement") for part in name_parts],
         link_agreement.alias("link_agreement"),
         F.coalesce(shared, F.lit(0)).alias("shared_links"),
     )
 
 
-def _agreement(one: Column, other: Column) -> Column:
+def _agreement(part: str, name_parts: Sequence[str]) -> Column:
+    """A part is close if it is mistyped, or if the whole name is written in reverse order."""
+    one, other = F.col("a")[part], F.col("b")[part]
+    opposite = zip(name_parts, reversed(name_parts), strict=True)
+    is_reversed = all_of(F.col("a")[front] == F.col("b")[back] for front, back in opposite)
     return (
         F.when(one.isNull() | other.isNull(), UNKNOWN)
         .when(one == other, "same")
-        .when(one_typo_apart(one, other), "close")
+        .when(is_reversed | one_typo_apart(one, other), "close")
         .otherwise("different")
     )
 

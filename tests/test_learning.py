@@ -197,6 +197,17 @@ def test_every_pair_of_namesakes_is_scored_or_shares_a_name_group(spark, any_dir
     assert listed == {name: keys for name, keys in namesakes.items() if len(keys) > 1}
 
 
+def test_true_duplicates_rank_above_the_pairs_that_clerks_rejected(spark):
+    read = open_tables(spark, sample_tables("sf0.01")).read
+    people, roles = (read(name).union(read(f"imported_{name}")) for name in ("actor", "film_actor"))
+    pairs = match_records(people, "actor_id", ["first_name", "last_name"], roles, "film_id").pairs
+    chances = {(pair.id_a, pair.id_b): pair.match_probability for pair in pairs.collect()}
+    by_verdict = defaultdict(list)
+    for _, *keys, same_person, _ in read("actor_review").dropna().collect():
+        by_verdict[same_person].append(chances.get(tuple(sorted(keys)), 0))
+    assert np.greater.outer(by_verdict[True], by_verdict[False]).mean() > 0.85
+
+
 def test_labels_that_share_no_word_with_a_text_still_compete(spark):
     examples = frame(spark, "text string, label int", [("a b", 1), ("c d", 2), ("c e", 2)])
     texts = frame(spark, "id int, text string", [(1, "a unheard"), (2, None)])

@@ -5,13 +5,13 @@ import uuid
 
 import pytest
 
-from quaymark.rental.project import equivalent_sql, open_tables
+from quaymark.rental.project import SCHEMAS, equivalent_sql, open_tables
 from quaymark.rental.registry import all_jobs
 from quaymark.rental.streams import jobs
 from quaymark.sources.warehouse import Warehouse
 from quaymark.streaming.runs import run_available
 from tests import awkward_tables
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, frame
 
 STREAMED = ("inventory_feed", "inventory", "actor", "raw_actor")
 
@@ -77,6 +77,18 @@ def test_a_backlog_is_divided_and_a_new_stream_gets_new_load_ids(spark, awkward_
     assert len(load_ids) == 6
 
 
+def test_a_batch_rewrites_only_the_files_of_its_keys(spark, awkward, inbox, warehouse):
+    change = next(row for row in awkward["inventory_feed"] if row[2] == "update" and row[3])
+    table = warehouse.table("raw_inventory")
+    for offset in (-1, 0, 1):
+        table.append(frame(spark, SCHEMAS["inventory"], [(change[3] + offset, *[None] * 7)]))
+    before = set(table.read().inputFiles())
+    awkward_tables.write(inbox, {"inventory_feed": [change]})
+    merged = jobs.stream_upsert(spark, str(inbox), warehouse)
+    assert len(before & set(merged.inputFiles())) == 2
+    assert merged.count() == 3 and tuple(change[3:]) in bag(merged)
+
+
 def test_a_file_with_an_old_date_still_lands(awkward, inbox, restart):
     for name, dated in (("recent", None), ("old", (1e9, 1e9))):
         path = inbox / "inventory_feed.parquet" / f"{name}.parquet"
