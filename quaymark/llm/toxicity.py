@@ -10,10 +10,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +27,10 @@ from quaymark.sources.scratch import temporary_copy
 
 # A term is a prefix of a word and the space after it, so it is either a stem or the whole word.
 TERM_LENGTHS = range(3, 13)
+# Chinese and Japanese are written without spaces, so two of their characters count as a word.
 WORD = re.compile(r"[\u2e80-\u9fff]{1,2}|[^\W_\u2e80-\u9fff]+")
 LEAST_TERM_USES = 3
 LEAST_ODDS_RATIO = 3
-REMEMBERED_WORDS = 2**18
 
 FEATURES = "struct<columns: array<int>, values: array<float>>"
 ASSESSMENT = "struct<severity: double, grade: int, probabilities: array<double>>"
@@ -124,7 +122,7 @@ class ToxicityModel:
         return documents.where(self.assess(text)["severity"] <= max_severity)
 
 
-def _distinct_words(text: str) -> Iterable[str]:
+def _distinct_words(text: str) -> Collection[str]:
     return dict.fromkeys(WORD.findall(text.lower()))
 
 
@@ -184,15 +182,20 @@ def _featurize(batches: Iterable[pa.Array], terms: Sequence[str]) -> Iterator[pa
     """Per text, the logarithm of how many distinct words have each term, and of how many it has."""
     column_of = {term: column for column, term in enumerate(terms)}
     row_type = pa.struct({"columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
-
-    @lru_cache(REMEMBERED_WORDS)
-    def columns_of(word: str) -> tuple[int, ...]:
-        prefixes = {f"{word} "[:length] for length in TERM_LENGTHS}
-        return tuple(sorted(column_of[term] for term in prefixes if term in column_of))
+    beginnings = {term[:length] for term in terms for length in TERM_LENGTHS}
 
     def row(text: str) -> tuple[list[int], list[float]]:
-        words = list(_distinct_words(text))
-        uses = Counter(chain.from_iterable(map(columns_of, words)))
+        words = _distinct_words(text)
+        uses: Counter[int] = Counter()
+        for word in words:
+            ended = word + " "
+            for length in TERM_LENGTHS:
+                if (prefix := ended[:length]) not in beginnings:
+                    break
+                if prefix in column_of:
+                    uses[column_of[prefix]] += 1
+                if prefix == ended:
+                    break
         uses[len(terms)] = len(words)
         return list(uses), [math.log1p(count) for count in uses.values()]
 
