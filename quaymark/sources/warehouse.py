@@ -346,9 +346,10 @@ class Warehouse(Store):
 
         Returns its name in SQL. A view of a database table lasts only as long as the session.
         """
-        # A query that cannot be analysed must fail before the table is withdrawn.
-        self.spark.sql(select)
-        self.table(name).withdraw()
+        if self.table(name).exists():
+            # A query that cannot be analysed must fail before the table is withdrawn.
+            self.spark.sql(select)
+            self.table(name).withdraw()
         view = self.qualified(name)
         try:
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{OWN_ENTRY}' AS {select}")
