@@ -23,6 +23,7 @@ LINES = pa.list_(
             "is_headline": pa.bool_(),
             "box": pa.int32(),
             "style": pa.int64(),
+            "scope": pa.int32(),
         }
     )
 )
@@ -39,7 +40,8 @@ def main_text(
     of lines surges if some `block_lines` of them hold `surge_chars` characters, or as many as any
     on the page. The fullest of those is kept whole, from its surge to its dive. An interrupted
     article goes on in the stretches of the same box, and across boxes of the same style for as long
-    as one follows that has `least_share` of its text.
+    as one follows that has `least_share` of its text. Stretches that the page marks as its article
+    or main part come first, unless they are mere teasers beside the one under the headline.
 
     A page that is null, empty or without main text gives an empty text, and broken markup is read
     as far as it goes. The result depends on the page alone, so no other row or column matters.
@@ -99,14 +101,31 @@ def _summary(lines: Column, blocks: Column, first: Column, last: Column) -> Colu
     )
 
 
-def _article(stretches: Column, surge_chars: int, least_share: float) -> Column:
-    """The stretches that make up the article."""
+def _main_stretch(stretches: Column, surge_chars: int) -> Column:
+    """The fullest stretch in the innermost scope, or a far fuller one that has the headline."""
 
     def ranked(stretch: Column) -> Column:
         merit = stretch["chars"] * F.when(stretch["has_headline"], HEADLINE_FACTOR).otherwise(1)
         surge = F.least(stretch["peak"], F.lit(surge_chars))
         return F.struct(surge, merit, -stretch["first"], stretch.alias("stretch"))
 
+    def scoped(stretch: Column) -> Column:
+        return F.struct(stretch["heaviest"]["scope"], ranked(stretch).alias("ranked"))
+
+    def chosen(rivals: Column) -> Column:
+        marked, fullest = rivals[0], rivals[1]
+        lacks_headline = fullest["has_headline"] & ~marked["has_headline"]
+        is_teaser = lacks_headline & (marked["chars"] * HEADLINE_FACTOR < fullest["chars"])
+        return F.when(is_teaser, fullest).otherwise(marked)
+
+    marked = F.array_max(F.transform(stretches, scoped))["ranked"]
+    fullest = F.array_max(F.transform(stretches, ranked))
+    return let(F.array(marked["stretch"], fullest["stretch"]), chosen)
+
+
+def _article(stretches: Column, surge_chars: int, least_share: float) -> Column:
+    """The stretches that make up the article."""
+
     def around(main: Column) -> Column:
         def shares(stretch: Column, field: str) -> Column:
             return stretch["heaviest"][field] == main["heaviest"][field]
@@ -118,7 +137,7 @@ def _article(stretches: Column, surge_chars: int, least_share: float) -> Column:
             ends = F.element_at(starts, 1), F.element_at(starts, -1)
             return F.filter(alike, lambda stretch: stretch["first"].between(*ends))
 
-        alike = F.filter(stretches, lambda stretch: shares(stretch, "style"))
+        alike = F.filter(stretches, lambda other: shares(other, "style") & shares(other, "scope"))
         return let(F.filter(alike, continues)["first"], up_to)
 
-    return let(F.array_max(F.transform(stretches, ranked))["stretch"], around)
+    return let(_main_stretch(stretches, surge_chars), around)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -12,16 +13,16 @@ BOXES = frozenset("article div main section".split())
 CONTAINERS = BOXES | frozenset(
     "aside body center details dl fieldset figure footer form header nav ol table ul".split()
 )
-BLOCKS = CONTAINERS | frozenset(
-    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th "
-    "tr".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS.union(
+    HEADINGS, "address blockquote caption dd dt figcaption hr li p pre summary td th tr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select "
+    "aside audio button canvas dialog footer iframe menu nav noscript object script select "
     "style svg template textarea title video".split()
 )
 FURNITURE_WORDS = frozenset(
@@ -38,12 +39,15 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 PAGE, MAIN, ARTICLE = range(3)
 BLANK_LINES_AROUND_ARTICLE = 10
+# More text than a site's name and motto have.
+LEAST_FRAME_CHARS = 200
 
 
 class Line(NamedTuple):
     """A block's text and its weight: the characters that speak for its being main text.
 
     `box` numbers the box around it, and `style` stands for the tags and names of all boxes around.
+    `scope` tells whether the page marks it as part of an ARTICLE or of its MAIN part.
     """
 
     text: str = ""
@@ -51,6 +55,7 @@ class Line(NamedTuple):
     is_headline: bool = False
     box: int = 0
     style: int = 0
+    scope: int = PAGE
 
 
 class _Element(NamedTuple):
@@ -65,22 +70,27 @@ class _Element(NamedTuple):
 def text_lines(html: str) -> list[Line]:
     """One line per block of text, and a blank one for each container tag outside an article.
 
-    A box of another style than the one before adds a second blank line. Furniture leaves no text.
-    Link text has no weight outside an article, and where the page marks its article or main part,
-    nothing outside that has any.
+    A box of another style than the one before adds a second blank line, and a change of scope adds
+    many. Link text has no weight outside an article. Furniture leaves no text, but a form or box
+    that only looks like it is the page's frame if it hides the headline and most of the text.
     """
-    stripper = _Stripper()
-    stripper.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
-    stripper.close()
-    stripper.end_line()
-    innermost = max((scope for line, scope in stripper.lines if line.weight), default=PAGE)
-    return [line if scope == innermost else Line() for line, scope in stripper.lines]
+    html = OVERLONG_REFERENCE.sub("\ufffd", html)
+    stripped = _Stripper().read(html)
+    frames = stripped.mistaken_frames()
+    return _Stripper(frames).read(html).lines if frames else stripped.lines
 
 
 class _Stripper(HTMLParser):
-    def __init__(self) -> None:
+    """One reading of a page. Elements are numbered as they open; `frames` are not furniture."""
+
+    def __init__(self, frames: Collection[int] = ()) -> None:
         super().__init__()
-        self.lines: list[tuple[Line, int]] = []
+        self.lines: list[Line] = []
+        self._frames = frames
+        self._elements = self._headlines = self._chars = 0
+        self._suspects_by_depth: dict[int, tuple[int, int, int]] = {}
+        self._chars_around_headline: dict[int, int] = {}
+        self._scope = PAGE
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -88,6 +98,21 @@ class _Stripper(HTMLParser):
         self._after_break = False
         self._closed_style = 0
 
+    def read(self, html: str) -> _Stripper:
+        self.feed(html)
+        self.close()
+        while len(self._open) > 1:
+            self.handle_endtag(self._open[-1].tag)
+        self._end_line()
+        return self
+
+    def mistaken_frames(self) -> set[int]:
+        """The elements that were taken for furniture, and left the page without a headline."""
+        if any(line.is_headline for line in self.lines):
+            return set()
+        least = max(self._chars / 2, LEAST_FRAME_CHARS)
+        return {number for number, chars in self._chars_around_headline.items() if chars > least}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         block = self._open[-1].block
         if (block == "p" and tag in BLOCKS) or (block == tag and tag in ENDED_BY_SIBLING):
@@ -97,7 +122,13 @@ class _Stripper(HTMLParser):
             self._pass_tag(tag, parent)
         if tag in VOID:
             return
-        element = _element(tag, dict(attrs), parent, len(self.lines))
+        self._elements += 1
+        self._headlines += tag == "h1"
+        in_code = self._open_tags["pre"] + self._open_tags["code"] > 0
+        is_content = in_code or self._elements in self._frames
+        element = _element(tag, dict(attrs), parent, len(self.lines), is_content)
+        if element.is_furniture and (tag in BOXES or tag == "form"):
+            self._suspects_by_depth[len(self._open)] = self._elements, self._headlines, self._chars
         if tag in BOXES and element.style != self._closed_style and not parent.is_furniture:
             self._pass_tag(tag, parent)
         self._open.append(element)
@@ -110,11 +141,17 @@ class _Stripper(HTMLParser):
                 self._pass_tag(closed.tag, parent)
             self._open_tags[self._open.pop().tag] -= 1
             self._closed_style = closed.style
+            if suspect := self._suspects_by_depth.pop(len(self._open), None):
+                number, headlines_before, chars_before = suspect
+                if self._headlines > headlines_before:
+                    self._chars_around_headline[number] = self._chars - chars_before
             if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
+        if inside.tag not in ("a", "script", "style"):
+            self._chars += len(data.strip())
         if not inside.is_furniture:
             self._texts.append(data)
             self._after_break &= data.isspace()
@@ -125,28 +162,35 @@ class _Stripper(HTMLParser):
         """Browsers read `<![` as the start of a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             inside, weight = self._open[-1], max(len(text) - self._link_chars, 0)
-            line = Line(text, weight, inside.block == "h1", inside.box, inside.style)
-            self.lines.append((line, inside.scope))
+            if inside.scope != self._scope:
+                self.lines += [Line()] * BLANK_LINES_AROUND_ARTICLE
+                self._scope = inside.scope
+            place = inside.box, inside.style, inside.scope
+            self.lines.append(Line(text, weight, inside.block == "h1", *place))
         self._texts, self._link_chars, self._after_break = [], 0, False
 
     def _pass_tag(self, tag: str, parent: _Element) -> None:
         """One line break is white space; a second one, like any block tag, ends the line."""
         if tag in BLOCKS or (tag == "br" and self._after_break):
-            self.end_line()
+            self._end_line()
         elif tag == "br":
             self._texts.append(" ")
             self._after_break = True
         if tag in CONTAINERS and parent.scope != ARTICLE:
             blanks = BLANK_LINES_AROUND_ARTICLE if tag == "article" else 1
-            self.lines += [(Line(), PAGE)] * blanks
+            self.lines += [Line()] * blanks
 
 
-def _element(tag: str, attrs: dict[str, str | None], parent: _Element, line_no: int) -> _Element:
+def _element(
+    tag: str, attrs: dict[str, str | None], parent: _Element, line_no: int, is_content: bool
+) -> _Element:
     element = parent._replace(tag=tag, block=tag if tag in BLOCKS else parent.block)
-    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+    # A heading's id repeats its words, whatever they are.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attrs.get(name) or "" for name in naming)
     if tag in BOXES:
         style = zlib.crc32(re.sub(r"\d", "", f"{tag} {names}").encode(), parent.style)
         element = element._replace(box=line_no, style=style)
@@ -156,10 +200,14 @@ def _element(tag: str, attrs: dict[str, str | None], parent: _Element, line_no:
         return element
 
     words = set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", names))))
-    is_furniture = (
-        tag in FURNITURE_TAGS
+    is_suspect = (
+        tag == "form"
         or (parent.scope == PAGE and "header" in (tag, *names.split()))
         or not FURNITURE_WORDS.isdisjoint(words)
+    )
+    is_furniture = (
+        tag in FURNITURE_TAGS
+        or (is_suspect and not is_content)
         or "hidden" in attrs
         or bool(HIDING_STYLE.search(attrs.get("style") or ""))
     )

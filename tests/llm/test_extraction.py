@@ -73,6 +73,35 @@ def test_furniture_goes_however_much_text_it_has(spark):
     assert extracted(spark, marked, unmarked, tiny) == [STORY_TEXT, STORY_TEXT, "Hi."]
 
 
+def test_a_frame_around_the_page_is_no_furniture(spark):
+    content = f"<nav>Home</nav><div>{STORY}</div><form><p>Subscribe to us</form>"
+    pages = [
+        f'<form id="page">{content}</form>',
+        f'<form><div class="layout sidebar-right">{content}',
+        f'<article class="post comments-open">{STORY}<div class="comments">Nice!</div></article>',
+    ]
+    assert extracted(spark, *pages) == [STORY_TEXT] * len(pages)
+
+
+def test_furniture_with_a_headline_is_no_frame(spark):
+    masthead = '<div class="masthead"><h1>Site</h1><p>Our motto</div>'
+    comments = f'<div class="comments"><h1>Comments</h1><p>{prose(7, 900)}</div>'
+    assert extracted(spark, masthead, f"{masthead}<div>{STORY}</div>{comments}") == ["", STORY_TEXT]
+
+
+def test_marked_teasers_do_not_displace_the_article(spark):
+    teasers = "".join(f"<article><h3>More</h3><p>{prose(n, 20)}</article>" for n in range(9))
+    pages = [f"<div>{STORY}</div>{teasers}", f"<main>{STORY}{teasers}</main>"]
+    introduced = f"<h1>Site</h1><p>{prose(8, 70)}<article>{FIRST}</article>"
+    beside_main = f'<p>{SECOND}<table role="main"><tr><td>{FIRST}</table><p>{SECOND}'
+    assert extracted(spark, *pages, introduced, beside_main) == [STORY_TEXT] * 2 + [FIRST] * 2
+
+
+def test_anchors_and_highlighted_code_are_no_furniture(spark):
+    page = '<article><h2 id="social-life">Social life</h2><pre>x <i class="comment"># one</i></pre>'
+    assert extracted(spark, page) == ["Social life\n\nx # one"]
+
+
 def test_references_white_space_and_inline_markup(spark):
     page = "<p> a&amp;b &lt;p&gt;&#x1F3AC;&eacute;\n\t c<b>d</b> <a href='>'>e</a><br>f<br> <br>g"
     assert extracted(spark, page) == ["a&b <p>🎬é cd e f\n\ng"]
