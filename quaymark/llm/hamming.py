@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 SUBSTRING_BITS = 16
 ROTATION_STEPS = 30
+TRIAL_QUERIES, TRIAL_NEIGHBOURS = 256, 10
 
 
 @dataclass(frozen=True)
@@ -18,10 +19,15 @@ class BinaryCoder:
 
     Indexed vectors are first scaled by `max_norm` and lifted onto the unit sphere by one more
     component, which is 0 in queries. A larger inner product is then always a smaller angle.
+
+    Under random directions, the Hamming distance at an angle would be binomial. Learned ones are
+    not independent: `bias` and `spread` are the distance's shift and scatter in binomial deviations.
     """
 
     rotation: np.ndarray
     max_norm: float
+    bias: float = 0.0
+    spread: float = 1.0
 
     @classmethod
     def fit(cls, sample: np.ndarray, max_norm: float, bits: int, seed: int = 0) -> BinaryCoder:
@@ -34,7 +40,8 @@ class BinaryCoder:
         for _ in range(ROTATION_STEPS):
             # The last rotation decides the directions in which the sample does not vary.
             rotation = _nearest_rotation(points.T @ np.sign(points @ rotation) + rotation)
-        return cls(rotation, max_norm)
+        coder = cls(rotation, max_norm)
+        return coder._calibrated(sample) if len(sample) else coder
 
     @property
     def words(self) -> int:
@@ -48,10 +55,25 @@ class BinaryCoder:
 
     def radius(self, query: np.ndarray, score: float, margin: float) -> float:
         """The Hamming distance expected of a row with this score, plus `margin` deviations."""
+        mean, deviation = self._binomial(query, score)
+        return mean + (self.bias + margin * self.spread) * deviation
+
+    def _binomial(self, query: np.ndarray, score: float) -> tuple[float, float]:
         cosine = score / (np.linalg.norm(query) * self.max_norm)
         differing = math.acos(np.clip(cosine, -1, 1)) / math.pi
         bits = self.rotation.shape[1]
-        return bits * differing + margin * math.sqrt(bits * differing * (1 - differing))
+        return bits * differing, math.sqrt(bits * differing * (1 - differing))
+
+    def _calibrated(self, sample: np.ndarray) -> BinaryCoder:
+        """Measure how far the codes of true neighbours in the sample lie; never narrow a radius."""
+        codes, errors = self.encode_rows(sample), []
+        for query in sample[:: math.ceil(len(sample) / TRIAL_QUERIES)]:
+            scores, code = sample @ query, self.encode_query(query)
+            for row in np.argsort(-scores)[:TRIAL_NEIGHBOURS]:
+                mean, deviation = self._binomial(query, scores[row])
+                distance = np.bitwise_count(codes[row] ^ code).sum()
+                errors.append((distance - mean) / max(deviation, 1))
+        return replace(self, bias=max(np.mean(errors), 0.0), spread=max(np.std(errors), 1.0))
 
 
 class SubstringTables:
