@@ -2,12 +2,15 @@
 
 Vectors get binary codes from a learned rotation (Gong and Lazebnik, "Iterative Quantization",
 2011) and are dealt into shards by key, so that copies of one vector spread out. Each task searches
-one shard for one block of queries, and only its best rows per query are shuffled on.
+one shard for one block of queries. Shards are searched in ever larger waves, and each wave starts
+from the scores that the earlier ones reached: the larger the index, the narrower the radius in most
+of it, and the fewer rows per shard are good enough to be shuffled on.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +20,13 @@ from pyspark.sql import functions as F
 
 from quaymark.llm.frames import bounded_sample
 from quaymark.llm.hamming import BinaryCoder, SubstringTables
+from quaymark.operators.skew import lookup
 from quaymark.session import shuffle_partitions
 from quaymark.sources.scratch import materialize
 
 SHARD_COMPONENTS = 2**22
 LEAST_QUERIES_PER_BLOCK = 256
+WAVE_GROWTH = 8
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -94,27 +99,22 @@ class VectorIndex:
         # Every block needs its own copy of the index, so there are only as many as must be.
         n_queries, cores = asked.count(), queries.sparkSession.sparkContext.defaultParallelism
         for_memory = n_queries / (queries_per_block or rows_per_shard)
-        for_cores = min(cores / shards, n_queries / LEAST_QUERIES_PER_BLOCK)
-        blocks = math.ceil(max(for_memory, for_cores, 1))
-        tasks = min(shards * blocks, 2**15) + shuffle_partitions(queries.sparkSession)
         searcher = _ShardSearch(self.coder, self.dimension, k, margin, skip_own)
+        sharded = self.rows.withColumn("shard", _one_of(shards))
 
-        def tiles(rows: DataFrame, shard: Column, block: Column):
-            tiled = rows.select("*", shard.alias("shard"), block.alias("block"))
-            return tiled.repartition(tasks, "shard", "block").groupBy("shard", "block")
+        def found_in(wave: range, floored: DataFrame) -> DataFrame:
+            for_cores = min(cores / len(wave), n_queries / LEAST_QUERIES_PER_BLOCK)
+            blocks = math.ceil(max(for_memory, for_cores, 1))
+            return searcher.in_tiles(sharded, wave, floored, blocks)
 
-        found = (
-            tiles(self.rows, _one_of(shards), _each_of(blocks))
-            .cogroup(tiles(asked, _each_of(shards), _one_of(blocks)))
-            .applyInArrow(lambda shard, block: searcher.run(shard, block), FOUND)
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            found.groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        first, *later = _waves(shards)
+        nearest = _ranked(found_in(first, asked.withColumn("floor", F.lit(-math.inf))), k)
+        for wave in later:
+            nearest = materialize(nearest)
+            floors = nearest.where(F.col("rank") == k).select("query_id", "score")
+            floored = lookup(asked, floors.toDF("id", "floor"), ["id"]).fillna(-math.inf, "floor")
+            nearest = _ranked(nearest.drop("rank").union(found_in(wave, floored)), k)
+        return nearest
 
 
 @dataclass(frozen=True)
@@ -125,14 +125,30 @@ class _ShardSearch:
     margin: float
     skip_own: bool
 
+    def in_tiles(self, rows: DataFrame, wave: range, queries: DataFrame, blocks: int) -> DataFrame:
+        """Search each shard of a wave for each block of the queries."""
+        tasks = min(len(wave) * blocks, 2**15) + shuffle_partitions(queries.sparkSession)
+
+        def tiles(side: DataFrame, shard: Column, block: Column):
+            tiled = side.withColumns({"shard": shard, "block": block})
+            return tiled.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+        in_wave = rows.where(F.col("shard").between(wave[0], wave[-1]))
+        return (
+            tiles(in_wave, F.col("shard"), _each_of(range(blocks)))
+            .cogroup(tiles(queries, _each_of(wave), _one_of(blocks)))
+            .applyInArrow(lambda shard, block: self.run(shard, block), FOUND)
+        )
+
     def run(self, shard: pa.Table, block: pa.Table) -> pa.Table:
-        """The best rows of one shard for each query of one block."""
+        """The best rows of one shard for each query of one block, if they reach its `floor`."""
         ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"], self.dimension)
         tables = SubstringTables(_matrix(shard["code"], self.coder.words).view(np.uint64))
         found = {"query_id": [], "vec_id": [], "score": []}
         queries = _matrix(block["vector"], self.dimension)
-        for query_id, query in zip(block["id"].to_pylist(), queries, strict=True):
-            best_ids, scores = self._nearest(query_id, query, tables, ids, vectors)
+        query_ids, floors = block["id"].to_pylist(), block["floor"].to_pylist()
+        for query_id, query, floor in zip(query_ids, queries, floors, strict=True):
+            best_ids, scores = self._nearest(query_id, query, floor, tables, ids, vectors)
             found["query_id"] += [query_id] * len(scores)
             found["vec_id"] += best_ids.tolist()
             found["score"] += scores.tolist()
@@ -143,11 +159,13 @@ class _ShardSearch:
         self,
         query_id: int,
         query: np.ndarray,
+        floor: float,
         tables: SubstringTables,
         ids: np.ndarray,
         vectors: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        best_ids, scores, needed = ids[:0], np.zeros(0), math.inf
+        best_ids, scores = ids[:0], np.zeros(0)
+        needed = self.coder.radius(query, floor, self.margin)
         for radius, rows, distances in tables.widening_search(self.coder.encode_query(query)):
             rows = rows[distances <= needed]
             if self.skip_own:
@@ -156,10 +174,28 @@ class _ShardSearch:
             scores = np.append(scores, (vectors[rows] * query).sum(axis=1))
             best_ids, scores = _best(np.append(best_ids, ids[rows]), scores, self.k)
             if len(scores) == self.k:
-                needed = self.coder.radius(query, scores[-1], self.margin)
+                needed = self.coder.radius(query, max(scores[-1], floor), self.margin)
             if radius + 1 > needed:
                 break
-        return best_ids, scores
+        return best_ids[scores >= floor], scores[scores >= floor]
+
+
+def _waves(shards: int) -> Iterator[range]:
+    """All shards: one, and then in each wave so many that WAVE_GROWTH times as many are done."""
+    start, stop = 0, 1
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,5 +223,5 @@ def _one_of(parts: int) -> Column:
     return F.pmod(F.hash("id"), F.lit(parts))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from quaymark.llm import jobs
+from quaymark.llm import jobs, neighbours
 from quaymark.llm.hamming import BinaryCoder, SubstringTables
 from quaymark.llm.neighbours import VectorIndex
 from tests.llm.support import with_clashing_columns
@@ -47,6 +47,28 @@ def test_recall_across_shards_with_clusters_and_unequal_norms(spark, dimension):
     assert recall(found, vectors, 10) >= 0.95
 
 
+def test_later_shards_pass_on_only_rows_that_beat_those_found(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(4000, 16)).astype(np.float32).astype(float)
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    merged, ranked = [], neighbours._ranked
+
+    def counting(found, k):
+        merged.append(found.count())
+        return ranked(found, k)
+
+    monkeypatch.setattr(neighbours, "_ranked", counting)
+    found = VectorIndex.build(rows).search(rows.where("vec_id % 100 = 0"), rows_per_shard=63)
+    from_every_shard = 64 * 40 * 10
+    assert recall(found, vectors, 10) >= 0.95
+    assert sum(merged) < from_every_shard / 3
+
+
+def test_ties_across_shards_go_to_the_smaller_keys(spark):
+    copies = frame(spark, VECTORS, [(key, [0.1, 0.7]) for key in [*range(60), 59]])
+    found = VectorIndex.build(copies).search(copies.where("vec_id = 59"), k=4, rows_per_shard=6)
+    assert bag(found.select("rank", "vec_id")) == bag(enumerate(range(4), 1))
+
+
 def test_probing_retrieves_exactly_the_codes_within_each_radius():
     draw = np.random.default_rng(0)
     bits = draw.random((3000, 128)) < np.linspace(0, 1, 3000)[:, None]
