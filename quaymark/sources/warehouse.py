@@ -14,12 +14,14 @@ rename folders atomically, as it must for streaming checkpoints.
 
 from __future__ import annotations
 
+import json
 import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
@@ -36,6 +38,7 @@ VERSION_FOLDER = re.compile(r"v(\d+)")
 PLAIN_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 LOAD_PREFIX = "load-"
 KEPT_LIST = "_kept"
+EARLIER_NOTE = "_earlier"
 FILE = "_file"
 OWN_ENTRY = "Published by quaymark"
 
@@ -92,6 +95,16 @@ class StagedLoad:
     expected: tuple[int, int] | None
 
 
+class _Census(NamedTuple):
+    """What a mark found in one state of a table: its rows, and a load with the greatest key."""
+
+    version: int
+    entries: int
+    key: str
+    rows: int
+    top_load: str
+
+
 class WarehouseTable(Target):
     """One table of a warehouse. Its folder is the truth; the catalog entry follows it."""
 
@@ -102,6 +115,7 @@ class WarehouseTable(Target):
         self._folder = warehouse.folder / name
         self._schemas: dict[int, StructType] = {}
         self._registered_version = 0
+        self._census: _Census | None = None
         self._publishing = threading.RLock()
 
     @property
@@ -137,21 +151,33 @@ class WarehouseTable(Target):
         return self._qualified_name
 
     def mark(self, key: str) -> Mark:
-        """The mark, normally from the newest load and the other files' footers.
+        """The mark, normally from two loads, however many the table has.
 
-        Only keys above the newest load's can change the answer, and Parquet's statistics skip the
-        files that have none.
+        A load that follows a mark notes how many rows came before it, and which load had their
+        greatest key. Without such a note, all footers are read. Either way only keys above the
+        newest load's can change the answer, and Parquet's statistics skip the files that have none.
         """
-        version = self._version()
-        folder = self._version_folder(version)
-        if folder.entry_count() < 2:
-            return super().mark(key)
-        rows = self.read()
-        newest_load = f"{_version_name(version)}/{folder.newest_name(LOAD_PREFIX)}"
-        newest = KeyRange.of(self._scan(version, [newest_load]), key).high
-        higher = above_mark(rows, key, newest).agg(F.max(key).alias("higher"))
-        value, row_count = side_by_side(higher, rows.agg(F.count("*").alias("rows"))).first()
-        return Mark(newest if value is None else value, row_count)
+        version, entries = self._state()
+        if not version:
+            return Mark()
+        load = f"{_version_name(version)}/{self._version_folder(version).newest_name(LOAD_PREFIX)}"
+        rows, _, high = KeyRange.of(self._scan(version, [load]), key)
+
+        def highest_in(paths: Collection[str]) -> DataFrame:
+            return above_mark(self._scan(version, paths), key, high).agg(F.max(key).alias("higher"))
+
+        earlier = self._noted_before(load)
+        if earlier and earlier[:3] == (version, entries - 1, key):
+            rival, rows = earlier.top_load, earlier.rows + rows
+            (higher,) = highest_in([rival]).first()
+        elif entries > 1:
+            rival, counted = None, self.read().agg(F.count("*").alias("rows"))
+            higher, rows = side_by_side(highest_in(self._contents(version)), counted).first()
+        else:
+            rival = higher = None
+        value, top_load = (high, load) if higher is None else (higher, rival)
+        self._census = _Census(version, entries, key, rows, top_load) if top_load else None
+        return Mark(value, rows)
 
     def superseded_paths(self) -> list[str]:
         """What only earlier versions hold, for a retention policy to clear after their readers."""
@@ -211,6 +237,8 @@ class WarehouseTable(Target):
                 return
             if load.written.rows:
                 self._require_unchanged(load)
+                if (census := self._census) and census[:2] == self._state():
+                    (load.folder / load.load_name / EARLIER_NOTE).write_lines([json.dumps(census)])
                 destination = self._version_folder(version) / load.load_name
                 (load.folder / load.load_name).rename(destination)
             self._register(version)
@@ -241,6 +269,10 @@ class WarehouseTable(Target):
         version = self._version()
         return version, self._version_folder(version).entry_count()
 
+    def _noted_before(self, load: str) -> _Census | None:
+        lines = (self._folder / load / EARLIER_NOTE).read_lines()
+        return _Census(*json.loads(lines[0])) if lines else None
+
     def _require_unchanged(self, load: StagedLoad) -> None:
         """A safety net for overlapping runs; it does not replace a lock."""
         if load.expected not in (None, self._state()):

@@ -50,6 +50,46 @@ def test_the_mark_is_the_greatest_key_of_any_load(spark, warehouse, newest):
     assert table.mark("id") == Mark(max(5, newest[0] or 0), 3)
 
 
+def test_a_mark_opens_only_the_last_two_of_many_rising_loads(spark, warehouse, monkeypatch):
+    for hour in range(5):
+        table = WarehouseTable(warehouse, "keys")
+        table.mark("id")
+        table.append(ids(spark, hour, None), load_id=str(hour))
+    opened, scan = [], WarehouseTable._scan
+
+    def watched(table, version, paths):
+        opened.extend(paths)
+        return scan(table, version, paths)
+
+    monkeypatch.setattr(WarehouseTable, "_scan", watched)
+    assert WarehouseTable(warehouse, "keys").mark("id") == Mark(4, 10)
+    assert opened == ["v000001/load-4", "v000001/load-3"]
+
+
+def test_marks_stay_right_after_late_keys_other_writers_and_merges(spark, warehouse):
+    table, other_writer = warehouse.table("keys"), WarehouseTable(warehouse, "keys")
+
+    def batch(*keys):
+        return ids(spark, *keys).withColumn("negated", -F.col("id"))
+
+    def without_greatest():
+        table.replace_files([table.read_with_files().orderBy(F.desc("id")).first()[-1]], batch(0))
+
+    steps = [
+        *[(lambda key=key: table.append(batch(key)), "id") for key in (None, 9, 2, None)],
+        (lambda: (other_writer.append(batch(20, 1)), table.append(batch(10))), "id"),
+        (lambda: table.append(batch(30)), "id"),
+        (lambda: table.append(batch(31)), "negated"),
+        (without_greatest, "id"),
+        *[(lambda key=key: table.append(batch(key)), "id") for key in (40, 41)],
+        (lambda: table.replace(batch()), "id"),
+    ]
+    for write, key in steps:
+        write()
+        rows, _, high = table.key_range(key)
+        assert table.mark(key) == Mark(high, rows)
+
+
 def test_staged_rows_are_invisible_until_published(spark, warehouse):
     table = warehouse.table("keys")
     table.append(ids(spark, 1))
