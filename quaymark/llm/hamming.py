@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-SUBSTRING_BITS = 16
+# With fewer codes, most probes of 16-bit substrings would meet none, and 8 bits are faster.
+LEAST_CODES_FOR_16_BITS = 2**13
 ROTATION_STEPS = 30
 TRIAL_QUERIES, TRIAL_NEIGHBOURS = 256, 10
 
@@ -21,7 +22,7 @@ class BinaryCoder:
     component, which is 0 in queries. A larger inner product is then always a smaller angle.
 
     Under random directions, the Hamming distance at an angle would be binomial. Learned ones are
-    not independent: `bias` and `spread` are the distance's shift and scatter in binomial deviations.
+    not independent: `bias` and `spread` are its shift and scatter, in binomial deviations.
     """
 
     rotation: np.ndarray
@@ -85,14 +86,15 @@ class SubstringTables:
 
     def __init__(self, codes: np.ndarray) -> None:
         self._codes = codes
-        self._tables = codes.shape[1] * 64 // SUBSTRING_BITS
+        self._bits = 16 if len(codes) >= LEAST_CODES_FOR_16_BITS else 8
+        self._tables = codes.shape[1] * 64 // self._bits
         keys = self._keys(codes).ravel()
         self._rows = np.argsort(keys, kind="stable") // self._tables
-        self._counts = np.bincount(keys, minlength=self._tables << SUBSTRING_BITS)
+        self._counts = np.bincount(keys, minlength=self._tables << self._bits)
         self._ends = self._counts.cumsum()
         self._is_used = self._counts > 0
-        flipped = np.bitwise_count(np.arange(2**SUBSTRING_BITS))
-        self._masks = [np.flatnonzero(flipped == flips) for flips in range(SUBSTRING_BITS + 1)]
+        flipped = np.bitwise_count(np.arange(2**self._bits))
+        self._masks = [np.flatnonzero(flipped == flips) for flips in range(self._bits + 1)]
 
     def widening_search(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Ever larger radii, each with all rows newly inside it and their distances."""
@@ -112,7 +114,7 @@ class SubstringTables:
             waiting, distances = waiting[~inside], distances[~inside]
 
     def _keys(self, codes: np.ndarray) -> np.ndarray:
-        return codes.view(np.uint16) + (np.arange(self._tables) << SUBSTRING_BITS)
+        return codes.view(f"uint{self._bits}") + (np.arange(self._tables) << self._bits)
 
     def _postings(self, keys: np.ndarray) -> np.ndarray:
         keys = keys[self._is_used[keys]]

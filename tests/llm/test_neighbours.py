@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quaymark.llm import jobs, neighbours
-from quaymark.llm.hamming import BinaryCoder, SubstringTables
+from quaymark.llm.hamming import LEAST_CODES_FOR_16_BITS, BinaryCoder, SubstringTables
 from quaymark.llm.neighbours import VectorIndex
 from tests.llm.support import with_clashing_columns
 from tests.support import bag, frame, sample_tables
@@ -69,16 +69,17 @@ def test_ties_across_shards_go_to_the_smaller_keys(spark):
     assert bag(found.select("rank", "vec_id")) == bag(enumerate(range(4), 1))
 
 
-def test_probing_retrieves_exactly_the_codes_within_each_radius():
+@pytest.mark.parametrize("size", [3000, LEAST_CODES_FOR_16_BITS])
+def test_probing_retrieves_exactly_the_codes_within_each_radius(size):
     draw = np.random.default_rng(0)
-    bits = draw.random((3000, 128)) < np.linspace(0, 1, 3000)[:, None]
+    bits = draw.random((size, 128)) < np.linspace(0, 1, size)[:, None]
     codes = np.packbits(bits, axis=1).view(np.uint64)
     distances, seen = (bits != bits[40]).sum(axis=1), []
     for radius, rows, reported in SubstringTables(codes).widening_search(codes[40]):
         assert (reported == distances[rows]).all()
         seen += rows.tolist()
         assert sorted(seen) == np.flatnonzero(distances <= radius).tolist()
-    assert len(seen) == 3000
+    assert len(seen) == size
 
 
 def test_the_learned_rotation_quantises_better_than_a_random_one():
