@@ -1,4 +1,4 @@
-"""How likely two records are the same person, learned without labelled pairs.
+"""How likely two records are the same person, learned with or without reviewed pairs.
 
 This is the model of Fellegi and Sunter (1969). Each pair is reduced to a pattern of agreements.
 Random pairs show how often each agreement arises by chance; expectation maximisation over the
@@ -25,12 +25,15 @@ from quaymark.operators.skew import lookup
 from quaymark.sources.scratch import materialize
 
 Pattern = tuple[str, ...]
+Verdicts = dict[Pattern, tuple[float, int]]
 
 UNKNOWN = "unknown"
 NAME_LEVELS = ("same", "close", "different", UNKNOWN)
 LINK_LEVELS = ("several", "one", "none", UNKNOWN)
 KNOWN_LEVELS = 3
 FITTING_STEPS = 100
+# Against the verdicts on a pattern, its fitted probability counts as this many reviews.
+FITTED_WEIGHT = 2
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,20 @@ class Matches:
 
 
 def match_records(
-    people: DataFrame, key: str, name_parts: Sequence[str], links: DataFrame, linked: str
+    people: DataFrame,
+    key: str,
+    name_parts: Sequence[str],
+    links: DataFrame,
+    linked: str,
+    reviews: DataFrame | None = None,
 ) -> Matches:
-    """Score likely duplicates among `people`, given the `linked` items that `links` gives a key."""
+    """Score likely duplicates among `people`, given the `linked` items that `links` gives a key.
+
+    The model takes the fields to be independent, and so overrates namesakes and relatives. Any
+    `reviews` (two keys in either order, and whether they are one person) correct that: a pattern's
+    probability moves to the share of its reviewed pairs that were confirmed. A pair counts once
+    however often it was reviewed, and reviews with a null are passed over.
+    """
     parts = [F.nullif(folded(part), F.lit("")).alias(part) for part in name_parts]
     records = materialize(
         people.select(F.col(key).alias("id"), *parts).dropna(subset="id").distinct()
@@ -74,8 +88,10 @@ def match_records(
     compared = materialize(_compare(materialize(pairs.distinct()), name_parts, links))
 
     levels = [*(f"{part}_agreement" for part in name_parts), "link_agreement"]
-    patterns = _score_patterns(compared, levels, record_count * (record_count - 1) // 2)
-    scored = compared.where(F.col("drawn") == "candidate").join(F.broadcast(patterns), levels)
+    candidates = compared.where(F.col("drawn") == "candidate")
+    verdicts = {} if reviews is None else _verdicts(candidates, levels, reviews)
+    patterns = _score_patterns(compared, levels, record_count * (record_count - 1) // 2, verdicts)
+    scored = candidates.join(F.broadcast(patterns), levels)
     groups = shared.select(*GROUP, "record.id").distinct()
     return Matches(_best_per_pair(scored, levels[:-1]), groups, patterns)
 
@@ -94,7 +110,23 @@ def _best_per_pair(scored: DataFrame, agreements: Sequence[str]) -> DataFrame:
     )
 
 
-def _score_patterns(compared: DataFrame, levels: Sequence[str], possible_pairs: int) -> DataFrame:
+def _verdicts(candidates: DataFrame, levels: Sequence[str], reviews: DataFrame) -> Verdicts:
+    """Per pattern, how many pairs were confirmed and how many reviewed."""
+    judged = (
+        reviews.toDF("one", "other", "is_same")
+        .dropna()
+        .groupBy(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"))
+        .agg(F.avg(F.col("is_same").cast("int")).alias("verdict"))
+    )
+    reviewed = lookup(candidates, judged, ["id_a", "id_b"], "inner")
+    once_each = reviewed.select(*judged.columns, *levels).distinct()
+    totals = once_each.groupBy(*levels).agg(F.sum("verdict"), F.count("*")).collect()
+    return {tuple(pattern): (confirmed, count) for *pattern, confirmed, count in totals}
+
+
+def _score_patterns(
+    compared: DataFrame, levels: Sequence[str], possible_pairs: int, verdicts: Verdicts
+) -> DataFrame:
     """One row per possible pattern of agreement, with its probability and rank."""
     patterns: dict[str, Counter[Pattern]] = defaultdict(Counter)
     for drawn, *pattern, count in compared.groupBy("drawn", *levels).count().collect():
@@ -102,6 +134,8 @@ def _score_patterns(compared: DataFrame, levels: Sequence[str], possible_pairs:
     possible = product(*[NAME_LEVELS] * (len(levels) - 1), LINK_LEVELS)
     candidates = Counter({pattern: patterns["candidate"][pattern] for pattern in possible})
     chances = _fit_patterns(candidates, patterns["random"], possible_pairs)
+    for pattern, (confirmed, count) in verdicts.items():
+        chances[pattern] = (confirmed + FITTED_WEIGHT * chances[pattern]) / (count + FITTED_WEIGHT)
 
     seen = {chances[pattern] for pattern in patterns["candidate"]}
     rows = [

@@ -71,16 +71,20 @@ def suggest_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_actor_matching(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    reviews: DataFrame | None = None,
 ) -> DataFrame:
     """Rank pairs of actor keys by how likely their names and shared films make them one person.
 
     Namesakes are listed under their `name_group`. The warehouse gets every group's members and each
-    pattern's probability, from which any other pair within a group can be scored.
+    pattern's probability, from which any other pair within a group can be scored. Once pairs have
+    been reviewed, pass their two keys and verdict as `reviews` to correct the probabilities.
     """
     tables, names = open_tables(spark, data_dir), ["first_name", "last_name"]
     actors, cast = tables.read("actor"), tables.read("film_actor")
-    matches = match_records(actors, "actor_id", names, cast, "film_id")
+    matches = match_records(actors, "actor_id", names, cast, "film_id", reviews)
     warehouse = open_warehouse(tables, warehouse)
     warehouse.table("actor_match_groups").replace(matches.groups)
     warehouse.table("actor_match_patterns").replace(matches.patterns)

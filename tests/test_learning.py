@@ -208,6 +208,24 @@ def test_true_duplicates_rank_above_the_pairs_that_clerks_rejected(spark):
     assert np.greater.outer(by_verdict[True], by_verdict[False]).mean() > 0.85
 
 
+def test_reviews_correct_the_probabilities_of_pairs_that_were_held_out(spark):
+    read = open_tables(spark, sample_tables("sf0.01")).read
+    people, roles = (read(name).union(read(f"imported_{name}")) for name in ("actor", "film_actor"))
+    reviews = read("actor_review").select("actor_id", "other_actor_id", "same_person")
+    is_held_out = "pmod(hash(actor_id + other_actor_id), 2) = 0"
+    held_out = reviews.where(is_held_out).dropna().collect()
+
+    def squared_error(known):
+        names = ["first_name", "last_name"]
+        pairs = match_records(people, "actor_id", names, roles, "film_id", known).pairs.collect()
+        chances = {(pair.id_a, pair.id_b): pair.match_probability for pair in pairs}
+        misses = [chances.get(tuple(sorted(keys)), 0) - is_same for *keys, is_same in held_out]
+        return np.square(misses).mean()
+
+    unaided, corrected = squared_error(None), squared_error(reviews.where(f"NOT {is_held_out}"))
+    assert corrected < 0.8 * unaided
+
+
 def test_labels_that_share_no_word_with_a_text_still_compete(spark):
     examples = frame(spark, "text string, label int", [("a b", 1), ("c d", 2), ("c e", 2)])
     texts = frame(spark, "id int, text string", [(1, "a unheard"), (2, None)])
