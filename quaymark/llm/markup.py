@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -22,15 +22,17 @@ ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select "
+    "aside audio button canvas dialog footer iframe menu nav noscript object script search select "
     "style svg template textarea title video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
+    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that tell the header of a site from that of an article.
+SITE_WORDS = frozenset("global site top".split())
 # Names such as has-sidebar or tag-cookies describe the content instead of replacing it.
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"(?:(?<![^\W_])|(?<=[a-z])(?=[A-Z]))(?:[A-Z]?[a-z]++|[A-Z]++)(?!\d+[a-z])")
@@ -92,17 +94,17 @@ class _Stripper(HTMLParser):
         self._chars_around_headline: dict[int, int] = {}
         self._scope = PAGE
         self._open = [_Element()]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
         self._link_chars = 0
-        self._after_break = False
+        self._after_break = self._anchor_is_link = False
         self._closed_style = 0
 
     def read(self, html: str) -> _Stripper:
         self.feed(html)
         self.close()
         while len(self._open) > 1:
-            self.handle_endtag(self._open[-1].tag)
+            self._close_innermost()
         self._end_line()
         return self
 
@@ -117,6 +119,9 @@ class _Stripper(HTMLParser):
         block = self._open[-1].block
         if (block == "p" and tag in BLOCKS) or (block == tag and tag in ENDED_BY_SIBLING):
             self.handle_endtag(block)
+        elif tag == "a":
+            self.handle_endtag(tag)
+            self._anchor_is_link = "href" in dict(attrs)
         parent = self._open[-1]
         if not parent.is_furniture:
             self._pass_tag(tag, parent)
@@ -124,29 +129,35 @@ class _Stripper(HTMLParser):
             return
         self._elements += 1
         self._headlines += tag == "h1"
-        in_code = self._open_tags["pre"] + self._open_tags["code"] > 0
+        in_code = bool(self._depths["pre"] or self._depths["code"])
         is_content = in_code or self._elements in self._frames
         element = _element(tag, dict(attrs), parent, len(self.lines), is_content)
         if element.is_furniture and (tag in BOXES or tag == "form"):
             self._suspects_by_depth[len(self._open)] = self._elements, self._headlines, self._chars
         if tag in BOXES and element.style != self._closed_style and not parent.is_furniture:
             self._pass_tag(tag, parent)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            parent, closed = self._open[-2:]
-            if not (parent.is_furniture and closed.is_furniture):
-                self._pass_tag(closed.tag, parent)
-            self._open_tags[self._open.pop().tag] -= 1
-            self._closed_style = closed.style
-            if suspect := self._suspects_by_depth.pop(len(self._open), None):
-                number, headlines_before, chars_before = suspect
-                if self._headlines > headlines_before:
-                    self._chars_around_headline[number] = self._chars - chars_before
-            if closed.tag == tag:
-                break
+        """As in browsers, any heading ends another, and inline markup ends no block inside it."""
+        inside = self._open[-1]
+        if tag in HEADINGS and inside.block in HEADINGS:
+            tag = inside.block
+        if not self._depths[tag]:
+            if tag in ("br", "p") and not inside.is_furniture:
+                self._pass_tag(tag, inside)
+        elif tag in BLOCKS or tag == inside.tag or inside.is_furniture:
+            for _ in range(self._depths[tag][-1], len(self._open)):
+                self._close_innermost()
+        else:
+            depth = self._depths[tag].pop()
+            self._open[depth] = self._open[depth]._replace(tag="")
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
@@ -155,13 +166,26 @@ class _Stripper(HTMLParser):
         if not inside.is_furniture:
             self._texts.append(data)
             self._after_break &= data.isspace()
-            if self._open_tags["a"] and inside.scope != ARTICLE:
+            if self._depths["a"] and self._anchor_is_link and inside.scope != ARTICLE:
                 self._link_chars += len(data)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read `<![` as the start of a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
+    def _close_innermost(self) -> None:
+        parent, closed = self._open[-2:]
+        if not (parent.is_furniture and closed.is_furniture):
+            self._pass_tag(closed.tag, parent)
+        self._open.pop()
+        if closed.tag:
+            self._depths[closed.tag].pop()
+        self._closed_style = closed.style
+        if suspect := self._suspects_by_depth.pop(len(self._open), None):
+            number, headlines_before, chars_before = suspect
+            if self._headlines > headlines_before:
+                self._chars_around_headline[number] = self._chars - chars_before
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             inside, weight = self._open[-1], max(len(text) - self._link_chars, 0)
@@ -203,7 +227,10 @@ def _element(
     is_suspect = (
         tag == "form"
         or (parent.scope == PAGE and "header" in (tag, *names.split()))
+        or ("header" in words and not SITE_WORDS.isdisjoint(words) and parent.scope == PAGE)
         or not FURNITURE_WORDS.isdisjoint(words)
+        or attrs.get("role") == "search"
+        or attrs.get("aria-hidden") == "true"
     )
     is_furniture = (
         tag in FURNITURE_TAGS
@@ -211,5 +238,8 @@ def _element(
         or "hidden" in attrs
         or bool(HIDING_STYLE.search(attrs.get("style") or ""))
     )
+    if is_furniture and tag not in BLOCKS:
+        # A block inside a button or the like must not end the paragraph around it, and so escape.
+        element = element._replace(block="")
     scope = ARTICLE if tag == "article" else parent.scope
     return element._replace(is_furniture=is_furniture, scope=scope)

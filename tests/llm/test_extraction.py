@@ -16,6 +16,7 @@ FIRST, SECOND = (" ".join(prose(seed, 60).split()) for seed in (1, 2))
 STORY = f"<h1>Title</h1><p>{FIRST}<p>Short.</p><ul><li>One<li>Two</ul><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = "\n\n".join(["Title", FIRST, "Short.", "One", "Two", SECOND, "End."])
 MARKUP_SCRAPS = "< > </ <! <![ <!-- <? p div li article main br a & &# x / =".split()
+MARKUP_SCRAPS += "<a> </a> <b> </b> <p> </p> <h1> </h2> <button> </button> <main> <div/>".split()
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 8)}</a></li>' for n in range(40))
 
 
@@ -107,6 +108,40 @@ def test_references_white_space_and_inline_markup(spark):
     assert extracted(spark, page) == ["a&b <p>🎬é cd e f\n\ng"]
 
 
+def test_blocks_do_not_escape_from_inline_furniture(spark):
+    inserts = [
+        "<button><div>Click me</div></button>",
+        "<noscript><p>Enable scripts</p></noscript>",
+        '<span class="ad"><div>Buy now</div></span>',
+        '<ins class="adsbygoogle">Buy now</ins>',
+        '<span aria-hidden="true">icon</span>',
+    ]
+    pages = [f"<article><p>{FIRST} {insert}{SECOND}</p></article>" for insert in inserts]
+    assert extracted(spark, *pages) == [f"{FIRST} {SECOND}"] * len(pages)
+
+
+def test_a_sites_header_goes_and_an_articles_stays(spark):
+    top = f'<div class="site-header"><p>{prose(9, 300)}</div><div role="search">{FIRST}</div>'
+    headed = f'<article><div class="top header"><h1>Title</h1></div><p>{SECOND}</article>'
+    pages = [f"{top}<div><p>{SECOND}</div>", top + headed]
+    assert extracted(spark, *pages) == [SECOND, f"Title\n\n{SECOND}"]
+
+
+def test_unclosed_anchors_do_not_turn_the_page_into_a_link(spark):
+    starts = ['<a name="top">', '<a href="/">Home<a href="/news">News</a>']
+    pages = [f"{start}<div>{STORY}</div>" for start in starts]
+    assert extracted(spark, *pages) == [STORY_TEXT] * len(pages)
+
+
+def test_misplaced_end_tags_are_read_as_browsers_do(spark):
+    cases = {
+        "<b><article><p>one</b> two</p><p>three</p></article>": "one two\n\nthree",
+        "<article><h2>one</h3>two</p>three</article>": "one\n\ntwo\n\nthree",
+        "<article>one</br>two<br/>three</article>": "one two three",
+    }
+    assert extracted(spark, *cases) == list(cases.values())
+
+
 def test_odd_pages(spark):
     blank = [None, "", " ", "<html></html>", f"<ul>{LINKS}</ul>", "<script>never closed"]
     assert extracted(spark, *blank) == [""] * len(blank)
