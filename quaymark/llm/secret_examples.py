@@ -17,8 +17,16 @@ NAMES = {
     "digest": "checksum commit ETag hash integrity md5 request_id revision sha256 userId uuid",
     "setting": "class color host label LOG_DIR Note name src theme title url version",
 }
-ASSIGNMENTS = ('{} = "|"', "{}='|'", '"{}": "|",', "{}=|", "{}: |", "{} = |", "{} |", "{} is |")
-CONNECTIONS = ("postgres://app:|@db.invalid/app", "https://bot:|@git.invalid", "Bearer |")
+ASSIGNMENTS = (
+    *('{} = "|"', "{}='|'", '"{}": "|",', r"\"{}\": \"|\"", "<{}>|</{}>"),
+    *("{}=|", "{}: |", "{} = |", "{} |", "{} is |", "--{} |"),
+)
+CONNECTIONS = (
+    "postgres://app:|@db.invalid/app",
+    "https://bot:|@git.invalid",
+    "Bearer |",
+    "Authorization: Basic |",
+)
 PROSE = (
     "",
     "\n",
@@ -44,7 +52,7 @@ def starter_findings(spark: SparkSession, count: int = 8_000) -> DataFrame:
     credential is named, and mixed-case ones also where nothing explains them. Passwords are secrets
     where one is named, outside tests and documentation. Words, numbers and placeholders never are.
     """
-    drawn = spark.range(count, numPartitions=1).withColumns(_ingredients())
+    drawn = spark.range(count).withColumns(_ingredients())
     values = _values()
     drawn = drawn.withColumns(
         {
@@ -68,7 +76,7 @@ def starter_findings(spark: SparkSession, count: int = 8_000) -> DataFrame:
         kind.isin("issued", "issued_capitals", "private_key")
         | (kind.isin("hex", "hex_capitals", "uuid", "mixed", "base64") & is_named)
         | ((kind == "mixed") & is_unexplained)
-        | ((kind == "password") & is_named & (F.col("folder") != "example"))
+        | (kind.isin("password", "generated") & is_named & (F.col("folder") != "example"))
     )
     return drawn.select(
         _case("kind", values).alias("value"),
@@ -106,6 +114,8 @@ def _values() -> dict[str, Column]:
     uuid = F.regexp_replace(some("hex", 32, 32), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     word, camel_case = some("letters", 8, 40), F.replace(F.initcap(joined(" ")), F.lit(" "))
     password = _either("password", F.initcap(some("letters", 5, 9)), some("mixed", 6, 14))
+    sign = _any_of("sign", ["", "", *"!#$%&*?@_"])
+    mailbox = F.concat(some("letters", 3, 9), _any_of("joint", "._"), F.right("letters", F.lit(6)))
     grouped_digits = F.regexp_replace(some("digits", 7, 15), r"(..)\B", "$1-")
     key_file = "-----BEGIN {0}-----\n%s\n-----END {0}-----".format("PRIVATE KEY")
     prefix = _any_of("issuer", [each for each in ISSUER_PREFIXES if not each.isupper()])
@@ -117,8 +127,10 @@ def _values() -> dict[str, Column]:
         "hex_capitals": F.upper(digest),
         "uuid": uuid,
         "mixed": some("mixed", 20, 64),
-        "base64": F.concat(some("base64", 40, 160), _any_of("padding", ["=", "=="])),
-        "password": F.concat(password, _any_of("sign", ["", *"!#$%*_"]), some("digits", 2, 4)),
+        "base64": F.concat(some("base64", 24, 120), _any_of("padding", ["", "=", "=="])),
+        "password": F.concat(password, sign, some("digits", 2, 4)),
+        "generated": F.concat(some("mixed", 6, 12), sign, F.right("mixed", F.lit(6))),
+        "address": F.concat(mailbox, some("digits", 0, 4), F.lit("@"), joined(".")),
         "word": _either("case", word, F.initcap(word), F.upper(word)),
         "compound": F.concat_ws("-", some("letters", 6, 14), F.reverse(word)),
         "identifier": _either("style", joined(_any_of("joint", "_-./")), camel_case),

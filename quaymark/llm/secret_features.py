@@ -6,18 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
+LEAST_VALUE_CHARS = 8
 
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----|(?:\s*+[A-Za-z0-9+/=]{16,}+)*+)"
 )
-QUOTED_VALUE = r"""(?<=["'])(?<=[=:>] {0,3}["'])[^\s"']{8,}+(?=["'])"""
-BARE_VALUE = r"""(?<=[=:] ?)[\w$%*!#+][\w$%*!#+/.^~{}-]{7,}(?<!\.)={0,2}+(?![\p{L}\p{N}(])"""
-LONG_RUN = r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w+/-]{16,}+){0,4}+={0,2}+"
-# The first two tests turn away nearly every position in prose before the four forms are tried.
-CANDIDATE = (
-    rf"(?<![a-zA-Z0-9])(?=\S{{8}})(?:{PRIVATE_KEY}|{QUOTED_VALUE}|{BARE_VALUE}|{LONG_RUN})"
+URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{8,256}+(?=@)"
+ELEMENT_VALUE = r"(?<=\w>)[^\s<>]{8,}+(?=</)"
+# Quotes are escaped where settings are themselves quoted, as JSON is in a log.
+QUOTED_VALUE = (
+    r"""(?<=["'`])(?<=[=:>][ \t]{0,24}\\?["'`])"""
+    r"""(?:[^\s"'`\\]|\\(?!["'])){8,}+(?=\\?["'`])"""
 )
+# A value after an assignment or an option. It runs through an & unless that starts a parameter.
+BARE_VALUE = (
+    r"(?<=[=:][ \t]{0,24}|--\w[\w-]{0,23} )[\w$%*!#+][\w$%*!#+/.^~{}@?-]{7,}"
+    r"(?:&(?![\w.#-]{1,40}[=;])[\w$%*!#+/.^~{}@?-]+){0,8}(?<![.?])={0,2}+(?![\p{IsLatin}\p{N}(])"
+)
+LONG_RUN = r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w+/-]{16,}+){0,4}+(?:={1,2}+(?![\w+/$]))?+"
+FORMS = "|".join([PRIVATE_KEY, URL_PASSWORD, ELEMENT_VALUE, QUOTED_VALUE, BARE_VALUE, LONG_RUN])
+# The first two tests turn away nearly every position in prose before the forms are tried.
+CANDIDATE = rf"(?<![a-zA-Z0-9])(?=\S{{{LEAST_VALUE_CHARS}}})(?:{FORMS})"
 
 # Published beginnings of access tokens, web tokens and key files.
 ISSUER_PREFIXES = (
@@ -40,7 +50,10 @@ DICTIONARY = """
 """.split()
 
 # Words that name a credential, that name a harmless random value, and that mark an illustration.
-SECRET_WORDS = "api_?key auth bearer credential key pass passwd password pwd secret token".split()
+SECRET_WORDS = r"""
+    api_?key auth authorization(?:\W+basic)? bearer credential key pass passphrase passwd password
+    pwd secret token
+""".split()
 DIGEST_WORDS = r"checksum commit digest etag hash id integrity md5 revision sha\d* uuid".split()
 EXAMPLE_WORDS = "dummy example fake placeholder sample".split()
 
@@ -74,7 +87,7 @@ def finding_features(value: Column, before: Column, after: Column, path: Column)
         *[_mentions(path, words) for words in (SETTINGS_PATHS, EXAMPLE_PATHS, GENERATED_PATHS)],
         *[_ends_with(before, words) for words in (SECRET_WORDS, DIGEST_WORDS)],
         *[_mentions(around, words) for words in (SECRET_WORDS, EXAMPLE_WORDS)],
-        before.rlike(r"""[=:>]\s*["']?\z"""),
+        before.rlike(r"""[=:>]\s*\\?["'`]?\z"""),
         before.rlike(r"://[^\s/:]*:\z") & after.startswith("@"),
     ]
     return F.array(*[feature.cast("double") for feature in features])
@@ -90,4 +103,4 @@ def _ends_with(text: Column, words: list[str]) -> Column:
 
 def _one_of(words: list[str]) -> str:
     """A pattern for any of the words, also as a part of a snake_case or camelCase name."""
-    return rf"(?:(?<!\p{{L}})|(?<=[a-z])(?=[A-Z]))(?i:{'|'.join(words)})"
+    return rf"(?:(?<!\p{{IsLatin}})|(?<=[a-z])(?=[A-Z]))(?i:{'|'.join(words)})"

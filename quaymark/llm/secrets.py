@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from quaymark.llm.columns import let, or_empty, running_sums
 from quaymark.llm.frames import bounded_sample
-from quaymark.llm.secret_features import CANDIDATE, CONTEXT_CHARS, finding_features
+from quaymark.llm.secret_features import (
+    CANDIDATE,
+    CONTEXT_CHARS,
+    LEAST_VALUE_CHARS,
+    finding_features,
+)
 from quaymark.sources.scratch import materialize
 
 REDACTED = "[SECRET]"
@@ -121,15 +126,27 @@ class SecretScanner:
 
 
 def _candidates(text: str | Column) -> Column:
-    """A text as records of `gap`, `value`, `before` and `after`; the last is only a gap."""
+    """A text as records of `gap`, `value`, `before` and `after`; the last is only a gap.
+
+    The context runs on through neighbouring candidates, since a long name is one itself.
+    """
+    neighbours = range(1, CONTEXT_CHARS // LEAST_VALUE_CHARS + 1)
+
+    def head(part: Column) -> Column:
+        return F.substring(part, 1, CONTEXT_CHARS)
+
+    def tail(part: Column) -> Column:
+        return F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS)
 
     def records(gaps: Column, values: Column) -> Column:
         def record(gap: Column, index: Column) -> Column:
+            earlier = [F.get(each, index - n) for n in neighbours[::-1] for each in (gaps, values)]
+            later = [F.get(each, index + n) for n in neighbours for each in (gaps, values)]
             return F.struct(
                 gap.alias("gap"),
                 F.get(values, index).alias("value"),
-                F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(F.get(gaps, index + 1), 1, CONTEXT_CHARS).alias("after"),
+                tail(F.concat_ws("", *map(tail, [*earlier, gap]))).alias("before"),
+                head(F.concat_ws("", *map(head, later))).alias("after"),
             )
 
         return F.transform(gaps, record)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymark.llm import jobs
+from quaymark.llm.secret_features import CONTEXT_CHARS
 from quaymark.llm.secrets import REDACTED, SecretScanner
 from tests.llm.support import documents_of, prose, values_for, with_clashing_columns
 from tests.support import bag, frame, plan_of
@@ -63,6 +64,51 @@ def test_held_out_secrets_are_redacted_and_look_alikes_stay(spark, scanner):
     assert len(wrong) <= 0.02 * len(cases), wrong
 
 
+@pytest.mark.parametrize(
+    ("line", "shape"),
+    [
+        ("aws_secret_access_key = {}", "{:.27}/{:.12}"),
+        ("DATABASE_ADMIN_PASSWORD={}", "{:.14}"),
+        ("password={}", "{:.8}@{:.6}"),
+        ("password={}", "{:.8}&{:.6}"),
+        ("https://api.invalid/v1?api_key={}&page=2", "{:.32}"),
+        ("redis://:{}@cache.invalid", "{:.7}({:.7}"),
+        ("<password>{}</password>", "{:.14}"),
+        ("password:\t   {}", "{:.14}"),
+        ("login --password {} --verbose", "{:.14}"),
+        ("secret = `{}`", "{:.14}"),
+        (r"{{\"password\": \"{}\"}}", "{:.14}"),
+        ("Authorization: Basic {}", "{:.26}=="),
+        ("密码token={}在这里", "{:.32}"),
+    ],
+)
+def test_a_secret_goes_whole_however_it_is_written(spark, scanner, line, shape):
+    halves = [(made_up(MIXED, 32, seed), made_up(MIXED, 32, seed + 20)) for seed in range(20)]
+    texts = [line.format(shape.format(*pair)) for pair in halves]
+    redacted = values_for(spark, texts, scanner.redact("text"))
+    assert redacted.count(line.format(REDACTED)) >= 19, redacted
+
+
+def test_addresses_options_and_elements_stay(spark, scanner):
+    texts = [
+        "contact: jo.miller84@mail.invalid",
+        "run --output build/reports/latest --format markdown",
+        "<title>Unterhaltung</title> <version>12.4.1-beta2</version>",
+        "Question:    Absolutely?",
+        "AWS_SECRET_ACCESS_KEY=${AWS_SECRET_ACCESS_KEY}",
+    ]
+    assert values_for(spark, texts, scanner.redact("text")) == texts
+
+
+def test_the_context_runs_through_neighbouring_candidates(spark, scanner):
+    text = " ".join(f"k={made_up(MIXED, 8 + seed % 3, seed)}" for seed in range(30))
+    found = scanner.findings(documents_of(spark, [text])).collect()
+    assert len(found) == 30
+    for row in found:
+        assert row.before == text[: row.start][-CONTEXT_CHARS:]
+        assert row.after == text[row.start + len(row.value) :][:CONTEXT_CHARS]
+
+
 def test_findings_point_into_whole_texts_of_odd_rows(spark, scanner):
     secret, digest = made_up(HEX, 40), made_up(HEX, 64, seed=1)
     long = f'🎬 sha256={digest} {prose(0, 200_000)} token = "{secret}"'
@@ -80,6 +126,7 @@ def test_findings_point_into_whole_texts_of_odd_rows(spark, scanner):
 
 def test_redaction_leaves_odd_texts_as_they_are(spark, scanner):
     texts = [None, "", " \n", "a" * 300_000, "-" * 100_000, "x=" * 50_000, prose(0, 100_000)]
+    texts += ['x="' + "a" * 300_000, "x=" + "aaaaaaaa&" * 30_000, "<b>" + "a" * 300_000]
     assert values_for(spark, texts, scanner.redact("text")) == texts
 
 
