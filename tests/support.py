@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -63,6 +65,40 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Whenever a job starts, lose all shuffle output, as if its executor had gone.
+
+    Fails unless Spark really had to run a stage again during the block.
+    """
+    environment = spark._jsc.sc().env()
+    outputs, executor = environment.mapOutputTracker(), environment.executorId()
+    scheduler, finished = spark._jsc.sc().dagScheduler(), threading.Event()
+    first_job = scheduler.numTotalJobs()
+
+    def keep_losing() -> None:
+        seen = first_job
+        while not finished.wait(0.001):
+            if (started := scheduler.numTotalJobs()) > seen:
+                # The pause lets the job send off tasks that count on the output.
+                finished.wait(0.002 * (started % 5))
+                outputs.removeOutputsOnExecutor(executor)
+                seen = started
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+
+    status = spark.sparkContext.statusTracker()
+    jobs = filter(None, map(status.getJobInfo, range(first_job, scheduler.numTotalJobs())))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId for stage in stages), "no stage was run again"
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a folder as views."""
     database = duckdb.connect()
