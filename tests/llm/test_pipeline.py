@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quaymark.llm import jobs
@@ -9,7 +10,7 @@ from quaymark.llm.secrets import REDACTED
 from quaymark.llm.tokenizing import decode
 from quaymark.sources.scratch import materialize
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import bag, frame, sample_tables
+from tests.support import bag, frame, losing_shuffles, sample_tables
 
 TOKEN = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}')
 ORIGINAL = prose(0, 300)
@@ -79,6 +80,15 @@ def test_the_tokens_decode_to_the_mix(tables):
     assert bag(decoded) == bag(tables[4].fillna("").select("doc_id", "text"))
 
 
+def test_lost_shuffle_output_changes_no_stage(spark, tables):
+    def contents(table):
+        return bag(table.select(F.sha2(F.to_json(F.struct("*")), 256)))
+
+    with losing_shuffles(spark):
+        disturbed = stage_inputs_and_outputs(spark, tables[0])
+    assert list(map(contents, disturbed)) == list(map(contents, tables))
+
+
 def test_an_empty_corpus_passes_through(spark, documents, tmp_path):
     for name in ("documents", "labels"):
         table = jobs.read_table(spark, sample_tables("sf0.001"), name)
