@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quaymark.functions.frames import literal_rows, stack, union_all
 from quaymark.functions.rows import all_present, total
 from quaymark.operators.profiles import value_counts
-from quaymark.operators.skew import lookup, measured
+from quaymark.operators.skew import lookup, measured, split_for_grouping
 from quaymark.operators.violations import repeated_values
 from quaymark.session import in_parallel
 
@@ -63,9 +63,13 @@ def _candidate_counts(rows: DataFrame) -> DataFrame:
     ).select("row_count", F.posexplode("nulls").alias("set_no", "null_rows"))
     parts = [_named(nulls, candidates)]
 
+    size = rows.count()
     for column in _nearly_unique_columns(rows):
-        repeated = measured(repeated_values(rows, [column], ignore_nulls=True).select(column))
-        suspects = lookup(rows, repeated, [column], "left_semi")
+        repeated = union_all(
+            repeated_values(part, [column], ignore_nulls=True).select(column)
+            for part in split_for_grouping(rows.select(column), column, size)
+        )
+        suspects = measured(lookup(rows, measured(repeated), [column], "left_semi"))
         parts.append(_surplus(suspects, [pair for pair in candidates if column in pair]))
         candidates = [pair for pair in candidates if column not in pair]
     if candidates:

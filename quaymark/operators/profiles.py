@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType
 
-from quaymark.functions.frames import literal_rows, stack
+from quaymark.functions.frames import literal_rows, stack, union_all
 from quaymark.functions.rows import all_of, one_row_each, total
 from quaymark.functions.text import is_blank
 from quaymark.operators.checks import Check
 from quaymark.operators.gates import with_flags
+from quaymark.operators.skew import GROUPS_PER_TASK, split_for_grouping
+from quaymark.session import in_parallel
 
 NUMBER = "decimal(21,2)"
 
+NumberedSets = Mapping[int, Sequence[str]]
+
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position, type and null count, from one scan."""
@@ -37,24 +42,70 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """The `count` of each value of each set of columns, from one scan and one shuffle.
+    """The exact `count` of each value of each set of columns; a larger table takes more tasks.
 
-    `set_no` is the position of the set; columns outside it are null.
+    `set_no` is the position of the set; columns outside it are null. Sets with few values are
+    counted as the table is scanned. The others are counted after a shuffle on their most varied
+    column, one for all sets that share it. The estimates that decide this change the cost, not
+    the counts. The rows are read several times, so write a costly frame down first.
     """
-    used = [name for name in rows.columns if any(name in columns for columns in column_sets)]
-    set_no = F.lit(None)
-    for position, columns in enumerate(column_sets):
-        left_out = sum(1 << bit for bit, name in enumerate(reversed(used)) if name not in columns)
-        set_no = F.when(F.grouping_id() == left_out, position).otherwise(set_no)
-    grouped = rows.groupingSets([list(columns) for columns in column_sets], *used)
-    return grouped.agg(set_no.alias("set_no"), F.count("*").alias("count"))
+    sets = dict(enumerate(column_sets))
+    used, size = _used_columns(rows, sets), rows.count()
+    by_column, few_valued = _divide_sets(rows, sets, size)
+    counts = [_count_sets(rows, few_valued)] if few_valued else []
+    for column, sharing in by_column.items():
+        parts = split_for_grouping(
+            rows.select(*_used_columns(rows, sharing)), column, size, len(sharing)
+        )
+        counts += [_count_sets(part, sharing) for part in parts]
+    return union_all(counts).select(*used, "set_no", "count")
+
+
+def _used_columns(rows: DataFrame, sets: NumberedSets) -> list[str]:
+    return [name for name in rows.columns if any(name in columns for columns in sets.values())]
+
+
+def _divide_sets(
+    rows: DataFrame, sets: NumberedSets, size: int
+) -> tuple[dict[str, NumberedSets], NumberedSets]:
+    """The sets to shuffle on each column, and the rest, whose values together fit one task."""
+    if size * len(sets) <= GROUPS_PER_TASK:
+        return {}, sets
+    used = _used_columns(rows, sets)
+    # Null is one more value.
+    estimates = rows.agg(*[F.approx_count_distinct(name) + 1 for name in used]).first()
+    values = dict(zip(used, estimates, strict=True))
+    groups = {no: min(size, math.prod(map(values.get, columns))) for no, columns in sets.items()}
+    by_column, rest = {}, dict(sets)
+    for column in sorted(used, key=values.get, reverse=True):
+        if sum(map(groups.get, rest)) <= GROUPS_PER_TASK:
+            break
+        if sharing := [no for no in rest if column in rest[no]]:
+            by_column[column] = {no: rest.pop(no) for no in sharing}
+    return by_column, rest
+
+
+def _count_sets(rows: DataFrame, sets: NumberedSets) -> DataFrame:
+    """Unlike grouping sets, this keeps the rows' partitioning on a column that is in every set."""
+
+    def within_set(name: str) -> Column:
+        holders = [no for no, columns in sets.items() if name in columns]
+        if len(holders) == len(sets):
+            return F.col(name)
+        return F.when(F.col("set_no").isin(holders), F.col(name)).alias(name)
+
+    used = _used_columns(rows, sets)
+    numbered = rows.select(*used, F.explode(F.lit(list(sets))).alias("set_no"))
+    return numbered.groupBy(*map(within_set, used), "set_no").count()
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: nulls, distinct values, the commonest value's rows, lengths and number range."""
-    figures = stack({name: _column_figures(rows) for name, rows in tables.items()})
+    spark = next(iter(tables.values())).sparkSession
+    per_table = in_parallel(spark, _column_figures, tables.values())
+    figures = stack(dict(zip(tables, per_table, strict=True)))
     columns = literal_rows(
-        figures.sparkSession,
+        spark,
         [
             (name, position, field.name, isinstance(field.dataType, StringType))
             for name, rows in tables.items()

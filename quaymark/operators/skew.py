@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ MIN_SALTS = 64
 REPEATS_PER_BLOCK = 50_000
 BYTES_PER_SPLIT = 8 * 2**20
 MAX_PARTIAL_RESULTS = 4_096
+GROUPS_PER_TASK = 500_000
+HOT_SHARE_OF_TASK = 0.25
 HASHED_TYPES = (NumericType, StringType)
 SALT = "_salt"
 
@@ -132,6 +135,32 @@ def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_PARTIAL_RESULTS)
 
 
+def split_for_grouping(rows: DataFrame, key: str, size: int, fan_out: int = 1) -> list[DataFrame]:
+    """Parts of `rows` that share no `key`, in tasks that form about GROUPS_PER_TASK groups each.
+
+    Each of the `size` rows may enter `fan_out` groups, all of which include the key. The rows of
+    most keys meet in one task, so grouping them takes no further shuffle. Keys that would crowd
+    a task, null included, make a second part that is spread over all tasks. The size and the
+    sample that finds such keys affect where rows are grouped, never the groups.
+    """
+    tasks = math.ceil(size * fan_out / GROUPS_PER_TASK)
+    if tasks <= 1:
+        return [rows]
+    sampled = rows.select(F.col(key).alias("_hot")).sample(SAMPLE_FRACTION, seed=0)
+    least = max(size / tasks * HOT_SHARE_OF_TASK * SAMPLE_FRACTION, LEAST_SAMPLED_ROWS)
+    frequent = sampled.groupBy("_hot").count().where(F.col("count") >= least).select("_hot")
+    # Written down, so that both parts are cut by the same keys even if a task is run again.
+    hot = F.broadcast(materialize(frequent.hint("rebalance")))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    salt = F.hash(F.spark_partition_id(), *rows.columns)
+    crowded = rows.join(hot, is_hot, "left_semi").withColumn(SALT, salt)
+    return [
+        rows.join(hot, is_hot, "left_anti").repartition(tasks, key),
+        crowded.repartition(tasks, SALT).drop(SALT),
+    ]
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
