@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, compress
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions.frames import literal_rows, stack, union_all
-from quaymark.functions.rows import all_present, total
-from quaymark.operators.profiles import value_counts
+from quaymark.functions.rows import all_of, total
+from quaymark.operators.profiles import TableStats, value_counts
 from quaymark.operators.skew import lookup, measured, split_for_grouping
 from quaymark.operators.violations import repeated_values
 from quaymark.session import in_parallel
+from quaymark.sources.scratch import materialize
 
 MAX_ID_COLUMNS = 63
 NEARLY_UNIQUE = 0.5
+SPARSE = 0.1
 
 
 class ColumnOf(NamedTuple):
@@ -57,34 +59,61 @@ def _candidate_counts(rows: DataFrame) -> DataFrame:
     that picks such columns changes the cost, not the counts.
     """
     candidates = [*combinations(rows.columns, 1), *combinations(rows.columns, 2)]
-    nulls = rows.agg(
-        F.count("*").alias("row_count"),
-        F.array(*[F.count_if(~all_present(candidate)) for candidate in candidates]).alias("nulls"),
-    ).select("row_count", F.posexplode("nulls").alias("set_no", "null_rows"))
+    stats = TableStats.of(rows, candidates)
+    nulls = literal_rows(
+        rows.sparkSession,
+        [(stats.size, set_no, stats.null_rows[pair]) for set_no, pair in enumerate(candidates)],
+        "row_count bigint, set_no int, null_rows bigint",
+    )
     parts = [_named(nulls, candidates)]
 
-    size = rows.count()
-    for column in _nearly_unique_columns(rows):
-        repeated = union_all(
-            repeated_values(part, [column], ignore_nulls=True).select(column)
-            for part in split_for_grouping(rows.select(column), column, size)
-        )
-        suspects = measured(lookup(rows, measured(repeated), [column], "left_semi"))
-        parts.append(_surplus(suspects, [pair for pair in candidates if column in pair]))
-        candidates = [pair for pair in candidates if column not in pair]
+    for columns in _sharing_a_scan(_nearly_unique_columns(stats), stats):
+        suspects = _rows_with_repeats(rows, columns, stats)
+        for column in columns:
+            pairs = [pair for pair in candidates if column in pair]
+            parts.append(_surplus(suspects.where(F.isnotnull(column)), pairs))
+            candidates = [pair for pair in candidates if column not in pair]
+        rows = rows.drop(*columns)
     if candidates:
-        parts.append(_surplus(rows, candidates))
+        parts.append(_surplus(rows, candidates, stats))
     return union_all(parts)
 
 
-def _nearly_unique_columns(rows: DataFrame) -> list[str]:
-    tests = [F.approx_count_distinct(name) > NEARLY_UNIQUE * F.count(name) for name in rows.columns]
-    return list(compress(rows.columns, rows.agg(*tests).first()))
+def _nearly_unique_columns(stats: TableStats) -> list[str]:
+    filled = {name: stats.size - stats.null_rows[(name,)] for name in stats.values}
+    return [name for name, values in stats.values.items() if values > NEARLY_UNIQUE * filled[name]]
 
 
-def _surplus(rows: DataFrame, candidates: Sequence[tuple[str, ...]]) -> DataFrame:
+def _sharing_a_scan(columns: Sequence[str], stats: TableStats) -> list[list[str]]:
+    """The columns in groups. A sparse one stays alone, so that its nulls enter no join."""
+    sparse = [name for name in columns if stats.null_rows[(name,)] > SPARSE * stats.size]
+    dense = [name for name in columns if name not in sparse]
+    return ([dense] if dense else []) + [[name] for name in sparse]
+
+
+def _rows_with_repeats(rows: DataFrame, columns: Sequence[str], stats: TableStats) -> DataFrame:
+    """The rows in which any of `columns` repeats; values that they hold only once become null."""
+    any_filled = ~all_of(map(F.isnull, columns))
+    suspects = rows.where(any_filled)
+    for column in columns:
+        repeated = union_all(
+            repeated_values(part, [column], ignore_nulls=True).select(column)
+            for part in split_for_grouping(rows.select(column), column, stats.size, 1, stats.sample)
+        )
+        flags = measured(repeated).withColumn("_repeats", F.lit(True))
+        suspects = (
+            lookup(suspects, flags, [column], keys_from=rows)
+            .withColumn(column, F.when(F.col("_repeats"), F.col(column)))
+            .drop("_repeats")
+        )
+    return materialize(suspects.where(any_filled).hint("rebalance"))
+
+
+def _surplus(
+    rows: DataFrame, candidates: Sequence[tuple[str, ...]], stats: TableStats | None = None
+) -> DataFrame:
     """Per candidate, the rows without nulls that repeat an earlier row's value."""
-    counts = value_counts(rows, candidates).where("count > 1")
+    counts = value_counts(rows, candidates, stats).where("count > 1")
     filled = sum(F.isnotnull(name).cast("int") for name in rows.columns if name in counts.columns)
     complete = filled == F.lit(list(map(len, candidates)))[F.col("set_no")]
     surplus = F.sum(F.col("count") - 1).alias("surplus")

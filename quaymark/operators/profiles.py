@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType
 
 from quaymark.functions.frames import literal_rows, stack, union_all
-from quaymark.functions.rows import all_of, one_row_each, total
+from quaymark.functions.rows import all_of, all_present, one_row_each, total
 from quaymark.functions.text import is_blank
 from quaymark.operators.checks import Check
 from quaymark.operators.gates import with_flags
-from quaymark.operators.skew import GROUPS_PER_TASK, split_for_grouping
+from quaymark.operators.skew import GROUPS_PER_TASK, ValueSample, split_for_grouping
 from quaymark.session import in_parallel
 
 NUMBER = "decimal(21,2)"
@@ -22,6 +23,31 @@ NUMBER = "decimal(21,2)"
 NumberedSets = Mapping[int, Sequence[str]]
 
 
+@dataclass(frozen=True)
+class TableStats:
+    """What counts over one table are planned from. Only `values` and `sample` are inexact."""
+
+    size: int
+    values: Mapping[str, int]
+    null_rows: Mapping[tuple[str, ...], int]
+    sample: ValueSample
+
+    @classmethod
+    def of(cls, rows: DataFrame, null_sets: Sequence[tuple[str, ...]] = ()) -> TableStats:
+        """From one scan: the size, distinct values per column, and rows with a null per set."""
+        size, values, nulls = rows.agg(
+            F.count("*"),
+            F.array(*[F.approx_count_distinct(name) for name in rows.columns]),
+            F.array(*[F.count_if(~all_present(columns)) for columns in null_sets]),
+        ).first()
+        return cls(
+            size,
+            dict(zip(rows.columns, values, strict=True)),
+            dict(zip(null_sets, nulls, strict=True)),
+            ValueSample(rows),
+        )
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position, type and null count, from one scan."""
     counts = rows.agg(
@@ -41,22 +67,25 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
+def value_counts(
+    rows: DataFrame, column_sets: Sequence[Sequence[str]], stats: TableStats | None = None
+) -> DataFrame:
     """The exact `count` of each value of each set of columns; a larger table takes more tasks.
 
     `set_no` is the position of the set; columns outside it are null. Sets with few values are
     counted as the table is scanned. The others are counted after a shuffle on their most varied
     column, one for all sets that share it. The estimates that decide this change the cost, not
-    the counts. The rows are read several times, so write a costly frame down first.
+    the counts. The rows are read several times, so write a costly frame down first, and pass their
+    `stats` if you have them.
     """
     sets = dict(enumerate(column_sets))
-    used, size = _used_columns(rows, sets), rows.count()
-    by_column, few_valued = _divide_sets(rows, sets, size)
+    used = _used_columns(rows, sets)
+    stats = stats or TableStats.of(rows.select(*used))
+    by_column, few_valued = _divide_sets(rows, sets, stats)
     counts = [_count_sets(rows, few_valued)] if few_valued else []
     for column, sharing in by_column.items():
-        parts = split_for_grouping(
-            rows.select(*_used_columns(rows, sharing)), column, size, len(sharing)
-        )
+        needed = rows.select(*_used_columns(rows, sharing))
+        parts = split_for_grouping(needed, column, stats.size, len(sharing), stats.sample)
         counts += [_count_sets(part, sharing) for part in parts]
     return union_all(counts).select(*used, "set_no", "count")
 
@@ -66,15 +95,15 @@ def _used_columns(rows: DataFrame, sets: NumberedSets) -> list[str]:
 
 
 def _divide_sets(
-    rows: DataFrame, sets: NumberedSets, size: int
+    rows: DataFrame, sets: NumberedSets, stats: TableStats
 ) -> tuple[dict[str, NumberedSets], NumberedSets]:
     """The sets to shuffle on each column, and the rest, whose values together fit one task."""
+    size = stats.size
     if size * len(sets) <= GROUPS_PER_TASK:
         return {}, sets
     used = _used_columns(rows, sets)
     # Null is one more value.
-    estimates = rows.agg(*[F.approx_count_distinct(name) + 1 for name in used]).first()
-    values = dict(zip(used, estimates, strict=True))
+    values = {name: stats.values[name] + 1 for name in used}
     groups = {no: min(size, math.prod(map(values.get, columns))) for no, columns in sets.items()}
     by_column, rest = {}, dict(sets)
     for column in sorted(used, key=values.get, reverse=True):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,22 +136,48 @@ def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_PARTIAL_RESULTS)
 
 
-def split_for_grouping(rows: DataFrame, key: str, size: int, fan_out: int = 1) -> list[DataFrame]:
+class ValueSample:
+    """The frequent values of all columns, from one sample that is drawn when first needed."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+
+    def frequent(self, column: str, least: float) -> DataFrame:
+        """The values of `column`, null included, that the sample holds `least` times or more."""
+        wanted = (F.col("_column") == column) & (F.col("_sampled") >= least)
+        return self._counts.where(wanted).select(column)
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        names = self._rows.columns
+        own_value = [F.when(F.col("_column") == name, F.col(name)).alias(name) for name in names]
+        counts = (
+            self._rows.sample(SAMPLE_FRACTION, seed=0)
+            .withColumn("_column", F.explode(F.lit(names)))
+            .groupBy("_column", *own_value)
+            .agg(F.count("*").alias("_sampled"))
+        )
+        # Written down, so that every reader sees the same values even if a task is run again.
+        return materialize(counts.where(F.col("_sampled") >= LEAST_SAMPLED_ROWS).hint("rebalance"))
+
+
+def split_for_grouping(
+    rows: DataFrame, key: str, size: int, fan_out: int = 1, sample: ValueSample | None = None
+) -> list[DataFrame]:
     """Parts of `rows` that share no `key`, in tasks that form about GROUPS_PER_TASK groups each.
 
     Each of the `size` rows may enter `fan_out` groups, all of which include the key. The rows of
     most keys meet in one task, so grouping them takes no further shuffle. Keys that would crowd
     a task, null included, make a second part that is spread over all tasks. The size and the
-    sample that finds such keys affect where rows are grouped, never the groups.
+    sample that finds such keys affect where rows are grouped, never the groups. To split one table
+    on several keys, pass each call the same `sample`.
     """
     tasks = math.ceil(size * fan_out / GROUPS_PER_TASK)
     if tasks <= 1:
         return [rows]
-    sampled = rows.select(F.col(key).alias("_hot")).sample(SAMPLE_FRACTION, seed=0)
-    least = max(size / tasks * HOT_SHARE_OF_TASK * SAMPLE_FRACTION, LEAST_SAMPLED_ROWS)
-    frequent = sampled.groupBy("_hot").count().where(F.col("count") >= least).select("_hot")
-    # Written down, so that both parts are cut by the same keys even if a task is run again.
-    hot = F.broadcast(materialize(frequent.hint("rebalance")))
+    sample = sample or ValueSample(rows.select(key))
+    least = size / tasks * HOT_SHARE_OF_TASK * SAMPLE_FRACTION
+    hot = F.broadcast(sample.frequent(key, least).toDF("_hot"))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
     salt = F.hash(F.spark_partition_id(), *rows.columns)

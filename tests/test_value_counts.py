@@ -76,3 +76,49 @@ def test_keys_are_rated_exactly_when_their_counts_are_divided(things, small_task
         expected.append((",".join(columns), len(ROWS) - len(filled), len(set(filled))))
     rated = discovery.rate_candidate_keys({"things": things})
     assert bag(rated.select("candidate", "null_rows", "distinct_values")) == bag(expected)
+
+
+def passes_over(rows, operator):
+    """How often `operator` reads the rows."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    operator({"things": rows.coalesce(1).mapInArrow(counting, rows.schema)}).collect()
+    return read.value / rows.count()
+
+
+def test_rating_keys_measures_and_samples_a_table_once(spark, small_tasks):
+    rows = frame(spark, "a int, b int, c int", [(n % 61, n % 67, n % 71) for n in range(300)])
+    stats, sample, counts = 1, 1, 3
+    assert passes_over(rows, discovery.rate_candidate_keys) <= stats + sample + counts
+
+
+def test_nearly_unique_columns_share_the_scan_for_their_repeated_rows(spark):
+    rows = frame(spark, "a int, b int, c int", [(n, n % 290, n % 280) for n in range(300)])
+    stats, repeated_values, repeated_rows = 1, 3, 1
+    passes = passes_over(rows, discovery.rate_candidate_keys)
+    assert passes <= stats + repeated_values + repeated_rows
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_pairs_of_nearly_unique_columns_with_nulls_and_repeats(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    names = ["id", "code", "note", "kind"]
+    rows = [(n, f"c{n}", None if n % 3 else f"n{n}", n % 2) for n in range(90)]
+    rows += [rows[0], rows[0], rows[1], (3, "other", "n3", 1), (99, "c6", "n6", 0)]
+    rows += [(None, "c7", None, 1), (8, None, None, 0), (9, "c10", None, None)]
+    rows += [(None, None, "n12", 0), (None, "", "", 1), (None,) * 4] * 2
+    expected = []
+    for columns in [*combinations(names, 1), *combinations(names, 2)]:
+        values = [tuple(row[names.index(name)] for name in columns) for row in rows]
+        filled = [value for value in values if None not in value]
+        expected.append((",".join(columns), len(rows), len(rows) - len(filled), len(set(filled))))
+    things = frame(spark, "id bigint, code string, note string, kind int", rows)
+    rated = discovery.rate_candidate_keys({"things": things})
+    figures = rated.select("candidate", "row_count", "null_rows", "distinct_values")
+    assert bag(figures) == bag(expected)
