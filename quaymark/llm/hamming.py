nearest_embeddings: cut the cost of wide Hamming searches

Symptom: Finding neighbours took 1457 CPU seconds per input GB, 1087 of them in Python.
Evidence: A profile puts nearly two thirds of the search in the substring tables. At a wide radius each query made up to 119,000 probes of 16-bit buckets that mostly hold one row or none, and kept fetching rows it had already met.
Fix: Probing stops at the radius still needed, takes wide steps in tables of single bytes, and takes the remaining rows directly once it has met most of a shard. Only rows that reach the k-th score are sorted. Every radius retrieves the same codes, so neighbours and scores are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 311 -> 253 s, shuffle 0.39 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5999 -> 2247 s, shuffle 1.41 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.70 GB, longest task 261 -> 98 s, peak JVM execution memory of a task 173 -> 140 MB; with hot keys, at 0.6 GB of input CPU 166 -> 207 s, shuffle 0.31 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 137 -> 103 MB.

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
 # With fewer codes, most probes of 16-bit substrings would meet none, and 8 bits are faster.
 LEAST_CODES_FOR_16_BITS = 2**13
+# A step with more probes than this is cheaper in the tables of single bytes.
+MAX_PROBES_PER_CODE = 0.1
 ROTATION_STEPS = 30
 TRIAL_QUERIES, TRIAL_NEIGHBOURS = 256, 10
 
@@ -80,8 +83,12 @@ class BinaryCoder:
 class SubstringTables:
     """One table per substring of the codes, from its value to the rows that have it.
 
-    If two codes of m substrings differ in fewer than m * (f + 1) bits, some substring differs in
-    at most f. See Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
+    If two codes of m substrings differ in at most m * f + t bits, one of the first t + 1 substrings
+    differs in at most f, or another in fewer. So each further bit of radius takes one more flip in
+    one table. See Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
+
+    Long substrings meet the fewest rows, but their probes multiply with the radius and fetch little
+    each. A wide search therefore goes on in tables of single bytes.
     """
 
     def __init__(self, codes: np.ndarray) -> None:
@@ -96,22 +103,43 @@ class SubstringTables:
         flipped = np.bitwise_count(np.arange(2**self._bits))
         self._masks = [np.flatnonzero(flipped == flips) for flips in range(self._bits + 1)]
 
-    def widening_search(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Ever larger radii, each with all rows newly inside it and their distances."""
-        is_met = np.zeros(len(self._codes), bool)
-        waiting = distances = np.zeros(0, np.int64)
+    def widening_search(
+        self, code: np.ndarray, limit: Callable[[], float] = lambda: math.inf
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Ever larger radii, each with all rows newly inside it and their distances.
+
+        `limit` gives the largest radius still wanted. It is asked before each step and may shrink.
+        """
+        size, keys, byte_radius = len(self._codes), self._keys(code), -1
+        is_met = np.zeros(size, bool)
+        waiting, distances = np.zeros(0, np.int64), np.zeros(0, np.int32)
         for flips, masks in enumerate(self._masks):
+            least, most = self._tables * flips, limit()
+            if not least <= most:
+                return
+            radius = math.floor(min(least + self._tables - 1, most))
+
             was_met = is_met.copy()
-            is_met[self._postings((self._keys(code)[:, None] ^ masks).ravel())] = True
-            rows = np.flatnonzero(is_met & ~was_met)
-            waiting = np.append(waiting, rows)
-            differing = np.bitwise_count(self._codes.take(rows, axis=0) ^ code)
-            distances = np.append(distances, sum(differing.T, np.int64(0)))
-
-            radius = self._tables * (flips + 1) - 1
-            inside = distances <= radius
+            if 2 * np.count_nonzero(is_met) > size:
+                # Further probes would mostly fetch the same rows again.
+                is_met[:] = True
+            elif self._tables * len(masks) <= MAX_PROBES_PER_CODE * size:
+                is_met[self._postings((keys[: radius - least + 1, None] ^ masks).ravel())] = True
+            else:
+                is_met[self._byte_tables.postings(code, range(byte_radius + 1, radius + 1))] = True
+                byte_radius = radius
+            rows = np.flatnonzero(is_met != was_met)
+            differing = _distances(self._codes.take(rows, axis=0), code)
+            wanted = np.flatnonzero(differing <= most)
+            waiting = np.append(waiting, rows[wanted])
+            distances = np.append(distances, differing[wanted])
+
+            inside = np.flatnonzero((least <= distances) & (distances <= radius))
             yield radius, waiting[inside], distances[inside]
-            waiting, distances = waiting[~inside], distances[~inside]
+
+    @cached_property
+    def _byte_tables(self) -> _ByteTables:
+        return _ByteTables(self._codes)
 
     def _keys(self, codes: np.ndarray) -> np.ndarray:
         return codes.view(f"uint{self._bits}") + (np.arange(self._tables) << self._bits)
@@ -123,6 +151,30 @@ class SubstringTables:
         return self._rows[offsets + np.arange(len(offsets))]
 
 
+class _ByteTables:
+    """Tables of 8-bit substrings, whose buckets are few and long enough to be fetched whole."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self._masks = [[m for m in range(256) if m.bit_count() == flips] for flips in range(9)]
+        self._buckets = []
+        for values in codes.view(np.uint8).T:
+            rows = np.argsort(values, kind="stable").astype(np.min_scalar_type(len(codes)))
+            self._buckets.append(np.split(rows, np.bincount(values, minlength=256).cumsum()[:-1]))
+
+    def postings(self, code: np.ndarray, radii: range) -> np.ndarray:
+        """The rows, with repeats, in the buckets that these radii add to a search."""
+        values, found = code.view(np.uint8).tolist(), []
+        for radius in radii:
+            flips, table = divmod(radius, len(values))
+            found += [self._buckets[table][values[table] ^ mask] for mask in self._masks[flips]]
+        return np.concatenate(found).astype(np.intp)
+
+
+def _distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
+    per_word = (np.bitwise_count(words ^ word) for words, word in zip(codes.T, code, strict=True))
+    return sum(per_word, np.int16(0))
+
+
 def _lifted(vectors: np.ndarray) -> np.ndarray:
     heights = np.sqrt(np.maximum(1 - np.square(vectors).sum(axis=1), 0))
     return np.column_stack([vectors, heights])

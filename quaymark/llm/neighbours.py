@@ -166,18 +166,22 @@ class _ShardSearch:
     ) -> tuple[np.ndarray, np.ndarray]:
         best_ids, scores = ids[:0], np.zeros(0)
         needed = self.coder.radius(query, floor, self.margin)
-        for radius, rows, distances in tables.widening_search(self.coder.encode_query(query)):
-            rows = rows[distances <= needed]
+        for _, rows, _ in tables.widening_search(self.coder.encode_query(query), lambda: needed):
             if self.skip_own:
                 rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
-            scores = np.append(scores, (vectors[rows] * query).sum(axis=1))
-            best_ids, scores = _best(np.append(best_ids, ids[rows]), scores, self.k)
+            products = vectors.take(rows, axis=0)
+            products *= query
+            found = products.sum(axis=1)
+            contends = found >= floor
+            if not contends.any():
+                continue
+            scores = np.append(scores, found[contends])
+            best_ids, scores = _best(np.append(best_ids, ids[rows[contends]]), scores, self.k)
             if len(scores) == self.k:
-                needed = self.coder.radius(query, max(scores[-1], floor), self.margin)
-            if radius + 1 > needed:
-                break
-        return best_ids[scores >= floor], scores[scores >= floor]
+                floor = scores[-1]
+                needed = self.coder.radius(query, floor, self.margin)
+        return best_ids, scores
 
 
 def _waves(shards: int) -> Iterator[range]:

@@ -82,6 +82,33 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius(size):
     assert len(seen) == size
 
 
+@pytest.mark.parametrize("size", [0, 40, 3000, 50_000])
+@pytest.mark.parametrize("words", [1, 2])
+def test_probing_up_to_a_limit_misses_no_code_within_it(size, words):
+    draw = np.random.default_rng(0)
+    bits = draw.random((size, 64 * words)) < np.linspace(0, 5, size).clip(max=0.5)[:, None]
+    tables = SubstringTables(np.packbits(bits, axis=1).view(np.uint64))
+    distances = bits.sum(axis=1)
+    for limit in np.arange(-0.5, 35 * words):
+        steps = tables.widening_search(np.zeros(words, np.uint64), limit.item)
+        seen = [row for _, rows, _ in steps for row in rows.tolist()]
+        assert sorted(seen) == np.flatnonzero(distances <= limit).tolist()
+
+
+def test_a_wide_search_takes_far_fewer_probes_than_there_are_codes(monkeypatch):
+    codes = np.random.default_rng(0).integers(2**64, size=(50_000, 2), dtype=np.uint64)
+    tables = SubstringTables(codes)
+    probes, postings = [], tables._postings
+
+    def counting(keys):
+        probes.append(len(keys))
+        return postings(keys)
+
+    monkeypatch.setattr(tables, "_postings", counting)
+    assert sum(len(rows) for _, rows, _ in tables.widening_search(codes[0])) == len(codes)
+    assert 0 < sum(probes) < len(codes) / 4
+
+
 def test_the_learned_rotation_quantises_better_than_a_random_one():
     draw = np.random.default_rng(0)
     sample = draw.normal(draw.normal(0, 1, (20, 64))[draw.integers(20, size=500)], 0.2)
@@ -100,6 +127,14 @@ def test_odd_vectors_ties_and_repeats(spark):
     assert bag(found) == bag([(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)])
 
 
+def test_repeated_keys_and_ties_at_the_last_rank(spark):
+    best = [(7, [3.0, 0.0])] * 5 + [(7, [2.5, 0.0]), (None, [9.0, 0.0]), (1, None)]
+    tied = [(9, [2.0, 0.0]), (4, [2.0, 0.5]), (2, [2.0, -0.5]), (2, [1.0, 0.0])]
+    vectors = frame(spark, VECTORS, [(0, [1.0, 0.0])] * 2 + best + tied)
+    found = VectorIndex.build(vectors).search(vectors.where("vec_id = 0"), k=3, margin=4)
+    assert bag(found) == bag([(0, 1, 7, 3.0), (0, 2, 2, 2.0), (0, 3, 4, 2.0)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]])
 def test_nothing_is_found_without_other_rows(spark, rows):
     vectors = frame(spark, VECTORS, rows)
