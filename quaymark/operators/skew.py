@@ -188,6 +188,21 @@ def split_for_grouping(
     ]
 
 
+def tasks_and_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
+    """From one sample: the tasks to group `rows` in, and the keys that would crowd such a task.
+
+    `key` must not be null. At most MAX_HOT_KEYS are fetched; any other key holds under a thousandth
+    of the rows.
+    """
+    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).rollup(key).count()
+    frequent = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    sampled = frequent.pop(None, 0)
+    tasks = math.ceil(sampled / SAMPLE_FRACTION / GROUPS_PER_TASK)
+    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    least = max(sampled / tasks * HOT_SHARE_OF_TASK, LEAST_SAMPLED_ROWS)
+    return tasks, [value for value, count in frequent.items() if count >= least]
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -9,18 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.functions.frames import union_all
+from quaymark.operators.distinct import distinct_links, partial_distinct_counts
 from quaymark.operators.loads import latest_per_key
 from quaymark.operators.skew import lookup
 from quaymark.rental.project import UPDATED_AT
 from quaymark.sources.base import Store
 
+COUNTS = ["actor_count", "copy_count", "store_count"]
+
 
 def film_catalog(tables: Store) -> DataFrame:
     """One row per film key: title, language, categories, and its actors, copies and stores."""
     catalog = _titles(tables)
-    for part in (_categories(tables), _cast_sizes(tables), _stock(tables)):
+    for part in (_categories(tables), _counts(tables)):
         catalog = catalog.join(part, "film_id", "left")
-    return catalog.fillna(0, ["actor_count", "copy_count", "store_count"])
+    return catalog.fillna(0, COUNTS)
 
 
 def _titles(tables: Store) -> DataFrame:
@@ -40,13 +44,18 @@ def _categories(tables: Store) -> DataFrame:
     return named_links.groupBy("film_id").agg(listed.alias("categories"))
 
 
+def _counts(tables: Store) -> DataFrame:
+    partial = union_all([_cast_sizes(tables), _stock(tables)])
+    return partial.groupBy("film_id").agg(*[F.sum(name).alias(name) for name in COUNTS])
+
+
 def _cast_sizes(tables: Store) -> DataFrame:
-    actors = tables.read("actor").select("actor_id").distinct()
-    cast = lookup(tables.read("film_actor").drop(UPDATED_AT), actors, ["actor_id"], "left_semi")
-    return cast.groupBy("film_id").agg(F.count_distinct("actor_id").alias("actor_count"))
+    actors = tables.read("actor").select("actor_id")
+    cast = distinct_links(tables.read("film_actor").drop(UPDATED_AT), "actor_id", "film_id", actors)
+    return cast.select("film_id", F.lit(1).alias("actor_count"))
 
 
 def _stock(tables: Store) -> DataFrame:
-    copies = F.count_distinct("inventory_id").alias("copy_count")
-    stores = F.count_distinct("store_id").alias("store_count")
-    return tables.read("inventory").groupBy("film_id").agg(copies, stores)
+    return partial_distinct_counts(
+        tables.read("inventory"), "film_id", copy_count="inventory_id", store_count="store_id"
+    )
