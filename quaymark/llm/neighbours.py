nearest_embeddings: keep float vectors as floats

Symptom: The search shuffled 136 MB for 51,282 vectors and spent 288 JVM seconds per input GB.
Evidence: Float vectors were cast to double at the scan, so the index was filtered, stored and copied to every block of queries at twice its width; that copy alone was 127 MB.
Fix: Float vectors stay floats in the index and are widened only where they are multiplied. Other types are cast to double as before, and scores are unchanged bit for bit.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 311 -> 253 s, shuffle 0.39 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5999 -> 2247 s, shuffle 1.41 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.70 GB, longest task 261 -> 98 s, peak JVM execution memory of a task 173 -> 140 MB; with hot keys, at 0.6 GB of input CPU 166 -> 207 s, shuffle 0.31 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 137 -> 103 MB.

@@ -55,7 +55,8 @@ class VectorIndex:
         ignored. No usable rows give an index in which nothing is found.
         """
         usable = _usable(vectors, key, vector)
-        squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+        widened = F.col("vector").cast("array<double>")
+        squares = F.aggregate(widened, F.lit(0.0), lambda total, value: total + value * value)
         by_length = usable.groupBy(F.size("vector").alias("length")).agg(
             F.count("*").alias("rows"), F.sqrt(F.max(squares))
         )
@@ -63,11 +64,11 @@ class VectorIndex:
         usable = usable.where(F.size("vector") == dimension)
 
         sample = bounded_sample(usable, F.col("id"), max_training_rows).toArrow().sort_by("id")
-        coder = BinaryCoder.fit(_matrix(sample["vector"], dimension), max_norm, bits)
+        coder = BinaryCoder.fit(_doubles(sample["vector"], dimension), max_norm, bits)
 
         @F.arrow_udf("array<bigint>")
         def encode(batch: pa.Array) -> pa.Array:
-            codes = coder.encode_rows(_matrix(batch, dimension)).view(np.int64)
+            codes = coder.encode_rows(_doubles(batch, dimension)).view(np.int64)
             return pa.array(codes.tolist(), pa.list_(pa.int64()))
 
         return cls(materialize(usable.withColumn("code", encode("vector"))), size, dimension, coder)
@@ -145,7 +146,7 @@ class _ShardSearch:
         ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"], self.dimension)
         tables = SubstringTables(_matrix(shard["code"], self.coder.words).view(np.uint64))
         found = {"query_id": [], "vec_id": [], "score": []}
-        queries = _matrix(block["vector"], self.dimension)
+        queries = _doubles(block["vector"], self.dimension)
         query_ids, floors = block["id"].to_pylist(), block["floor"].to_pylist()
         for query_id, query, floor in zip(query_ids, queries, floors, strict=True):
             best_ids, scores = self._nearest(query_id, query, floor, tables, ids, vectors)
@@ -170,7 +171,7 @@ class _ShardSearch:
             if self.skip_own:
                 rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
-            products = vectors.take(rows, axis=0)
+            products = vectors.take(rows, axis=0).astype(np.float64, copy=False)
             products *= query
             found = products.sum(axis=1)
             contends = found >= floor
@@ -211,9 +212,10 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    rows = vectors.select(
-        F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")
-    )
+    rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
+    # Floats are stored and shuffled as they are, and widened only where they are multiplied.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 
@@ -223,6 +225,10 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(-1, width)
 
 
+def _doubles(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return _matrix(lists, width).astype(np.float64, copy=False)
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.hash("id"), F.lit(parts))
 

@@ -127,6 +127,16 @@ def test_odd_vectors_ties_and_repeats(spark):
     assert bag(found) == bag([(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)])
 
 
+@pytest.mark.parametrize(("kind", "number"), [("float", np.float32), ("double", np.float64)])
+def test_vectors_keep_their_width_and_are_scored_in_double_precision(spark, kind, number):
+    one, other = np.array([[0.1, 3e20], [7e20, 0.3]], number).tolist()
+    vectors = frame(spark, f"vec_id bigint, embedding array<{kind}>", [(0, one), (1, other)])
+    index = VectorIndex.build(vectors)
+    found = index.search(vectors.where("vec_id = 0"))
+    assert dict(index.rows.dtypes)["vector"] == f"array<{kind}>"
+    assert bag(found) == bag([(0, 1, 1, one[0] * other[0] + one[1] * other[1])])
+
+
 def test_repeated_keys_and_ties_at_the_last_rank(spark):
     best = [(7, [3.0, 0.0])] * 5 + [(7, [2.5, 0.0]), (None, [9.0, 0.0]), (1, None)]
     tied = [(9, [2.0, 0.0]), (4, [2.0, 0.5]), (2, [2.0, -0.5]), (2, [1.0, 0.0])]
